@@ -1,0 +1,44 @@
+"""Unit conversions, and decoding of the weather source's flag field."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from railclock.functions.columns import ColumnOrName, as_column
+from railclock.schemas import WEATHER_FLAGS
+
+# Imperial to metric factors.
+KMH_PER_KNOT = 1.852
+MM_PER_INCH = 25.4
+CM_PER_INCH = 2.54
+KM_PER_MILE = 1.60934
+
+
+def whole_metres(distance: ColumnOrName) -> Column:
+    """A distance cut toward zero to whole metres."""
+    return as_column(distance).cast("bigint")
+
+
+def celsius(fahrenheit: ColumnOrName) -> Column:
+    """Degrees Celsius from degrees Fahrenheit."""
+    return (as_column(fahrenheit) - 32) * 5 / 9
+
+
+def metric_measures() -> dict[str, Column]:
+    """The six metric weather measures, from the imperial columns of an observation."""
+    return {
+        "gust_kmh": F.col("gust_kn") * KMH_PER_KNOT,
+        "max_c": celsius("max_f"),
+        "min_c": celsius("min_f"),
+        "rain_mm": F.col("rain_in") * MM_PER_INCH,
+        "snow_cm": F.col("snow_in") * CM_PER_INCH,
+        "visibility_km": F.col("visibility_mi") * KM_PER_MILE,
+    }
+
+
+def weather_flags(flags: ColumnOrName) -> dict[str, Column]:
+    """One boolean per character of the flag field; a short field is not padded."""
+    flags = as_column(flags)
+    return {
+        name: flags.substr(position, 1) == "1"
+        for position, name in enumerate(WEATHER_FLAGS, start=1)
+    }
