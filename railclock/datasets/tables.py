@@ -16,7 +16,7 @@ from railclock.sources.literals import literal_table
 from railclock.sources.parquet import read_table, replace_partitions, write_table
 
 # How each clean table is built, and from which raw tables.
-_RECIPES = {
+RECIPES = {
     "trips": (clean_trips, ("stop_events",)),
     "stop_delays": (stop_delays, ("stop_events",)),
     "stations": (build_stations, ("stations_raw", "extra_stations", "departments")),
@@ -24,6 +24,7 @@ _RECIPES = {
 }
 
 _PARTITIONS = {
+    "stop_events": schemas.UNIT,
     "trips": schemas.UNIT,
     "wide_trips": schemas.UNIT,
     "stop_delays": schemas.UNIT,
@@ -55,9 +56,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if path := self.find(name):
             return read_table(self.spark, path, schemas.TABLES[name])
-        if name not in _RECIPES:
+        if name not in RECIPES:
             raise FileNotFoundError(f"No {name}.parquet in {' or '.join(self.folders)}")
-        build, inputs = _RECIPES[name]
+        return self.derive(name)
+
+    def derive(self, name: str) -> DataFrame:
+        """A clean table built afresh from the raw tables, even if it is stored."""
+        build, inputs = RECIPES[name]
         return build(*map(self.read, inputs))
 
     def read_stored(self, name: str) -> DataFrame:

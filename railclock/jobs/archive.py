@@ -1,5 +1,6 @@
-"""Turning archived Parquet tables back into the forms in which jobs expect their input."""
+"""The Parquet archive of raw tables: filling it, and turning it back into the input of jobs."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,13 @@ from railclock.sources import layouts
 from railclock.sources.csv_files import write_csv
 from railclock.sources.files import join_path
 from railclock.sources.scratch import scratch_folder
+from railclock.sources.yearly_files import Unit, read_stop_events
+
+
+def archive_stop_events(archive: Tables, input_dir: str, units: Sequence[Unit]) -> None:
+    """Store yearly CSV files uncleaned and with all their columns, for audits and stop delays."""
+    events = read_stop_events(archive.spark, input_dir, units, list(layouts.STOP_EVENTS.headers))
+    archive.replace("stop_events", events, units)
 
 
 def export_table(tables: Tables, name: str, folder: str) -> str:
