@@ -125,7 +125,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = late_model_features(spark, args.data)
     model = train_model(rows, args.model)
     scored = model.score(rows_of(rows, TEST))
-    log.info("Test trips: %s", measure_quality(scored, "late_probability", model.training_rate))
+    quality = measure_quality(scored, "late_probability", model.inputs.training_rate)
+    log.info("Test trips: %s", quality)
 
 
 def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:

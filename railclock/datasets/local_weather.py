@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from railclock.datasets.stations import station_positions
 from railclock.datasets.weather import to_metric, usable_observations, weather_totals
 from railclock.functions.times import hour_of_day, hour_start
 from railclock.operators.nearest import nearest_site
+from railclock.parallel import side_by_side
 from railclock.sources.scratch import materialize
 
 # A site farther than this many degrees from a station says too little about its weather.
@@ -40,7 +42,8 @@ def attach_nearest_reading(
     ``readings`` has one row per ``period``, ``site_lat`` and ``site_lon``. The search runs once
     per station and period, not per row. Rows without a placed station or a site keep nulls.
     """
-    rows, readings = materialize(rows, "rows"), materialize(readings, "readings")
+    stores = (partial(materialize, table, "nearest") for table in (rows, readings))
+    rows, readings = side_by_side(rows.sparkSession, *stores)
     positions = station_positions(stations).withColumnRenamed("station_code", station)
     targets = rows.select(station, period).distinct().join(positions, station)
     nearest = nearest_site(targets, readings, by=[period], within=within)

@@ -1,11 +1,10 @@
 """The Parquet archive of raw tables: filling it, and turning it back into the input of jobs."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
+from functools import partial
 
 from railclock.datasets.tables import Tables
+from railclock.parallel import side_by_side
 from railclock.sources import layouts
 from railclock.sources.csv_files import write_csv
 from railclock.sources.files import join_path
@@ -39,8 +38,5 @@ def ensure_stored(tables: Tables, *names: str) -> str:
     def store(name: str) -> None:
         clean.write(name, tables.read(name))
 
-    with ThreadPoolExecutor(len(names)) as pool:
-        builds = [pool.submit(inheritable_thread_target(tables.spark)(store), n) for n in names]
-    for build in builds:
-        build.result()
+    side_by_side(tables.spark, *(partial(store, name) for name in names))
     return clean.folders[0]

@@ -19,6 +19,7 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
     """Write and return the run and point tables, after checking that they lose nothing.
 
     A run is one value of the trip key, nulls included, identified by its lowest ``source_order``.
+    The run table keeps its ``salts``, so that joining the points to it never gathers a huge run.
     """
     measures = {
         "run_order": F.min("source_order"),
@@ -43,9 +44,8 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
             )
         )
     )
-    runs = heads.join(variety, "run_order").select(
-        "run_order", *TRIP_KEY, "n_events", *_VARIETY, "first_scheduled", "last_scheduled"
-    )
+    figures = ["n_events", *_VARIETY, "first_scheduled", "last_scheduled"]
+    runs = heads.join(variety, "run_order").select("run_order", *TRIP_KEY, *figures, "salts")
     runs = write_table(runs, join_path(output_dir, "runs.parquet"))
 
     if not same_rows(events.select(*STOP_EVENTS), restore_stop_events(runs, points)):
@@ -55,7 +55,7 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
 
 def restore_stop_events(runs: DataFrame, points: DataFrame) -> DataFrame:
     """The stop events that a run and a point table stand for."""
-    return points.join(runs, "run_order").select(*STOP_EVENTS)
+    return join_salted(points, runs, ["run_order"], "source_order").select(*STOP_EVENTS)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

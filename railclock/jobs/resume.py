@@ -44,7 +44,7 @@ class LoadLedger:
         """Note units as finished with so many events or, for None, as begun."""
         name = f"{len(self._files.names(self._folder)):08d}.json"
         note = {"run": run, "units": [[*unit, n] for unit, n in events_by_unit.items()]}
-        self._files.write_line(join_path(self._folder, name), json.dumps(note))
+        self._files.publish_line(join_path(self._folder, name), json.dumps(note))
 
     def finished(self) -> dict[Unit, FinishedUnit]:
         latest = {

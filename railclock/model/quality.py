@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.model.features import LABEL
@@ -12,28 +13,24 @@ from railclock.model.features import LABEL
 class Quality:
     """``baseline_error`` is the mean squared error of always predicting the training rate."""
 
-    n_trips: int
-    area_under_roc: float | None
-    squared_error: float | None
-    baseline_error: float | None
+    n_trips: int = 0
+    area_under_roc: float | None = None
+    squared_error: float | None = None
+    baseline_error: float | None = None
 
 
 def measure_quality(scored: DataFrame, probability: str, training_rate: float) -> Quality:
-    """Exact quality figures. A tree gives one estimate per leaf, so only leaves are sorted."""
-    leaves = scored.groupBy(F.col(probability).alias("p")).agg(
-        F.expr(f"double(count_if({LABEL})) AS late"),
-        F.expr(f"double(count_if(NOT {LABEL})) AS punctual"),
-    )
-    below = F.sum("punctual").over(Window.orderBy("p")) - F.col("punctual") / 2
-
-    def error(estimate: str) -> str:
-        squares = f"late * pow(1 - {estimate}, 2) + punctual * pow({estimate}, 2)"
-        return f"sum({squares}) / sum(late + punctual)"
-
-    figures = leaves.withColumn("below", below).selectExpr(
-        "bigint(coalesce(sum(late + punctual), 0))",
-        "try_divide(sum(late * below), sum(late) * sum(punctual))",
-        error("p"),
-        error(f"{training_rate!r}d"),
-    )
-    return Quality(*figures.first())
+    """Exact quality figures. A tree gives one estimate per leaf, so Spark returns a row per leaf."""
+    outcomes = (F.expr(f"count_if({LABEL})"), F.expr(f"count_if(NOT {LABEL})"))
+    leaves = sorted(scored.groupBy(probability).agg(*outcomes).collect())
+    if not leaves:
+        return Quality()
+    estimates, late, punctual = np.array(leaves, dtype=float).T
+    n_trips, n_pairs = late.sum() + punctual.sum(), late.sum() * punctual.sum()
+
+    def error(estimate: np.ndarray | float) -> float:
+        return float((late * (1 - estimate) ** 2 + punctual * estimate**2).sum() / n_trips)
+
+    ranked_right = late @ (punctual.cumsum() - punctual / 2)
+    area = float(ranked_right / n_pairs) if n_pairs else None
+    return Quality(int(n_trips), area, error(estimates), error(training_rate))

@@ -80,10 +80,10 @@ def explain_model(model: LateModel, rows: DataFrame) -> DataFrame:
     rules = rules.join(evidence, "leaf", "left").fillna(0, subset=["n_train", "n_test"])
     rules = rules.withColumns({"kind": F.lit("rule"), "weight": share})
 
-    importances = model.tree.featureImportances.toArray().tolist()
+    importances = zip(model.inputs.features, model.tree.featureImportances.toArray().tolist())
     weights = literal_table(
         spark,
-        [("feature", _title(name), value) for name, value in zip(model.features, importances)],
+        [("feature", _title(name), value) for name, value in importances],
         {"kind": "string", "description": "string", "weight": "double"},
     )
     order = [F.desc("late_probability"), F.desc("weight"), "description"]
@@ -95,7 +95,7 @@ def leaves(model: LateModel) -> list[tuple[Bounds, float]]:
     """The bounds and the estimate of every leaf, from left to right."""
     lines = (line.strip() for line in model.tree.toDebugString.splitlines()[1:])
     nodes = (line for line in lines if not line.startswith("Else"))
-    features = model.features
+    features = model.inputs.features
 
     def descend(bounds: Bounds) -> Iterator[tuple[Bounds, float]]:
         node = next(nodes)

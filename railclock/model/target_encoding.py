@@ -8,9 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.model.features import CATEGORY_FEATURES, LABEL, TRAIN
-from railclock.sources.parquet import write_table
-from railclock.sources.scratch import cached
+from railclock.model.features import CATEGORY_FEATURES, LABEL, TRAIN, rows_of
 
 ENCODING = {
     "feature": "string",
@@ -22,12 +20,20 @@ ENCODING = {
 }
 
 
+def training_totals(rows: DataFrame) -> tuple[int, float | None]:
+    """The number of training rows and their late rate, which is None if there are none."""
+    return tuple(rows_of(rows, TRAIN).selectExpr("count(*)", f"avg(int({LABEL}))").first())
+
+
 def learn_encoding(
-    rows: DataFrame, path: str, features: Sequence[str] = CATEGORY_FEATURES, smoothing: float = 0
+    rows: DataFrame,
+    fallback: float | None,
+    features: Sequence[str] = CATEGORY_FEATURES,
+    smoothing: float = 0,
 ) -> DataFrame:
-    """Store and return one row per feature and level, with the level's late rate as ``encoded``.
+    """One row per feature and level, with the level's late rate in training as ``encoded``.
 
-    ``fallback`` is the rate over all training rows, which null and unseen values take. With
+    Null and unseen values take ``fallback``, normally the rate over all training rows. With
     ``smoothing`` every level is given that many further trips at the fallback rate, which keeps
     rare levels from looking extreme.
     """
@@ -39,21 +45,12 @@ def learn_encoding(
             F.expr(f"count_if({training}) AS n_train"),
             F.expr(f"count_if(NOT {training}) AS n_test"),
             F.expr(f"count_if({training} AND {LABEL}) AS n_late"),
+            F.lit(fallback).cast("double").alias("fallback"),
         )
     )
-    with cached(levels):
-        (overall,) = levels.agg(F.expr("try_divide(sum(n_late), sum(n_train))")).first()
-        fallback = F.lit(overall).cast("double")
-        rate = (F.col("n_late") + smoothing * fallback) / (F.col("n_train") + smoothing)
-        encoded = F.when(F.expr("level IS NOT NULL AND n_train > 0"), rate).otherwise(fallback)
-        table = levels.withColumns({"encoded": encoded, "fallback": fallback})
-        return write_table(table.select(*ENCODING).hint("rebalance"), path)
-
-
-def fallback_rate(encoding: DataFrame) -> float | None:
-    """The late rate over all training rows; None if there were none."""
-    row = encoding.select("fallback").first()
-    return row and row.fallback
+    rate = f"(n_late + {float(smoothing)}d * fallback) / (n_train + {float(smoothing)}d)"
+    encoded = F.expr(f"if(level IS NOT NULL AND n_train > 0, {rate}, fallback)")
+    return levels.withColumn("encoded", encoded).select(*ENCODING)
 
 
 def apply_encoding(

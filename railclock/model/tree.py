@@ -1,24 +1,32 @@
 """Training, saving, loading and applying the delay tree."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.model.features import CATEGORY_FEATURES, FEATURES, LABEL, TRAIN, rows_of
-from railclock.model.target_encoding import ENCODING, apply_encoding, fallback_rate, learn_encoding
-from railclock.sources.files import join_path
-from railclock.sources.parquet import read_table
+from railclock.model.target_encoding import (
+    ENCODING,
+    apply_encoding,
+    learn_encoding,
+    training_totals,
+)
+from railclock.sources.files import Files, join_path
+from railclock.sources.parquet import read_table, write_table
 from railclock.sources.scratch import cached
 
 # Stands for a missing measure. It lies under every real value, so one split can set it apart.
 MISSING = -1000.0
 
-_INPUT_SUFFIX = "_input"
+_TREE, _ENCODING, _INPUTS = "tree", "encoding.parquet", "inputs.json"
+
+_ROWS_PER_TASK = 250_000
 
 
 class NoTrainingRows(ValueError):
@@ -37,38 +45,47 @@ class TreeSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """How a row becomes the vector of numbers that the tree reads."""
+
+    features: Sequence[str]
+    training_rate: float
+    encoding: DataFrame
+
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        categories = [name for name in self.features if name in CATEGORY_FEATURES]
+        sources = [f"{name}_rate" if name in categories else name for name in self.features]
+        numbers = apply_encoding(rows, self.encoding, categories, self.training_rate).selectExpr(
+            "*", *(f"coalesce(double({name}), {MISSING}d) AS {name}_input" for name in sources)
+        )
+        inputs = [f"{name}_input" for name in sources]
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers)
+
+
 @dataclass(frozen=True)
 class LateModel:
     """A saved tree with the encoding of its categories."""
 
-    stages: PipelineModel
-    encoding: DataFrame
-    training_rate: float
+    inputs: Inputs
+    tree: DecisionTreeRegressionModel
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LateModel":
-        encoding = read_table(spark, join_path(folder, "encoding.parquet"), ENCODING)
-        return cls(PipelineModel.load(join_path(folder, "tree")), encoding, fallback_rate(encoding))
-
-    @property
-    def features(self) -> list[str]:
-        return [name.removesuffix(_INPUT_SUFFIX) for name in self.stages.stages[0].getInputCols()]
-
-    @property
-    def tree(self) -> DecisionTreeRegressionModel:
-        return self.stages.stages[1]
+        described = json.loads(Files(spark, folder).first_line(join_path(folder, _INPUTS)))
+        encoding = read_table(spark, join_path(folder, _ENCODING), ENCODING)
+        tree = DecisionTreeRegressionModel.load(join_path(folder, _TREE))
+        return cls(Inputs(**described, encoding=encoding), tree)
 
     def score(self, rows: DataFrame, name: str = "late_probability") -> DataFrame:
         """Add each row's chance of arriving fifteen minutes late. ``rows`` may be a stream."""
-        return self._apply(rows).select(*rows.columns, F.col("prediction").alias(name))
+        scored = self.tree.transform(self.inputs.assemble(rows))
+        return scored.select(*rows.columns, F.col("prediction").alias(name))
 
     def assign_leaves(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf`` that each row ends in, numbered from the left."""
-        return self._apply(rows).select(*rows.columns, F.col("leaf").cast("int"))
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        inputs = _with_inputs(rows, self.features, self.encoding, self.training_rate)
-        return self.stages.transform(inputs)
+        scored = self.tree.transform(self.inputs.assemble(rows))
+        return scored.select(*rows.columns, F.col("leaf").cast("int"))
 
 
 def train_model(
@@ -80,22 +97,20 @@ def train_model(
     """Learn encoding and tree from the training rows, save both, and return them as loaded back.
 
     The tree is a regression on the 0/1 label, so a leaf predicts its late rate. A classification
-    tree would merge all leaves whose majority is punctual, which is nearly every one.
+    tree would merge all leaves whose majority is punctual, which is nearly every one. ``rows`` is
+    read several times and should be a stored feature table.
     """
-    training = rows_of(rows, TRAIN)
-    if training.isEmpty():
+    spark, training = rows.sparkSession, rows_of(rows, TRAIN)
+    n_rows, rate = training_totals(training)
+    if not n_rows:
         raise NoTrainingRows("The feature table has no training rows")
-    path = join_path(folder, "encoding.parquet")
-    encoding = learn_encoding(training, path, smoothing=settings.smoothing)
+    encoding = learn_encoding(training, rate, smoothing=settings.smoothing)
+    inputs = Inputs(features, rate, write_table(encoding, join_path(folder, _ENCODING)))
 
     # Spark picks split candidates from a sample. A fixed row order makes that sample, and so the
     # tree, depend on the training rows alone.
-    ordered = training.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dep_order")
-    inputs = _with_inputs(ordered, features, encoding, fallback_rate(encoding))
-    assembler = VectorAssembler(
-        inputCols=[name + _INPUT_SUFFIX for name in features], outputCol="features"
-    )
-    examples = assembler.transform(inputs.sortWithinPartitions("dep_order"))
+    dealt = inputs.assemble(training).repartition(math.ceil(n_rows / _ROWS_PER_TASK), "dep_order")
+    examples = dealt.sortWithinPartitions("dep_order")
     learner = DecisionTreeRegressor(
         leafCol="leaf",
         maxDepth=settings.max_depth,
@@ -105,18 +120,7 @@ def train_model(
         seed=settings.seed,
     )
     with cached(examples.selectExpr("features", f"double({LABEL}) AS label")) as labelled:
-        tree = learner.fit(labelled)
-    PipelineModel([assembler, tree]).write().overwrite().save(join_path(folder, "tree"))
-    return LateModel.load(rows.sparkSession, folder)
-
-
-def _with_inputs(
-    rows: DataFrame, features: Sequence[str], encoding: DataFrame, fallback: float
-) -> DataFrame:
-    categories = [name for name in features if name in CATEGORY_FEATURES]
-    sources = {name: f"{name}_rate" if name in categories else name for name in features}
-    inputs = (
-        f"coalesce(double({source}), {MISSING}d) AS {name}{_INPUT_SUFFIX}"
-        for name, source in sources.items()
-    )
-    return apply_encoding(rows, encoding, categories, fallback).selectExpr("*", *inputs)
+        learner.fit(labelled).write().overwrite().save(join_path(folder, _TREE))
+    described = {"features": list(features), "training_rate": rate}
+    Files(spark, folder).write_line(join_path(folder, _INPUTS), json.dumps(described))
+    return LateModel.load(spark, folder)

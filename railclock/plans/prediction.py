@@ -1,6 +1,7 @@
 """Can a late arrival be foreseen? The model learns up to 2023 and is tested on later years."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.model.features import (
+    CATEGORY_FEATURES,
     FEATURES,
     LABEL,
     TEST,
-    TRAIN,
     WEATHER_FEATURES,
     feature_table,
     rows_of,
@@ -19,11 +20,12 @@ from railclock.model.features import (
 )
 from railclock.model.quality import measure_quality
 from railclock.model.rules import EXPLANATION, explain_model
-from railclock.model.target_encoding import learn_encoding
-from railclock.model.tree import train_model
+from railclock.model.target_encoding import learn_encoding, training_totals
+from railclock.model.tree import LateModel, NoTrainingRows, train_model
+from railclock.parallel import side_by_side
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import write_table
-from railclock.sources.scratch import materialize, scratch_folder
+from railclock.sources.scratch import cached, materialize, scratch_folder
 from railclock.streaming.replay import replay
 from railclock.streaming.scores import ANNOUNCED_TRIPS, current_scores, start_scoring
 
@@ -39,10 +41,12 @@ def late_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_model_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations, activities and regions as their late rate in the training years."""
+    """Store stations, activities and regions as their late rate in the training years."""
     tables = Tables(spark, data_dir)
-    rows = split_trips(tables.read("trips"), tables.read("stations"))
-    encoding = learn_encoding(rows, scratch_folder(spark, "encoding"))
+    trips = split_trips(tables.read("trips"), tables.read("stations"))
+    with cached(trips.select("split", LABEL, *CATEGORY_FEATURES)) as rows:
+        _, rate = training_totals(rows)
+        encoding = write_table(learn_encoding(rows, rate), scratch_folder(spark, "encoding"))
     return encoding.where("level IS NOT NULL").drop("fallback")
 
 
@@ -50,11 +54,10 @@ def late_model_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the tree, and give each test trip its chance of arriving late."""
     columns = {**_LABELLED, "late_probability": "double"}
     rows = late_model_features(spark, data_dir)
-    if rows_of(rows, TRAIN).isEmpty():
+    if not (model := _train(rows)):
         return literal_table(spark, [], columns)
-    model = train_model(rows, scratch_folder(spark, "model"))
-    scored = model.score(rows_of(rows, TEST)).select(*columns)
-    log.info("Test trips: %s", measure_quality(scored, "late_probability", model.training_rate))
+    scored = materialize(model.score(rows_of(rows, TEST)).select(*columns), "scores")
+    _log_quality(model, scored, "late_probability", "all test trips")
     return scored
 
 
@@ -62,40 +65,47 @@ def late_model_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test trips with two trees, one of them blind to the weather."""
     columns = {**_LABELLED, "has_weather": "boolean", "p_plain": "double", "p_weather": "double"}
     rows = late_model_features(spark, data_dir)
-    if rows_of(rows, TRAIN).isEmpty():
+    dry = [name for name in FEATURES if name not in WEATHER_FEATURES]
+    plain, full = side_by_side(spark, partial(_train, rows, dry), partial(_train, rows))
+    if not full:
         return literal_table(spark, [], columns)
-    variants = {
-        "p_plain": [name for name in FEATURES if name not in WEATHER_FEATURES],
-        "p_weather": list(FEATURES),
-    }
-    scored = rows_of(rows, TEST)
-    for name, features in variants.items():
-        model = train_model(rows, scratch_folder(spark, "model"), features)
-        scored = model.score(scored, name)
-    scored = scored.withColumn("has_weather", F.coalesce(*WEATHER_FEATURES).isNotNull())
+    test = rows_of(rows, TEST).withColumn("has_weather", F.coalesce(*WEATHER_FEATURES).isNotNull())
+    scored = full.score(plain.score(test, "p_plain"), "p_weather")
     scored = materialize(scored.select(*columns), "scores")
-    for title, trips in (("all", scored), ("with weather", scored.where("has_weather"))):
-        for name in variants:
-            quality = measure_quality(trips, name, model.training_rate)
-            log.info("%s, test trips %s: %s", name, title, quality)
+    for name, model in (("p_plain", plain), ("p_weather", full)):
+        _log_quality(model, scored, name, "all test trips")
+        _log_quality(model, scored.where("has_weather"), name, "test trips with weather")
     return scored
 
 
 def late_model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained tree as readable rules, checked on the test trips, and each feature's weight."""
     rows = late_model_features(spark, data_dir)
-    if rows_of(rows, TRAIN).isEmpty():
-        return literal_table(spark, [], EXPLANATION)
-    return explain_model(train_model(rows, scratch_folder(spark, "model")), rows)
+    model = _train(rows)
+    return explain_model(model, rows) if model else literal_table(spark, [], EXPLANATION)
 
 
 def stream_late_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test trips as a stream, beside the same saved model's scores in one batch."""
     columns = {**_LABELLED, "late_probability": "double", "batch_probability": "double"}
     rows = late_model_features(spark, data_dir)
-    if rows_of(rows, TRAIN).isEmpty():
+    if not (model := _train(rows)):
         return literal_table(spark, [], columns)
-    model, test = train_model(rows, scratch_folder(spark, "model")), rows_of(rows, TEST)
-    folder = replay(test.select(*ANNOUNCED_TRIPS), partial(start_scoring, model=model))
+    test = rows_of(rows, TEST)
+    start = partial(start_scoring, model=model)
+    folder = replay(test.select(*ANNOUNCED_TRIPS), start, deal_by="dep_order")
     at_once = model.score(test, "batch_probability")
     return current_scores(spark, folder).join(at_once, "dep_order").select(*columns)
+
+
+def _train(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> LateModel | None:
+    try:
+        return train_model(rows, scratch_folder(rows.sparkSession, "model"), features)
+    except NoTrainingRows as reason:
+        log.warning("No model: %s", reason)
+        return None
+
+
+def _log_quality(model: LateModel, scored: DataFrame, probability: str, trips: str) -> None:
+    quality = measure_quality(scored, probability, model.inputs.training_rate)
+    log.info("%s over %s: %s", probability, trips, quality)

@@ -1,40 +1,46 @@
 """The streaming jobs, fed with archived tables in several batches and across a restart."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from railclock.datasets.tables import Tables
 from railclock.schemas import REQUIRED_COLUMNS, TRIP_KEY, UNIT
 from railclock.streaming import stations, trips, weather
+from railclock.streaming.feed import Feed
 from railclock.streaming.replay import replay
 
+# Stop events are replayed in shuffled stretches of their files, which cut through many trips.
+_ROWS_PER_STRETCH = 64
+
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips, paired from departures and arrivals that come in different batches."""
-    folder = replay(_trip_events(spark, data_dir), trips.start_trips)
+    folder = _replay_events(spark, data_dir, trips.start_trips)
     figures = ["dep_observed", "arr_observed", "distance_m", "dep_delay", "arr_delay"]
     return trips.trip_table(spark, folder).read().select("dep_order", *TRIP_KEY, *figures)
 
 
 def stream_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that still lack their departure or their arrival once all files have come."""
-    folder = replay(_trip_events(spark, data_dir), trips.start_open_trips)
+    folder = _replay_events(spark, data_dir, trips.start_open_trips)
     shown = ["trip_id", "service_date", "train_number", "missing_role", "observed_at", "n_rows"]
     return trips.open_trip_table(spark, folder).read().select("source_order", *UNIT, *shown)
 
 
 def stream_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per service and day, kept current as stop events arrive."""
-    folder = replay(_trip_events(spark, data_dir), trips.start_daily_punctuality)
+    folder = _replay_events(spark, data_dir, trips.start_daily_punctuality)
     return trips.daily_punctuality_table(spark, folder).read()
 
 
 def stream_station_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delays at every station, intermediate stops included, hour by hour."""
-    events = Tables(spark, data_dir).read("stop_events")
-    arrivals = events.select(*stations.ARRIVAL_KEY, "event_type", "source_order")
-    folder = replay(arrivals, stations.start_station_windows)
+    columns = [*stations.ARRIVAL_KEY, "event_type"]
+    folder = _replay_events(spark, data_dir, stations.start_station_windows, columns)
     return stations.station_window_table(spark, folder).read()
 
 
@@ -43,9 +49,15 @@ def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     places, label_maps = tables.read("places"), tables.read("label_maps")
     start = partial(weather.start_weather, places=places, label_maps=label_maps)
-    return weather.current_weather(spark, replay(tables.read("weather_obs"), start))
-
-
-def _trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = Tables(spark, data_dir).read("stop_events")
-    return events.select("source_order", *UNIT, *REQUIRED_COLUMNS)
+    folder = replay(tables.read("weather_obs"), start, deal_by="site_id")
+    return weather.current_weather(spark, folder)
+
+
+def _replay_events(
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[Feed], StreamingQuery],
+    columns: Sequence[str] = (*UNIT, *REQUIRED_COLUMNS),
+) -> str:
+    events = Tables(spark, data_dir).read("stop_events").select("source_order", *columns)
+    return replay(events, start, deal_by=F.expr(f"source_order DIV {_ROWS_PER_STRETCH}"))

@@ -53,10 +53,14 @@ class Files:
             return (reader.readLine() or "").removeprefix("\ufeff")
 
     def write_line(self, path: str, text: str) -> None:
-        """Create a one-line file that appears whole or not at all."""
-        draft = join_path(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
-        with closing(self._system.create(self._path(draft))) as stream:
+        """Write a one-line file, over any earlier content."""
+        with closing(self._system.create(self._path(path))) as stream:
             stream.write(f"{text}\n".encode())
+
+    def publish_line(self, path: str, text: str) -> None:
+        """Create a new one-line file that appears whole or not at all."""
+        draft = join_path(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+        self.write_line(draft, text)
         self.rename(draft, path)
 
     def make_folder(self, path: str) -> None:

@@ -66,15 +66,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .where("line_order > header_order")
         .withColumn("fields", _split_record(F.col("line_text")))
     )
-    picked = F.transform("positions", lambda position: F.get("fields", position))
-    values = F.transform(F.transform(picked, _unquote), _null_if_token)
-    texts = split.withColumn("texts", values).selectExpr(
+    picked = split.selectExpr(
         *LINE_COLUMNS,
         "line_text",
         "array_contains(positions, -1) AS lacks_column",
         "NOT array_size(fields) <=> n_fields AS misshapen",
-        *(f"texts[{index}] AS {name}_text" for index, name in enumerate(REQUIRED_COLUMNS)),
+        *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(REQUIRED_COLUMNS)),
     )
+    texts = picked.withColumns({f"{name}_text": _value_of(name) for name in REQUIRED_COLUMNS})
     typed = texts.withColumns({name: _typed(name) for name in REQUIRED_COLUMNS})
     unreadable = (
         F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL")
@@ -101,13 +100,14 @@ def _file_headers(lines: DataFrame) -> DataFrame:
         F.min("line_order").alias("header_order"),
         F.min_by("line_text", "line_order").alias("header"),
     )
-    names = F.transform(_split_record(F.col("header")), _unquote)
+    split = first_lines.withColumn("fields", _split_record(F.col("header")))
+    names = F.expr(f"transform(fields, field -> {_unquoted('field')})")
     wanted = F.lit([layouts.STOP_EVENTS.header(name) for name in REQUIRED_COLUMNS])
 
     def position(name: Column) -> Column:
         return (F.coalesce(F.array_position("names", name), F.lit(0)) - 1).cast("int")
 
-    return first_lines.withColumn("names", names).select(
+    return split.withColumn("names", names).select(
         "file_name",
         "header_order",
         F.array_size("names").alias("n_fields"),
@@ -121,14 +121,14 @@ def _split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+def _unquoted(field: str) -> str:
+    inside = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
 
 
-def _null_if_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def _value_of(field: str) -> Column:
+    nulls = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
+    return F.expr(f"if({field} IN ({nulls}), NULL, {_unquoted(field)})")
 
 
 def _typed(name: str) -> Column:

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railclock.functions.columns import ColumnOrName
 from railclock.sources.files import Files, join_path
 from railclock.sources.scratch import scratch_folder
 from railclock.streaming.feed import Feed
 
 
-def replay(rows: DataFrame, start: Callable[[Feed], StreamingQuery], batches: int = 3) -> str:
+def replay(
+    rows: DataFrame,
+    start: Callable[[Feed], StreamingQuery],
+    deal_by: ColumnOrName,
+    batches: int = 3,
+) -> str:
     """Deliver ``rows`` as files to the stream that ``start`` starts; returns the stream's folder.
 
-    Rows are dealt to the deliveries by hash, so related rows arrive apart and out of order. The
+    Rows are dealt to the deliveries by a hash of ``deal_by``, so they arrive out of order. The
     stream is stopped before the last delivery and restarted from its saved progress.
     """
     spark = rows.sparkSession
     root = scratch_folder(spark, "replay")
     waiting, inbox, folder = (join_path(root, name) for name in ("waiting", "inbox", "stream"))
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), batches))
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(deal_by), batches))
     dealt.write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, root)

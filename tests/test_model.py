@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railclock.model.features import FEATURES, TEST, rows_of
 from railclock.model.quality import measure_quality
 from railclock.model.rules import describe, explain_model
-from railclock.model.target_encoding import apply_encoding, fallback_rate, learn_encoding
+from railclock.model.target_encoding import apply_encoding, learn_encoding, training_totals
 from railclock.model.tree import LateModel, NoTrainingRows, train_model
 from railclock.plans import prediction
 from tests.comparison import expected_table
@@ -52,7 +52,7 @@ def model_dir(rows, tmp_path_factory):
 def test_the_saved_tree_finds_the_planted_risks(spark, rows, model_dir):
     model = LateModel.load(spark, model_dir)
     scored = model.score(rows_of(rows, TEST))
-    quality = measure_quality(scored, "late_probability", model.training_rate)
+    quality = measure_quality(scored, "late_probability", model.inputs.training_rate)
     frame = scored.toPandas()
     labels, scores = frame.late_15.to_numpy(), frame.late_probability.to_numpy()
     assert quality.n_trips == 1000
@@ -74,13 +74,14 @@ def test_training_needs_training_rows(rows, tmp_path):
         train_model(rows_of(rows, TEST), str(tmp_path))
 
 
-def test_null_and_unseen_levels_take_the_fallback(spark, tmp_path):
+def test_null_and_unseen_levels_take_the_fallback(spark):
     seen = [("train", "a", True), ("train", "b", False), *[("train", None, False)] * 2]
     columns = "split string, dest_code string, late_15 boolean"
     df = table(spark, columns, [*seen, ("test", "a", False), ("test", "c", True)])
-    encoding = learn_encoding(df, str(tmp_path / "encoding"), ["dest_code"])
+    assert training_totals(df) == (4, 0.25)
+    encoding = learn_encoding(df, 0.25, ["dest_code"])
     fresh = table(spark, "dest_code string", [(code,) for code in ("a", "b", "c", "d", None)])
-    encoded = apply_encoding(fresh, encoding, ["dest_code"], fallback_rate(encoding))
+    encoded = apply_encoding(fresh, encoding, ["dest_code"], 0.25)
     assert [rate for _, rate in values(encoded)] == [1, 0, 0.25, 0.25, 0.25]
 
 

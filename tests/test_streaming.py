@@ -101,7 +101,8 @@ def test_a_replay_runs_several_batches_with_a_restart_and_restores_settings(spar
         queries.append(trips.start_trips(feed))
         return queries[-1]
 
-    assert trips.trip_table(spark, replay(events, start)).read().count() == 30
+    folder = replay(events, start, deal_by="source_order")
+    assert trips.trip_table(spark, folder).read().count() == 30
     assert [[batch.batchId for batch in query.recentProgress] for query in queries] == [[0, 1], [2]]
     assert spark.conf.getAll == settings
 
