@@ -28,10 +28,12 @@ LINE_COLUMNS = ("line_order", "file_name", *UNIT)
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_OR_REST = rf"(?s)({_FIELD}(?=,)|.+),?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _FORMATS = {"date": rf"\A{_DATE}\z", "timestamp_ntz": rf"\A{_DATE}[ T]\d\d:\d\d:\d\d\z"}
 
+_TYPED_COLUMNS = tuple(name for name in REQUIRED_COLUMNS if STOP_EVENTS[name] != "string")
+
 _DELIVERED_FILE = r"^([A-Za-z0-9]+)_annuel_([0-9]{4})[A-Za-z0-9_-]*\.csv$"
 
 
@@ -61,78 +63,76 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``line_text`` for the others only.
     """
     headers = materialize(_file_headers(lines), "headers")
-    split = (
-        lines.join(headers, "file_name")
-        .where("line_order > header_order")
-        .withColumn("fields", _split_record(F.col("line_text")))
-    )
-    picked = split.selectExpr(
+    records = lines.join(headers, "file_name").where("line_order > header_order")
+
+    fields = F.col("fields")
+    misshapen = _is_broken(fields) | (F.array_size(fields) != F.col("n_fields"))
+    fault = F.when(F.col("lacks_column"), BAD_HEADER).when(misshapen, BAD_SHAPE)
+    # Loops over the fields: an expression per column compiles to more than the JVM will optimise.
+    unquoted = F.transform("positions", lambda at: _unquoted(F.get(fields, at)))
+    picked = records.withColumn("fields", _split_record(F.col("line_text"))).select(
         *LINE_COLUMNS,
         "line_text",
-        "array_contains(positions, -1) AS lacks_column",
-        "NOT array_size(fields) <=> n_fields AS misshapen",
-        *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(REQUIRED_COLUMNS)),
-    )
-    texts = picked.withColumns({f"{name}_text": _value_of(name) for name in REQUIRED_COLUMNS})
-    typed = texts.withColumns({name: _typed(name) for name in REQUIRED_COLUMNS})
-    unreadable = (
-        F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL")
-        for name in REQUIRED_COLUMNS
-        if STOP_EVENTS[name] != "string"
+        fault.alias("fault"),
+        F.transform(unquoted, lambda text: F.when(~text.isin(*NULL_TOKENS), text)).alias("texts"),
     )
-    status = (
-        F.when(F.col("lacks_column"), BAD_HEADER)
-        .when(F.col("misshapen"), BAD_SHAPE)
-        .when(reduce(or_, unreadable), BAD_VALUE)
-        .otherwise(OK)
-    )
-    return typed.withColumn("status", status).selectExpr(
+
+    texts = {name: F.get("texts", at) for at, name in enumerate(REQUIRED_COLUMNS)}
+    typed = picked.withColumns({name: _typed(texts[name], name) for name in _TYPED_COLUMNS})
+    unreadable = reduce(or_, (texts[name].isNotNull() & F.isnull(name) for name in _TYPED_COLUMNS))
+    status = F.coalesce("fault", F.when(unreadable, BAD_VALUE).otherwise(OK))
+
+    is_ok = F.col("status") == OK
+    values = texts | {name: F.col(name) for name in _TYPED_COLUMNS}
+    return typed.withColumn("status", status).select(
         *LINE_COLUMNS,
         "status",
-        *(f"if(status = '{OK}', {name}, NULL) AS {name}" for name in REQUIRED_COLUMNS),
-        f"if(status = '{OK}', NULL, line_text) AS line_text",
+        *(F.when(is_ok, value).alias(name) for name, value in values.items()),
+        F.when(~is_ok, F.col("line_text")).alias("line_text"),
     )
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its header's place and width, and the position of each required column or -1."""
+    """Per file: its header's place and width, and the position of each required column."""
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_order").alias("header_order"),
-        F.min_by("line_text", "line_order").alias("header"),
+        _split_record(F.min_by("line_text", "line_order")).alias("fields"),
     )
-    split = first_lines.withColumn("fields", _split_record(F.col("header")))
-    names = F.expr(f"transform(fields, field -> {_unquoted('field')})")
+    names = F.transform("fields", _unquoted)
     wanted = F.lit([layouts.STOP_EVENTS.header(name) for name in REQUIRED_COLUMNS])
-
-    def position(name: Column) -> Column:
-        return (F.coalesce(F.array_position("names", name), F.lit(0)) - 1).cast("int")
-
-    return split.withColumn("names", names).select(
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    return first_lines.select(
         "file_name",
         "header_order",
-        F.array_size("names").alias("n_fields"),
-        F.transform(wanted, position).alias("positions"),
+        F.array_size("fields").alias("n_fields"),
+        positions.alias("positions"),
+        (_is_broken(F.col("fields")) | F.array_contains(positions, -1)).alias("lacks_column"),
     )
 
 
 def _split_record(line: Column) -> Column:
-    """The still quoted fields of a record, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The still quoted fields of a record.
+
+    Where the quoting breaks, the rest of the line becomes one last piece. It ends in a comma,
+    which no proper field does.
+    """
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_OR_REST))
+    return F.when(line.contains('"'), pieces).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: str) -> str:
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+def _is_broken(fields: Column) -> Column:
+    return F.element_at(fields, -1).endswith(",")
 
 
-def _value_of(field: str) -> Column:
-    nulls = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
-    return F.expr(f"if({field} IN ({nulls}), NULL, {_unquoted(field)})")
+def _unquoted(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
-def _typed(name: str) -> Column:
-    text, kind = F.col(f"{name}_text"), STOP_EVENTS[name]
+def _typed(text: Column, column: str) -> Column:
+    """The text in the column's type, or null if it is not a valid value in the agreed format."""
+    kind = STOP_EVENTS[column]
     if kind in _FORMATS:
         return F.when(text.rlike(_FORMATS[kind]), text.try_cast(kind))
-    return decimal_number(text) if kind == "double" else text
+    return decimal_number(text)
