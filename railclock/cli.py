@@ -5,23 +5,31 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import SparkSession
 
 from railclock.datasets.tables import RECIPES, Tables
-from railclock.jobs import archive, delivery, dimensions, publish, resume, trip_load
-from railclock.model.features import TEST, rows_of
-from railclock.model.quality import measure_quality
-from railclock.model.tree import LateModel, train_model
+from railclock.errors import AuditError
+from railclock.jobs import (
+    archive,
+    delivery,
+    dimensions,
+    normalize,
+    publish,
+    resume,
+    training,
+    trip_load,
+)
+from railclock.model.tree import LateModel
 from railclock.plans.catalog import all_plans
-from railclock.plans.prediction import late_model_features
+from railclock.schemas import UNIT
 from railclock.session import build_session
 from railclock.sources.layouts import PLAIN_TABLES
 from railclock.sources.parquet import write_table
-from railclock.sources.yearly_files import Unit, read_stop_events
+from railclock.sources.yearly_files import read_stop_events
 from railclock.streaming import scores, stations, trips, weather
 from railclock.streaming.feed import Feed
+from railclock.units import units_for
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +40,7 @@ _YEARLY_REPORTS = {
 _WHOLE_REPORTS = {
     "multi-year": publish.publish_multi_year_report,
     "weather": publish.publish_weather_report,
+    "weather-sample": publish.publish_balanced_sample,
     "dashboard-rollup": publish.publish_dashboard_rollup,
     "trips-csv": publish.csv_round_trip,
 }
@@ -53,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (FileNotFoundError, ValueError, trip_load.AuditError) as error:
+    except (FileNotFoundError, ValueError, AuditError) as error:
         print(f"railclock: {error}", file=sys.stderr)
         return 1
     return 0
@@ -72,14 +81,16 @@ def _ingest_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load yearly stop-event files into the clean trip table."""
     if args.resume or args.reload:
         read = partial(read_stop_events, spark, args.input)
-        resume.resume_load(read, Tables(spark, args.clean), _units(args), args.reload)
+        units = units_for(args.services, args.years)
+        resume.resume_load(read, Tables(spark, args.clean), units, args.reload)
     else:
         trip_load.ingest_years(spark, args.input, args.clean, args.services, args.years, args.wide)
 
 
 def _archive_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store yearly stop-event files uncleaned, for audits and delays at intermediate stops."""
-    archive.archive_stop_events(Tables(spark, args.clean), args.input, _units(args))
+    units = units_for(args.services, args.years)
+    archive.archive_stop_events(Tables(spark, args.clean), args.input, units)
 
 
 def _ingest_stations(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,9 +109,19 @@ def _import_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build clean tables from a folder of raw Parquet tables."""
-    for name in args.tables:
-        Tables(spark, args.clean).write(name, Tables(spark, args.data).derive(name))
+    """Build the clean tables from a folder of raw Parquet tables."""
+    raw, clean = Tables(spark, args.data), Tables(spark, args.clean)
+    archive.build_clean_folder(raw, clean, args.tables or list(RECIPES))
+
+
+def _load_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the yearly files that resumable loads have finished."""
+    resume.load_status(Tables(spark, args.clean)).orderBy(*UNIT).show(args.rows)
+
+
+def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split archived stop events into a table of runs and a slim table of timing points."""
+    normalize.normalize_stop_events(Tables(spark, args.data).read("stop_events"), args.output)
 
 
 def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,11 +143,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save the delay tree, and report its quality on the held-out years."""
-    rows = late_model_features(spark, args.data)
-    model = train_model(rows, args.model)
-    scored = model.score(rows_of(rows, TEST))
-    quality = measure_quality(scored, "late_probability", model.inputs.training_rate)
-    log.info("Test trips: %s", quality)
+    training.train_and_test(Tables(spark, args.data), args.model)
 
 
 def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,10 +162,6 @@ def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     scores.start_scoring(_feed(spark, args), LateModel.load(spark, args.model)).awaitTermination()
 
 
-def _units(args: argparse.Namespace) -> list[Unit]:
-    return [Unit(*pair) for pair in product(args.services, args.years)]
-
-
 def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
     return Feed(spark, args.inbox, args.output, args.files_per_batch, args.interval)
 
@@ -203,7 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     plain.add_argument("files", nargs="+", help="CSV files or folders of them")
 
     store = command("store", _store, "data", "clean")
-    store.add_argument("tables", nargs="+", choices=list(RECIPES))
+    store.add_argument("tables", nargs="*", choices=list(RECIPES), help="by default all")
+    command("load-status", _load_status, "clean").add_argument("--rows", type=int, default=200)
+    command("normalize", _normalize, "data", "output")
     command("merge-delivery", _merge_delivery, "input", "clean", "screened")
 
     report = command("publish", _publish, "clean", "output")

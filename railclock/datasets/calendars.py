@@ -34,7 +34,7 @@ def classify_days(trips: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def week_calendar(holidays: DataFrame, year: int, school_weeks: Sequence[int]) -> DataFrame:
-    """Weeks 1 to 52 with their number of public holidays, weekends included, and school holidays."""
+    """Weeks 1 to 52 with their count of public holidays, weekends too, and school holidays."""
     counts = (
         holidays.where(F.col("holiday_year") == year)
         .groupBy(F.weekofyear("holiday_date").alias("iso_week"))

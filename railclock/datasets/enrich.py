@@ -1,7 +1,7 @@
 """Trips joined to their stations, calendar, regional weather and service register.
 
-No join here forces a broadcast. Spark broadcasts a lookup table when its stored or measured size
-is under the session's threshold, and otherwise shuffles and splits skewed partitions.
+No join here forces a broadcast. Take the small sides from ``Tables.lookup``, which marks them for
+one after checking their size; the trips then stay where they are, however many share a station.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.calendars import flag_holidays
+from railclock.datasets.stations import station_regions
 from railclock.functions.bins import DELAY_BINS
 from railclock.operators.filters import conform_columns, drop_incomplete, filter_range
 from railclock.schemas import WEATHER_MEASURES
@@ -53,6 +54,12 @@ def attach_stations(
     return trips
 
 
+def attach_dest_region(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add only ``dest_region``. Unlike ``attach_stations`` this never repeats a trip."""
+    regions = station_regions(stations).toDF("dest_code", "dest_region")
+    return trips.join(regions, "dest_code", "left")
+
+
 def enrich_trips(trips: DataFrame, stations: DataFrame, holidays: DataFrame) -> DataFrame:
     """Trips with both stations, ``is_holiday`` and a ``delay_class`` from 0 to 8."""
     flagged = flag_holidays(attach_stations(trips, stations), holidays)

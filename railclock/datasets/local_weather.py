@@ -68,7 +68,8 @@ def stops_with_hourly_readings(
     stops: DataFrame, stations: DataFrame, hourly: DataFrame
 ) -> DataFrame:
     """Each stop with the nearest of the readings per ``weather_hour``, site_lat and site_lon."""
-    return attach_nearest_reading(_stop_hours(stops), stations, hourly, "point_code", "weather_hour")
+    timed = _stop_hours(stops)
+    return attach_nearest_reading(timed, stations, hourly, "point_code", "weather_hour")
 
 
 def stops_with_hourly_estimates(stops: DataFrame, stations: DataFrame, obs: DataFrame) -> DataFrame:

@@ -53,10 +53,7 @@ def point_regions(stops: DataFrame, stations: DataFrame) -> DataFrame:
     station; of equally near ones the smallest region wins. Both are null if none can be reached.
     """
     sections = materialize(stops.select("prev_point_code", "point_code").distinct(), "sections")
-    both_ways = "stack(2, prev_point_code, point_code, point_code, prev_point_code)"
-    links = sections.where("prev_point_code IS NOT NULL").selectExpr(
-        f"{both_ways} AS (source, node)"
-    )
+    links = sections.where("prev_point_code IS NOT NULL")
     reached = spread_labels(links, station_regions(stations).toDF("node", "label"))
     regions = reached.toDF("point_code", "region_name", "hops")
     return sections.select("point_code").distinct().join(regions, "point_code", "left")

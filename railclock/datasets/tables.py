@@ -1,6 +1,8 @@
 """A folder of Parquet tables, each named ``<table>.parquet``, as the input of jobs and reports."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,30 @@ from railclock.datasets.stations import build_stations
 from railclock.datasets.stops import stop_delays
 from railclock.datasets.trips import clean_trips
 from railclock.datasets.weather import build_weather
+from railclock.operators.joins import BROADCAST_BYTES
 from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import read_table, replace_partitions, write_table
 
-# How each clean table is built, and from which raw tables.
+
+class Recipe(NamedTuple):
+    """How a clean table is built, and from which raw tables."""
+
+    build: Callable[..., DataFrame]
+    inputs: Sequence[str]
+
+
 RECIPES = {
-    "trips": (clean_trips, ("stop_events",)),
-    "stop_delays": (stop_delays, ("stop_events",)),
-    "stations": (build_stations, ("stations_raw", "extra_stations", "departments")),
-    "weather_daily": (build_weather, ("weather_obs", "places", "label_maps")),
+    "trips": Recipe(clean_trips, ["stop_events"]),
+    "stop_delays": Recipe(stop_delays, ["stop_events"]),
+    "stations": Recipe(build_stations, ["stations_raw", "extra_stations", "departments"]),
+    "weather_daily": Recipe(build_weather, ["weather_obs", "places", "label_maps"]),
 }
 
+# Spark reads a few megabytes of Parquet as one task, however many rows they unpack to.
+_BYTES_WORTH_A_TASK = 2**17
+_MOST_DEALT_TASKS = 64
+
 _PARTITIONS = {
     "stop_events": schemas.UNIT,
     "trips": schemas.UNIT,
@@ -42,28 +56,50 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str, *fallbacks: str):
         self.spark = spark
-        self.folders = (str(folder), *map(str, fallbacks))
+        self.folder = str(folder)
+        self._searched = (self.folder, *map(str, fallbacks))
 
     def path(self, name: str) -> str:
         """Where this folder keeps a table."""
-        return join_path(self.folders[0], f"{name}.parquet")
+        return join_path(self.folder, f"{name}.parquet")
 
     def find(self, name: str) -> str | None:
         """Where a table is stored, if anywhere."""
-        paths = (join_path(folder, f"{name}.parquet") for folder in self.folders)
+        paths = (join_path(folder, f"{name}.parquet") for folder in self._searched)
         return next((path for path in paths if Files(self.spark, path).exists(path)), None)
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is stored or else, if it is a clean one, as the raw tables give it."""
         if path := self.find(name):
             return read_table(self.spark, path, schemas.TABLES[name])
         if name not in RECIPES:
-            raise FileNotFoundError(f"No {name}.parquet in {' or '.join(self.folders)}")
+            raise FileNotFoundError(f"No {name}.parquet in {' or '.join(self._searched)}")
         return self.derive(name)
 
+    def lookup(self, name: str) -> DataFrame:
+        """``read`` for the small side of a join: marked for broadcast if its files are small.
+
+        Otherwise Spark shuffles it, and still broadcasts it or splits skewed partitions once it
+        has measured both sides.
+        """
+        table = self.read(name)
+        return F.broadcast(table) if self.stored_bytes(name) <= BROADCAST_BYTES else table
+
+    def read_spread(self, name: str) -> DataFrame:
+        """``read`` for costly work per row: a table too small to split is dealt to all cores."""
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        tasks = math.ceil(self.stored_bytes(name) / _BYTES_WORTH_A_TASK)
+        return table.repartition(min(tasks, cores)) if 1 < tasks <= _MOST_DEALT_TASKS else table
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of the files that a table is read or derived from."""
+        if path := self.find(name):
+            return Files(self.spark, path).size(path)
+        return sum(map(self.stored_bytes, RECIPES[name].inputs))
+
     def derive(self, name: str) -> DataFrame:
         """A clean table built afresh from the raw tables, even if it is stored."""
-        build, inputs = RECIPES[name]
-        return build(*map(self.read, inputs))
+        return RECIPES[name].build(*map(self.read, RECIPES[name].inputs))
 
     def read_stored(self, name: str) -> DataFrame:
         """A table as it is stored, or an empty one if it is not; nothing is derived."""
@@ -82,15 +118,16 @@ class Tables:
 
     def located_trips(self) -> DataFrame:
         """Trips with the stations at both ends."""
-        return attach_stations(self.read("trips"), self.read("stations"))
+        return attach_stations(self.read("trips"), self.lookup("stations"))
 
     def enriched_trips(self) -> DataFrame:
         """Trips with their stations, holiday flag and delay class."""
-        return enrich_trips(self.read("trips"), self.read("stations"), self.read("holidays"))
+        return enrich_trips(self.read("trips"), self.lookup("stations"), self.lookup("holidays"))
 
     def weather_trips(self) -> DataFrame:
         """The trips of the weather study, with their destination region's weather."""
-        return weather_study_trips(*map(self.read, ("trips", "stations", "weather_daily")))
+        stations, weather = self.lookup("stations"), self.lookup("weather_daily")
+        return weather_study_trips(self.read("trips"), stations, weather)
 
 
 def _with_partition_columns(name: str, df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from railclock import schemas
 from railclock.functions.bins import DURATION_BINS
+from railclock.functions.measures import whole_metres
 from railclock.functions.times import (
     calendar_parts,
     delay_minutes,
@@ -18,7 +19,6 @@ from railclock.functions.times import (
     hour_of_day,
     late_flags,
 )
-from railclock.functions.units import whole_metres
 from railclock.operators.filters import drop_incomplete
 
 DEPARTURE = "departure"

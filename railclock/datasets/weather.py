@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.label_maps import apply_label_map
-from railclock.functions.units import metric_measures, weather_flags
+from railclock.functions.measures import metric_measures, weather_flags
 from railclock.operators.filters import drop_incomplete, null_sentinels
 from railclock.operators.nearest import nearest_site
 from railclock.schemas import WEATHER_DAILY, WEATHER_FLAGS

@@ -1,15 +1,28 @@
 """The Parquet archive of raw tables: filling it, and turning it back into the input of jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from railclock.datasets.tables import Tables
+from pyspark.sql import DataFrame
+
+from railclock.datasets.tables import RECIPES, Tables
 from railclock.parallel import side_by_side
 from railclock.sources import layouts
 from railclock.sources.csv_files import write_csv
 from railclock.sources.files import join_path
 from railclock.sources.scratch import scratch_folder
-from railclock.sources.yearly_files import Unit, read_stop_events
+from railclock.sources.yearly_files import read_stop_events
+from railclock.units import Unit
+
+# The raw tables that reports on trips read as they are.
+REPORT_LOOKUPS = (
+    "departments",
+    "label_maps",
+    "holidays",
+    "period_notes",
+    "activity_ref",
+    "regularity",
+)
 
 
 def archive_stop_events(archive: Tables, input_dir: str, units: Sequence[Unit]) -> None:
@@ -21,22 +34,29 @@ def archive_stop_events(archive: Tables, input_dir: str, units: Sequence[Unit])
 def export_table(tables: Tables, name: str, folder: str) -> str:
     """Write a table as CSV in its publisher's layout, keeping every value; returns the path."""
     path = join_path(folder, f"{name}.csv")
-    write_csv(tables.read(name), path, layouts.PLAIN_TABLES[name])
+    write_csv(tables.read_spread(name), path, layouts.PLAIN_TABLES[name])
     return path
 
 
+def build_clean_folder(raw: Tables, clean: Tables, names: Sequence[str] = tuple(RECIPES)) -> None:
+    """Rebuild clean tables from the archive, and copy along the lookups that reports join to."""
+    lookups = [name for name in REPORT_LOOKUPS if raw.find(name) not in (None, clean.path(name))]
+    built = {name: raw.derive(name) for name in names}
+    _store(clean, built | {name: raw.read(name) for name in lookups})
+
+
 def ensure_stored(tables: Tables, *names: str) -> str:
     """A folder in which the named clean tables are stored.
 
-    That is the tables' own folder if it has them all. Otherwise they are built side by side in
-    scratch space, so that the small ones do not leave the cluster idle.
+    That is the tables' own folder if it has them all, and otherwise a new one in scratch space.
     """
     if all(tables.find(name) == tables.path(name) for name in names):
-        return tables.folders[0]
+        return tables.folder
     clean = Tables(tables.spark, scratch_folder(tables.spark, "clean"))
+    _store(clean, {name: tables.read(name) for name in names})
+    return clean.folder
 
-    def store(name: str) -> None:
-        clean.write(name, tables.read(name))
 
-    side_by_side(tables.spark, *(partial(store, name) for name in names))
-    return clean.folders[0]
+def _store(clean: Tables, tables: Mapping[str, DataFrame]) -> None:
+    """Write tables side by side, so that the small ones do not leave the cluster idle."""
+    side_by_side(clean.spark, *(partial(clean.write, name, df) for name, df in tables.items()))

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.datasets.trips import clean_trips
-from railclock.jobs.resume import only_units, units_in
 from railclock.schemas import TRIP_KEY, TRIPS, UNIT
 from railclock.sources.files import Files, join_path
 from railclock.sources.lines import LINE_COLUMNS, OK, parse_lines, read_delivery
 from railclock.sources.parquet import is_complete, read_table, replace_partitions, write_table
 from railclock.sources.scratch import materialize
+from railclock.units import only_units, units_in
 
 log = logging.getLogger(__name__)
 
 
 def screen_delivery(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse delivered lines once and store them in ``folder``, divided by status.
+    """Parse delivered lines once and store them as ``lines.parquet``, divided by status.
 
     ``status=ok`` is the typed table of good rows. The other partitions are the quarantine, which
     keeps each bad line's text.
     """
-    return write_table(parse_lines(lines), folder, ["status"], rebalance=False)
+    path = join_path(folder, "lines.parquet")
+    return write_table(parse_lines(lines), path, ["status"], rebalance=False)
 
 
 def accepted_events(screened: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class _Journal:
 
     def __init__(self, clean: Tables):
         self._clean = clean
-        self._path = join_path(clean.folders[0], "trips_journal")
+        self._path = join_path(clean.folder, "trips_journal")
         self._published = join_path(self._path, "_PUBLISHED")
         self._files = Files(clean.spark, self._path)
 

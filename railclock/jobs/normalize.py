@@ -1,16 +1,20 @@
 """Splitting stop events, which repeat their trip on every row, into runs and timing points."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.trips import GROUPING_KEY
-from railclock.jobs.trip_load import AuditError
-from railclock.operators.dedup import join_salted, salted_groups
+from railclock.errors import AuditError
+from railclock.operators.joins import join_to_groups
 from railclock.schemas import STOP_EVENTS, TRIP_KEY
 from railclock.sources.files import join_path
 from railclock.sources.parquet import write_table
 from railclock.sources.scratch import materialize
 
+_POINT_COLUMNS = tuple(name for name in STOP_EVENTS if name not in TRIP_KEY)
+
 # Distinct values counted per run. More than one activity or engine shows a change on the way.
 _VARIETY = {"n_points": "point_code", "n_activities": "activity", "n_engines": "engine"}
 
@@ -19,52 +23,63 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
     """Write and return the run and point tables, after checking that they lose nothing.
 
     A run is one value of the trip key, nulls included, identified by its lowest ``source_order``.
-    The run table keeps its ``salts``, so that joining the points to it never gathers a huge run.
     """
-    measures = {
-        "run_order": F.min("source_order"),
-        "n_events": F.count("*"),
-        "first_scheduled": F.min("scheduled_at"),
-        "last_scheduled": F.max("scheduled_at"),
-    }
-    heads = materialize(salted_groups(events, GROUPING_KEY, "source_order", measures), "runs")
-
-    ids = heads.select(*GROUPING_KEY, "run_order", "salts")
-    points = join_salted(events, ids, GROUPING_KEY, "source_order").drop(*TRIP_KEY)
+    heads = events.groupBy(*GROUPING_KEY).agg(
+        F.min("source_order").alias("run_order"),
+        F.count("*").alias("n_events"),
+        F.min("scheduled_at").alias("first_scheduled"),
+        F.max("scheduled_at").alias("last_scheduled"),
+    )
+    heads = materialize(heads, "runs")
+
+    points = _join_runs(events, heads, GROUPING_KEY).select("run_order", *_POINT_COLUMNS)
     points = write_table(points, join_path(output_dir, "points.parquet"))
 
-    variety = (
-        points.unpivot("run_order", list(_VARIETY.values()), "kind", "value")
-        .distinct()
-        .groupBy("run_order")
-        .agg(
-            *(
-                F.expr(f"count_if(kind = '{column}' AND value IS NOT NULL) AS {name}")
-                for name, column in _VARIETY.items()
-            )
-        )
-    )
     figures = ["n_events", *_VARIETY, "first_scheduled", "last_scheduled"]
-    runs = heads.join(variety, "run_order").select("run_order", *TRIP_KEY, *figures, "salts")
+    runs = heads.join(_variety(points), "run_order").select("run_order", *TRIP_KEY, *figures)
     runs = write_table(runs, join_path(output_dir, "runs.parquet"))
 
-    if not same_rows(events.select(*STOP_EVENTS), restore_stop_events(runs, points)):
+    if not gives_back(events, runs, points):
         raise AuditError(f"The tables in {output_dir} do not give back the stop events")
     return runs, points
 
 
 def restore_stop_events(runs: DataFrame, points: DataFrame) -> DataFrame:
     """The stop events that a run and a point table stand for."""
-    return join_salted(points, runs, ["run_order"], "source_order").select(*STOP_EVENTS)
+    return _join_runs(points, runs, ["run_order"]).select(*STOP_EVENTS)
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables hold the same rows, judged by count and a sum of 64-bit row hashes.
+def gives_back(events: DataFrame, runs: DataFrame, points: DataFrame) -> bool:
+    """Whether the joined tables equal the events, by row count and a sum of 64-bit row hashes.
 
-    Unlike an exact difference this needs no shuffle. Null flags are hashed too, because the hash
-    skips nulls and would not notice a value that moved to a neighbouring column.
+    Each table's share of a row is hashed before the join, so only a few numbers are shuffled.
     """
-    hashed = ", ".join(f"{name}, {name} IS NULL" for name in left.columns)
-    digest = f"CAST(xxhash64({hashed}) AS DECIMAL(20, 0)) AS digest"
-    signed = left.selectExpr("1 AS sign", digest).union(right.selectExpr("-1 AS sign", digest))
-    return not any(signed.agg(F.expr("sum(sign)"), F.expr("sum(sign * digest)")).first())
+    run_digest = _digest(TRIP_KEY).alias("run_digest")
+    point_digest = _digest(_POINT_COLUMNS).alias("point_digest")
+    restored = _join_runs(
+        points.select("run_order", "source_order", point_digest),
+        runs.select("run_order", "n_events", run_digest),
+        ["run_order"],
+    )
+    signed = events.select(run_digest, point_digest, F.lit(1).alias("sign")).union(
+        restored.select("run_digest", "point_digest", F.lit(-1))
+    )
+    digest = F.xxhash64("run_digest", "point_digest").cast("decimal(20, 0)")
+    return not any(signed.agg(F.sum("sign"), F.sum(F.col("sign") * digest)).first())
+
+
+def _join_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_to_groups(rows, runs, keys, size="n_events", row_id="source_order")
+
+
+def _variety(points: DataFrame) -> DataFrame:
+    values = points.unpivot("run_order", list(_VARIETY.values()), "kind", "value").distinct()
+    filled = F.col("value").isNotNull()
+    return values.groupBy("run_order").agg(
+        *(F.count_if(filled & (F.col("kind") == of)).alias(name) for name, of in _VARIETY.items())
+    )
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """A hash that also covers which columns are null, since Spark's hash alone skips nulls."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

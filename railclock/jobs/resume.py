@@ -6,16 +6,14 @@ from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.jobs.trip_load import UnitLoad, load_trips
-from railclock.operators.filters import filter_values
 from railclock.operators.profiles import late_counts, late_rates
 from railclock.schemas import UNIT
 from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
-from railclock.sources.yearly_files import Unit
+from railclock.units import Unit
 
 
 class FinishedUnit(NamedTuple):
@@ -31,7 +29,7 @@ class LoadLedger:
     """
 
     def __init__(self, clean: Tables):
-        self._folder = join_path(clean.folders[0], "trips_ledger")
+        self._folder = join_path(clean.folder, "trips_ledger")
         self._files = Files(clean.spark, self._folder)
 
     def begin_run(self) -> int:
@@ -94,19 +92,3 @@ def load_status(clean: Tables) -> DataFrame:
     stored = late_rates(clean.read_stored("trips"), UNIT, thresholds=[], extra=late_counts([5]))
     status = recorded.join(stored, list(UNIT), "left").fillna(0)
     return status.select(*UNIT, "n_events", "n_trips", "n_late_5", "last_run")
-
-
-def units_in(df: DataFrame) -> list[Unit]:
-    """The services and years that a table has rows for: one entry per published file."""
-    return sorted(Unit(*row) for row in df.select(*UNIT).distinct().collect())
-
-
-def only_units(df: DataFrame, units: Sequence[Unit]) -> DataFrame:
-    """The rows of some units. The filters per column let Spark skip other files unread."""
-    candidates = filter_values(
-        df,
-        service=sorted({unit.service for unit in units}),
-        file_year=sorted({unit.file_year for unit in units}),
-    )
-    wanted = [f"{unit.file_year}/{unit.service}" for unit in units]
-    return candidates.where(F.concat_ws("/", "file_year", "service").isin(wanted))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.calendars import flag_holidays
-from railclock.datasets.enrich import attach_weather
-from railclock.datasets.stations import station_regions
+from railclock.datasets.enrich import attach_dest_region, attach_weather
 from railclock.functions.times import hour_of_day
 
 LABEL = "late_15"
@@ -36,9 +35,8 @@ def split_trips(
     trips: DataFrame, stations: DataFrame, last_training_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Each trip once, with its ``dest_region`` and its ``split``: later years are held out."""
-    regions = station_regions(stations).toDF("dest_code", "dest_region")
     split = F.when(F.col("file_year") <= last_training_year, TRAIN).otherwise(TEST)
-    return trips.join(regions, "dest_code", "left").withColumn("split", split)
+    return attach_dest_region(trips, stations).withColumn("split", split)
 
 
 def feature_table(

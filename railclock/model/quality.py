@@ -20,7 +20,7 @@ class Quality:
 
 
 def measure_quality(scored: DataFrame, probability: str, training_rate: float) -> Quality:
-    """Exact quality figures. A tree gives one estimate per leaf, so Spark returns a row per leaf."""
+    """Exact quality figures. A tree has one estimate per leaf, so only a few rows return."""
     outcomes = (F.expr(f"count_if({LABEL})"), F.expr(f"count_if(NOT {LABEL})"))
     leaves = sorted(scored.groupBy(probability).agg(*outcomes).collect())
     if not leaves:

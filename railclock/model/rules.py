@@ -1,10 +1,9 @@
 """The delay tree in words that a traveller can read."""
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from railclock.model.features import LABEL, TEST, TRAIN, WEATHER_FEATURES
@@ -52,8 +51,6 @@ _MEASURED = {
     "max_c": ("highest temperature", 1, " °C"),
 }
 
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
-
 
 def explain_model(model: LateModel, rows: DataFrame) -> DataFrame:
     """One row per rule, riskiest first, and one per feature, most important first.
@@ -93,21 +90,19 @@ def explain_model(model: LateModel, rows: DataFrame) -> DataFrame:
 
 def leaves(model: LateModel) -> list[tuple[Bounds, float]]:
     """The bounds and the estimate of every leaf, from left to right."""
-    lines = (line.strip() for line in model.tree.toDebugString.splitlines()[1:])
-    nodes = (line for line in lines if not line.startswith("Else"))
-    features = model.inputs.features
-
-    def descend(bounds: Bounds) -> Iterator[tuple[Bounds, float]]:
-        node = next(nodes)
-        if not (split := _SPLIT.fullmatch(node)):
-            yield bounds, float(node.removeprefix("Predict: "))
+    nodes = model.nodes()
+
+    def descend(node: Row, bounds: Bounds) -> Iterator[tuple[Bounds, float]]:
+        if node.leftChild not in nodes:
+            yield bounds, node.prediction
             return
-        name, threshold = features[int(split[1])], float(split[2])
+        name = model.inputs.features[node.split.featureIndex]
+        (threshold,) = node.split.leftCategoriesOrThreshold
         low, high = bounds.get(name, (-math.inf, math.inf))
-        yield from descend({**bounds, name: (low, threshold)})
-        yield from descend({**bounds, name: (threshold, high)})
+        yield from descend(nodes[node.leftChild], {**bounds, name: (low, threshold)})
+        yield from descend(nodes[node.rightChild], {**bounds, name: (threshold, high)})
 
-    return list(descend({}))
+    return list(descend(nodes[0], {}))
 
 
 def describe(bounds: Bounds) -> str:

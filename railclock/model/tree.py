@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from railclock.errors import NoTrainingRows
 from railclock.model.features import CATEGORY_FEATURES, FEATURES, LABEL, TRAIN, rows_of
 from railclock.model.target_encoding import (
     ENCODING,
@@ -29,10 +30,6 @@ _TREE, _ENCODING, _INPUTS = "tree", "encoding.parquet", "inputs.json"
 _ROWS_PER_TASK = 250_000
 
 
-class NoTrainingRows(ValueError):
-    """There is nothing to learn from."""
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """A leaf must hold both ``min_leaf_rows`` and ``min_leaf_share`` of the training rows."""
@@ -67,6 +64,7 @@ class Inputs:
 class LateModel:
     """A saved tree with the encoding of its categories."""
 
+    folder: str
     inputs: Inputs
     tree: DecisionTreeRegressionModel
 
@@ -75,13 +73,19 @@ class LateModel:
         described = json.loads(Files(spark, folder).first_line(join_path(folder, _INPUTS)))
         encoding = read_table(spark, join_path(folder, _ENCODING), ENCODING)
         tree = DecisionTreeRegressionModel.load(join_path(folder, _TREE))
-        return cls(Inputs(**described, encoding=encoding), tree)
+        return cls(folder, Inputs(**described, encoding=encoding), tree)
 
     def score(self, rows: DataFrame, name: str = "late_probability") -> DataFrame:
         """Add each row's chance of arriving fifteen minutes late. ``rows`` may be a stream."""
         scored = self.tree.transform(self.inputs.assemble(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
+    def nodes(self) -> dict[int, Row]:
+        """The saved nodes by id, from the root at 0. The tree's depth bounds their number."""
+        spark = self.inputs.encoding.sparkSession
+        table = spark.read.parquet(join_path(self.folder, _TREE, "data"))
+        return {node.id: node for node in table.collect()}
+
     def assign_leaves(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf`` that each row ends in, numbered from the left."""
         scored = self.tree.transform(self.inputs.assemble(rows))

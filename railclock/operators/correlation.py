@@ -1,6 +1,7 @@
 """Pearson correlations between many columns, each pair over the rows where both are filled."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railclock.functions.columns import ColumnOrName, quoted
 from railclock.operators.ranking import rank_groups
+from railclock.sources.literals import literal_table
 
 _MOMENTS_SCHEMA = (
     "column_a string, column_b string, n bigint, mean_a double, mean_b double, "
@@ -44,12 +46,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_a", "column_b")
         .agg(F.expr("sum(n) AS n_pairs"), F.expr(f"if({varies}, {r}, NULL) AS r"))
     )
-    every_pair = (
-        df.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(names)).alias("column_a"))
-        .withColumn("column_b", F.explode(F.lit(names)))
-        .where("column_a <= column_b")
-    )
+    pairs = list(combinations_with_replacement(names, 2))
+    every_pair = literal_table(df.sparkSession, pairs, {"column_a": "string", "column_b": "string"})
     return every_pair.join(merged, ["column_a", "column_b"], "left").selectExpr(
         "column_a",
         "column_b",

@@ -4,15 +4,15 @@ None of these uses a window over the key. A window would sort all copies of a ke
 while an aggregate reduces them on every executor before the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.columns import non_null_count, quoted
-
-# The salts that a group uses are kept as the bits of one 64-bit number.
-_SALTS = 64
+from railclock.functions.columns import non_null_count
+from railclock.operators.joins import join_to_groups
+from railclock.sources.scratch import materialize
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -28,67 +28,46 @@ def dedup_most_complete(
 
 
 def first_labels(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per key, the first non-null value of each column in the given order."""
+    """Per key, the first non-null value of each column in the given order, and any ``extra``."""
     firsts = (
         F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
         for name in columns
     )
-    return df.groupBy(*keys).agg(*firsts)
+    return df.groupBy(*keys).agg(*firsts, *extra)
 
 
-def attach_to_repeats(
-    df: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    measures: Mapping[str, Column] | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Give the rows whose key repeats their group's ``n_copies`` and further ``measures``.
+def duplicate_rows(df: DataFrame, keys: Sequence[str], order: str, how: str = "inner") -> DataFrame:
+    """Every row whose key repeats, the first included, with n_copies and the ``first_order``.
 
-    With ``how="left"`` the other rows stay, with nulls. Null keys match each other.
+    With ``how="left"`` the other rows stay, with nulls. Null keys match each other. The repeated
+    keys are stored first, so where they are few ``df`` is not shuffled a second time.
     """
-    measures = {"n_copies": F.count("*"), **(measures or {})}
-    repeated = salted_groups(df, keys, row_id, measures).where("n_copies > 1")
-    return join_salted(df, repeated, keys, row_id, how)
-
-
-def duplicate_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Every row whose key repeats, the first included, with n_copies and the first's order."""
-    return attach_to_repeats(df, keys, order, {"first_order": F.min(order)})
-
-
-def salted_groups(
-    df: DataFrame, keys: Sequence[str], row_id: str, measures: Mapping[str, Column]
-) -> DataFrame:
-    """Aggregate per key, and note in ``salts`` which salts ``join_salted`` will need."""
-    salts = F.expr(f"bit_or(shiftleft(1L, {_salt(row_id)})) AS salts")
-    return df.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()), salts)
+    groups = df.groupBy(*keys).agg(
+        F.count("*").alias("n_copies"), F.min(order).alias("first_order")
+    )
+    repeated = materialize(groups.where("n_copies > 1"), "repeats")
+    return join_to_groups(df, repeated, keys, size="n_copies", row_id=order, how=how)
 
 
-def join_salted(
-    df: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
-) -> DataFrame:
-    """Join the result of ``salted_groups`` back to its rows without gathering any group.
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the first batch that has it.
 
-    Rows are spread by a salt derived from ``row_id``. A group's row is copied only to the salts
-    that its own rows carry, so small groups cost no more than in a plain join.
+    On a stream, Spark sends every copy of a row to the task that holds its state. So each task
+    thins out its own copies first, as the partial aggregate of a batch query would.
     """
-    used = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)"
-    measures = [name for name in groups.columns if name not in (*keys, "salts")]
-    copies = groups.selectExpr(
-        *(f"{quoted(name)} AS {quoted(f'group_{name}')}" for name in keys),
-        f"explode({used}) AS group_salt",
-        *map(quoted, measures),
-    )
-    same_key = [f"{quoted(name)} <=> {quoted(f'group_{name}')}" for name in keys]
-    condition = F.expr(" AND ".join([*same_key, f"{_salt(row_id)} = group_salt"]))
-    return df.join(copies, condition, how).select(*df.columns, *measures)
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-def _salt(row_id: str) -> str:
-    return f"int(pmod(xxhash64({quoted(row_id)}), {_SALTS}))"
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
 
 
 def _keep_least(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import quoted
+from railclock.operators.joins import BROADCAST_BYTES, join_to_groups
 from railclock.operators.profiles import stack_sections
 from railclock.operators.ranking import number_rows
-from railclock.sources.files import join_path
+from railclock.sources.files import Files, join_path
+from railclock.sources.literals import literal_table
 from railclock.sources.parquet import write_table
-from railclock.sources.scratch import scratch_folder
+from railclock.sources.scratch import materialize, scratch_folder
 
 NULL_CODE = -1
 
@@ -20,38 +22,50 @@ _SINCE_1970 = {
 }
 
 
-def ordinal_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def ordinal_codes(
+    df: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Replace text by its 0-based position among the column's sorted values; null gives -1.
 
-    A column may be nearly unique. All dictionaries come from one distributed sort and are stored
-    one per folder, so Spark sees the size of each: it broadcasts the small ones and shuffles only
-    for the large. ``df`` is read twice.
+    A column may be nearly unique. Its dictionary is broadcast if it is stored in no more than
+    ``broadcast_bytes``, and joined with salt on its frequent values if not. ``df`` is read twice.
     """
-    values = stack_sections(df, columns, keep=[]).where("group_value IS NOT NULL").distinct()
-    numbered = number_rows(values, ["group_value"], within="section", name="code")
-    nulls = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None), F.lit(NULL_CODE)
-    )
-    folder = join_path(scratch_folder(df.sparkSession, "dictionaries"), "table")
-    write_table(numbered.union(nulls), folder, ["section"])
-
-    reader = df.sparkSession.read.schema("group_value string, code bigint")
+    folder = _store_dictionaries(df, columns)
+    files = Files(df.sparkSession, folder)
+    reader = df.sparkSession.read.schema("group_value string, count bigint, code bigint")
     coded = df
-    for position, name in enumerate(columns):
-        dictionary = reader.parquet(join_path(folder, f"section={name}"))
-        dictionary = dictionary.toDF(f"value_{position}", f"code_{position}")
-        coded = coded.join(dictionary, F.expr(f"{quoted(name)} = value_{position}"), "left")
-    codes = {name: f"coalesce(code_{at}, {NULL_CODE})" for at, name in enumerate(columns)}
-    return coded.selectExpr(*(f"{codes.get(n, quoted(n))} AS {quoted(n)}" for n in df.columns))
+    for name in columns:
+        path = join_path(folder, f"section={name}")
+        dictionary = reader.parquet(path).toDF(name, f"{name}_rows", f"{name}_ordinal")
+        if files.size(path) <= broadcast_bytes:
+            coded = coded.join(F.broadcast(dictionary), name, "left")
+        else:
+            whole_row = F.struct(*df.columns)
+            coded = join_to_groups(coded, dictionary, [name], f"{name}_rows", whole_row, "left")
+    codes = {name: f"coalesce({name}_ordinal, {NULL_CODE}) AS {name}" for name in columns}
+    return coded.selectExpr(*(codes.get(name, name) for name in df.columns))
 
 
 def as_numbers(df: DataFrame) -> DataFrame:
-    """Every column as a double: text by ordinal code, flags as 0 or 1, times since 1970."""
+    """Every column as a number: text by ordinal code, flags as 0 or 1, times since 1970."""
     text = [name for name, kind in df.dtypes if kind == "string"]
-    coded = ordinal_codes(df, text) if text else df
-    return coded.selectExpr(
-        *(
-            f"double({_SINCE_1970.get(kind, '{}').format(quoted(name))}) AS {quoted(name)}"
-            for name, kind in df.dtypes
-        )
-    )
+    numbers = {
+        name: F.expr(_SINCE_1970.get(kind, "{}").format(quoted(name))).cast("double")
+        for name, kind in df.dtypes
+        if name not in text
+    }
+    converted = df.withColumns(numbers)
+    return ordinal_codes(materialize(converted, "numbers"), text) if text else converted
+
+
+def _store_dictionaries(df: DataFrame, columns: Sequence[str]) -> str:
+    """Number all columns' values in one distributed sort, and store them a folder per column."""
+    values = stack_sections(df, columns, keep=[]).where("group_value IS NOT NULL")
+    counts = values.groupBy("section", "group_value").count()
+    numbered = number_rows(counts, ["group_value"], within="section", name="code")
+    # An entry for null gives even a column without values its folder.
+    nulls = [(name, None, 0, NULL_CODE) for name in columns]
+    entries = numbered.union(literal_table(df.sparkSession, nulls, dict(numbered.dtypes)))
+    folder = join_path(scratch_folder(df.sparkSession, "dictionaries"), "table")
+    write_table(entries, folder, ["section"], rebalance=False)
+    return folder

@@ -12,7 +12,7 @@ from railclock.sources.scratch import scratch_folder
 def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Give every reachable node the smallest label among its nearest seeds, and their distance.
 
-    ``links`` holds directed pairs ``source`` and ``node`` and is read once per hop, so it should
+    ``links`` holds pairs of nodes that are joined both ways. It is read once per hop, so it should
     be a stored table. ``seeds`` holds one ``label`` per ``node``. The result has ``node``,
     ``label`` and ``hops``.
 
@@ -20,6 +20,7 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     written to shared storage, so the plan stays short and a lost executor costs one hop at most.
     """
     spark = links.sparkSession
+    steps = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (source, node)")
     folder = scratch_folder(spark, "hops")
     reached = seeds.selectExpr("node", "label", "0 AS hops")
     reader = spark.read.schema(reached.schema)
@@ -27,12 +28,13 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     for hops in count():
         paths.append(join_path(folder, f"hop-{hops}"))
         reached.write.parquet(paths[-1])
-        frontier, settled = reader.parquet(paths[-1]), reader.parquet(*paths)
+        frontier = reader.parquet(paths[-1]).withColumnRenamed("node", "source")
         if frontier.isEmpty():
-            return settled
+            return reader.parquet(*paths)
+        # A neighbour of the frontier that is not new was reached in one of the last two hops.
         reached = (
-            links.join(frontier.selectExpr("node AS source", "label"), "source")
-            .join(settled, "node", "left_anti")
+            steps.join(frontier, "source")
+            .join(reader.parquet(*paths[-2:]), "node", "left_anti")
             .groupBy("node")
-            .agg(F.min("label").alias("label"), F.lit(hops + 1).alias("hops"))
+            .agg(F.min("label").alias("label"), (F.min("hops") + 1).alias("hops"))
         )

@@ -73,7 +73,7 @@ def late_rates(
     thresholds: Sequence[int] = LATE_THRESHOLDS,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """n_trips and each ``late_rate_N`` per non-null group. Without a median one shuffle is enough."""
+    """n_trips and each ``late_rate_N`` per non-null group. With no median, one shuffle does."""
     rates = (F.expr(f"avg(int(arr_delay >= {m})) AS late_rate_{m}") for m in thresholds)
     groups = drop_incomplete(trips, keys).groupBy(*keys)
     return groups.agg(F.expr("count(*) AS n_trips"), *extra, *rates)

@@ -12,6 +12,7 @@ from railclock.functions.columns import quoted
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.profiles import stack_sections
 from railclock.operators.ranking import number_rows
+from railclock.sources.literals import literal_table
 
 _COLUMNS_PER_SCAN = 6
 
@@ -34,8 +35,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         for some in batched(names, _COLUMNS_PER_SCAN)
     ]
     # These rows of no weight keep every column listed when the table is empty.
-    listed = ", ".join(f"('{name}', '{kind}', true, 0L)" for name, kind in df.dtypes)
-    every_column = df.sparkSession.sql(f"VALUES {listed}")
+    listed = [(name, kind, True, 0) for name, kind in df.dtypes]
+    every_column = literal_table(df.sparkSession, listed, dict(frequencies[0].dtypes))
     return (
         reduce(DataFrame.union, [*frequencies, every_column])
         .groupBy("column_name", "data_type")

@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import quoted
-from railclock.sources.scratch import materialize
+from railclock.operators.ranking import sorted_slices
 
-# A sketch of this accuracy misplaces a quantile by at most 1 / 10,000 of the rows. The margin
-# exceeds that error by several rows once a group has the stated size.
-_SKETCH_ACCURACY = 10_000
-_MARGIN = 5 / _SKETCH_ACCURACY
-_NARROW_FROM_ROWS = 20_000
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare a table of distinct values and their counts ``n`` for ``counted_quantile``."""
+    """Prepare a table of distinct values and their counts ``n`` for ``counted_quantile``.
+
+    One task sorts the distinct values of a group, which suits values on a coarse scale, such as
+    delays in seconds. ``numeric_summary`` has no such limit.
+    """
     group = Window.partitionBy(*keys).orderBy(value)
     start = Window.unboundedPreceding
     total = F.sum("n")
@@ -42,47 +42,39 @@ def counted_quantile(value: str, fraction: float) -> Column:
 
 
 def numeric_summary(
-    df: DataFrame, column: str, keys: Sequence[str], quantiles: Mapping[str, float] | None = None
+    df: DataFrame, column: str, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per key: n_values, mean, sample stddev, min, exact quantiles (quartiles by default), max.
+    """Per key: n_values, mean, sample stddev, min, exact ``quantiles`` and max, from one scan.
 
-    Made for columns whose values may all differ. A first pass brackets each quantile with a
-    bounded sketch. The second counts values one by one only inside the brackets and lumps the rest
-    onto the bracket edges, which keeps their order and so leaves the quantiles exact.
+    Made for columns whose values may all differ. The counts per value are sorted across the
+    cluster, so a large group spans many slices. Each slice keeps its own running count, which is
+    then raised by the rows of the slices before it.
     """
-    quantiles = quantiles or {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    probes = [
-        min(max(fraction + side * _MARGIN, 0.0), 1.0)
-        for fraction in sorted(quantiles.values())
-        for side in (-1, 1)
-    ]
     values = df.select(F.struct(*keys).alias("key"), F.col(column).cast("double").alias("value"))
-    moments = values.groupBy("key").agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile_approx("value", probes, _SKETCH_ACCURACY).alias("edges"),
-    )
-    moments = materialize(moments, "moments")
+    counts = values.groupBy("key", "value").agg(F.count("value").alias("n"))
+    slices, part = sorted_slices(counts, ["key", "value"]), ["key", "slice_no"]
 
-    brackets = " ".join(
-        f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])"
-        for low in range(0, len(probes), 2)
+    totals = slices.groupBy(*part).agg(F.expr("sum(n) AS n"), F.expr("sum(n * value) AS total"))
+    offsets = with_running_counts(totals, ["key"], "slice_no").select(
+        *part,
+        "n_total",
+        F.expr("n_through - n AS n_before"),
+        F.try_divide(F.sum("total").over(Window.partitionBy("key")), "n_total").alias("mean"),
     )
-    lumped = f"CASE WHEN n_values < {_NARROW_FROM_ROWS} THEN value {brackets} ELSE max END"
-    counts = (
-        values.where("value IS NOT NULL")
-        .join(moments, "key")
-        .groupBy("key", F.expr(f"{lumped} AS value"))
-        .agg(F.count("*").alias("n"))
+    running = (
+        with_running_counts(slices, part, "value")
+        .drop("n_total")
+        .join(offsets, part)
+        .withColumn("n_through", F.expr("n_before + n_through"))
     )
-    exact = (
-        with_running_counts(counts, ["key"], "value")
-        .groupBy("key")
-        .agg(*(counted_quantile("value", at).alias(name) for name, at in quantiles.items()))
-    )
-    return moments.join(exact, "key", "left").select(
-        "key.*", "n_values", "mean", "stddev", "min", *quantiles, "max"
+
+    squares = "if(min(value) = max(value), 0, sum(n * pow(value - mean, 2)))"
+    summary = running.groupBy("key").agg(
+        F.sum("n").alias("n_values"),
+        F.max("mean").alias("mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS stddev"),
+        F.min("value").alias("min"),
+        *(counted_quantile("value", at).alias(name) for name, at in quantiles.items()),
+        F.max("value").alias("max"),
     )
+    return summary.select("key.*", *summary.columns[1:])

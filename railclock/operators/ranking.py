@@ -46,8 +46,20 @@ def top_values(df: DataFrame, column: str, n: int = 10, within: Sequence[str] =
 
 
 def keep_busiest(df: DataFrame, column: str, n: int = 50) -> DataFrame:
-    """The rows whose value in ``column`` is among the ``n`` most frequent."""
-    return df.join(top_values(df, column, n).select(column), column, "left_semi").select(df.columns)
+    """The rows whose value in ``column`` is among the ``n`` most frequent; these are broadcast."""
+    busiest = F.broadcast(top_values(df, column, n).select(column))
+    return df.join(busiest, column, "left_semi").select(*df.columns)
+
+
+def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort across the cluster; add ``slice_no`` and a ``row_id`` that counts up in each slice.
+
+    The result is stored, because Spark samples the slice bounds and would draw them anew for a
+    second reader.
+    """
+    slices = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"slice_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    return materialize(slices.withColumns(marks), "sorted")
 
 
 def number_rows(
@@ -55,15 +67,10 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each of a few large groups, without sending a group to one task.
 
-    The table is sorted across the cluster and each slice counts its own rows; only the slice sizes
-    are then added up in order. ``order`` must break all ties. The sorted table is stored, because
-    Spark samples the slice bounds and would draw them anew for a second reader.
+    Each of the ``sorted_slices`` counts its own rows, and only the slice sizes are then added up
+    in order. ``order`` must break all ties.
     """
-    sort_key = [within, *order]
-    slices = df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    marks = {"slice_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
-    placed = materialize(slices.withColumns(marks), "sorted")
-
+    placed = sorted_slices(df, [within, *order])
     sizes = placed.groupBy(within, "slice_no").agg(
         F.count("*").alias("n"), F.min("row_id").alias("first_id")
     )

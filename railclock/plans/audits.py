@@ -51,6 +51,11 @@ def duplicate_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_endpoints(Tables(spark, data_dir).read("stop_events"))
 
 
+def endpoints_first_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals with each set of copies reduced to its first row."""
+    return audits.endpoints_first_recorded(Tables(spark, data_dir).read("stop_events"))
+
+
 def endpoints_most_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals with each set of copies reduced to its best-filled row."""
     return audits.endpoints_most_complete(Tables(spark, data_dir).read("stop_events"))
@@ -71,6 +76,11 @@ def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.suspect_trips(Tables(spark, data_dir).read("trips"))
 
 
+def trip_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips in one row: repeated keys, missing times, shared ids and reversed trips."""
+    return audits.trip_table_health(Tables(spark, data_dir).read("trips"))
+
+
 def multi_code_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that list several codes or segments."""
     return audits.multi_code_stations(Tables(spark, data_dir).read("stations_raw"))
@@ -80,3 +90,8 @@ def station_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station codes that are unknown, repeated or without region, with the trips they affect."""
     tables = Tables(spark, data_dir)
     return audits.station_code_audit(tables.read("trips"), tables.read("stations"))
+
+
+def regularity_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls and distinct values of every column of the operator's monthly figures."""
+    return column_profile(Tables(spark, data_dir).read("regularity"))

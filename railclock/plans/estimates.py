@@ -19,7 +19,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trip ids and train numbers per yearly file and, from stored sketches, per service."""
+    """Distinct trips and train numbers per yearly file and, from stored sketches, per service."""
     events = Tables(spark, data_dir).read("stop_events")
     counted = {"trip_id": "approx_trip_ids", "train_number": "approx_train_numbers"}
     stored = materialize(sketches.distinct_sketches(events, UNIT, list(counted)), "sketches")

@@ -36,7 +36,7 @@ def delays_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-speed corridors out of the capital, ranked by their fifteen-minute late rate."""
     tables = Tables(spark, data_dir)
-    return geography.delays_by_corridor(tables.located_trips(), tables.read("label_maps"))
+    return geography.delays_by_corridor(tables.located_trips(), tables.lookup("label_maps"))
 
 
 def delays_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,19 @@ def best_departure_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_delays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional punctuality over all calls, which does justice to regions that trains only cross."""
     tables = Tables(spark, data_dir)
-    return network.stop_delays_by_region(tables.read("stop_delays"), tables.read("stations"))
+    return network.stop_delays_by_region(tables.read("stop_delays"), tables.lookup("stations"))
 
 
 def section_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that trains lose or make up between each pair of neighbouring timing points."""
     return network.section_delay_gain(Tables(spark, data_dir).read("stop_delays"))
+
+
+def station_dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that trains lose or make up while they stand at each station."""
+    return network.station_dwell_overruns(Tables(spark, data_dir).read("stop_delays"))
+
+
+def delay_onset_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timing points at which trains first fall five minutes behind, and how many recover."""
+    return network.delay_onset_points(Tables(spark, data_dir).read("stop_delays"))

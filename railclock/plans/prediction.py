@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
+from railclock.errors import NoTrainingRows
+from railclock.jobs.training import report_quality, store_features
 from railclock.model.features import (
     CATEGORY_FEATURES,
     FEATURES,
     LABEL,
     TEST,
     WEATHER_FEATURES,
-    feature_table,
     rows_of,
     split_trips,
 )
-from railclock.model.quality import measure_quality
 from railclock.model.rules import EXPLANATION, explain_model
 from railclock.model.target_encoding import learn_encoding, training_totals
-from railclock.model.tree import LateModel, NoTrainingRows, train_model
+from railclock.model.tree import LateModel, train_model
 from railclock.parallel import side_by_side
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import write_table
@@ -36,14 +36,13 @@ _LABELLED = {"dep_order": "bigint", LABEL: "boolean"}
 
 def late_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return what is known of each trip before departure, with its label and split."""
-    inputs = map(Tables(spark, data_dir).read, ("trips", "stations", "weather_daily", "holidays"))
-    return write_table(feature_table(*inputs), scratch_folder(spark, "features"), ["split"])
+    return store_features(Tables(spark, data_dir), scratch_folder(spark, "features"))
 
 
 def late_model_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store stations, activities and regions as their late rate in the training years."""
     tables = Tables(spark, data_dir)
-    trips = split_trips(tables.read("trips"), tables.read("stations"))
+    trips = split_trips(tables.read("trips"), tables.lookup("stations"))
     with cached(trips.select("split", LABEL, *CATEGORY_FEATURES)) as rows:
         _, rate = training_totals(rows)
         encoding = write_table(learn_encoding(rows, rate), scratch_folder(spark, "encoding"))
@@ -57,7 +56,7 @@ def late_model_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     if not (model := _train(rows)):
         return literal_table(spark, [], columns)
     scored = materialize(model.score(rows_of(rows, TEST)).select(*columns), "scores")
-    _log_quality(model, scored, "late_probability", "all test trips")
+    report_quality(model, scored, "late_probability", "all test trips")
     return scored
 
 
@@ -73,8 +72,8 @@ def late_model_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = full.score(plain.score(test, "p_plain"), "p_weather")
     scored = materialize(scored.select(*columns), "scores")
     for name, model in (("p_plain", plain), ("p_weather", full)):
-        _log_quality(model, scored, name, "all test trips")
-        _log_quality(model, scored.where("has_weather"), name, "test trips with weather")
+        report_quality(model, scored, name, "all test trips")
+        report_quality(model, scored.where("has_weather"), name, "test trips with weather")
     return scored
 
 
@@ -104,8 +103,3 @@ def _train(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> LateMo
     except NoTrainingRows as reason:
         log.warning("No model: %s", reason)
         return None
-
-
-def _log_quality(model: LateModel, scored: DataFrame, probability: str, trips: str) -> None:
-    quality = measure_quality(scored, probability, model.inputs.training_rate)
-    log.info("%s over %s: %s", probability, trips, quality)

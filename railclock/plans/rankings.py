@@ -16,6 +16,16 @@ def worst_busy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.worst_busy_stations(Tables(spark, data_dir).read("trips"))
 
 
+def busy_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are the fifty busiest destinations getting more or less punctual from year to year?"""
+    return rankings.busy_station_history(Tables(spark, data_dir).read("trips"))
+
+
+def train_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every train number with its route, its operator, and how often and how long it has run."""
+    return rankings.train_directory(Tables(spark, data_dir).read("trips"))
+
+
 def worst_train_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten timetabled trains that are most often fifteen minutes late."""
     return rankings.worst_train_numbers(Tables(spark, data_dir).read("trips"))

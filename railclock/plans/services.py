@@ -22,7 +22,7 @@ def delays_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays_by_service_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-access against contracted services, by the register that was valid in each year."""
     tables = Tables(spark, data_dir)
-    return services.delays_by_service_category(tables.read("trips"), tables.read("activity_ref"))
+    return services.delays_by_service_category(tables.read("trips"), tables.lookup("activity_ref"))
 
 
 def official_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:

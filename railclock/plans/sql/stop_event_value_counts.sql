@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT
-        unnest(['point_name', 'point_type', 'operator_name', 'activity', 'traction']) AS column_name,
+        unnest(['point_name', 'point_type', 'operator_name', 'activity', 'traction'])
+            AS column_name,
         unnest([point_name, point_type, operator_name, activity, traction]) AS column_value
     FROM stop_events
 )

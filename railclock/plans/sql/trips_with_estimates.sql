@@ -2,7 +2,8 @@
 WITH firsts AS (
     SELECT *, coalesce(observed_at, estimated_at) AS actual_at
     FROM marked_events
-    WHERE is_described AND role IS NOT NULL AND scheduled_at IS NOT NULL AND estimated_at IS NOT NULL
+    WHERE is_described AND role IS NOT NULL
+        AND scheduled_at IS NOT NULL AND estimated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY trip_key, role ORDER BY source_order) = 1
 ),
 observed_trips AS (SELECT trip_key FROM endpoints GROUP BY ALL HAVING count(DISTINCT role) = 2)

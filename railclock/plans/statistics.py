@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.datasets.enrich import attach_dest_region, attach_weather
 from railclock.datasets.tables import Tables
-from railclock.reports import correlations, distributions
+from railclock.reports import advice, correlations, distributions
 
 
 def delay_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,10 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip columns ranked by their correlation with a fifteen-minute delay."""
     return correlations.late_arrival_correlates(Tables(spark, data_dir).enriched_trips())
+
+
+def travel_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does it pay to travel in the morning, at weekends, over short distances, in mild weather?"""
+    tables = Tables(spark, data_dir)
+    trips = attach_dest_region(tables.read("trips"), tables.lookup("stations"))
+    return advice.travel_advice(attach_weather(trips, tables.lookup("weather_daily")))

@@ -35,20 +35,20 @@ def delays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays week by week through each year, with notes on strikes and other events."""
     tables = Tables(spark, data_dir)
-    return timing.delays_by_week(tables.read("trips"), tables.read("period_notes"))
+    return timing.delays_by_week(tables.read("trips"), tables.lookup("period_notes"))
 
 
 def holiday_week_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly delays from the capital in 2024, beside public and school holidays."""
     tables = Tables(spark, data_dir)
-    trips, holidays = tables.read("trips"), tables.read("holidays")
+    trips, holidays = tables.read("trips"), tables.lookup("holidays")
     return timing.holiday_week_delays(trips, holidays, 2024, SCHOOL_WEEKS_2024, CAPITAL)
 
 
 def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rates month by month over all years, with notes on the events behind the peaks."""
     tables = Tables(spark, data_dir)
-    return timing.monthly_history(tables.read("trips"), tables.read("period_notes"))
+    return timing.monthly_history(tables.read("trips"), tables.lookup("period_notes"))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays on public holidays and bridge days against ordinary weekends and workdays."""
     tables = Tables(spark, data_dir)
-    return timing.holiday_effect(tables.read("trips"), tables.read("holidays"))
+    return timing.holiday_effect(tables.read("trips"), tables.lookup("holidays"))
 
 
 def disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:

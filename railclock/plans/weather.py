@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.datasets.enrich import attach_dest_region
 from railclock.datasets.tables import Tables
-from railclock.operators.sampling import balanced_sample
+from railclock.jobs.publish import publish_balanced_sample
+from railclock.operators.quantiles import numeric_summary
 from railclock.reports import climate, correlations, weather_impact
-from railclock.sources.scratch import materialize
+from railclock.schemas import WEATHER_MEASURES
+from railclock.sources.scratch import scratch_folder
 
 
 def weather_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,13 @@ def weather_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extremes and exact quartiles of the weather that trips met, as a guide to its classes."""
+    trips = Tables(spark, data_dir).weather_trips()
+    readings = trips.unpivot([], list(WEATHER_MEASURES), "measure", "reading")
+    return numeric_summary(readings, "reading", ["measure"])
+
+
 def delays_by_weather_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays on days with and without thunder, snow, rain and frost at the destination."""
     return weather_impact.delays_by_weather_event(Tables(spark, data_dir).weather_trips())
@@ -42,6 +52,13 @@ def extreme_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_impact.extreme_weather_risk(Tables(spark, data_dir).weather_trips())
 
 
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's heat waves, cold snaps, wet spells and storms, with their late rates."""
+    tables = Tables(spark, data_dir)
+    trips = attach_dest_region(tables.read("trips"), tables.lookup("stations"))
+    return weather_impact.weather_spells(trips, tables.read("weather_daily"))
+
+
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among delay and weather columns, the weather ones ranked against lateness."""
     return correlations.weather_correlations(Tables(spark, data_dir).weather_trips())
@@ -52,9 +69,6 @@ def binned_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return correlations.binned_weather_correlations(Tables(spark, data_dir).weather_trips())
 
 
-def weather_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def weather_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store equally many trips from every gust class, and compare them with all trips."""
-    trips = weather_impact.gust_classes(Tables(spark, data_dir).weather_trips())
-    population = materialize(trips, "population")
-    drawn = balanced_sample(population, "bin_lower", ["dep_order", "dest_region"], seed)
-    return weather_impact.sample_fidelity(population, materialize(drawn, "sample"))
+    return publish_balanced_sample(spark, data_dir, scratch_folder(spark, "sample"))

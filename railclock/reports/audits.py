@@ -14,7 +14,7 @@ from railclock.datasets.trips import (
 )
 from railclock.functions.columns import all_present, non_null_count
 from railclock.functions.stations import LIST_SEPARATOR, best_segment, list_items
-from railclock.operators.dedup import attach_to_repeats, dedup_most_complete, duplicate_rows
+from railclock.operators.dedup import dedup_first, dedup_most_complete, duplicate_rows
 from railclock.operators.filters import drop_incomplete
 from railclock.schemas import REQUIRED_COLUMNS, TIME_COLUMNS, UNIT
 
@@ -47,7 +47,8 @@ def cleaning_loss(events: DataFrame) -> DataFrame:
     One scan is rolled up level by level, instead of running and counting the five stages apart.
     """
     complete = all_present(REQUIRED_COLUMNS)
-    marked = events.withColumns({"is_complete": complete, "role": F.when(complete, endpoint_role())})
+    role = F.when(complete, endpoint_role())
+    marked = events.withColumns({"is_complete": complete, "role": role})
     per_engine = marked.groupBy(*GROUPING_KEY, "engine").agg(
         F.expr("count(*) AS raw"),
         F.expr("count_if(is_complete) AS complete"),
@@ -82,6 +83,13 @@ def duplicate_endpoints(events: DataFrame) -> DataFrame:
     return copies.select(*_ENDPOINT_COLUMNS, "observed_at", "n_copies", "first_order")
 
 
+def endpoints_first_recorded(events: DataFrame) -> DataFrame:
+    """Per trip, engine and role, the complete record that comes first in the files."""
+    endpoints = tag_endpoints(events).select(*ENDPOINT_KEY, "source_order", "observed_at")
+    kept = dedup_first(endpoints, ENDPOINT_KEY, "source_order")
+    return kept.select(*_ENDPOINT_COLUMNS, "observed_at", "n_copies")
+
+
 def endpoints_most_complete(events: DataFrame) -> DataFrame:
     """Per trip, engine and role, the record with the most times filled in."""
     required = [name for name in REQUIRED_COLUMNS if name not in TIME_COLUMNS]
@@ -118,7 +126,7 @@ def reversed_trips(trips: DataFrame) -> DataFrame:
 def suspect_trips(trips: DataFrame) -> DataFrame:
     """The trips that are reversed or share their id with another trip of the same file."""
     shown = ["dep_order", *UNIT, "trip_id", "service_date", "dep_observed", "arr_observed"]
-    counted = attach_to_repeats(trips.select(*shown), [*UNIT, "trip_id"], "dep_order", how="left")
+    counted = duplicate_rows(trips.select(*shown), [*UNIT, "trip_id"], "dep_order", how="left")
     marked = counted.selectExpr(
         *shown, "arr_observed < dep_observed AS is_reversed", "coalesce(n_copies, 1) AS n_same_id"
     )
@@ -157,7 +165,8 @@ def multi_code_stations(raw: DataFrame) -> DataFrame:
 
 def station_code_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """The codes that drop trips from regional reports or multiply them, with the trips affected."""
-    ends = "stack(2, origin_code, origin_name, true, dest_code, dest_name, dest_code != origin_code)"
+    ends = """stack(2, origin_code, origin_name, true,
+        dest_code, dest_name, dest_code != origin_code)"""
     used = (
         trips.selectExpr(f"{ends} AS (station_code, name, counts_trip)")
         .groupBy("station_code", "name")

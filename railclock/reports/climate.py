@@ -9,7 +9,7 @@ from railclock.operators.filters import null_sentinels
 from railclock.schemas import WEATHER_MEASURES
 
 # Standard errors to each side of a mean for a 95% band.
-_BAND = 1.96
+BAND_95 = 1.96
 
 
 def regional_monthly_weather(daily: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def national_weather_trend(monthly: DataFrame) -> DataFrame:
     """The unweighted mean over regions per month and measure, with a 95% band."""
     month = ["obs_year", "month"]
     values = monthly.unpivot(month, ["max_c", "rain_mm", "gust_kmh", "snow_cm"], "measure", "value")
-    margin = f"try_divide({_BAND}d * stddev_samp(value), sqrt(count(value)))"
+    margin = f"try_divide({BAND_95}d * stddev_samp(value), sqrt(count(value)))"
     return values.groupBy(*month, "measure").agg(
         F.expr("count(value) AS n_regions"),
         F.expr("avg(value) AS mean_value"),

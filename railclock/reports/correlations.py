@@ -1,7 +1,5 @@
 """Linear links between delays and everything else that is known about a trip."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from railclock.operators.correlation import (
     strongest_first,
 )
 from railclock.operators.encoding import NULL_CODE, as_numbers, ordinal_codes
+from railclock.operators.filters import fill_missing
 from railclock.operators.ranking import rank_groups
 from railclock.schemas import BASE_TRIPS, LATE_FLAGS, TRIPS, WEATHER_MEASURES
 from railclock.sources.scratch import materialize
@@ -41,8 +40,7 @@ def trip_ordinal_codes(trips: DataFrame) -> DataFrame:
 def numeric_trips(enriched: DataFrame) -> DataFrame:
     """Every descriptive column of the enriched trips as a number."""
     columns = [*(name for name in TRIPS if name != "dep_order"), *STATION_COLUMNS, "is_holiday"]
-    described = enriched.withColumn("duration_class", _duration_code()).select(*columns)
-    return as_numbers(materialize(described, "trips"))
+    return as_numbers(enriched.withColumn("duration_class", _duration_code()).select(*columns))
 
 
 def feature_correlations(enriched: DataFrame) -> DataFrame:
@@ -72,10 +70,11 @@ def weather_correlations(trips: DataFrame) -> DataFrame:
 def binned_weather_correlations(trips: DataFrame) -> DataFrame:
     """Correlations among delays and weather classes; a missing measure is classed as 0."""
     classes = {
-        name: F.coalesce(replace(WEATHER_BINS[measure], missing=0).index(measure), F.lit(NULL_CODE))
+        name: F.coalesce(WEATHER_BINS[measure].index(measure), F.lit(NULL_CODE))
         for name, measure in _BINNED_WEATHER.items()
     }
-    return correlation_matrix(trips.withColumns(classes), [*DELAY_COLUMNS, "snow_cm", *classes])
+    classed = fill_missing(trips, list(_BINNED_WEATHER.values())).withColumns(classes)
+    return correlation_matrix(classed, [*DELAY_COLUMNS, "snow_cm", *classes])
 
 
 def _duration_code() -> Column:

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.stations import station_regions
+from railclock.datasets.trips import GROUPING_KEY
 from railclock.operators.profiles import PROFILE_COLUMNS, delay_counts, profile_of_counts
 from railclock.schemas import TRIP_KEY
 
+# In minutes: more than subtracting two doubles can lose, and less than a microsecond.
+_ROUNDING_ERROR = 1e-9
+
 
 def stop_delays_by_region(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """The profile of arrival delays over all calls in a region, not only those that end a trip."""
@@ -45,3 +49,45 @@ def section_delay_gain(stops: DataFrame) -> DataFrame:
     return profile_of_counts(counts, section, thresholds=[], extra=losses).withColumnsRenamed(
         {"n_trips": "n_runs", "mean_delay": "mean_gain", "median_delay": "median_gain"}
     )
+
+
+def station_dwell_overruns(stops: DataFrame) -> DataFrame:
+    """Minutes that trains stand at each station beyond the timetable; negative if they hurry.
+
+    With ``section_delay_gain`` this accounts for all the delay that builds up along the way.
+    """
+    calls = stops.where("is_call").selectExpr("point_code", "out_delay - in_delay AS overrun")
+    return (
+        calls.where("overrun IS NOT NULL")
+        .groupBy("point_code")
+        .agg(
+            F.expr("count(*) AS n_calls"),
+            F.expr("avg(overrun) AS mean_overrun"),
+            F.expr("sum(greatest(overrun, 0)) AS minutes_lost"),
+            F.count_if(F.col("overrun") > 1 - _ROUNDING_ERROR).alias("n_overran_1"),
+        )
+    )
+
+
+def delay_onset_points(stops: DataFrame, minutes: float = 5) -> DataFrame:
+    """Per timing point, the trips that are first seen ``minutes`` late there, and how they end.
+
+    ``n_from_start`` counts those that have no earlier point, and ``n_recovered`` those that are
+    under the threshold again on reaching their last one.
+    """
+    late_rank = F.when(F.greatest("in_delay", "out_delay") >= minutes, F.col("point_rank"))
+    trips = stops.groupBy(*GROUPING_KEY).agg(
+        F.min_by("point_code", late_rank).alias("point_code"),
+        (F.min(late_rank) == F.min("point_rank")).alias("from_start"),
+        F.max_by(F.coalesce("in_delay", "out_delay"), "point_rank").alias("final_delay"),
+    )
+    return (
+        trips.where("point_code IS NOT NULL")
+        .groupBy("point_code")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_if("from_start").alias("n_from_start"),
+            F.count_if(F.col("final_delay") < minutes).alias("n_recovered"),
+            F.avg("final_delay").alias("mean_final_delay"),
+        )
+    )

@@ -30,6 +30,8 @@ ANNUAL_SECTIONS = {
     "weekday": "int(group_value)",
 }
 
+MULTI_YEAR_SECTIONS = ("dest_region", "weekday", "dep_hour")
+
 DASHBOARD_DIMENSIONS = (
     "file_year",
     "operator_name",
@@ -70,7 +72,7 @@ def multi_year_report(trips: DataFrame, min_hour_trips: int = 20_000) -> DataFra
     An hour needs more than ``min_hour_trips`` for ``enough_trips`` and to count in section_trips.
     """
     keys = ["service", "section", "group_value"]
-    sections = stack_sections(trips, ["dest_region", "weekday", "dep_hour"], ["service", "arr_delay"])
+    sections = stack_sections(trips, MULTI_YEAR_SECTIONS, ["service", "arr_delay"])
     enough = F.expr(f"section != 'dep_hour' OR n_trips > {min_hour_trips}")
     rates = late_rates(sections, keys).withColumn("enough_trips", enough)
     rates = rates.withColumn("section_trips", report_total(["service", "section"], "enough_trips"))

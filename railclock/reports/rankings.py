@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.labels import route_label
+from railclock.operators.dedup import first_labels
 from railclock.operators.filters import min_support
 from railclock.operators.profiles import (
     PROFILE_COLUMNS,
     delay_counts,
     delay_profile,
+    late_rates,
     profile_of_counts,
 )
-from railclock.operators.ranking import top_rows, top_values
+from railclock.operators.ranking import keep_busiest, top_rows, top_values
 from railclock.reports.geography import CAPITAL
 
 # Names of the route lists, and how the origin of the routes in each begins.
 ROUTE_SCOPES = {"all": "", "from_paris": CAPITAL}
 
+_FIRST_TRIP_ORDER = ("file_year", "trip_id", "service_date", "dep_order")
+
 
 def extreme_trips(trips: DataFrame, n: int = 5) -> DataFrame:
     """The latest arrivals and the earliest departures, which often expose faulty clocks."""
@@ -38,11 +42,28 @@ def worst_busy_stations(trips: DataFrame, busiest: int = 50, n: int = 10) -> Dat
     return worst.select("dest_name", "sort_order", *stations.columns[1:])
 
 
+def busy_station_history(trips: DataFrame, busiest: int = 50) -> DataFrame:
+    """Late rates year by year at the destinations that are busiest over all years."""
+    busy = keep_busiest(trips, "dest_name", busiest)
+    return late_rates(busy, ["dest_name", "file_year"], thresholds=[5, 15])
+
+
+def train_directory(trips: DataFrame) -> DataFrame:
+    """Every train number with the route and operator of its first trip, and when it ran."""
+    usage = [
+        F.count("*").alias("n_trips"),
+        F.min("service_date").alias("first_date"),
+        F.max("service_date").alias("last_date"),
+    ]
+    labels = ["origin_name", "dest_name", "operator_name"]
+    return first_labels(trips, ["train_number"], labels, _FIRST_TRIP_ORDER, usage)
+
+
 def worst_train_numbers(trips: DataFrame, min_trips: int = 10, n: int = 10) -> DataFrame:
     """The trains most often fifteen minutes late, shown with the route of their first trip."""
-    first = "struct(file_year, trip_id, service_date, dep_order, origin_name, dest_name)"
-    counts = delay_counts(trips, ["train_number"], extra=[F.expr(f"min({first}) AS first")])
-    trains = profile_of_counts(counts, ["train_number"], extra=[F.expr("min(first) AS first")])
+    first = F.min(F.struct(*_FIRST_TRIP_ORDER, "origin_name", "dest_name"))
+    counts = delay_counts(trips, ["train_number"], extra=[first.alias("first")])
+    trains = profile_of_counts(counts, ["train_number"], extra=[F.min("first").alias("first")])
     worst = top_rows(min_support(trains, min_trips), [F.desc("late_rate_15"), "train_number"], n)
     return worst.select(
         "train_number", "sort_order", "first.origin_name", "first.dest_name", *PROFILE_COLUMNS

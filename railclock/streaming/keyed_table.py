@@ -63,7 +63,8 @@ class KeyedTable:
         return self._scan([path]).drop("batch_id")
 
     def _parts(self, before: int | None) -> list[tuple[int, str, str]]:
-        found = filter(None, map(_PART.fullmatch, Files(self.spark, self.folder).names(self.folder)))
+        names = Files(self.spark, self.folder).names(self.folder)
+        found = filter(None, map(_PART.fullmatch, names))
         parts = ((int(part[2]), part[1], join_path(self.folder, part[0])) for part in found)
         return sorted(part for part in parts if before is None or part[0] < before)
 

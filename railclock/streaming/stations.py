@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.functions.times import delay_minutes, hour_start
+from railclock.operators.dedup import distinct_stream
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.profiles import late_counts
 from railclock.schemas import STOP_EVENTS
@@ -39,7 +40,7 @@ def start_station_windows(feed: Feed) -> StreamingQuery:
         "window_start": hour_start("observed_at"),
         "arr_delay": delay_minutes("scheduled_at", "observed_at"),
     }
-    arrivals = drop_incomplete(records).dropDuplicates().withColumns(timing)
+    arrivals = distinct_stream(drop_incomplete(records)).withColumns(timing)
     windows = arrivals.groupBy(*_WINDOW).agg(
         F.expr("count(*) AS n_arrivals"),
         F.expr("avg(arr_delay) AS mean_delay"),

@@ -51,7 +51,7 @@ def write_odd_world(folder, seed: int = 1) -> None:
         "regularity": _spoil(rng, _regularity(rng)),
         "stations_raw": _spoil(rng, _stations(rng), rate=0.02),
         "extra_stations": [("000003", "Bis", "01"), *[("000011", "Frontière", "2A")] * 2],
-        "departments": [("01", "Un", "Nord"), ("2A", "Deux", "Côte"), ("03", "Trois; \"3\"", "Sud")],
+        "departments": [("01", "Un", "Nord"), ("2A", "Deux", "Côte"), ("03", 'Trois; "3"', "Sud")],
         "places": _places(),
         "label_maps": _label_maps(),
         "holidays": [

@@ -6,13 +6,15 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
+from railclock.errors import AuditError
 from railclock.jobs import delivery, publish, resume
-from railclock.jobs.normalize import normalize_stop_events, restore_stop_events, same_rows
-from railclock.jobs.trip_load import AuditError, audit_trips, ingest_years, load_trips
-from railclock.sources.yearly_files import Unit
-from tests.rows import departure, journey, stop_events, table, trips_of, values, write_event_csv
+from railclock.jobs.normalize import gives_back, normalize_stop_events, restore_stop_events
+from railclock.jobs.trip_load import audit_trips, ingest_years, load_trips
+from railclock.units import Unit, only_units
+from tests.rows import departure, journey, stop_events, trips_of, values, write_event_csv
 
 YEARS = (2022, 2023, 2024)
 UNITS = [Unit("slo", year) for year in YEARS]
@@ -68,7 +70,7 @@ def test_the_audit_refuses_repeated_keys(spark):
 
 def test_a_resumed_load_redoes_only_what_was_cut_short(spark, clean, monkeypatch):
     events = stop_events(spark, [row for year in YEARS for row in in_year(year)])
-    load = partial(resume.resume_load, partial(resume.only_units, events), clean)
+    load = partial(resume.resume_load, partial(only_units, events), clean)
     load(UNITS[:2], units_per_commit=1)
     untouched = data_files(clean.path("trips"), 2022)
 
@@ -156,8 +158,13 @@ def test_runs_and_points_give_back_every_stop_event(spark, odd_dir, tmp_path):
     assert values(restore_stop_events(runs, points)) == values(events)
 
 
-def test_the_row_check_notices_moved_values_and_lost_copies(spark):
-    make = partial(table, spark, "a string, b string")
-    assert same_rows(make([("x", None), ("y", "z")]), make([("y", "z"), ("x", None)]))
-    assert not same_rows(make([("x", None)]), make([(None, "x")]))
-    assert not same_rows(make([("x", "y")] * 3), make([("x", "y")]))
+def test_the_row_check_notices_moved_values_and_lost_copies(spark, tmp_path):
+    events = stop_events(spark, [*journey(1, line_code="x"), *journey(2, line_code="x")])
+    runs, points = normalize_stop_events(events, str(tmp_path))
+    assert gives_back(events, runs, points.orderBy(F.desc("source_order")))
+
+    moved = points.withColumns({"line_code": F.col("km_post"), "km_post": F.col("line_code")})
+    misfiled = points.withColumn("run_order", 2 - F.col("run_order"))
+    assert not gives_back(events, runs, moved)
+    assert not gives_back(events, runs, misfiled)
+    assert not gives_back(events.union(events).union(events), runs, points)

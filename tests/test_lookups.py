@@ -94,7 +94,8 @@ def test_a_regions_day_combines_extremes_means_and_flags(spark):
 
 
 def test_a_trip_without_weather_counts_as_dry_only_by_default(spark, stations):
-    trips = enrich.weather_study_trips(trips_of(spark, [journey(1)]), stations, daily_weather(spark))
+    one_trip = trips_of(spark, [journey(1)])
+    trips = enrich.weather_study_trips(one_trip, stations, daily_weather(spark))
     filled = weather_impact.delays_by_weather_bins(trips).where("n_trips > 0")
     assert values(filled, "factor") == ["rain_mm", "snow_cm", "visibility_km"]
 

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from railclock.errors import NoTrainingRows
 from railclock.model.features import FEATURES, TEST, rows_of
 from railclock.model.quality import measure_quality
 from railclock.model.rules import describe, explain_model
 from railclock.model.target_encoding import apply_encoding, learn_encoding, training_totals
-from railclock.model.tree import LateModel, NoTrainingRows, train_model
+from railclock.model.tree import LateModel, train_model
 from railclock.plans import prediction
 from tests.comparison import expected_table
 from tests.rows import records, table, values

@@ -21,7 +21,8 @@ def test_range_filter(spark, closed, kept):
 
 
 def test_prefixes_are_literal_and_case_sensitive(spark):
-    rows = table(spark, "a string, b string", [("P%x", "u"), ("Pax", "u"), ("p%", "u"), ("P%", "v")])
+    texts = [("P%x", "u"), ("Pax", "u"), ("p%", "u"), ("P%", "v")]
+    rows = table(spark, "a string, b string", texts)
     assert values(filters.filter_prefix(rows, a="P%", b="u"), "a") == ["P%x"]
     assert filters.filter_prefix(rows, a=None).count() == 4
 

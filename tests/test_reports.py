@@ -6,14 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock import schemas
-from railclock.reports import geography, overviews, rankings, services, timing
-from tests.rows import journey, only, table, trips_of, values
+from railclock.datasets.stops import stop_delays
+from railclock.reports import (
+    advice,
+    geography,
+    network,
+    overviews,
+    rankings,
+    services,
+    timing,
+    weather_impact,
+)
+from tests.rows import event, journey, only, stop_events, table, trips_of, values
 
 
 def test_a_group_of_exactly_the_minimum_is_unmasked_but_not_enough(spark):
     trips = trips_of(spark, [journey(1), journey(2), journey(3, hour=9)])
     hours = timing.delays_by_hour(trips, min_trips=1)
-    assert values(hours, "dep_hour", "enough_trips", "covered_trips") == [(8, True, 2), (9, False, 2)]
+    marks = values(hours, "dep_hour", "enough_trips", "covered_trips")
+    assert marks == [(8, True, 2), (9, False, 2)]
     slots = timing.delays_by_weekday_hour(trips, min_trips=2)
     assert values(slots, "dep_hour", "n_late_5", "late_rate_5") == [(8, 0, 0), (9, 0, None)]
 
@@ -82,3 +93,44 @@ def test_a_rollup_takes_any_sets_and_filters_and_tells_null_from_total(spark):
         (0, None, 1),
         (1, None, 2),
     ]
+
+
+def test_advice_helps_only_if_the_whole_interval_says_so(spark):
+    def trips(service, short, n_late, n):
+        return [(service, short, number < n_late) for number in range(n)]
+
+    rows = trips("slo", True, 10, 100) + trips("slo", False, 40, 100)
+    rows += trips("ter", True, 1, 10) + trips("ter", False, 4, 10) + trips("ter", None, 5, 5)
+    rows += trips("tet", True, 1, 2)
+    df = table(spark, "service string, short boolean, late_5 boolean", rows)
+    found = advice.travel_advice(df, {"go_short": "short"})
+    assert values(found, "service", "n_ignoring", "risk_ratio", "verdict") == [
+        ("slo", 100, 0.25, "helps"),
+        ("ter", 10, 0.25, "unclear"),
+        ("tet", 0, None, "unclear"),
+    ]
+    fast = only(found.where("service = 'slo'"))
+    assert (fast["ratio_low"], fast["ratio_high"]) == pytest.approx((0.13247, 0.47181), abs=1e-5)
+
+
+def test_a_mild_or_missing_day_ends_a_spell(spark):
+    readings = {1: 36.0, 2: 35.0, 3: 34.9, 4: 40.0, 6: 40.0}
+    days = [("Sud", date(2024, 7, day), heat) for day, heat in readings.items()]
+    daily = table(spark, "region_name string, obs_date date, max_c double", days)
+    runs = [("Sud", date(2024, 7, day), late) for day, late in ((1, 20), (2, 0), (3, 0), (9, 0))]
+    trips = table(spark, "dest_region string, service_date date, arr_delay double", runs)
+    spells = weather_impact.weather_spells(trips, daily, {"heat": "max_c >= 35"})
+    assert values(spells, "first_date", "n_days", "n_trips", "late_rate_15", "usual_rate_15") == [
+        (date(2024, 7, 1), 2, 2, 0.5, 0.25),
+        (date(2024, 7, 4), 1, 0, None, None),
+        (date(2024, 7, 6), 1, 0, None, None),
+    ]
+
+
+def test_a_delay_that_arises_at_a_platform_is_traced_to_that_station(spark):
+    records = [("D", "a", 1, 0), ("A", "b", 2, 241), ("D", "b", 2, 301), ("A", "c", 3, 120)]
+    rows = [event(kind, at, late_s=late, point_rank=rank) for kind, at, rank, late in records]
+    stops = stop_delays(stop_events(spark, rows))
+    assert values(network.delay_onset_points(stops)) == [("b", 1, 0, 1, 2)]
+    overruns = network.station_dwell_overruns(stops)
+    assert values(overruns, "point_code", "n_calls", "n_overran_1") == [("b", 1, 1)]

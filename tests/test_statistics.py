@@ -202,7 +202,8 @@ def test_estimates_stay_within_their_stated_error(request, spark, data):
         assert row["approx_train_numbers"] == pytest.approx(part.train_number.nunique(), rel=0.05)
 
     counts = events.point_name.value_counts()
-    found = dict(values(estimates.approx_busiest_points(spark, folder), "point_name", "approx_rows"))
+    busiest = estimates.approx_busiest_points(spark, folder)
+    found = dict(values(busiest, "point_name", "approx_rows"))
     assert set(counts[counts >= 0.005 * counts.sum()].index) <= set(found)
     for name, estimate in found.items():
         assert counts[name] >= 0.004 * counts.sum()

@@ -4,7 +4,6 @@ from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
-import pytest
 
 from railclock import schemas
 from railclock.streaming import stations, trips, weather

@@ -1,7 +1,5 @@
 """The rules that turn stop events into trips and stop delays."""
 
-import pytest
-
 from railclock import schemas
 from railclock.datasets.stops import point_regions, stop_delays
 from railclock.datasets.trips import build_trips, clean_trips, trips_with_estimates
