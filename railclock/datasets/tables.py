@@ -1,6 +1,5 @@
 """A folder of Parquet tables, each named ``<table>.parquet``, as the input of jobs and reports."""
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -33,10 +32,6 @@ RECIPES = {
     "weather_daily": Recipe(build_weather, ["weather_obs", "places", "label_maps"]),
 }
 
-# Spark reads a few megabytes of Parquet as one task, however many rows they unpack to.
-_BYTES_WORTH_A_TASK = 2**17
-_MOST_DEALT_TASKS = 64
-
 _PARTITIONS = {
     "stop_events": schemas.UNIT,
     "trips": schemas.UNIT,
@@ -85,12 +80,6 @@ class Tables:
         table = self.read(name)
         return F.broadcast(table) if self.stored_bytes(name) <= BROADCAST_BYTES else table
 
-    def read_spread(self, name: str) -> DataFrame:
-        """``read`` for costly work per row: a table too small to split is dealt to all cores."""
-        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        tasks = math.ceil(self.stored_bytes(name) / _BYTES_WORTH_A_TASK)
-        return table.repartition(min(tasks, cores)) if 1 < tasks <= _MOST_DEALT_TASKS else table
-
     def stored_bytes(self, name: str) -> int:
         """The size of the files that a table is read or derived from."""
         if path := self.find(name):

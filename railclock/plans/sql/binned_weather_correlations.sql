@@ -11,6 +11,8 @@ WITH measures AS (
         len([e FOR e IN [-15, -5, 0, 5, 10, 15] IF e <= coalesce(min_c, 0)]) - 1
             AS min_bin
     FROM weather_trips
+    -- A row of nulls counts for nothing, but lists every column even without trips.
+    UNION ALL BY NAME SELECT NULL AS arr_delay
 ),
 cells AS MATERIALIZED (
     SELECT *

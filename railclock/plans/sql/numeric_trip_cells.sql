@@ -1,5 +1,9 @@
 -- uses: located_trips
-WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM located_trips),
+WITH numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_id FROM located_trips
+    -- Without trips, one row of nulls still lists every column.
+    FULL JOIN (SELECT 1 AS filler) ON true
+),
 texts AS (
     SELECT row_id, name, text
     FROM numbered
@@ -26,7 +30,6 @@ SELECT
     if(text IS NULL, 0, dense_rank() OVER (PARTITION BY name ORDER BY text NULLS LAST)) - 1e0 AS x
 FROM texts
 UNION ALL
-SELECT * FROM (
-    UNPIVOT (SELECT row_id, COLUMNS(* EXCLUDE (row_id))::DOUBLE FROM others)
-    ON COLUMNS(* EXCLUDE (row_id))
-)
+SELECT *
+FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id))::DOUBLE FROM others)
+UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (row_id))))

@@ -4,6 +4,8 @@ WITH measures AS (
         dep_delay, arr_delay, late_5, late_10, late_15, late_30, late_60,
         gust_kmh, max_c, min_c, rain_mm, snow_cm, visibility_km, frost, rain, snow, thunder
     FROM weather_trips
+    -- A row of nulls counts for nothing, but lists every column even without trips.
+    UNION ALL BY NAME SELECT NULL AS arr_delay
 ),
 cells AS MATERIALIZED (
     SELECT *

@@ -12,6 +12,9 @@ from railclock.sources.files import Files, join_path
 from railclock.sources.scratch import scratch_folder
 from railclock.streaming.feed import Feed
 
+# Bytes of replayed Parquet whose state one task keeps.
+_BYTES_PER_STATE_PARTITION = 256 * 2**20
+
 
 def replay(
     rows: DataFrame,
@@ -33,16 +36,13 @@ def replay(
     files = Files(spark, root)
     files.make_folder(inbox)
     deliveries = files.names(waiting)
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = max(cores, files.size(waiting) // _BYTES_PER_STATE_PARTITION)
     for arriving in filter(None, (deliveries[:-1], deliveries[-1:])):
         n_files = sum(len(files.names(join_path(waiting, name))) for name in arriving)
         for name in arriving:
             files.rename(join_path(waiting, name), join_path(inbox, name.replace("=", "-")))
-        feed = Feed(
-            spark,
-            inbox,
-            folder,
-            files_per_batch=math.ceil(n_files / len(arriving)),
-            state_partitions=spark.sparkContext.defaultParallelism,
-        )
+        files_per_batch = math.ceil(n_files / len(arriving))
+        feed = Feed(spark, inbox, folder, files_per_batch, state_partitions=state_partitions)
         start(feed).awaitTermination()
     return folder

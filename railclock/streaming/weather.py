@@ -1,6 +1,7 @@
 """A stream that keeps the regional daily weather current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.datasets import weather
@@ -27,10 +28,10 @@ def start_weather(feed: Feed, places: DataFrame, label_maps: DataFrame) -> Strea
     def update(batch: DataFrame, batch_id: int) -> None:
         obs = weather.usable_observations(batch)
         placed = weather.attach_site_region(obs, weather.site_regions(obs, places, label_maps))
-        new = weather.weather_totals(placed, table.key)
-        earlier = table.read(before=batch_id).join(new, list(table.key), "left_semi")
-        merged = weather.merge_totals(new.unionByName(earlier.select(*new.columns)), table.key)
-        table.upsert(weather.to_metric(merged), batch_id)
+        new = weather.weather_totals(placed, table.key).withColumn("n_new", F.col("n_obs"))
+        earlier = table.read(before=batch_id).withColumn("n_new", F.lit(0)).select(*new.columns)
+        merged = weather.merge_totals(new.union(earlier), table.key)
+        table.upsert(weather.to_metric(merged.where("n_new > 0")), batch_id)
 
     return feed.start_updates(feed.read(WEATHER_OBS), update)
 
