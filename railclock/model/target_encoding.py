@@ -5,10 +5,11 @@ The encoding is a table that is joined, so it works for any number of stations.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.model.features import CATEGORY_FEATURES, LABEL, TRAIN, rows_of
+from railclock.sources.scratch import materialize
 
 ENCODING = {
     "feature": "string",
@@ -37,27 +38,56 @@ def learn_encoding(
     ``smoothing`` every level is given that many further trips at the fallback rate, which keeps
     rare levels from looking extreme.
     """
-    training = f"split = '{TRAIN}'"
+    in_training = F.col("split") == TRAIN
     levels = (
         rows.unpivot(["split", LABEL], list(features), "feature", "level")
         .groupBy("feature", "level")
         .agg(
-            F.expr(f"count_if({training}) AS n_train"),
-            F.expr(f"count_if(NOT {training}) AS n_test"),
-            F.expr(f"count_if({training} AND {LABEL}) AS n_late"),
+            F.count_if(in_training).alias("n_train"),
+            F.count_if(~in_training).alias("n_test"),
+            F.count_if(in_training & F.col(LABEL)).alias("n_late"),
             F.lit(fallback).cast("double").alias("fallback"),
         )
     )
-    rate = f"(n_late + {float(smoothing)}d * fallback) / (n_train + {float(smoothing)}d)"
-    encoded = F.expr(f"if(level IS NOT NULL AND n_train > 0, {rate}, fallback)")
+    encoded = _level_rate(F.col("n_late"), F.col("n_train"), fallback, smoothing)
     return levels.withColumn("encoded", encoded).select(*ENCODING)
 
 
 def apply_encoding(
-    rows: DataFrame, encoding: DataFrame, features: Sequence[str], fallback: float
+    rows: DataFrame,
+    encoding: DataFrame,
+    features: Sequence[str],
+    fallback: float,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``<feature>_rate`` for each feature. ``rows`` may be a stream."""
+    """Add ``<feature>_rate`` for each feature, also matching ``within``. Works on a stream."""
     for name in features:
-        rates = encoding.where(F.col("feature") == name).select("level", "encoded")
-        rows = rows.join(rates.toDF(name, f"{name}_rate"), name, "left")
+        rates = encoding.where(F.col("feature") == name).select(*within, "level", "encoded")
+        rows = rows.join(rates.toDF(*within, name, f"{name}_rate"), [*within, name], "left")
     return rows.fillna(fallback, subset=[f"{name}_rate" for name in features])
+
+
+def encode_out_of_fold(
+    training: DataFrame, features: Sequence[str], fallback: float, smoothing: float, folds: int
+) -> DataFrame:
+    """Like ``apply_encoding``, but each row gets the rates of the folds that it is not in.
+
+    A rate that includes the row's own label gives that label away, most of all at small stations,
+    and a model trained on it trusts the rates far more than later trips bear out.
+    """
+    dealt = training.withColumn("fold", F.pmod(F.xxhash64("dep_order"), folds))
+    counts = (
+        dealt.unpivot(["fold", LABEL], list(features), "feature", "level")
+        .groupBy("feature", "level", "fold")
+        .agg(F.count_if(LABEL).alias("n_late"), F.count("*").alias("n"))
+    )
+    level = Window.partitionBy("feature", "level")
+    n_late, n = (F.sum(name).over(level) - F.col(name) for name in ("n_late", "n"))
+    encoding = counts.withColumn("encoded", _level_rate(n_late, n, fallback, smoothing))
+    return apply_encoding(dealt, materialize(encoding, "folds"), features, fallback, ["fold"])
+
+
+def _level_rate(n_late: Column, n: Column, fallback: float | None, smoothing: float) -> Column:
+    prior = F.lit(fallback).cast("double")
+    is_known = F.col("level").isNotNull() & (n > 0)
+    return F.when(is_known, (n_late + smoothing * prior) / (n + smoothing)).otherwise(prior)

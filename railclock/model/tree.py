@@ -15,9 +15,11 @@ from railclock.model.features import CATEGORY_FEATURES, FEATURES, LABEL, TRAIN,
 from railclock.model.target_encoding import (
     ENCODING,
     apply_encoding,
+    encode_out_of_fold,
     learn_encoding,
     training_totals,
 )
+from railclock.parallel import side_by_side
 from railclock.sources.files import Files, join_path
 from railclock.sources.parquet import read_table, write_table
 from railclock.sources.scratch import cached
@@ -39,6 +41,7 @@ class TreeSettings:
     min_leaf_rows: int = 100
     min_leaf_share: float = 0.005
     smoothing: float = 50
+    folds: int = 5
     seed: int = 7
 
 
@@ -51,13 +54,10 @@ class Inputs:
     encoding: DataFrame
 
     def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add the vector, as ``features``."""
         categories = [name for name in self.features if name in CATEGORY_FEATURES]
-        sources = [f"{name}_rate" if name in categories else name for name in self.features]
-        numbers = apply_encoding(rows, self.encoding, categories, self.training_rate).selectExpr(
-            "*", *(f"coalesce(double({name}), {MISSING}d) AS {name}_input" for name in sources)
-        )
-        inputs = [f"{name}_input" for name in sources]
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers)
+        encoded = apply_encoding(rows, self.encoding, categories, self.training_rate)
+        return _with_vector(encoded, self.features)
 
 
 @dataclass(frozen=True)
@@ -109,11 +109,18 @@ def train_model(
     if not n_rows:
         raise NoTrainingRows("The feature table has no training rows")
     encoding = learn_encoding(training, rate, smoothing=settings.smoothing)
-    inputs = Inputs(features, rate, write_table(encoding, join_path(folder, _ENCODING)))
+    encoded, _ = side_by_side(
+        spark,
+        lambda: encode_out_of_fold(
+            training, CATEGORY_FEATURES, rate, settings.smoothing, settings.folds
+        ),
+        lambda: write_table(encoding, join_path(folder, _ENCODING)),
+    )
 
     # Spark picks split candidates from a sample. A fixed row order makes that sample, and so the
     # tree, depend on the training rows alone.
-    dealt = inputs.assemble(training).repartition(math.ceil(n_rows / _ROWS_PER_TASK), "dep_order")
+    tasks = math.ceil(n_rows / _ROWS_PER_TASK)
+    dealt = _with_vector(encoded, features).repartition(tasks, "dep_order")
     examples = dealt.sortWithinPartitions("dep_order")
     learner = DecisionTreeRegressor(
         leafCol="leaf",
@@ -128,3 +135,10 @@ def train_model(
     described = {"features": list(features), "training_rate": rate}
     Files(spark, folder).write_line(join_path(folder, _INPUTS), json.dumps(described))
     return LateModel.load(spark, folder)
+
+
+def _with_vector(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
+    sources = (f"{name}_rate" if name in CATEGORY_FEATURES else name for name in features)
+    numbers = {f"{n}_input": F.coalesce(F.col(n).cast("double"), F.lit(MISSING)) for n in sources}
+    assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
+    return assembler.transform(encoded.withColumns(numbers))

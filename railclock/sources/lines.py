@@ -93,17 +93,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its header's place and width, and the position of each required column."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_order").alias("header_order"),
-        _split_record(F.min_by("line_text", "line_order")).alias("fields"),
-    )
+    """Per file: its header's place and width, and the position of each required column.
+
+    The header is found by number and fetched by a join. Aggregating the text itself would make
+    Spark sort the whole delivery.
+    """
+    starts = lines.groupBy("file_name").agg(F.min("line_order").alias("line_order"))
+    first_lines = lines.join(materialize(starts, "starts"), starts.columns, "left_semi")
+    first_lines = first_lines.withColumn("fields", _split_record(F.col("line_text")))
     names = F.transform("fields", _unquoted)
     wanted = F.lit([layouts.STOP_EVENTS.header(name) for name in REQUIRED_COLUMNS])
     positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
     return first_lines.select(
         "file_name",
-        "header_order",
+        F.col("line_order").alias("header_order"),
         F.array_size("fields").alias("n_fields"),
         positions.alias("positions"),
         (_is_broken(F.col("fields")) | F.array_contains(positions, -1)).alias("lacks_column"),

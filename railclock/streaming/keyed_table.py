@@ -22,6 +22,7 @@ class KeyedTable:
     A batch that Spark replays overwrites its own folder, so it counts once, and a half-written
     folder is ignored. Every ``snapshot_every`` batches the current rows are written out whole,
     which bounds the work of readers. Rows that fail ``keep`` count as deleted. Keys are not null.
+    Files are sorted by ``cluster_by``, so that a reader who filters on it can skip most of them.
     """
 
     spark: SparkSession
@@ -30,13 +31,15 @@ class KeyedTable:
     key: Sequence[str]
     keep: str = "true"
     snapshot_every: int = 50
+    cluster_by: str | None = None
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch that has one row per changed key, and return those rows as stored."""
+        if self.cluster_by:
+            changes = changes.sortWithinPartitions(self.cluster_by)
         stored = self._write("changes", changes, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
-            older = self.read(before=batch_id).join(stored, list(self.key), "left_anti")
-            self._write("snapshot", older.unionByName(stored).where(self.keep), batch_id)
+            self._write_snapshot(stored, batch_id)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -56,6 +59,13 @@ class KeyedTable:
         covered = max((batch for batch, _, path in parts if path in snapshot), default=-1)
         return [path for batch, _, path in parts if batch <= covered and path not in snapshot]
 
+    def _write_snapshot(self, latest: DataFrame, batch_id: int) -> None:
+        older = self.read(before=batch_id).join(latest, list(self.key), "left_anti")
+        rows = older.unionByName(latest).where(self.keep)
+        if self.cluster_by:
+            rows = rows.orderBy(self.cluster_by, *self.key)
+        self._write("snapshot", rows, batch_id)
+
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> DataFrame:
         versioned = rows.selectExpr(*self.schema, f"{batch_id}L AS batch_id")
         path = join_path(self.folder, f"{kind}-{batch_id:010d}")

@@ -90,11 +90,12 @@ def start_daily_punctuality(feed: Feed) -> StreamingQuery:
     each trip's delay is stored, and a changed day is summed up again from its trips.
     """
     columns = {**_KEY_COLUMNS, "arr_delay": "double"}
-    delays = KeyedTable(feed.spark, join_path(feed.folder, "delays"), columns, GROUPING_KEY)
+    folder = join_path(feed.folder, "delays")
+    delays = KeyedTable(feed.spark, folder, columns, GROUPING_KEY, cluster_by="service_date")
     days = daily_punctuality_table(feed.spark, feed.folder)
 
     def update(trips: DataFrame, batch_id: int) -> None:
-        changed = delays.upsert(trips.sortWithinPartitions("service_date"), batch_id)
+        changed = delays.upsert(trips, batch_id)
         figures = (
             _on_days_of(delays.read(), changed)
             .groupBy(*_DAY)

@@ -11,7 +11,12 @@ from railclock.errors import NoTrainingRows
 from railclock.model.features import FEATURES, TEST, rows_of
 from railclock.model.quality import measure_quality
 from railclock.model.rules import describe, explain_model
-from railclock.model.target_encoding import apply_encoding, learn_encoding, training_totals
+from railclock.model.target_encoding import (
+    apply_encoding,
+    encode_out_of_fold,
+    learn_encoding,
+    training_totals,
+)
 from railclock.model.tree import LateModel, train_model
 from railclock.plans import prediction
 from tests.comparison import expected_table
@@ -86,6 +91,20 @@ def test_null_and_unseen_levels_take_the_fallback(spark):
     assert [rate for _, rate in values(encoded)] == [1, 0, 0.25, 0.25, 0.25]
 
 
+def test_a_training_row_is_never_encoded_with_its_own_label(spark):
+    def rates(first_is_late):
+        trips = [(0, "a", first_is_late), *((n, "a", n % 2 == 0) for n in range(1, 40))]
+        columns = "dep_order bigint, dest_code string, late_15 boolean"
+        df = table(spark, columns, [*trips, (40, "alone", True)])
+        encoded = encode_out_of_fold(df, ["dest_code"], fallback=0.25, smoothing=0, folds=5)
+        return dict(values(encoded, "dep_order", "dest_code_rate"))
+
+    if_late, if_punctual = rates(True), rates(False)
+    assert if_late[0] == if_punctual[0]
+    assert if_late != if_punctual
+    assert if_late[40] == 0.25
+
+
 def test_rules_cover_every_trip_and_name_the_planted_risks(spark, rows, model_dir):
     explained = records(explain_model(LateModel.load(spark, model_dir), rows).orderBy("sort_order"))
     rules = [row for row in explained if row["kind"] == "rule"]
