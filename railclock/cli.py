@@ -22,7 +22,7 @@ from railclock.jobs import (
 )
 from railclock.model.tree import LateModel
 from railclock.plans.catalog import all_plans
-from railclock.schemas import UNIT
+from railclock.schemas import SERVICES, UNIT
 from railclock.session import build_session
 from railclock.sources.layouts import PLAIN_TABLES
 from railclock.sources.parquet import write_table
@@ -60,8 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(spark, args)
     except (FileNotFoundError, ValueError, AuditError) as error:
         print(f"railclock: {error}", file=sys.stderr)
         return 1
@@ -182,6 +183,14 @@ _FOLDERS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="railclock", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting; overrides railclock's defaults",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the plans and what they answer.")
 
@@ -199,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest-trips", _ingest_trips, "input", "clean")
     for loader in (ingest, command("archive-events", _archive_events, "input", "clean")):
-        loader.add_argument("--services", nargs="+", required=True)
+        loader.add_argument("--services", nargs="+", default=SERVICES, help="by default all")
         loader.add_argument("--years", nargs="+", type=int, required=True)
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--wide", action="store_true", help="run the audited variant")

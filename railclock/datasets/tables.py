@@ -16,6 +16,7 @@ from railclock.operators.joins import BROADCAST_BYTES
 from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import read_table, replace_partitions, write_table
+from railclock.sources.scratch import materialize
 
 
 class Recipe(NamedTuple):
@@ -80,6 +81,11 @@ class Tables:
         table = self.read(name)
         return F.broadcast(table) if self.stored_bytes(name) <= BROADCAST_BYTES else table
 
+    def reusable(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """``read`` for a job that makes several passes: a derived table is computed only once."""
+        table = self.read(name).select(*columns)
+        return table if self.find(name) else materialize(table, name)
+
     def stored_bytes(self, name: str) -> int:
         """The size of the files that a table is read or derived from."""
         if path := self.find(name):

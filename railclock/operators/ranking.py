@@ -46,7 +46,10 @@ def top_values(df: DataFrame, column: str, n: int = 10, within: Sequence[str] =
 
 
 def keep_busiest(df: DataFrame, column: str, n: int = 50) -> DataFrame:
-    """The rows whose value in ``column`` is among the ``n`` most frequent; these are broadcast."""
+    """The rows whose value in ``column`` is among the ``n`` most frequent.
+
+    Only those ``n`` values are broadcast. ``df`` is read twice.
+    """
     busiest = F.broadcast(top_values(df, column, n).select(column))
     return df.join(busiest, column, "left_semi").select(*df.columns)
 

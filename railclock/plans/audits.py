@@ -73,7 +73,7 @@ def endpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips that arrive before they leave or share their id within their file."""
-    return audits.suspect_trips(Tables(spark, data_dir).read("trips"))
+    return audits.suspect_trips(Tables(spark, data_dir).reusable("trips", audits.SUSPECT_COLUMNS))
 
 
 def trip_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:

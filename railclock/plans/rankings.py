@@ -18,7 +18,8 @@ def worst_busy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busy_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are the fifty busiest destinations getting more or less punctual from year to year?"""
-    return rankings.busy_station_history(Tables(spark, data_dir).read("trips"))
+    trips = Tables(spark, data_dir).reusable("trips", ["dest_name", "file_year", "arr_delay"])
+    return rankings.busy_station_history(trips)
 
 
 def train_directory(spark: SparkSession, data_dir: str) -> DataFrame:

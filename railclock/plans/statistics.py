@@ -29,7 +29,8 @@ def train_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its text columns, the trip id included, as positions in sorted order."""
-    return correlations.trip_ordinal_codes(Tables(spark, data_dir).read("trips"))
+    needed = ["dep_order", "scheduled_duration", *correlations.CODED_TEXT]
+    return correlations.trip_ordinal_codes(Tables(spark, data_dir).reusable("trips", needed))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.enrich import attach_dest_region
+from railclock.datasets.enrich import attach_dest_region, weather_study_trips
 from railclock.datasets.tables import Tables
 from railclock.jobs.publish import publish_balanced_sample
 from railclock.operators.quantiles import numeric_summary
@@ -30,9 +30,9 @@ def weather_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions have weather, for how many days and trips; exposes mismatched spellings."""
     tables = Tables(spark, data_dir)
-    return climate.weather_region_coverage(
-        tables.weather_trips(), tables.read("weather_daily"), tables.read("departments")
-    )
+    daily = tables.reusable("weather_daily")
+    trips = weather_study_trips(tables.read("trips"), tables.lookup("stations"), daily)
+    return climate.weather_region_coverage(trips, daily, tables.read("departments"))
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:

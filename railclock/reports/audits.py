@@ -23,6 +23,9 @@ ENDPOINT_KEY = (*GROUPING_KEY, "engine", "role")
 
 CLEANING_STAGES = ("raw", "complete", "endpoints", "deduplicated", "trips")
 
+SUSPECT_COLUMNS = ("dep_order", *UNIT, "trip_id", "service_date", "dep_observed", "arr_observed")
+
+_IS_REVERSED = "arr_observed < dep_observed"
 _ENDPOINT_COLUMNS = ("source_order", "trip_id", "service_date", "engine", "role")
 _ROLES_SEEN = (f"max(role <=> '{DEPARTURE}') AS departs", f"max(role <=> '{ARRIVAL}') AS arrives")
 
@@ -120,15 +123,14 @@ def endpoint_coverage(events: DataFrame) -> DataFrame:
 
 def reversed_trips(trips: DataFrame) -> DataFrame:
     """The trips that were seen to arrive before they left."""
-    return trips.where("arr_observed < dep_observed")
+    return trips.where(_IS_REVERSED)
 
 
 def suspect_trips(trips: DataFrame) -> DataFrame:
-    """The trips that are reversed or share their id with another trip of the same file."""
-    shown = ["dep_order", *UNIT, "trip_id", "service_date", "dep_observed", "arr_observed"]
-    counted = duplicate_rows(trips.select(*shown), [*UNIT, "trip_id"], "dep_order", how="left")
+    """The trips that are reversed or share their id within their file. ``trips`` is read twice."""
+    counted = duplicate_rows(trips, [*UNIT, "trip_id"], "dep_order", how="left")
     marked = counted.selectExpr(
-        *shown, "arr_observed < dep_observed AS is_reversed", "coalesce(n_copies, 1) AS n_same_id"
+        *SUSPECT_COLUMNS, f"{_IS_REVERSED} AS is_reversed", "coalesce(n_copies, 1) AS n_same_id"
     )
     return marked.where("is_reversed OR n_same_id > 1")
 
@@ -139,7 +141,7 @@ def trip_table_health(trips: DataFrame) -> DataFrame:
     per_key = trips.groupBy(*GROUPING_KEY).agg(
         F.expr("count(*) AS n"),
         F.count_if(~timed).alias("untimed"),
-        F.expr("count_if(arr_observed < dep_observed) AS reversed"),
+        F.expr(f"count_if({_IS_REVERSED}) AS reversed"),
     )
     per_id = per_key.groupBy(*UNIT, "trip_id").agg(
         F.expr("count_if(n > 1) AS n_repeated_keys"),

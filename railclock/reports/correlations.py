@@ -15,12 +15,13 @@ from railclock.operators.encoding import NULL_CODE, as_numbers, ordinal_codes
 from railclock.operators.filters import fill_missing
 from railclock.operators.ranking import rank_groups
 from railclock.schemas import BASE_TRIPS, LATE_FLAGS, TRIPS, WEATHER_MEASURES
-from railclock.sources.scratch import materialize
 
 TARGET = "late_15"
 DELAY_COLUMNS = ("dep_delay", "arr_delay", *LATE_FLAGS)
 UNKNOWN_BEFORE_DEPARTURE = ("dep_delay", "observed_duration", "dep_observed", "arr_observed")
 
+CODED_TEXT = tuple(n for n, kind in BASE_TRIPS.items() if kind == "string" and n != "service")
+
 _BINNED_WEATHER = {
     "gust_bin": "gust_kmh",
     "rain_bin": "rain_mm",
@@ -30,11 +31,13 @@ _BINNED_WEATHER = {
 
 
 def trip_ordinal_codes(trips: DataFrame) -> DataFrame:
-    """Per trip, each text column as its position in sorted order; durations keep bin order."""
-    text = [name for name, kind in BASE_TRIPS.items() if kind == "string" and name != "service"]
+    """Per trip, each text column as its position in sorted order; durations keep bin order.
+
+    ``trips`` is read twice.
+    """
     duration = _duration_code().cast("bigint").alias("duration_class")
-    coded = ordinal_codes(materialize(trips.select("dep_order", *text, duration), "trips"), text)
-    return coded.withColumnsRenamed({name: f"{name}_index" for name in [*text, "duration_class"]})
+    coded = ordinal_codes(trips.select("dep_order", *CODED_TEXT, duration), CODED_TEXT)
+    return coded.withColumnsRenamed({name: f"{name}_index" for name in coded.columns[1:]})
 
 
 def numeric_trips(enriched: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
+import pytest
 
 from railclock import schemas
 from railclock.streaming import stations, trips, weather
@@ -106,9 +107,12 @@ def test_a_replay_runs_several_batches_with_a_restart_and_restores_settings(spar
     assert spark.conf.getAll == settings
 
 
-def test_snapshots_and_half_written_folders_do_not_change_a_keyed_table(spark, tmp_path):
+@pytest.mark.parametrize("order", [None, "x"])
+def test_snapshots_and_half_written_folders_do_not_change_a_keyed_table(spark, tmp_path, order):
     schema = {"key": "int", "x": "int"}
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], keep="x >= 0", snapshot_every=2)
+    stored = KeyedTable(
+        spark, str(tmp_path), schema, ["key"], keep="x >= 0", snapshot_every=2, cluster_by=order
+    )
     batches = [[(1, 1), (2, 1), (3, 1)], [(1, 2), (2, -1)], [(3, -1), (4, 3)], [(2, 4)]]
     for batch_id, rows in [*enumerate(batches), (3, batches[3])]:
         stored.upsert(table(spark, schema, rows), batch_id)
