@@ -75,7 +75,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         write_table(result, Tables(spark, args.output).path(args.plan))
     else:
-        result.show(args.rows, truncate=False)
+        rank_first = sorted(result.columns, key=lambda name: name != "sort_order")
+        result.orderBy(*rank_first).show(args.rows, truncate=False)
 
 
 def _ingest_trips(spark: SparkSession, args: argparse.Namespace) -> None:

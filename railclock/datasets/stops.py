@@ -1,6 +1,6 @@
 """Delays at every timing point of a trip, and the network that those points form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.datasets.stations import station_regions
@@ -23,24 +23,25 @@ def stop_delays(events: DataFrame) -> DataFrame:
     rank is exactly one less, so a gap in the records leaves nulls. Trips need not be complete.
     """
     needed = [*TRIP_KEY, "point_rank", "point_code", "scheduled_at", "observed_at"]
-    first_of = "min_by(observed_at - scheduled_at, if(event_type = '{}', NULL, source_order))"
+    order, kind = F.col("source_order"), F.col("event_type")
+    late_by = F.col("observed_at") - F.col("scheduled_at")
     points = (
         drop_incomplete(events, needed)
-        .where("event_type IN ('A', 'D', 'P', 'I')")
+        .where(kind.isin("A", "D", "P", "I"))
         .groupBy(*GROUPING_KEY, "point_rank")
         .agg(
-            F.expr("min(source_order) AS stop_order"),
-            F.expr("min_by(point_code, source_order) AS point_code"),
-            F.expr("min_by(observed_at, source_order) AS observed_at"),
-            F.expr("bool_or(event_type IN ('A', 'D')) AS is_call"),
-            F.expr(f"{first_of.format('D')} AS late_in"),
-            F.expr(f"{first_of.format('A')} AS late_out"),
+            F.min(order).alias("stop_order"),
+            F.min_by("point_code", order).alias("point_code"),
+            F.min_by("observed_at", order).alias("observed_at"),
+            F.bool_or(kind.isin("A", "D")).alias("is_call"),
+            F.min_by(late_by, F.when(kind != "D", order)).alias("late_in"),
+            F.min_by(late_by, F.when(kind != "A", order)).alias("late_out"),
         )
     )
     delays = {
         "in_delay": interval_minutes("late_in"),
         "out_delay": interval_minutes("late_out"),
-        "delay_gain": interval_minutes(F.expr("late_in - prev_late_out")),
+        "delay_gain": interval_minutes(F.col("late_in") - F.col("prev_late_out")),
     }
     linked = _with_previous_point(points, "point_code", "late_out")
     return linked.withColumns(delays).select(*STOP_DELAYS)
@@ -65,14 +66,14 @@ def _with_previous_point(points: DataFrame, *columns: str) -> DataFrame:
     The window runs over blocks of ranks, so even a corrupt trip with endless points is split. The
     last rank of a block is lent to the next block, which needs it as a predecessor.
     """
-    own_block = f"floor(point_rank / {_RANKS_PER_BLOCK})"
-    next_block = f"floor((point_rank + 1L) / {_RANKS_PER_BLOCK})"
-    in_block = f"OVER (PARTITION BY {', '.join(GROUPING_KEY)}, block ORDER BY point_rank)"
-    follows = f"lag(point_rank) {in_block} = point_rank - 1L"
-    previous = (f"if({follows}, lag({name}) {in_block}, NULL) AS prev_{name}" for name in columns)
+    rank = F.col("point_rank").cast("bigint")
+    own_block, next_block = F.floor(rank / _RANKS_PER_BLOCK), F.floor((rank + 1) / _RANKS_PER_BLOCK)
+    in_block = Window.partitionBy(*GROUPING_KEY, "block").orderBy("point_rank")
+    follows = F.lag("point_rank").over(in_block) == rank - 1
+    previous = {f"prev_{name}": F.when(follows, F.lag(name).over(in_block)) for name in columns}
     return (
-        points.selectExpr("*", f"explode(sequence({own_block}, {next_block})) AS block")
-        .selectExpr("*", *previous)
-        .where(f"block = {own_block}")
+        points.withColumn("block", F.explode(F.sequence(own_block, next_block)))
+        .withColumns(previous)
+        .where(F.col("block") == own_block)
         .drop("block")
     )

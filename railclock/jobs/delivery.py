@@ -9,7 +9,7 @@ from railclock.datasets.tables import Tables
 from railclock.datasets.trips import clean_trips
 from railclock.schemas import TRIP_KEY, TRIPS, UNIT
 from railclock.sources.files import Files, join_path
-from railclock.sources.lines import LINE_COLUMNS, OK, parse_lines, read_delivery
+from railclock.sources.lines import LINE_COLUMNS, OK, file_headers, parse_lines, read_delivery
 from railclock.sources.parquet import is_complete, read_table, replace_partitions, write_table
 from railclock.sources.scratch import materialize
 from railclock.units import only_units, units_in
@@ -18,13 +18,17 @@ log = logging.getLogger(__name__)
 
 
 def screen_delivery(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse delivered lines once and store them as ``lines.parquet``, divided by status.
+    """Check each file's header, then parse the lines once; returns them as stored in ``folder``.
 
-    ``status=ok`` is the typed table of good rows. The other partitions are the quarantine, which
-    keeps each bad line's text.
+    ``headers.parquet`` says which columns each file lacks. ``lines.parquet`` is divided by status:
+    ``ok`` is the typed table of good rows, and the other partitions are the quarantine, which keeps
+    each bad line's text.
     """
+    headers = write_table(file_headers(lines), join_path(folder, "headers.parquet"))
+    for refused in headers.where(F.array_size("missing") > 0).toLocalIterator():
+        log.warning("%s lacks the columns %s", refused.file_name, ", ".join(refused.missing))
     path = join_path(folder, "lines.parquet")
-    return write_table(parse_lines(lines), path, ["status"], rebalance=False)
+    return write_table(parse_lines(lines, headers), path, ["status"], rebalance=False)
 
 
 def accepted_events(screened: DataFrame) -> DataFrame:

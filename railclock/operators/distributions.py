@@ -1,13 +1,15 @@
 """Histograms and smooth density curves: the numbers behind distribution charts."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.profiles import complete_bins
 from railclock.sources.scratch import materialize
 
 # Keeps a value that lies on an edge from slipping under it through floating-point error.
-_EDGE_TOLERANCE = "1e-9d"
+_EDGE_TOLERANCE = 1e-9
 
 
 def histogram(df: DataFrame, column: str, by: str, bins: int = 50) -> DataFrame:
@@ -17,21 +19,23 @@ def histogram(df: DataFrame, column: str, by: str, bins: int = 50) -> DataFrame:
     equal, the range reaches 0.5 to either side.
     """
     counts = _value_frequencies(df, column, by)
-    ranges = counts.groupBy(by).agg(
-        F.expr("min(value) - if(min(value) = max(value), 0.5d, 0) AS low"),
-        F.expr("max(value) + if(min(value) = max(value), 0.5d, 0) AS high"),
-    )
-    position = f"floor({bins} * (value - low) / (high - low) + {_EDGE_TOLERANCE})"
+    least, greatest = F.min("value"), F.max("value")
+    margin = F.when(least == greatest, 0.5).otherwise(0)
+    ranges = counts.groupBy(by).agg(least - margin, greatest + margin).toDF(by, "low", "high")
+
+    low, span = F.col("low"), F.col("high") - F.col("low")
+    position = F.floor(bins * (F.col("value") - low) / span + _EDGE_TOLERANCE)
     filled = (
         counts.join(ranges, by)
-        .groupBy(by, F.expr(f"int(least({position}, {bins - 1})) AS bin_index"))
+        .groupBy(by, F.least(position, F.lit(bins - 1)).cast("int").alias("bin_index"))
         .agg(F.sum("n").alias("n_values"))
     )
-    grid = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_index").selectExpr(
+    index = F.col("bin_index")
+    grid = ranges.withColumn("bin_index", _each_of(bins)).select(
         by,
-        "bin_index",
-        f"low + bin_index * (high - low) / {bins} AS bin_lower",
-        f"low + (bin_index + 1) * (high - low) / {bins} AS bin_upper",
+        index,
+        (low + index * span / bins).alias("bin_lower"),
+        (low + (index + 1) * span / bins).alias("bin_upper"),
     )
     return complete_bins(filled, grid, [by, "bin_index"], count="n_values")
 
@@ -45,12 +49,13 @@ def fixed_width_histogram(df: DataFrame, column: str, width: int) -> DataFrame:
     low, high = counts.agg(F.min("value"), F.max("value")).first()
     n_bins = 0 if low is None else max(1, -((low - high) // width))
     low = low or 0
-    index = F.expr(f"int(least((value - {low}) DIV {width}, {n_bins - 1})) AS bin_index")
-    filled = counts.groupBy(index).agg(F.sum("n").alias("n_values"))
-    grid = df.sparkSession.range(n_bins).selectExpr(
-        "int(id) AS bin_index",
-        f"{low} + id * {width} AS bin_lower",
-        f"{low} + (id + 1) * {width} AS bin_upper",
+    index = F.least(F.floor((F.col("value") - low) / width), F.lit(n_bins - 1))
+    filled = counts.groupBy(index.cast("int").alias("bin_index")).agg(F.sum("n").alias("n_values"))
+    number = F.col("id")
+    grid = df.sparkSession.range(n_bins).select(
+        number.cast("int").alias("bin_index"),
+        (low + number * width).alias("bin_lower"),
+        (low + (number + 1) * width).alias("bin_upper"),
     )
     return complete_bins(filled, grid, ["bin_index"], count="n_values")
 
@@ -64,39 +69,46 @@ def density(
     and weighted by its count, not once per row. A group of one distinct value has no curve.
     """
     counts = _value_frequencies(df, column, by)
-    means = counts.groupBy(by).agg(F.expr("sum(value * n) / sum(n) AS mean"))
-    deviation = "sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1))"
+    value, n, bandwidth = F.col("value"), F.col("n"), F.col("bandwidth")
+    means = counts.groupBy(by).agg((F.sum(n * value) / F.sum(n)).alias("mean"))
+    variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)
+    scott = F.sqrt(variance) * F.sum(n) ** -0.2 * bw_adjust
     curves = (
         counts.join(means, by)
         .groupBy(by)
         .agg(
-            F.expr("sum(n) AS n_values"),
-            F.expr(f"{deviation} * pow(sum(n), -0.2d) * {float(bw_adjust)}d AS bandwidth"),
-            F.expr("min(value) AS least"),
-            F.expr("max(value) AS greatest"),
+            F.count("*").alias("n_distinct"),
+            F.sum(n).alias("n_values"),
+            scott.alias("bandwidth"),
+            (F.min(value) - 3 * scott).alias("start"),
+            ((F.max(value) - F.min(value) + 6 * scott) / (points - 1)).alias("step"),
         )
-        .where("least < greatest")
+        .where("n_distinct > 1")
     )
-    step = f"(greatest - least + 6 * bandwidth) / {points - 1}"
-    distance = "((position - value) / bandwidth)"
-    kernel = f"exp(-0.5d * {distance} * {distance}) / (bandwidth * sqrt(2 * pi()))"
+
+    position = F.col("start") + F.col("grid_index") * F.col("step")
+    distance = (position - value) / bandwidth
+    kernel = F.exp(-0.5 * distance * distance) / (bandwidth * math.sqrt(math.tau))
     # Each row is about to stand for a whole grid, so spread the rows however few bytes they take.
     spread = counts.repartition(df.sparkSession.sparkContext.defaultParallelism, by, "value")
     return (
         spread.join(curves, by)
-        .withColumn("grid_index", F.expr(f"explode(sequence(0, {points - 1}))"))
-        .withColumn("position", F.expr(f"least - 3 * bandwidth + grid_index * {step}"))
+        .withColumn("grid_index", _each_of(points))
         .groupBy(by, "grid_index")
         .agg(
-            F.expr("max(position) AS position"),
-            F.expr(f"sum(n * {kernel}) / sum(n) AS density"),
-            F.expr("max(bandwidth) AS bandwidth"),
-            F.expr("max(n_values) AS n_values"),
+            F.max(position).alias(column),
+            (F.sum(n * kernel) / F.sum(n)).alias("density"),
+            F.max(bandwidth).alias("bandwidth"),
+            F.max("n_values").alias("n_values"),
         )
-        .withColumnRenamed("position", column)
     )
 
 
+def _each_of(count: int) -> Column:
+    """One row for each number from 0 up to, but not including, ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _value_frequencies(df: DataFrame, column: str, *keys: str) -> DataFrame:
     """Counts per non-null value, stored so that range and bins come from one pass over ``df``."""
     values = df.select(*keys, F.col(column).alias("value")).where("value IS NOT NULL")

@@ -1,10 +1,10 @@
 """Least-squares effects of several categorical factors on a yes-or-no outcome."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from railclock.operators.profiles import stack_sections
@@ -38,56 +38,29 @@ def additive_effects(
     Spark reduces the rows to cells and eliminates the open factor from the normal equations. What
     is left to solve is one equation per fixed level, whatever the size of the data.
     """
-    factors = [*fixed_factors, open_factor]
-    totals = (F.expr("count(*) AS n"), F.expr(f"count_if({outcome}) AS hits"))
-    cells = materialize(df.groupBy(*factors).agg(*totals), "cells")
+    totals = (F.count("*").alias("n"), F.count_if(outcome).alias("hits"))
+    cells = materialize(df.groupBy(*fixed_factors, open_factor).agg(*totals), "cells")
 
-    levels = [(name, level) for name, span in fixed_factors.items() for level in span]
+    # The fixed levels are numbered in a row, factor after factor; a level's number is its slot.
+    owners = [name for name, levels in fixed_factors.items() for _ in levels]
     slots = {
-        name: f"{levels.index((name, span.start))} + {name} - {span.start}"
-        for name, span in fixed_factors.items()
+        name: F.col(name) - levels.start + owners.index(name)
+        for name, levels in fixed_factors.items()
     }
-    solution = _fixed_effects(cells, slots, [name for name, _ in levels], open_factor)
-    solved = "array({})".format(", ".join(f"double('{value!r}')" for value in solution.tolist()))
-    effect_of = {name: f"{solved}[{slot}]" for name, slot in slots.items()}
+    equations = _normal_equations(cells, list(slots.values()), open_factor)
+    solution = F.lit(_solve(equations.collect(), owners).tolist())
 
-    fitted = cells.withColumn("fixed_part", F.expr(" + ".join(effect_of.values())))
-    open_rates = fitted.groupBy(open_factor).agg(
-        F.expr("sum(hits - n * fixed_part) / sum(n) AS open_rate")
-    )
-    overall = cells.agg(F.expr("sum(hits) / sum(n)")).scalar()
-    rates = {name: overall + F.expr(effect) for name, effect in effect_of.items()}
-    rates[open_factor] = F.col("open_rate")
-    scored = fitted.join(open_rates, open_factor).withColumns(
-        {
-            "residual": F.expr("hits - n * (fixed_part + open_rate)"),
-            "rates": F.create_map(*(x for name in factors for x in (F.lit(name), rates[name]))),
-        }
-    )
-    effects = (
-        stack_sections(scored, factors, keep=["n", "hits", "residual", "rates"])
-        .groupBy(F.col("section").alias("factor"), F.col("group_value").alias("level"))
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(hits) / sum(n) AS raw_rate"),
-            F.expr("max(rates[section]) AS adjusted_rate"),
-            F.expr("abs(sum(residual)) / sum(n) AS residual"),
-        )
-    )
-    effects = materialize(effects, "effects")
-    (largest_residual,) = effects.agg(F.max("residual")).first()
-    return AdditiveFit(effects.drop("residual"), largest_residual or 0.0)
+    fixed_effects = {name: solution[slot] for name, slot in slots.items()}
+    levels = materialize(_level_rates(cells, fixed_effects, open_factor), "effects")
+    (largest_residual,) = levels.agg(F.max("residual")).first()
+    return AdditiveFit(levels.drop("residual"), largest_residual or 0.0)
 
 
-def _fixed_effects(
-    cells: DataFrame, slots: Mapping[str, str], owners: list[str], open_factor: str
-) -> np.ndarray:
-    """One centred effect per fixed level; ``owners`` names the factor of each level."""
-    size = len(owners)
+def _normal_equations(cells: DataFrame, slots: Sequence[Column], open_factor: str) -> DataFrame:
+    """Per pair of slots: their shared rows, and their weight and hits net of the open factor."""
     per_level = (
-        cells.selectExpr(open_factor, "n", "hits", f"array({', '.join(slots.values())}) AS slots")
-        .selectExpr("*", "explode(slots) AS a")
-        .selectExpr("*", "explode(slots) AS b")
+        cells.withColumn("a", F.explode(F.array(*slots)))
+        .withColumn("b", F.explode(F.array(*slots)))
         .groupBy(open_factor, "a", "b")
         .agg(F.expr("double(sum(n)) AS n"), F.expr("double(sum(hits)) AS hits"))
     )
@@ -95,36 +68,62 @@ def _fixed_effects(
         per_level.where("a = b")
         .groupBy(open_factor)
         .agg(
-            F.expr("collect_list(struct(a AS slot, n)) AS counts"),
-            F.expr(f"sum(n) / {len(slots)} AS total"),
-            F.expr("sum(hits) / sum(n) AS rate"),
+            F.collect_list(F.struct("a", "n")).alias("counts"),
+            (F.sum("n") / len(slots)).alias("total"),
+            (F.sum("hits") / F.sum("n")).alias("rate"),
         )
     )
-    # What the open factor alone explains: a block of at most size x size for each of its levels.
+    # What the open factor alone explains: at most one row per pair of slots for each of its levels.
     explained = (
         margins.selectExpr("*", "inline(counts) AS (a, n_a)")
         .selectExpr("*", "inline(counts) AS (b, n_b)")
         .selectExpr("a", "b", "0d AS n", "-n_a * n_b / total AS weight", "-n_a * rate AS hits")
     )
-    equations = (
-        per_level.selectExpr("a", "b", "n", "n AS weight", "hits")
-        .union(explained)
-        .groupBy("a", "b")
-        .sum("n", "weight", "hits")
-    )
+    observed = per_level.selectExpr("a", "b", "n", "n AS weight", "hits")
+    return observed.union(explained).groupBy("a", "b").sum("n", "weight", "hits")
+
 
-    rows, matrix, hits = np.zeros((3, size, size))
-    for a, b, *sums in equations.collect():
+def _solve(equations: Sequence[Row], owners: Sequence[str]) -> np.ndarray:
+    """One effect per slot, centred within the factor that ``owners`` names for it."""
+    rows, matrix, hits = np.zeros((3, len(owners), len(owners)))
+    for a, b, *sums in equations:
         rows[a, b], matrix[a, b], hits[a, b] = sums
     rows, hits = rows.diagonal(), hits.diagonal()
 
-    # Scaling by level size puts all eigenvalues in [0, 1], so one cut-off finds the directions
-    # that the data cannot tell apart.
+    # Scaling by level size keeps the eigenvalues near 1, so one cut-off finds the directions that
+    # the data cannot tell apart.
     scale = 1 / np.sqrt(np.maximum(rows, 1))
     values, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
     known = values > 1e-10
     effects = scale * (vectors[:, known] @ (vectors[:, known].T @ (scale * hits) / values[known]))
-    for name in slots:
-        own = np.array(owners) == name
+    for factor in set(owners):
+        own = np.array(owners) == factor
         effects[own] -= rows[own] @ effects[own] / max(rows[own].sum(), 1)
     return effects
+
+
+def _level_rates(cells: DataFrame, effects: Mapping[str, Column], open_factor: str) -> DataFrame:
+    """Every level's rates and mean ``residual``, given the ``effects`` of the fixed factors."""
+    fitted = cells.withColumn("fixed_part", sum(effects.values()))
+    open_rates = fitted.groupBy(open_factor).agg(
+        F.expr("sum(hits - n * fixed_part) / sum(n) AS open_rate")
+    )
+    overall = cells.agg(F.sum("hits") / F.sum("n")).scalar()
+    rates = {name: overall + effect for name, effect in effects.items()}
+    rates[open_factor] = F.col("open_rate")
+    scored = fitted.join(open_rates, open_factor).withColumns(
+        {
+            "residual": F.expr("hits - n * (fixed_part + open_rate)"),
+            "rates": F.map_from_arrays(F.lit(list(rates)), F.array(*rates.values())),
+        }
+    )
+    return (
+        stack_sections(scored, list(rates), keep=["n", "hits", "residual", "rates"])
+        .groupBy(F.col("section").alias("factor"), F.col("group_value").alias("level"))
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(hits) / sum(n) AS raw_rate"),
+            F.expr("max(rates[section]) AS adjusted_rate"),
+            F.expr("abs(sum(residual)) / sum(n) AS residual"),
+        )
+    )

@@ -1,12 +1,12 @@
 """Quick answers in bounded memory, each with a stated error."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
+from railclock.jobs.summaries import distinct_totals, refresh_summaries
 from railclock.operators import sketches
 from railclock.schemas import UNIT
-from railclock.sources.scratch import materialize
+from railclock.sources.scratch import scratch_folder
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +20,9 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips and train numbers per yearly file and, from stored sketches, per service."""
-    events = Tables(spark, data_dir).read("stop_events")
-    counted = {"trip_id": "approx_trip_ids", "train_number": "approx_train_numbers"}
-    stored = materialize(sketches.distinct_sketches(events, UNIT, list(counted)), "sketches")
-    periods = stored.withColumn("period", F.expr("explode(array(string(file_year), 'all'))"))
-    estimates = sketches.distinct_estimates(periods, ["service", "period"], list(counted))
-    return estimates.withColumnsRenamed(counted)
+    folder = scratch_folder(spark, "summaries")
+    refresh_summaries(Tables(spark, data_dir).read("stop_events"), folder)
+    return distinct_totals(spark, folder)
 
 
 def approx_busiest_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,14 +100,15 @@ def best_departure_slots(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     route = ["origin_name", "dest_name"]
     timed = trips.withColumn("hour", hour_of_day("dep_scheduled"))
     slots = late_rates(timed, [*route, "hour"], thresholds=[5], extra=late_counts([5]))
-    competes = f"n_trips > {min_trips}"
+    competes = F.col("n_trips") > min_trips
+    rate = F.when(competes, F.col("late_rate_5"))
     routes = slots.groupBy(*route).agg(
-        F.expr("sum(n_trips) AS route_trips"),
-        F.expr("sum(n_late_5) / sum(n_trips) AS route_rate"),
-        F.expr(f"count_if({competes}) AS n_slots"),
-        F.expr(f"min_by(hour, if({competes}, struct(late_rate_5, hour), NULL)) AS best_hour"),
-        F.expr(f"min(if({competes}, late_rate_5, NULL)) AS best_rate"),
-        F.expr(f"min_by(hour, if({competes}, struct(-late_rate_5, hour), NULL)) AS worst_hour"),
-        F.expr(f"max(if({competes}, late_rate_5, NULL)) AS worst_rate"),
+        F.sum("n_trips").alias("route_trips"),
+        (F.sum("n_late_5") / F.sum("n_trips")).alias("route_rate"),
+        F.count_if(competes).alias("n_slots"),
+        F.min_by("hour", F.when(competes, F.struct(rate, "hour"))).alias("best_hour"),
+        F.min(rate).alias("best_rate"),
+        F.min_by("hour", F.when(competes, F.struct(-rate, "hour"))).alias("worst_hour"),
+        F.max(rate).alias("worst_rate"),
     )
     return routes.where("n_slots > 0").withColumnRenamed("route_trips", "n_trips")

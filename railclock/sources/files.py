@@ -43,6 +43,8 @@ class Files:
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed, without byte order mark."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"File not found: {path}")
         file = self._path(path)
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._configuration).getCodec(file)

@@ -54,20 +54,43 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its header's place and width, where each required column is, and any missing.
+
+    The header is found by number and fetched by a join. Aggregating the text itself would make
+    Spark sort the whole delivery.
+    """
+    starts = lines.groupBy("file_name").agg(F.min("line_order").alias("line_order"))
+    first_lines = lines.join(materialize(starts, "starts"), starts.columns, "left_semi")
+
+    fields = _split_record(F.col("line_text"))
+    names = F.when(_is_broken(fields), F.array()).otherwise(F.transform(fields, _unquoted))
+    wanted = F.lit([layouts.STOP_EVENTS.header(name) for name in REQUIRED_COLUMNS])
+    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    return first_lines.withColumn("names", names).select(
+        "file_name",
+        F.col("line_order").alias("header_order"),
+        F.array_size("names").alias("n_fields"),
+        positions.alias("positions"),
+        F.array_except(wanted, "names").alias("missing"),
+    )
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Type every line after its file's header, and give it a ``status``.
 
     The status is the first that applies of ``bad_header`` (the file lacks a required column),
     ``bad_shape`` (broken quoting or a wrong number of fields), ``bad_value`` (an impossible date,
     time or distance) and ``ok``. The required columns are filled for ``ok`` lines only, and
-    ``line_text`` for the others only.
+    ``line_text`` for the others only. Pass ``file_headers`` if they are already stored.
     """
-    headers = materialize(_file_headers(lines), "headers")
+    if headers is None:
+        headers = materialize(file_headers(lines), "headers")
     records = lines.join(headers, "file_name").where("line_order > header_order")
 
     fields = F.col("fields")
     misshapen = _is_broken(fields) | (F.array_size(fields) != F.col("n_fields"))
-    fault = F.when(F.col("lacks_column"), BAD_HEADER).when(misshapen, BAD_SHAPE)
+    fault = F.when(F.array_size("missing") > 0, BAD_HEADER).when(misshapen, BAD_SHAPE)
     # Loops over the fields: an expression per column compiles to more than the JVM will optimise.
     unquoted = F.transform("positions", lambda at: _unquoted(F.get(fields, at)))
     picked = records.withColumn("fields", _split_record(F.col("line_text"))).select(
@@ -92,27 +115,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its header's place and width, and the position of each required column.
-
-    The header is found by number and fetched by a join. Aggregating the text itself would make
-    Spark sort the whole delivery.
-    """
-    starts = lines.groupBy("file_name").agg(F.min("line_order").alias("line_order"))
-    first_lines = lines.join(materialize(starts, "starts"), starts.columns, "left_semi")
-    first_lines = first_lines.withColumn("fields", _split_record(F.col("line_text")))
-    names = F.transform("fields", _unquoted)
-    wanted = F.lit([layouts.STOP_EVENTS.header(name) for name in REQUIRED_COLUMNS])
-    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-    return first_lines.select(
-        "file_name",
-        F.col("line_order").alias("header_order"),
-        F.array_size("fields").alias("n_fields"),
-        positions.alias("positions"),
-        (_is_broken(F.col("fields")) | F.array_contains(positions, -1)).alias("lacks_column"),
-    )
-
-
 def _split_record(line: Column) -> Column:
     """The still quoted fields of a record.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railclock.schemas import Schema, ddl
-from railclock.sources.files import join_path
+from railclock.sources.files import Files, join_path
 
 # State is never expired, because a row may be any amount late, so it must not live on the heap.
 STATE_SETTINGS = {
@@ -37,6 +37,9 @@ class Feed:
     state_partitions: int | None = None
 
     def read(self, schema: Schema) -> DataFrame:
+        """The files in the inbox and its subfolders; a column that a file lacks is null."""
+        if not Files(self.spark, self.inbox).is_folder(self.inbox):
+            raise FileNotFoundError(f"Inbox folder not found: {self.inbox}")
         reader = self.spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -50,6 +53,7 @@ class Feed:
         return self.start(rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream from this feed's saved progress."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join_path(self.folder, "progress"))
         settings = dict(STATE_SETTINGS)

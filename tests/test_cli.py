@@ -61,6 +61,19 @@ def test_a_missing_file_ends_with_a_message_and_writes_nothing(run, tmp_path, ca
     assert not (tmp_path / "clean").exists()
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stream-events trips --inbox {root}/absent --output {root}/live",
+        "stream-scores --inbox {root} --output {root}/live --model {root}/absent",
+        "run worst_routes --data {root}/absent",
+    ],
+)
+def test_a_missing_folder_is_named(run, capsys, line):
+    assert run(line) == 1
+    assert "absent" in capsys.readouterr().err
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from railclock.functions import labels, stations, times, units
+from railclock.functions import labels, measures, stations, times
 from railclock.functions.bins import DELAY_BINS, DURATION_BINS, WEATHER_BINS, EqualWidthBins
 from railclock.functions.columns import decimal_number, non_null_count, recode
 from tests.rows import only, records, table
@@ -99,19 +99,19 @@ def test_station_fields(apply):
 def test_metric_conversions(spark):
     columns = ("gust_kn", "max_f", "min_f", "rain_in", "snow_in", "visibility_mi")
     imperial = table(spark, dict.fromkeys(columns, "double"), [(10, 95, 32, 1, 1, 10)])
-    metric = imperial.select(*units.metric_measures().values()).first()
+    metric = imperial.select(*measures.metric_measures().values()).first()
     assert list(metric) == pytest.approx([18.52, 35, 0, 25.4, 2.54, 16.0934])
 
 
 def test_distances_are_cut_toward_zero(apply):
-    assert apply(units.whole_metres("x"), "double", 12.7, -12.7) == [12, -12]
+    assert apply(measures.whole_metres("x"), "double", 12.7, -12.7) == [12, -12]
 
 
 @pytest.mark.parametrize(
     ("flags", "raised"), [("010010", {"rain", "thunder"}), ("10000", {"frost"}), ("", set())]
 )
 def test_weather_flags_are_read_by_position(spark, flags, raised):
-    row = only(table(spark, "x string", [(flags,)]).withColumns(units.weather_flags("x")))
+    row = only(table(spark, "x string", [(flags,)]).withColumns(measures.weather_flags("x")))
     assert {name for name, value in row.items() if value is True} == raised
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.errors import AuditError
-from railclock.jobs import delivery, publish, resume
+from railclock.jobs import delivery, publish, resume, summaries
 from railclock.jobs.normalize import gives_back, normalize_stop_events, restore_stop_events
 from railclock.jobs.trip_load import audit_trips, ingest_years, load_trips
+from railclock.schemas import REQUIRED_COLUMNS
 from railclock.units import Unit, only_units
 from tests.rows import departure, journey, stop_events, trips_of, values, write_event_csv
 
@@ -36,7 +37,7 @@ def data_files(path, year):
 def test_a_load_reports_its_losses_and_can_be_run_again(spark, clean, tmp_path, caplog):
     caplog.set_level(logging.INFO, "railclock")
     write_event_csv(tmp_path / UNITS[2].file_name, [*journey(1), departure(trip_id="half")])
-    run = partial(ingest_years, spark, str(tmp_path), clean.folders[0], ["slo"], [2024])
+    run = partial(ingest_years, spark, str(tmp_path), clean.folder, ["slo"], [2024])
 
     (load,) = run()
     assert (load.rows_read, load.trips_kept, load.share_lost) == (3, 1, 0.5)
@@ -49,7 +50,7 @@ def test_a_load_reports_its_losses_and_can_be_run_again(spark, clean, tmp_path,
 def test_a_reload_replaces_its_own_years_even_with_nothing(spark, clean, tmp_path):
     for unit in UNITS:
         write_event_csv(tmp_path / unit.file_name, journey(1))
-    run = partial(ingest_years, spark, str(tmp_path), clean.folders[0], ["slo"])
+    run = partial(ingest_years, spark, str(tmp_path), clean.folder, ["slo"])
     run(YEARS)
     untouched = data_files(clean.path("trips"), 2022)
 
@@ -138,15 +139,32 @@ def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, tmp_path):
     assert delivery.accepted_events(screened).count() + len(quarantined) + headers == lines.count()
 
 
+def test_a_file_that_lacks_columns_is_named_and_merges_nothing(spark, clean, tmp_path, caplog):
+    columns = [name for name in REQUIRED_COLUMNS if name not in ("trip_id", "engine")]
+    write_event_csv(tmp_path / "slo_annuel_2024_a.csv", journey(1), columns)
+    write_event_csv(tmp_path / "slo_annuel_2024_b.csv", journey(2))
+    outcomes = delivery.merge_delivery(spark, str(tmp_path), clean.folder, str(tmp_path))
+    assert values(outcomes, "trip_id", "outcome") == [("00000002", "added")]
+    assert "slo_annuel_2024_a.csv lacks the columns id_circ, id_engin" in caplog.text
+    assert len(list(tmp_path.glob("*.csv"))) == 2
+
+
+def test_summaries_of_a_new_year_merge_with_the_stored_ones(spark, tmp_path):
+    for rows in ([*in_year(2023, 1), *in_year(2023, 2)], [*in_year(2024, 2), *in_year(2024, 3)]):
+        summaries.refresh_summaries(stop_events(spark, rows), str(tmp_path))
+    totals = summaries.distinct_totals(spark, str(tmp_path))
+    assert values(totals, "period", "approx_trip_ids") == [("2023", 2), ("2024", 2), ("all", 3)]
+
+
 def test_refreshing_one_year_of_the_dashboard_leaves_the_others(spark, clean, tmp_path):
     clean.write("stations", clean.read_stored("stations"))
-    refresh = partial(publish.refresh_dashboard_extract, spark, clean.folders[0], str(tmp_path))
+    refresh = partial(publish.refresh_dashboard_extract, spark, clean.folder, str(tmp_path))
     clean.write("trips", trips_of(spark, [in_year(year) for year in YEARS]))
     refresh()
     clean.write("trips", trips_of(spark, [in_year(year, late_min=1) for year in (2022, 2024)]))
     assert values(refresh([2023, 2024]), "file_year", "delay_seconds") == [(2022, 0), (2024, 60)]
 
-    report = partial(publish.publish_annual_report, spark, clean.folders[0], str(tmp_path))
+    report = partial(publish.publish_annual_report, spark, clean.folder, str(tmp_path))
     report()
     assert set(values(report([2024]), "file_year")) == {2024}
 
