@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.operators.joins import broadcast_if_small
+
 # ISO weeks of the capital's school holidays in 2024.
 SCHOOL_WEEKS_2024 = (1, 7, 8, 15, 16, *range(28, 36), 43, 44, 52)
 
@@ -14,7 +16,8 @@ WEEKS_PER_YEAR = 52
 def flag_holidays(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday``: whether the service date is any public holiday."""
     dates = holidays.selectExpr("holiday_date AS service_date", "true AS is_holiday").distinct()
-    return trips.join(dates, "service_date", "left").fillna(False, subset=["is_holiday"])
+    flagged = trips.join(broadcast_if_small(dates), "service_date", "left")
+    return flagged.fillna(False, subset=["is_holiday"])
 
 
 def classify_days(trips: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def classify_days(trips: DataFrame, holidays: DataFrame) -> DataFrame:
         .agg(F.expr("if(bool_or(off), 'holiday', 'bridge') AS day_kind"))
     )
     kind = F.expr("coalesce(day_kind, if(weekday(service_date) >= 5, 'weekend', 'workday'))")
-    return trips.join(special_days, "service_date", "left").withColumn("day_kind", kind)
+    marked = trips.join(broadcast_if_small(special_days), "service_date", "left")
+    return marked.withColumn("day_kind", kind)
 
 
 def week_calendar(holidays: DataFrame, year: int, school_weeks: Sequence[int]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Trips joined to their stations, calendar, regional weather and service register.
 
-No join here forces a broadcast. Take the small sides from ``Tables.lookup``, which marks them for
-one after checking their size; the trips then stay where they are, however many share a station.
+Each lookup table is broadcast after a check of its size, so the trips need no shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,7 @@ from railclock.datasets.calendars import flag_holidays
 from railclock.datasets.stations import station_regions
 from railclock.functions.bins import DELAY_BINS
 from railclock.operators.filters import conform_columns, drop_incomplete, filter_range
+from railclock.operators.joins import broadcast_if_small
 from railclock.schemas import WEATHER_MEASURES
 
 # The weather study starts after the pandemic years, whose traffic was atypical.
@@ -48,6 +48,7 @@ def attach_stations(
     An unknown code leaves nulls. A code that several station rows hold repeats the trip, which
     the station code audit brings to light.
     """
+    stations = broadcast_if_small(stations)
     for end in ends:
         names = {column: f"{end}_{suffix}" for column, suffix in _STATION_FIELDS.items()}
         trips = trips.join(conform_columns(stations, names), f"{end}_code", "left")
@@ -57,7 +58,7 @@ def attach_stations(
 def attach_dest_region(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Add only ``dest_region``. Unlike ``attach_stations`` this never repeats a trip."""
     regions = station_regions(stations).toDF("dest_code", "dest_region")
-    return trips.join(regions, "dest_code", "left")
+    return trips.join(broadcast_if_small(regions), "dest_code", "left")
 
 
 def enrich_trips(trips: DataFrame, stations: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def attach_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
         *WEATHER_MEASURES,
         *WEATHER_EVENTS,
     )
-    joined = trips.join(days, ["dest_region", "service_date"], "left")
+    joined = trips.join(broadcast_if_small(days), ["dest_region", "service_date"], "left")
     return joined.fillna(False, subset=["has_weather"])
 
 
@@ -104,4 +105,5 @@ def attach_service_category(trips: DataFrame, register: DataFrame) -> DataFrame:
         .select(*keys, "entry.*")
         .withColumnsRenamed(keys)
     )
-    return trips.join(entries, list(keys.values()), "left").fillna(UNKNOWN, subset=labels)
+    labelled = trips.join(broadcast_if_small(entries), list(keys.values()), "left")
+    return labelled.fillna(UNKNOWN, subset=labels)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.operators.joins import broadcast_if_small
+
 # The corridor of activities that do not say which line they run on.
 UNSPECIFIED_CORRIDOR = "Inconnu"
 
@@ -12,7 +14,7 @@ def apply_label_map(
 ) -> DataFrame:
     """Add ``target``, the label that one dictionary gives ``source``; null if it is unlisted."""
     entries = label_maps.where(F.col("map_name") == map_name).select("from_label", "to_label")
-    return df.join(entries.toDF(source, target), source, "left")
+    return df.join(broadcast_if_small(entries.toDF(source, target)), source, "left")
 
 
 def classify_corridor(trips: DataFrame, label_maps: DataFrame) -> DataFrame:

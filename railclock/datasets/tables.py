@@ -12,7 +12,6 @@ from railclock.datasets.stations import build_stations
 from railclock.datasets.stops import stop_delays
 from railclock.datasets.trips import clean_trips
 from railclock.datasets.weather import build_weather
-from railclock.operators.joins import BROADCAST_BYTES
 from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import read_table, replace_partitions, write_table
@@ -72,26 +71,11 @@ class Tables:
             raise FileNotFoundError(f"No {name}.parquet in {' or '.join(self._searched)}")
         return self.derive(name)
 
-    def lookup(self, name: str) -> DataFrame:
-        """``read`` for the small side of a join: marked for broadcast if its files are small.
-
-        Otherwise Spark shuffles it, and still broadcasts it or splits skewed partitions once it
-        has measured both sides.
-        """
-        table = self.read(name)
-        return F.broadcast(table) if self.stored_bytes(name) <= BROADCAST_BYTES else table
-
     def reusable(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """``read`` for a job that makes several passes: a derived table is computed only once."""
         table = self.read(name).select(*columns)
         return table if self.find(name) else materialize(table, name)
 
-    def stored_bytes(self, name: str) -> int:
-        """The size of the files that a table is read or derived from."""
-        if path := self.find(name):
-            return Files(self.spark, path).size(path)
-        return sum(map(self.stored_bytes, RECIPES[name].inputs))
-
     def derive(self, name: str) -> DataFrame:
         """A clean table built afresh from the raw tables, even if it is stored."""
         return RECIPES[name].build(*map(self.read, RECIPES[name].inputs))
@@ -113,15 +97,15 @@ class Tables:
 
     def located_trips(self) -> DataFrame:
         """Trips with the stations at both ends."""
-        return attach_stations(self.read("trips"), self.lookup("stations"))
+        return attach_stations(self.read("trips"), self.read("stations"))
 
     def enriched_trips(self) -> DataFrame:
         """Trips with their stations, holiday flag and delay class."""
-        return enrich_trips(self.read("trips"), self.lookup("stations"), self.lookup("holidays"))
+        return enrich_trips(self.read("trips"), self.read("stations"), self.read("holidays"))
 
     def weather_trips(self) -> DataFrame:
         """The trips of the weather study, with their destination region's weather."""
-        stations, weather = self.lookup("stations"), self.lookup("weather_daily")
+        stations, weather = self.read("stations"), self.read("weather_daily")
         return weather_study_trips(self.read("trips"), stations, weather)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from railclock.datasets.label_maps import apply_label_map
 from railclock.functions.measures import metric_measures, weather_flags
 from railclock.operators.filters import drop_incomplete, null_sentinels
+from railclock.operators.joins import broadcast_if_small
 from railclock.operators.nearest import nearest_site
 from railclock.schemas import WEATHER_DAILY, WEATHER_FLAGS
+from railclock.sources.scratch import materialize
 
 # What the source writes for a missing number.
 SENTINELS = (99.99, 999.9, 9999.9)
@@ -63,7 +65,7 @@ def site_regions(obs: DataFrame, places: DataFrame, label_maps: DataFrame) -> Da
 def attach_site_region(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """The dated observations of sites that have a region, with that ``region_name``."""
     regions = sites.where("region_name IS NOT NULL").select("lat", "lon", "region_name")
-    return obs.where("obs_date IS NOT NULL").join(regions, ["lat", "lon"])
+    return obs.where("obs_date IS NOT NULL").join(broadcast_if_small(regions), ["lat", "lon"])
 
 
 def weather_totals(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,6 +97,11 @@ def regional_daily_weather(obs: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def build_weather(obs: DataFrame, places: DataFrame, label_maps: DataFrame) -> DataFrame:
-    """The daily weather table from raw observations; repeats and second readings all count."""
+    """The daily weather table from raw observations; repeats and second readings all count.
+
+    The sites are placed and stored first. With their size known, the observations can go from the
+    scan straight into the aggregation.
+    """
     usable = usable_observations(obs)
-    return regional_daily_weather(usable, site_regions(usable, places, label_maps))
+    sites = materialize(site_regions(usable, places, label_maps), "sites")
+    return regional_daily_weather(usable, sites)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.stations import build_stations
 from railclock.datasets.tables import Tables
-from railclock.datasets.weather import regional_daily_weather, site_regions, usable_observations
+from railclock.datasets.weather import build_weather
 from railclock.reports.climate import covered_regions
 from railclock.sources import layouts
 from railclock.sources.csv_files import read_csv
 from railclock.sources.readers import read_departments, read_stations, read_weather
-from railclock.sources.scratch import cached, materialize
+from railclock.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,11 @@ def ingest_weather(
 
     The files must hold all the observations of those years. Needs ``places`` and ``label_maps``.
     """
-    obs = usable_observations(read_weather(clean.spark, paths, exact))
+    obs = read_weather(clean.spark, paths, exact)
     if years is not None:
         obs = obs.where(F.year("obs_date").isin(list(years)))
     with cached(obs):
-        sites = site_regions(obs, clean.read("places"), clean.read("label_maps"))
-        daily = regional_daily_weather(obs, materialize(sites, "sites"))
+        daily = build_weather(obs, clean.read("places"), clean.read("label_maps"))
         clean.replace("weather_daily", daily, [(year,) for year in years or ()])
     stored = clean.read("weather_daily")
     for region in sorted(covered_regions(stored).collect()):

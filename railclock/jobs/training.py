@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def store_features(tables: Tables, output_dir: str) -> DataFrame:
     """Write the feature table, divided by split, and return it as stored."""
-    lookups = map(tables.lookup, ("stations", "weather_daily", "holidays"))
+    lookups = map(tables.read, ("stations", "weather_daily", "holidays"))
     features = feature_table(tables.read("trips"), *lookups)
     return write_table(features, join_path(output_dir, "features.parquet"), ["split"])
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.model.features import CATEGORY_FEATURES, LABEL, TRAIN, rows_of
+from railclock.operators.joins import broadcast_if_small
 from railclock.sources.scratch import materialize
 
 ENCODING = {
@@ -61,6 +62,7 @@ def apply_encoding(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<feature>_rate`` for each feature, also matching ``within``. Works on a stream."""
+    encoding = broadcast_if_small(encoding)
     for name in features:
         rates = encoding.where(F.col("feature") == name).select(*within, "level", "encoded")
         rows = rows.join(rates.toDF(*within, name, f"{name}_rate"), [*within, name], "left")

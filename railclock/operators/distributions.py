@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railclock.operators.joins import broadcast_if_small
 from railclock.operators.profiles import complete_bins
 from railclock.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def histogram(df: DataFrame, column: str, by: str, bins: int = 50) -> DataFrame:
     low, span = F.col("low"), F.col("high") - F.col("low")
     position = F.floor(bins * (F.col("value") - low) / span + _EDGE_TOLERANCE)
     filled = (
-        counts.join(ranges, by)
+        counts.join(broadcast_if_small(ranges), by)
         .groupBy(by, F.least(position, F.lit(bins - 1)).cast("int").alias("bin_index"))
         .agg(F.sum("n").alias("n_values"))
     )
@@ -74,7 +75,7 @@ def density(
     variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)
     scott = F.sqrt(variance) * F.sum(n) ** -0.2 * bw_adjust
     curves = (
-        counts.join(means, by)
+        counts.join(broadcast_if_small(means), by)
         .groupBy(by)
         .agg(
             F.count("*").alias("n_distinct"),
@@ -92,7 +93,7 @@ def density(
     # Each row is about to stand for a whole grid, so spread the rows however few bytes they take.
     spread = counts.repartition(df.sparkSession.sparkContext.defaultParallelism, by, "value")
     return (
-        spread.join(curves, by)
+        spread.join(broadcast_if_small(curves), by)
         .withColumn("grid_index", _each_of(points))
         .groupBy(by, "grid_index")
         .agg(

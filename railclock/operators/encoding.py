@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import quoted
-from railclock.operators.joins import BROADCAST_BYTES, join_to_groups
+from railclock.operators.joins import is_small, join_to_groups
 from railclock.operators.profiles import stack_sections
 from railclock.operators.ranking import number_rows
-from railclock.sources.files import Files, join_path
+from railclock.sources.files import join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import write_table
 from railclock.sources.scratch import materialize, scratch_folder
@@ -22,22 +22,19 @@ _SINCE_1970 = {
 }
 
 
-def ordinal_codes(
-    df: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def ordinal_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text by its 0-based position among the column's sorted values; null gives -1.
 
-    A column may be nearly unique. Its dictionary is broadcast if it is stored in no more than
-    ``broadcast_bytes``, and joined with salt on its frequent values if not. ``df`` is read twice.
+    A column may be nearly unique. Its dictionary is broadcast if it is small, and otherwise joined
+    with salt on its frequent values. ``df`` is read twice.
     """
     folder = _store_dictionaries(df, columns)
-    files = Files(df.sparkSession, folder)
     reader = df.sparkSession.read.schema("group_value string, count bigint, code bigint")
     coded = df
     for name in columns:
         path = join_path(folder, f"section={name}")
         dictionary = reader.parquet(path).toDF(name, f"{name}_rows", f"{name}_ordinal")
-        if files.size(path) <= broadcast_bytes:
+        if is_small(dictionary):
             coded = coded.join(F.broadcast(dictionary), name, "left")
         else:
             whole_row = F.struct(*df.columns)

@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import ColumnOrName
+from railclock.sources.files import Files
 
 # A table is sent to every executor only if the files behind it take no more than this.
 BROADCAST_BYTES = 10 * 2**20
+_MOST_MEASURED_FILES = 200
 
 # A group is cut into pieces of about this many rows, and into no more pieces than this.
 _ROWS_PER_PIECE = 100
@@ -18,6 +21,27 @@ _MOST_PIECES = 100_000
 _MOST_HOT_GROUPS = 10_000
 
 
+def broadcast_if_small(table: DataFrame, growth: int = 1) -> DataFrame:
+    """Mark the small side of a join for broadcast, if ``is_small`` says that it is.
+
+    The large side then stays where it is, however many of its rows share a key. Otherwise Spark
+    shuffles both sides and splits the partitions that turn out to be skewed.
+    """
+    return F.broadcast(table) if is_small(table, growth) else table
+
+
+def is_small(table: DataFrame, growth: int = 1) -> bool:
+    """Whether the files that a table is computed from, times ``growth``, fit ``BROADCAST_BYTES``.
+
+    Only file sizes are looked at. A table that does not come from files has no known size.
+    """
+    paths = [unquote(uri) for uri in table.inputFiles()]
+    if not 0 < len(paths) <= _MOST_MEASURED_FILES:
+        return False
+    size = sum(Files(table.sparkSession, path).size(path) for path in paths)
+    return size * growth <= BROADCAST_BYTES
+
+
 def join_to_groups(
     rows: DataFrame,
     groups: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.filters import drop_incomplete
+from railclock.operators.joins import broadcast_if_small
 
 # Cell widths in degrees. The last grid is a single cell, so every target gets a bound.
 _WIDTHS = (*(4.0**power for power in range(-4, 4)), float("inf"))
@@ -42,6 +43,7 @@ def nearest_site(
     payload = [name for name in sites.columns if name not in by]
 
     placed = _on_grids(drop_incomplete(sites, ["site_lat", "site_lon", *by]), grids, "site_")
+    placed = broadcast_if_small(placed, growth=len(widths))
     samples = placed.groupBy(*cell).agg(
         F.expr("min(site_lat) AS site_lat"), F.expr("min_by(site_lon, site_lat) AS site_lon")
     )

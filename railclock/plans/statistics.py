@@ -46,5 +46,5 @@ def late_arrival_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does it pay to travel in the morning, at weekends, over short distances, in mild weather?"""
     tables = Tables(spark, data_dir)
-    trips = attach_dest_region(tables.read("trips"), tables.lookup("stations"))
-    return advice.travel_advice(attach_weather(trips, tables.lookup("weather_daily")))
+    trips = attach_dest_region(tables.read("trips"), tables.read("stations"))
+    return advice.travel_advice(attach_weather(trips, tables.read("weather_daily")))

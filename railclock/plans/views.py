@@ -26,7 +26,7 @@ def trips_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = Tables(spark, ensure_stored(source, "trips", "stations"))
     calendar_csv = export_table(source, "holidays", scratch_folder(spark, "calendar"))
     holidays = read_holidays(spark, calendar_csv, exact=True)
-    enriched = enrich.enrich_trips(clean.read("trips"), clean.lookup("stations"), holidays)
+    enriched = enrich.enrich_trips(clean.read("trips"), clean.read("stations"), holidays)
     own = ["dep_order", *UNIT, "trip_id", "service_date", "origin_code", "dest_code", "arr_delay"]
     return enriched.select(*own, *enrich.STATION_COLUMNS, "is_holiday", "delay_class")
 
@@ -42,7 +42,7 @@ def trips_with_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the day's weather at the reporting site nearest its destination."""
     tables = Tables(spark, data_dir)
     return local_weather.trips_with_local_weather(
-        tables.read("trips"), tables.lookup("stations"), tables.read("weather_obs")
+        tables.read("trips"), tables.read("stations"), tables.read("weather_obs")
     )
 
 
@@ -66,7 +66,7 @@ def stops_with_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     calls = tables.read("stop_delays").where("is_call")
     return local_weather.stops_with_hourly_estimates(
-        calls, tables.lookup("stations"), tables.read("weather_obs")
+        calls, tables.read("stations"), tables.read("weather_obs")
     )
 
 

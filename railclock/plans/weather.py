@@ -31,7 +31,7 @@ def weather_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions have weather, for how many days and trips; exposes mismatched spellings."""
     tables = Tables(spark, data_dir)
     daily = tables.reusable("weather_daily")
-    trips = weather_study_trips(tables.read("trips"), tables.lookup("stations"), daily)
+    trips = weather_study_trips(tables.read("trips"), tables.read("stations"), daily)
     return climate.weather_region_coverage(trips, daily, tables.read("departments"))
 
 
@@ -55,7 +55,7 @@ def extreme_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's heat waves, cold snaps, wet spells and storms, with their late rates."""
     tables = Tables(spark, data_dir)
-    trips = attach_dest_region(tables.read("trips"), tables.lookup("stations"))
+    trips = attach_dest_region(tables.read("trips"), tables.read("stations"))
     return weather_impact.weather_spells(trips, tables.read("weather_daily"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.stations import station_regions
 from railclock.datasets.trips import GROUPING_KEY
+from railclock.operators.joins import broadcast_if_small
 from railclock.operators.profiles import PROFILE_COLUMNS, delay_counts, profile_of_counts
 from railclock.schemas import TRIP_KEY
 
@@ -15,7 +16,8 @@ _ROUNDING_ERROR = 1e-9
 def stop_delays_by_region(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """The profile of arrival delays over all calls in a region, not only those that end a trip."""
     regions = station_regions(stations).withColumnRenamed("station_code", "point_code")
-    calls = stops.where("is_call AND in_delay IS NOT NULL").join(regions, "point_code")
+    calls = stops.where("is_call AND in_delay IS NOT NULL")
+    calls = calls.join(broadcast_if_small(regions), "point_code")
 
     # One pass groups the calls by delay and by trip. The rows per trip are those with no delay.
     sets = [["region_name", "in_delay"], ["region_name", *TRIP_KEY]]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import decimal_number, recode
+from railclock.operators.joins import broadcast_if_small
 from railclock.schemas import REQUIRED_COLUMNS, STOP_EVENTS, UNIT
 from railclock.sources import layouts
 from railclock.sources.csv_files import NULL_TOKENS
@@ -86,7 +87,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     """
     if headers is None:
         headers = materialize(file_headers(lines), "headers")
-    records = lines.join(headers, "file_name").where("line_order > header_order")
+    records = lines.join(broadcast_if_small(headers), "file_name")
+    records = records.where("line_order > header_order")
 
     fields = F.col("fields")
     misshapen = _is_broken(fields) | (F.array_size(fields) != F.col("n_fields"))

@@ -6,15 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from railclock.datasets import tables as tables_module
 from railclock.datasets.tables import Tables
 from railclock.jobs.archive import build_clean_folder
+from railclock.operators import joins
 from railclock.operators.encoding import ordinal_codes
-from railclock.operators.joins import join_to_groups
 from railclock.operators.ranking import sorted_slices
 from railclock.plans import audits, geography, timing, views
 from railclock.reports.correlations import numeric_trips
 from railclock.sources.lines import parse_lines
+from railclock.sources.parquet import write_table
 from tests.rows import records, values
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
@@ -74,12 +74,25 @@ def test_large_lookups_are_shuffled_with_the_same_result(
     spark, sliced_spark, sample_dir, clean_dir, explain, monkeypatch
 ):
     expected = values(geography.delays_by_region_month(spark, sample_dir))
-    monkeypatch.setattr(tables_module, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     report = geography.delays_by_region_month(sliced_spark, clean_dir)
     assert "Broadcast" not in explain(report)
     assert values(report) == expected
 
 
+def test_only_tables_of_a_known_small_size_count_as_small(spark, tmp_path):
+    stored = write_table(spark.range(10), str(tmp_path / "a 100% odd name"))
+    assert joins.is_small(stored.groupBy("id").count())
+    assert not joins.is_small(stored, growth=10**6)
+    assert not joins.is_small(spark.range(10**12))
+
+
+def test_weather_observations_are_aggregated_before_any_shuffle(sliced_spark, sample_dir, explain):
+    plan = explain(Tables(sliced_spark, sample_dir).read("weather_daily"))
+    assert shuffles(plan) == 1
+    assert re.search(r"Exchange hashpartitioning\(region_name.*\n.*HashAggregate", plan)
+
+
 def test_a_preview_keeps_only_a_few_rows_per_task_before_the_shuffle(spark, sample_dir, explain):
     plan = explain(audits.stop_event_file_preview(spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
@@ -87,19 +100,21 @@ def test_a_preview_keeps_only_a_few_rows_per_task_before_the_shuffle(spark, samp
 
 def test_a_hot_group_is_spread_while_small_groups_stay_together(sliced_spark):
     rows = sliced_spark.range(90_000).selectExpr("id", "if(id % 3 = 0, NULL, id DIV 30) AS key")
-    joined = join_to_groups(rows, rows.groupBy("key").count(), ["key"], "count", "id")
+    joined = joins.join_to_groups(rows, rows.groupBy("key").count(), ["key"], "count", "id")
     placed = records(joined.withColumn("task", F.spark_partition_id()))
     assert Counter(row["count"] for row in placed) == {30_000: 30_000, 20: 60_000}
     assert max(Counter(row["task"] for row in placed).values()) < 90_000 / 5
     assert len({(row["key"], row["task"]) for row in placed if row["key"] is not None}) == 3000
 
 
-def test_a_dictionary_too_large_to_broadcast_spreads_its_frequent_value(sliced_spark):
+def test_a_dictionary_too_large_to_broadcast_spreads_its_frequent_value(sliced_spark, monkeypatch):
     text = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 1 THEN format_string('%05d', id) END AS text"
     rows = sliced_spark.range(60_000).selectExpr("id", text)
-    coded = ordinal_codes(rows, ["text"], broadcast_bytes=0)
+    expected = values(ordinal_codes(rows, ["text"]))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    coded = ordinal_codes(rows, ["text"])
     assert max(rows_per_task(coded)) < 60_000 / 5
-    assert values(coded) == values(ordinal_codes(rows, ["text"]))
+    assert values(coded) == expected
 
 
 def test_one_large_group_is_sorted_in_many_slices(sliced_spark):
