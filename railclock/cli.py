@@ -81,12 +81,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load yearly stop-event files into the clean trip table."""
-    if args.resume or args.reload:
+    if args.wide:
+        trip_load.ingest_years(spark, args.input, args.clean, args.services, args.years, wide=True)
+    else:
         read = partial(read_stop_events, spark, args.input)
         units = units_for(args.services, args.years)
-        resume.resume_load(read, Tables(spark, args.clean), units, args.reload)
-    else:
-        trip_load.ingest_years(spark, args.input, args.clean, args.services, args.years, args.wide)
+        resume.resume_load(read, Tables(spark, args.clean), units, reload=not args.resume)
 
 
 def _archive_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +117,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the yearly files that resumable loads have finished."""
+    """Show the yearly files that have been loaded, and by which run."""
     resume.load_status(Tables(spark, args.clean)).orderBy(*UNIT).show(args.rows)
 
 
@@ -214,7 +214,6 @@ def _parser() -> argparse.ArgumentParser:
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--wide", action="store_true", help="run the audited variant")
     mode.add_argument("--resume", action="store_true", help="skip files on record as finished")
-    mode.add_argument("--reload", action="store_true", help="load again and update that record")
 
     command("ingest-stations", _ingest_stations, "stations", "departments", "clean")
     weather_load = command("ingest-weather", _ingest_weather, "clean")

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from railclock.datasets.tables import RECIPES, Tables
+from railclock.jobs.journal import MergeJournal
 from railclock.parallel import side_by_side
 from railclock.sources import layouts
 from railclock.sources.csv_files import write_csv
@@ -40,6 +41,7 @@ def export_table(tables: Tables, name: str, folder: str) -> str:
 
 def build_clean_folder(raw: Tables, clean: Tables, names: Sequence[str] = tuple(RECIPES)) -> None:
     """Rebuild clean tables from the archive, and copy along the lookups that reports join to."""
+    MergeJournal(clean).publish_pending()
     lookups = [name for name in REPORT_LOOKUPS if raw.find(name) not in (None, clean.path(name))]
     built = {name: raw.derive(name) for name in names}
     _store(clean, built | {name: raw.read(name) for name in lookups})

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.datasets.trips import clean_trips
-from railclock.schemas import TRIP_KEY, TRIPS, UNIT
-from railclock.sources.files import Files, join_path
+from railclock.jobs.journal import MergeJournal
+from railclock.schemas import TRIP_KEY
+from railclock.sources.files import join_path
 from railclock.sources.lines import LINE_COLUMNS, OK, file_headers, parse_lines, read_delivery
-from railclock.sources.parquet import is_complete, read_table, replace_partitions, write_table
+from railclock.sources.parquet import write_table
 from railclock.sources.scratch import materialize
 from railclock.units import only_units, units_in
 
@@ -57,9 +58,9 @@ def merge_trips(clean: Tables, delivered: DataFrame) -> DataFrame:
 
     Only the services and years that receive trips are rewritten. Their new content goes to a
     journal first and is copied into the table from there, so no stored trip is lost if the job
-    stops while partitions are being swapped: the next merge finishes the copy before it begins.
+    stops while partitions are being swapped: the next job finishes the copy before it begins.
     """
-    journal = _Journal(clean)
+    journal = MergeJournal(clean)
     journal.publish_pending()
 
     delivered = materialize(delivered, "delivered")
@@ -72,22 +73,3 @@ def merge_trips(clean: Tables, delivered: DataFrame) -> DataFrame:
     merged = journal.record(kept.unionByName(incoming))
     journal.publish_pending()
     return merged.where("outcome != 'kept'").select(*key, "outcome")
-
-
-class _Journal:
-    """The new content of the partitions that the latest merge touches."""
-
-    def __init__(self, clean: Tables):
-        self._clean = clean
-        self._path = join_path(clean.folder, "trips_journal")
-        self._published = join_path(self._path, "_PUBLISHED")
-        self._files = Files(clean.spark, self._path)
-
-    def record(self, trips: DataFrame) -> DataFrame:
-        return write_table(trips, self._path)
-
-    def publish_pending(self) -> None:
-        if is_complete(self._files, self._path) and not self._files.exists(self._published):
-            trips = read_table(self._clean.spark, self._path, TRIPS)
-            replace_partitions(trips, self._clean.path("trips"), UNIT, rebalance=False)
-            self._files.write_line(self._published, "")

@@ -45,6 +45,7 @@ class LoadLedger:
         self._files.publish_line(join_path(self._folder, name), json.dumps(note))
 
     def finished(self) -> dict[Unit, FinishedUnit]:
+        """The units whose latest note says that they are finished."""
         latest = {
             Unit(service, year): FinishedUnit(n_events, note["run"])
             for note in self._notes()
@@ -66,17 +67,18 @@ def resume_load(
 ) -> list[UnitLoad]:
     """Load those of ``units`` that are not finished yet, or with ``reload`` all of them.
 
-    The oldest years go first. A stop loses at most the work on ``units_per_commit`` units.
+    The oldest years go first. A stop loses at most the work on ``units_per_commit`` units. All
+    inputs are opened before anything is written, so a missing file changes nothing.
     """
     ledger = LoadLedger(clean)
-    run = ledger.begin_run()
     done = set() if reload else set(ledger.finished())
     waiting = sorted(set(units) - done, key=lambda unit: (unit.file_year, unit.service))
+    inputs = {batch: read_events(batch) for batch in batched(waiting, units_per_commit)}
 
-    loads = []
-    for batch in batched(waiting, units_per_commit):
+    run, loads = ledger.begin_run(), []
+    for batch, events in inputs.items():
         ledger.append(run, dict.fromkeys(batch))
-        finished = load_trips(read_events(batch), clean, batch)
+        finished = load_trips(events, clean, batch)
         ledger.append(run, {load.unit: load.rows_read for load in finished})
         loads += finished
     return loads

@@ -3,6 +3,8 @@
 import pytest
 
 from railclock.cli import main
+from railclock.datasets.tables import Tables
+from railclock.jobs.resume import load_status
 from railclock.plans.catalog import all_plans
 from railclock.sources import layouts
 from tests.rows import journey, values, write_event_csv
@@ -55,6 +57,17 @@ def test_from_delivered_files_to_a_published_report(spark, run, tmp_path, capsys
     assert values(spark.read.parquet(f"{tmp_path}/out/section_delay_gain.parquet"), "n_runs") == [2]
 
 
+def test_any_load_can_be_resumed_and_needs_only_its_unfinished_files(spark, run, tmp_path):
+    load = "ingest-trips --clean {root}/clean --services slo"
+    for year in (2023, 2024):
+        (tmp_path / str(year)).mkdir()
+        write_event_csv(tmp_path / str(year) / f"slo_annuel_{year}.csv", journey(1))
+    assert run(load + " --input {root}/2023 --years 2023") == 0
+    assert run(load + " --input {root}/2024 --years 2023 2024 --resume") == 0
+    status = load_status(Tables(spark, tmp_path / "clean"))
+    assert values(status, "file_year", "n_trips", "last_run") == [(2023, 1, 1), (2024, 1, 2)]
+
+
 def test_a_missing_file_ends_with_a_message_and_writes_nothing(run, tmp_path, capsys):
     assert run("ingest-trips --input {root} --clean {root}/clean --services ter --years 2020") == 1
     assert "ter_annuel_2020.csv" in capsys.readouterr().err

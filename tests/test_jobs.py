@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.errors import AuditError
-from railclock.jobs import delivery, publish, resume, summaries
+from railclock.jobs import delivery, journal, publish, resume, summaries
 from railclock.jobs.normalize import gives_back, normalize_stop_events, restore_stop_events
 from railclock.jobs.trip_load import audit_trips, ingest_years, load_trips
 from railclock.schemas import REQUIRED_COLUMNS
@@ -115,21 +115,37 @@ def test_a_merge_replaces_and_adds_and_can_be_repeated(clean, corrections):
     assert data_files(clean.path("trips"), 2022) == untouched
 
 
-def test_a_merge_that_stopped_while_swapping_partitions_loses_nothing(
-    clean, corrections, monkeypatch
-):
+@pytest.fixture
+def broken_merge(clean, corrections, monkeypatch):
+    """A merge that stopped while it was swapping partitions."""
+
     def empty_the_partition_and_stop(*args, **kwargs):
         for file in data_files(clean.path("trips"), 2024):
             file.unlink()
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(delivery, "replace_partitions", empty_the_partition_and_stop)
+        patch.setattr(journal, "replace_partitions", empty_the_partition_and_stop)
         delivery.merge_trips(clean, corrections)
+
+
+def test_a_merge_that_stopped_while_swapping_partitions_loses_nothing(
+    clean, corrections, broken_merge
+):
     delivery.merge_trips(clean, corrections)
     assert values(clean.read("trips"), "file_year", "late_30") == MERGED
 
 
+def test_a_stopped_merge_cannot_undo_a_later_reload(spark, clean, corrections, broken_merge):
+    load_trips(stop_events(spark, in_year(2024, 9)), clean, [Unit("slo", 2024)])
+    delivery.merge_trips(clean, corrections.limit(0))
+    assert values(clean.read("trips"), "file_year", "trip_id") == [
+        (2018, "00000003"),
+        (2022, "00000001"),
+        (2024, "00000009"),
+    ]
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, tmp_path):
     lines = Tables(spark, odd_dir).read("stop_event_lines")
     screened = delivery.screen_delivery(lines, str(tmp_path / "screened"))
