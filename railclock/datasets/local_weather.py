@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railclock.datasets.stations import station_positions
 from railclock.datasets.weather import to_metric, usable_observations, weather_totals
 from railclock.functions.times import hour_of_day, hour_start
-from railclock.operators.joins import broadcast_if_small
+from railclock.operators.joins import broadcast_if_small, join_to_groups
 from railclock.operators.nearest import nearest_site
 from railclock.parallel import side_by_side
 from railclock.sources.scratch import materialize
@@ -46,11 +46,12 @@ def attach_nearest_reading(
     stores = (partial(materialize, table, "nearest") for table in (rows, readings))
     rows, readings = side_by_side(rows.sparkSession, *stores)
     positions = station_positions(stations).withColumnRenamed("station_code", station)
-    targets = rows.select(station, period).distinct().join(broadcast_if_small(positions), station)
+    visits = rows.groupBy(station, period).agg(F.count("*").alias("n_visits"))
+    targets = visits.join(broadcast_if_small(positions), station, "left")
     nearest = nearest_site(targets, readings, by=[period], within=within)
-    found = nearest.where("site_lat IS NOT NULL").drop("lat", "lon")
-    added = (name for name in readings.columns if name != period)
-    return rows.join(found, [station, period], "left").select(*rows.columns, *added)
+    found = materialize(nearest.drop("lat", "lon"), "nearest")
+    joined = join_to_groups(rows, found, [station, period], "n_visits", F.struct(*rows.columns))
+    return joined.drop("n_visits")
 
 
 def trips_with_local_weather(trips: DataFrame, stations: DataFrame, obs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from railclock.functions.stations import (
     station_code,
 )
 from railclock.operators.filters import drop_incomplete
+from railclock.operators.joins import broadcast_if_small
 from railclock.schemas import STATIONS
 
 
@@ -26,7 +27,7 @@ def append_stations(stations: DataFrame, extra: DataFrame) -> DataFrame:
 
 def attach_departments(stations: DataFrame, departments: DataFrame) -> DataFrame:
     """Add the department's name and region, or nulls for an unknown department."""
-    return stations.join(departments, "department_code", "left")
+    return stations.join(broadcast_if_small(departments), "department_code", "left")
 
 
 def build_stations(raw: DataFrame, extra: DataFrame, departments: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def store_features(tables: Tables, output_dir: str) -> DataFrame:
     """Write the feature table, divided by split, and return it as stored."""
     lookups = map(tables.read, ("stations", "weather_daily", "holidays"))
     features = feature_table(tables.read("trips"), *lookups)
-    return write_table(features, join_path(output_dir, "features.parquet"), ["split"])
+    path = join_path(output_dir, "features.parquet")
+    return write_table(features, path, ["split"], rebalance=False)
 
 
 def train_and_test(tables: Tables, model_dir: str) -> Quality:

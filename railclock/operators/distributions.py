@@ -22,7 +22,7 @@ def histogram(df: DataFrame, column: str, by: str, bins: int = 50) -> DataFrame:
     counts = _value_frequencies(df, column, by)
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, 0.5).otherwise(0)
-    ranges = counts.groupBy(by).agg(least - margin, greatest + margin).toDF(by, "low", "high")
+    ranges = _per_group(counts, by, low=least - margin, high=greatest + margin)
 
     low, span = F.col("low"), F.col("high") - F.col("low")
     position = F.floor(bins * (F.col("value") - low) / span + _EDGE_TOLERANCE)
@@ -71,21 +71,18 @@ def density(
     """
     counts = _value_frequencies(df, column, by)
     value, n, bandwidth = F.col("value"), F.col("n"), F.col("bandwidth")
-    means = counts.groupBy(by).agg((F.sum(n * value) / F.sum(n)).alias("mean"))
+    means = _per_group(counts, by, mean=F.sum(n * value) / F.sum(n))
     variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)
     scott = F.sqrt(variance) * F.sum(n) ** -0.2 * bw_adjust
-    curves = (
-        counts.join(broadcast_if_small(means), by)
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("n_distinct"),
-            F.sum(n).alias("n_values"),
-            scott.alias("bandwidth"),
-            (F.min(value) - 3 * scott).alias("start"),
-            ((F.max(value) - F.min(value) + 6 * scott) / (points - 1)).alias("step"),
-        )
-        .where("n_distinct > 1")
-    )
+    curves = _per_group(
+        counts.join(broadcast_if_small(means), by),
+        by,
+        n_distinct=F.count("*"),
+        n_values=F.sum(n),
+        bandwidth=scott,
+        start=F.min(value) - 3 * scott,
+        step=(F.max(value) - F.min(value) + 6 * scott) / (points - 1),
+    ).where("n_distinct > 1")
 
     position = F.col("start") + F.col("grid_index") * F.col("step")
     distance = (position - value) / bandwidth
@@ -105,6 +102,12 @@ def density(
     )
 
 
+def _per_group(counts: DataFrame, by: str, **measures: Column) -> DataFrame:
+    """One stored row per group. With its size known, joining it back need not gather a group."""
+    rows = counts.groupBy(by).agg(*(value.alias(name) for name, value in measures.items()))
+    return materialize(rows, "groups")
+
+
 def _each_of(count: int) -> Column:
     """One row for each number from 0 up to, but not including, ``count``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

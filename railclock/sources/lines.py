@@ -62,7 +62,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Spark sort the whole delivery.
     """
     starts = lines.groupBy("file_name").agg(F.min("line_order").alias("line_order"))
-    first_lines = lines.join(materialize(starts, "starts"), starts.columns, "left_semi")
+    starts = broadcast_if_small(materialize(starts, "starts"))
+    first_lines = lines.join(starts, ["file_name", "line_order"], "left_semi")
 
     fields = _split_record(F.col("line_text"))
     names = F.when(_is_broken(fields), F.array()).otherwise(F.transform(fields, _unquoted))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railclock.datasets.tables import Tables
 from railclock.jobs.archive import build_clean_folder
 from railclock.operators import joins
+from railclock.operators.distributions import density, histogram
 from railclock.operators.encoding import ordinal_codes
 from railclock.operators.ranking import sorted_slices
 from railclock.plans import audits, geography, timing, views
@@ -117,6 +118,16 @@ def test_a_dictionary_too_large_to_broadcast_spreads_its_frequent_value(sliced_s
     assert values(coded) == expected
 
 
+@pytest.mark.parametrize("operator", [density, histogram])
+def test_a_curve_of_many_distinct_values_is_not_gathered(
+    sliced_spark, explain, monkeypatch, operator
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    rows = sliced_spark.range(20_000).selectExpr("'one' AS curve", "sin(id) AS x")
+    plan = explain(operator(rows, "x", by="curve"))
+    assert not re.search(r"hashpartitioning\(curve#\d+, \d+\)", plan)
+
+
 def test_one_large_group_is_sorted_in_many_slices(sliced_spark):
     rows = sliced_spark.range(7000).selectExpr("'one' AS key", "hash(id) AS value")
     slices = sorted_slices(rows, ["key", "value"])
