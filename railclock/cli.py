@@ -53,6 +53,7 @@ _EVENT_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code; faults in the input end with a short message."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, plan in all_plans().items():

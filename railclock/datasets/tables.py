@@ -1,6 +1,6 @@
 """A folder of Parquet tables, each named ``<table>.parquet``, as the input of jobs and reports."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +90,13 @@ class Tables:
         write_table(_with_partition_columns(name, df), self.path(name), _PARTITIONS.get(name, ()))
         return self.read(name)
 
-    def replace(self, name: str, df: DataFrame, requested: Iterable[Sequence[object]] = ()) -> None:
-        """Replace only the partitions that ``df`` fills or that are ``requested``."""
-        divided = _with_partition_columns(name, df)
-        replace_partitions(divided, self.path(name), _PARTITIONS[name], requested)
+    def replace(self, name: str, df: DataFrame, requested: Sequence[Sequence[object]] = ()) -> None:
+        """Replace only the partitions that ``df`` fills or that are ``requested``.
+
+        Rows that are all bound for one partition are written without a further shuffle.
+        """
+        divided, rebalance = _with_partition_columns(name, df), len(requested) != 1
+        replace_partitions(divided, self.path(name), _PARTITIONS[name], requested, rebalance)
 
     def located_trips(self) -> DataFrame:
         """Trips with the stations at both ends."""

@@ -17,6 +17,8 @@ from railclock.units import Unit
 
 
 class FinishedUnit(NamedTuple):
+    """How many stop events a loaded unit had, and which run loaded it."""
+
     n_events: int
     last_run: int
 

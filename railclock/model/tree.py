@@ -70,6 +70,7 @@ class LateModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LateModel":
+        """The model that ``train_model`` saved in a folder."""
         described = json.loads(Files(spark, folder).first_line(join_path(folder, _INPUTS)))
         encoding = read_table(spark, join_path(folder, _ENCODING), ENCODING)
         tree = DecisionTreeRegressionModel.load(join_path(folder, _TREE))

@@ -23,6 +23,7 @@ class AdditiveFit:
 
     @property
     def converged(self) -> bool:
+        """Whether the least-squares conditions hold, as checked on the data after solving."""
         return self.largest_residual <= _TOLERANCE
 
 
