@@ -72,7 +72,8 @@ def join_to_groups(
         hashed = df.withColumn("key_hash", key_hash)
         return hashed.join(F.broadcast(hot), "key_hash", "left").fillna(1, subset=["n_pieces"])
 
-    salted = with_pieces(rows).withColumn("salt", F.pmod(F.xxhash64(row_id), "n_pieces"))
+    salt = F.when(F.col("n_pieces") > 1, F.pmod(F.xxhash64(row_id), "n_pieces")).otherwise(0)
+    salted = with_pieces(rows).withColumn("salt", salt)
     copies = with_pieces(groups).withColumn("salt", F.expr("explode(sequence(0, n_pieces - 1))"))
 
     same_piece = [F.col(f"row.{name}") == F.col(f"group.{name}") for name in ("key_hash", "salt")]
