@@ -1,10 +1,8 @@
 """The Parquet archive of raw tables: filling it, and turning it back into the input of jobs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from railclock.datasets.tables import RECIPES, Tables
 from railclock.jobs.journal import MergeJournal
 from railclock.parallel import side_by_side
@@ -43,22 +41,23 @@ def build_clean_folder(raw: Tables, clean: Tables, names: Sequence[str] = tuple(
     """Rebuild clean tables from the archive, and copy along the lookups that reports join to."""
     MergeJournal(clean).publish_pending()
     lookups = [name for name in REPORT_LOOKUPS if raw.find(name) not in (None, clean.path(name))]
-    built = {name: raw.derive(name) for name in names}
-    _store(clean, built | {name: raw.read(name) for name in lookups})
+    # Every input is opened before the first write, so a missing one changes nothing.
+    tables = {name: raw.derive(name) for name in names} | {name: raw.read(name) for name in lookups}
+    side_by_side(clean.spark, *(partial(clean.write, name, df) for name, df in tables.items()))
 
 
 def ensure_stored(tables: Tables, *names: str) -> str:
     """A folder in which the named clean tables are stored.
 
     That is the tables' own folder if it has them all, and otherwise a new one in scratch space.
+    They are built side by side, so that the small ones do not leave the cluster idle.
     """
     if all(tables.find(name) == tables.path(name) for name in names):
         return tables.folder
     clean = Tables(tables.spark, scratch_folder(tables.spark, "clean"))
-    _store(clean, {name: tables.read(name) for name in names})
-    return clean.folder
 
+    def store(name: str) -> None:
+        clean.write(name, tables.read(name))
 
-def _store(clean: Tables, tables: Mapping[str, DataFrame]) -> None:
-    """Write tables side by side, so that the small ones do not leave the cluster idle."""
-    side_by_side(clean.spark, *(partial(clean.write, name, df) for name, df in tables.items()))
+    side_by_side(tables.spark, *(partial(store, name) for name in names))
+    return clean.folder

@@ -10,6 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never optimises a generated method that is longer than this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most jobs share stages, such as the trip build. These let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No session adds classes of its own, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

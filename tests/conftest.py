@@ -19,7 +19,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "Europe/Paris",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
