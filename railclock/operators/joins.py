@@ -1,17 +1,16 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import ColumnOrName
-from railclock.sources.files import Files
+from railclock.sources.sizes import input_fits
 
-# A table is sent to every executor only if the files behind it take no more than this.
+# A table is sent to every executor only if the files behind it hold no more than this.
 BROADCAST_BYTES = 10 * 2**20
-_MOST_MEASURED_FILES = 200
+BROADCAST_ROWS = 1_000_000
 
 # A group is cut into pieces of about this many rows, and into no more pieces than this.
 _ROWS_PER_PIECE = 100
@@ -31,15 +30,11 @@ def broadcast_if_small(table: DataFrame, growth: int = 1) -> DataFrame:
 
 
 def is_small(table: DataFrame, growth: int = 1) -> bool:
-    """Whether the files that a table is computed from, times ``growth``, fit ``BROADCAST_BYTES``.
+    """Whether the files that a table is computed from, times ``growth``, are fit to broadcast.
 
-    Only file sizes are looked at. A table that does not come from files has no known size.
+    Rows count as well as bytes, because a billion copies of a row compress to almost nothing.
     """
-    paths = [unquote(uri) for uri in table.inputFiles()]
-    if not 0 < len(paths) <= _MOST_MEASURED_FILES:
-        return False
-    size = sum(Files(table.sparkSession, path).size(path) for path in paths)
-    return size * growth <= BROADCAST_BYTES
+    return input_fits(table, BROADCAST_ROWS / growth, BROADCAST_BYTES / growth)
 
 
 def join_to_groups(

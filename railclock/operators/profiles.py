@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railclock.functions.columns import quoted
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.quantiles import counted_quantile, with_running_counts
-from railclock.operators.ranking import rank_groups
+from railclock.operators.ranking import rank_all
 from railclock.schemas import LATE_THRESHOLDS
 
 RATE_COLUMNS = tuple(f"late_rate_{minutes}" for minutes in LATE_THRESHOLDS)
@@ -31,7 +31,7 @@ def delay_profile(
 
 def ranked_profile(trips: DataFrame, key: str, rank_by: int) -> DataFrame:
     """A ``delay_profile`` numbered from the highest rate of delays of ``rank_by`` minutes."""
-    return rank_groups(delay_profile(trips, [key]), [F.desc(f"late_rate_{rank_by}"), key])
+    return rank_all(delay_profile(trips, [key]), [F.desc(f"late_rate_{rank_by}"), key])
 
 
 def delay_counts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import quoted
-from railclock.operators.ranking import sorted_slices
+from railclock.operators.ranking import fits_one_task, sorted_slices
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -18,18 +18,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Prepare a table of distinct values and their counts ``n`` for ``counted_quantile``.
 
-    One task sorts the distinct values of a group, which suits values on a coarse scale, such as
-    delays in seconds. ``numeric_summary`` has no such limit.
+    A group is sorted in one task only if the whole input is known to fit there. Otherwise the
+    counts are sorted across the cluster and stored, which starts Spark jobs at once.
     """
-    group = Window.partitionBy(*keys).orderBy(value)
-    start = Window.unboundedPreceding
-    total = F.sum("n")
-    return counts.withColumns(
-        {
-            "n_through": total.over(group.rowsBetween(start, Window.currentRow)),
-            "n_total": total.over(group.rowsBetween(start, Window.unboundedFollowing)),
-        }
-    )
+    count_up = _count_up_whole if fits_one_task(counts) else _count_up_in_slices
+    return count_up(counts, keys, value)
 
 
 def counted_quantile(value: str, fraction: float) -> Column:
@@ -44,37 +37,59 @@ def counted_quantile(value: str, fraction: float) -> Column:
 def numeric_summary(
     df: DataFrame, column: str, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per key: n_values, mean, sample stddev, min, exact ``quantiles`` and max, from one scan.
-
-    Made for columns whose values may all differ. The counts per value are sorted across the
-    cluster, so a large group spans many slices. Each slice keeps its own running count, which is
-    then raised by the rows of the slices before it.
-    """
-    values = df.select(F.struct(*keys).alias("key"), F.col(column).cast("double").alias("value"))
-    counts = values.groupBy("key", "value").agg(F.count("value").alias("n"))
-    slices, part = sorted_slices(counts, ["key", "value"]), ["key", "slice_no"]
-
-    totals = slices.groupBy(*part).agg(F.expr("sum(n) AS n"), F.expr("sum(n * value) AS total"))
-    offsets = with_running_counts(totals, ["key"], "slice_no").select(
-        *part,
-        "n_total",
-        F.expr("n_through - n AS n_before"),
-        F.try_divide(F.sum("total").over(Window.partitionBy("key")), "n_total").alias("mean"),
-    )
-    running = (
-        with_running_counts(slices, part, "value")
-        .drop("n_total")
-        .join(offsets, part)
-        .withColumn("n_through", F.expr("n_before + n_through"))
-    )
+    """Per key: n_values, mean, sample stddev, min, exact ``quantiles`` and max, from one scan."""
+    values = df.groupBy(*keys, F.col(column).cast("double").alias("value"))
+    counts = values.agg(F.count(column).alias("n")).withColumn("amount", F.expr("n * value"))
+    running = _count_up_in_slices(counts, keys, "value", totals=["amount"])
 
     squares = "if(min(value) = max(value), 0, sum(n * pow(value - mean, 2)))"
-    summary = running.groupBy("key").agg(
-        F.sum("n").alias("n_values"),
+    groups = running.withColumn("mean", F.try_divide("amount_total", "n_total")).groupBy(*keys)
+    return groups.agg(
+        F.expr("coalesce(sum(n), 0) AS n_values"),
         F.max("mean").alias("mean"),
         F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS stddev"),
         F.min("value").alias("min"),
         *(counted_quantile("value", at).alias(name) for name, at in quantiles.items()),
         F.max("value").alias("max"),
     )
-    return summary.select("key.*", *summary.columns[1:])
+
+
+def _count_up_whole(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the group's rows up to and including each value, ``n_through``, and its ``n_total``."""
+    group = Window.partitionBy(*keys).orderBy(value)
+    start = Window.unboundedPreceding
+    total = F.sum("n")
+    return counts.withColumns(
+        {
+            "n_through": total.over(group.rowsBetween(start, Window.currentRow)),
+            "n_total": total.over(group.rowsBetween(start, Window.unboundedFollowing)),
+        }
+    )
+
+
+def _count_up_in_slices(
+    counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str] = ()
+) -> DataFrame:
+    """``_count_up_whole`` for groups of any size, with a group's sum of each of ``totals`` too.
+
+    A large group spans many sorted slices. Each slice keeps its own running count, which is then
+    raised by the rows of the slices before it.
+    """
+    slices = sorted_slices(counts, [*keys, value])
+    # Unlike plain columns, structs are equal in a join even where a key is null.
+    part = F.struct(*keys, "slice_no").alias("part")
+    sums = (F.sum(name).alias(name) for name in ("n", *totals))
+    sizes = slices.groupBy(*keys, "slice_no").agg(*sums)
+    offsets = _count_up_whole(sizes, keys, "slice_no").select(
+        part,
+        "n_total",
+        F.expr("n_through - n AS n_before"),
+        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in totals),
+    )
+    return (
+        _count_up_whole(slices.select(*counts.columns, part), ["part"], value)
+        .drop("n_total")
+        .join(offsets, "part")
+        .withColumn("n_through", F.expr("n_before + n_through"))
+        .drop("part", "n_before")
+    )

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from railclock.functions.columns import ColumnOrName
 from railclock.sources.scratch import materialize
+from railclock.sources.sizes import input_fits
+
+# Up to this many input rows, sorting a group in one task is cheaper than slicing it.
+ONE_TASK_ROWS = 10_000_000
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether a table comes from so few rows that one task may sort any group of it."""
+    return input_fits(df, ONE_TASK_ROWS)
 
 
 def rank_groups(
@@ -15,12 +24,21 @@ def rank_groups(
     """Number the rows of a finished report from 1, as ``sort_order``.
 
     Each part of the report is sorted in one task, which suits lists that people read: regions,
-    operators, months. Use ``number_rows`` for anything that grows with the data.
+    features, months. Use ``rank_all`` for anything that grows with the data.
     """
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return stats.withColumn("sort_order", position)
 
 
+def rank_all(stats: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """``rank_groups`` for a report of any length; ``order`` must break all ties."""
+    if fits_one_task(stats):
+        return rank_groups(stats, order)
+    whole = stats.withColumn("report", F.lit(0))
+    numbered = number_rows(whole, order, within="report", name="sort_order", start=1)
+    return numbered.select(*stats.columns, F.col("sort_order").cast("int"))
+
+
 def top_rows(
     df: DataFrame, order: Sequence[ColumnOrName], n: int, within: Sequence[str] = ()
 ) -> DataFrame:

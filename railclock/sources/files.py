@@ -3,6 +3,7 @@
 These list, measure and peek at files and keep small markers. Table data never passes through here.
 """
 
+import math
 import uuid
 from contextlib import closing
 
@@ -33,6 +34,20 @@ class Files:
         """Bytes in a file, or in all the files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def most_rows(self, path: str) -> float:
+        """An upper bound on the rows in a data file, infinite unless it is Parquet or plain CSV.
+
+        A Parquet file states its rows in the footer, and a row of CSV takes a byte at least.
+        """
+        if not path.endswith(".parquet"):
+            return self.size(path) if path.endswith(".csv") else math.inf
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = inputs.fromPath(self._path(path), self._configuration)
+        with closing(reader.open(file, options.builder(self._configuration).build())) as footer:
+            return footer.getRecordCount()
+
     def names(self, folder: str) -> list[str]:
         """Sorted entries of a folder, without those that Spark hides; none if it is missing."""
         if not self.exists(folder):

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.jobs.archive import build_clean_folder
-from railclock.operators import joins
+from railclock.operators import joins, ranking
 from railclock.operators.distributions import density, histogram
 from railclock.operators.encoding import ordinal_codes
+from railclock.operators.profiles import delay_counts, delay_profile, ranked_profile
+from railclock.operators.quantiles import with_running_counts
 from railclock.operators.ranking import sorted_slices
 from railclock.plans import audits, geography, timing, views
+from railclock.plans.catalog import all_plans
 from railclock.reports.correlations import numeric_trips
 from railclock.sources.lines import parse_lines
 from railclock.sources.parquet import write_table
+from tests.comparison import assert_same_table, expected_table
 from tests.rows import records, values
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
@@ -88,6 +92,17 @@ def test_only_tables_of_a_known_small_size_count_as_small(spark, tmp_path):
     assert not joins.is_small(spark.range(10**12))
 
 
+def test_a_tiny_file_of_very_many_copies_does_not_count_as_small(spark, tmp_path):
+    copies = spark.range(joins.BROADCAST_ROWS + 1).selectExpr("'same' AS name")
+    assert not joins.is_small(write_table(copies, str(tmp_path / "parquet")))
+    copies.write.csv(str(tmp_path / "packed"), compression="gzip")
+    assert not joins.is_small(spark.read.csv(str(tmp_path / "packed"), copies.schema))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 100_000
+
+    copies.limit(10).write.csv(str(tmp_path / "plain"))
+    assert joins.is_small(spark.read.csv(str(tmp_path / "plain"), copies.schema))
+
+
 def test_weather_observations_are_aggregated_before_any_shuffle(sliced_spark, sample_dir, explain):
     plan = explain(Tables(sliced_spark, sample_dir).read("weather_daily"))
     assert shuffles(plan) == 1
@@ -134,6 +149,40 @@ def test_one_large_group_is_sorted_in_many_slices(sliced_spark):
     assert max(Counter(values(slices, "slice_no")).values()) < 7000 / 4
 
 
+def test_a_median_of_delays_that_all_differ_is_spread_over_tasks(sliced_spark):
+    trips = sliced_spark.range(90_000).selectExpr(
+        "if(id % 3 > 0, NULL, id % 50) AS key", "60 * sin(id) AS arr_delay"
+    )
+    running = with_running_counts(delay_counts(trips, ["key"]), ["key"], "delay")
+    placed = records(running.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in placed if row["key"] is None}) > 2
+
+    for keys in (["key"], []):
+        found = delay_profile(trips, keys, keep_null_keys=True)
+        median = F.median("arr_delay").alias("median_delay")
+        expected = trips.groupBy(*keys).agg(F.count("*").alias("n_trips"), median)
+        assert_same_table(found.select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def test_a_ranking_of_very_many_groups_is_not_gathered(sliced_spark, explain, monkeypatch):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 100)
+    trips = sliced_spark.range(3000).selectExpr("id AS key", "id % 2 * 10d AS arr_delay")
+    ranked = ranked_profile(trips, "key", rank_by=5)
+    assert "SinglePartition" not in explain(ranked)
+    late_first = [*range(1, 3000, 2), *range(0, 3000, 2)]
+    assert values(ranked, "sort_order", "key") == list(enumerate(late_first, start=1))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["delays_by_operator", "dashboard_rollup", "stop_delays_by_region", "worst_train_numbers"],
+)
+def test_reports_are_the_same_when_sorted_in_slices(sliced_spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
+    found = all_plans()[name](sliced_spark, odd_dir).toArrow()
+    assert_same_table(found, expected_table(name, odd_dir))
+
+
 def test_the_widest_jobs_compile_to_methods_that_the_jvm_optimises(spark, sample_dir, explain):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
