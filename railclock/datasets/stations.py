@@ -1,6 +1,9 @@
 """The station table: one row per station code, with position, segment, department and region."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.stations import (
@@ -44,14 +47,15 @@ def build_stations(raw: DataFrame, extra: DataFrame, departments: DataFrame) ->
 
 
 def find_stations(
-    stations: DataFrame, column: str, equals: str | None = None, contains: str | None = None
+    stations: DataFrame, *columns: str, equals: str | None = None, contains: str | None = None
 ) -> DataFrame:
-    """Look stations up by the whole value of a column, by a piece of it, or by both."""
-    if equals is not None:
-        stations = stations.where(F.col(column) == equals)
-    if contains is not None:
-        stations = stations.where(F.col(column).contains(contains))
-    return stations
+    """Look stations up by the whole value of any of some columns, by a piece of it, or by both."""
+
+    def matches(value: Column) -> Column:
+        is_equal = F.lit(True) if equals is None else value == equals
+        return is_equal if contains is None else is_equal & value.contains(contains)
+
+    return stations.where(reduce(or_, (matches(F.col(name)) for name in columns)))
 
 
 def station_regions(stations: DataFrame) -> DataFrame:

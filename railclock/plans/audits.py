@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.tables import Tables
-from railclock.operators.profiling import column_profile, value_counts
+from railclock.operators.profiling import column_profile, distinct_counts, value_counts
 from railclock.operators.quantiles import numeric_summary
 from railclock.operators.ranking import preview
 from railclock.reports import audits
@@ -22,6 +22,11 @@ def stop_event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(Tables(spark, data_dir).read("stop_events"))
 
 
+def distinct_trips_and_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact numbers of trip ids and train numbers, reading only those two columns."""
+    return distinct_counts(Tables(spark, data_dir).read("stop_events"), ["trip_id", "train_number"])
+
+
 def stop_event_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each timing point, point type, operator, activity and traction mode occurs."""
     columns = ["point_name", "point_type", "operator_name", "activity", "traction"]
@@ -71,6 +76,16 @@ def endpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.endpoint_coverage(Tables(spark, data_dir).read("stop_events"))
 
 
+def trips_split_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the load loses because their two ends lie in different yearly files."""
+    return audits.trips_split_across_files(Tables(spark, data_dir).read("stop_events"))
+
+
+def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the clean trips that arrive before they leave, to trace the faulty clock."""
+    return audits.reversed_trips(Tables(spark, data_dir).read("trips"))
+
+
 def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips that arrive before they leave or share their id within their file."""
     return audits.suspect_trips(Tables(spark, data_dir).reusable("trips", audits.SUSPECT_COLUMNS))

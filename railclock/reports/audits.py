@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.datasets.stations import find_stations
 from railclock.datasets.trips import (
     ARRIVAL,
     DEPARTURE,
     GROUPING_KEY,
+    HAS_BOTH_ENDS,
     IS_ARRIVAL,
     IS_DEPARTURE,
     endpoint_role,
+    pivot_trips,
     tag_endpoints,
 )
 from railclock.functions.columns import all_present, non_null_count
 from railclock.functions.stations import LIST_SEPARATOR, best_segment, list_items
+from railclock.functions.times import delay_minutes
 from railclock.operators.dedup import dedup_first, dedup_most_complete, duplicate_rows
 from railclock.operators.filters import drop_incomplete
-from railclock.schemas import REQUIRED_COLUMNS, TIME_COLUMNS, UNIT
+from railclock.schemas import REQUIRED_COLUMNS, TIME_COLUMNS, TRIP_KEY, UNIT
 
 # Two records of a trip's end count as copies if they agree on these columns.
 ENDPOINT_KEY = (*GROUPING_KEY, "engine", "role")
@@ -121,6 +125,26 @@ def endpoint_coverage(events: DataFrame) -> DataFrame:
     )
 
 
+def trips_split_across_files(events: DataFrame) -> DataFrame:
+    """The trips that the load loses because no single yearly file holds both of their ends.
+
+    Each comes with the years of the files that hold its first departure and first arrival, and
+    with the delays that it would have had.
+    """
+    delay = delay_minutes("scheduled_at", "observed_at")
+    per_file = pivot_trips(tag_endpoints(events).withColumn("delay", delay), {"delay": "delay"})
+    run = [name for name in TRIP_KEY if name != "file_year"]
+    across_files = per_file.groupBy(*run).agg(
+        F.expr("min(dep_order) AS dep_order"),
+        F.expr("min_by(file_year, dep_order) AS dep_file_year"),
+        F.expr("min_by(file_year, arr_order) AS arr_file_year"),
+        F.expr("min_by(dep_delay, dep_order) AS dep_delay"),
+        F.expr("min_by(arr_delay, arr_order) AS arr_delay"),
+        F.expr(f"bool_or({HAS_BOTH_ENDS}) AS is_loaded"),
+    )
+    return across_files.where("dep_file_year != arr_file_year AND NOT is_loaded").drop("is_loaded")
+
+
 def reversed_trips(trips: DataFrame) -> DataFrame:
     """The trips that were seen to arrive before they left."""
     return trips.where(_IS_REVERSED)
@@ -156,7 +180,7 @@ def trip_table_health(trips: DataFrame) -> DataFrame:
 def multi_code_stations(raw: DataFrame) -> DataFrame:
     """The stations that list several codes or segments, and what splitting makes of them."""
     codes, segments = F.col("uic_codes"), F.col("segments")
-    return raw.where(codes.contains(LIST_SEPARATOR) | segments.contains(LIST_SEPARATOR)).select(
+    return find_stations(raw, "uic_codes", "segments", contains=LIST_SEPARATOR).select(
         "station_name",
         codes,
         segments,

@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 
 from railclock import schemas
 from railclock.sources import layouts
-from tests.rows import event, write_parquet
+from tests.rows import arrival, departure, event, write_parquet
 
 NAMES = (
     "Paris-Essai",
@@ -115,7 +115,8 @@ def _stop_events(rng, trips):
     rows = _spoil(rng, rows, keep=schemas.UNIT, rate=0.004)
     for row in rng.sample(rows, 100):
         row["observed_at"] = None
-    orders = rng.sample(range(10 * len(rows)), len(rows))
+    orders = [*rng.sample(range(10 * len(rows)), len(rows)), 10 * len(rows), 11 * len(rows)]
+    rows += [departure(trip_id="99999998", file_year=2023), arrival(60, trip_id="99999998")]
     return [{**row, "source_order": order} for row, order in zip(rows, orders)]
 
 

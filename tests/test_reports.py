@@ -9,6 +9,7 @@ from railclock import schemas
 from railclock.datasets.stops import stop_delays
 from railclock.reports import (
     advice,
+    audits,
     geography,
     network,
     overviews,
@@ -17,7 +18,17 @@ from railclock.reports import (
     timing,
     weather_impact,
 )
-from tests.rows import event, journey, only, stop_events, table, trips_of, values
+from tests.rows import (
+    arrival,
+    departure,
+    event,
+    journey,
+    only,
+    stop_events,
+    table,
+    trips_of,
+    values,
+)
 
 
 def test_a_group_of_exactly_the_minimum_is_unmasked_but_not_enough(spark):
@@ -134,3 +145,19 @@ def test_a_delay_that_arises_at_a_platform_is_traced_to_that_station(spark):
     assert values(network.delay_onset_points(stops)) == [("b", 1, 0, 1, 2)]
     overruns = network.station_dwell_overruns(stops)
     assert values(overruns, "point_code", "n_calls", "n_overran_1") == [("b", 1, 1)]
+
+
+def test_a_trip_counts_as_split_only_if_no_file_holds_it_whole(spark):
+    rows = [
+        departure(60, trip_id="split", file_year=2023),
+        arrival(600, trip_id="split"),
+        arrival(900, trip_id="split", file_year=2025),
+        departure(trip_id="loaded", file_year=2023),
+        departure(trip_id="loaded"),
+        arrival(trip_id="loaded"),
+        departure(trip_id="never arrives", file_year=2023),
+        departure(trip_id="never arrives"),
+    ]
+    split = audits.trips_split_across_files(stop_events(spark, rows))
+    shown = ["trip_id", "dep_file_year", "arr_file_year", "dep_delay", "arr_delay"]
+    assert values(split, *shown) == [("split", 2023, 2024, 1, 10)]
