@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from railclock.datasets.tables import RECIPES, Tables
+from railclock.datasets.tables import RECIPES, Selection, Tables
 from railclock.errors import AuditError
 from railclock.jobs import (
     archive,
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan on a raw or clean folder, and show or store its result."""
-    result = all_plans()[args.plan](spark, args.data)
+    result = all_plans()[args.plan](spark, Selection(args.data, args.services, args.years))
     if args.output:
         write_table(result, Tables(spark, args.output).path(args.plan))
     else:
@@ -205,6 +205,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "data")
     run.add_argument("plan", choices=list(all_plans()), metavar="PLAN", help="see 'list'")
+    run.add_argument("--services", nargs="+", help="look only at these services")
+    run.add_argument("--years", nargs="+", type=int, help="look only at these yearly files")
     run.add_argument("--output", help="store the result here as PLAN.parquet")
     run.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 

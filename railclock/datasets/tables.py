@@ -12,6 +12,7 @@ from railclock.datasets.stations import build_stations
 from railclock.datasets.stops import stop_delays
 from railclock.datasets.trips import clean_trips
 from railclock.datasets.weather import build_weather
+from railclock.operators.filters import filter_values
 from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import read_table, replace_partitions, write_table
@@ -41,34 +42,68 @@ _PARTITIONS = {
 }
 
 
+class Selection(NamedTuple):
+    """A folder of tables narrowed to some services and file years; None means all of them.
+
+    It stands in for the folder in any plan. Lookups and weather stay whole, and the partitions
+    that it leaves out are never opened.
+    """
+
+    folder: str
+    services: Sequence[str] | None = None
+    years: Sequence[int] | None = None
+
+
+Source = str | Selection
+
+
 class Tables:
-    """Typed access to the tables in ``folder``, and to those it lacks in the ``fallbacks``.
+    """Typed access to the tables in ``source``, and to those it lacks in the ``fallbacks``.
 
     A clean table is read if it is stored and derived from the raw tables if it is not. The same
     report therefore runs on a raw extract and, far more cheaply, on an ingested clean folder.
-    Writes always go to ``folder``.
+    Writes always go to ``source``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *fallbacks: str):
+    def __init__(self, spark: SparkSession, source: Source, *fallbacks: Source):
         self.spark = spark
-        self.folder = str(folder)
-        self._searched = (self.folder, *map(str, fallbacks))
+        self.source = source
+        self._searched = [
+            each if isinstance(each, Selection) else Selection(str(each))
+            for each in (source, *fallbacks)
+        ]
+
+    @property
+    def folder(self) -> str:
+        """Where writes go. A selection has no such place: a merge would lose the hidden trips."""
+        if isinstance(self.source, Selection):
+            raise ValueError(f"A selection from {self.source.folder} can be read but not written")
+        return str(self.source)
 
     def path(self, name: str) -> str:
-        """Where this folder keeps a table."""
-        return join_path(self.folder, f"{name}.parquet")
+        """Where a table is written."""
+        return _table_path(self.folder, name)
+
+    def holds(self, name: str) -> bool:
+        """Whether a table is stored in the source itself, not just in a fallback."""
+        return self._holder(name) is self._searched[0]
 
     def find(self, name: str) -> str | None:
         """Where a table is stored, if anywhere."""
-        paths = (join_path(folder, f"{name}.parquet") for folder in self._searched)
-        return next((path for path in paths if Files(self.spark, path).exists(path)), None)
+        holder = self._holder(name)
+        return _table_path(holder.folder, name) if holder else None
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored or else, if it is a clean one, as the raw tables give it."""
-        if path := self.find(name):
-            return read_table(self.spark, path, schemas.TABLES[name])
+        if holder := self._holder(name):
+            schema = schemas.TABLES[name]
+            table = read_table(self.spark, _table_path(holder.folder, name), schema)
+            if set(schemas.UNIT) <= set(schema):
+                return filter_values(table, service=holder.services, file_year=holder.years)
+            return table
         if name not in RECIPES:
-            raise FileNotFoundError(f"No {name}.parquet in {' or '.join(self._searched)}")
+            folders = " or ".join(str(each.folder) for each in self._searched)
+            raise FileNotFoundError(f"No {name}.parquet in {folders}")
         return self.derive(name)
 
     def reusable(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -111,6 +146,17 @@ class Tables:
         stations, weather = self.read("stations"), self.read("weather_daily")
         return weather_study_trips(self.read("trips"), stations, weather)
 
+    def _holder(self, name: str) -> Selection | None:
+        for each in self._searched:
+            path = _table_path(each.folder, name)
+            if Files(self.spark, path).exists(path):
+                return each
+        return None
+
+
+def _table_path(folder: str, name: str) -> str:
+    return join_path(folder, f"{name}.parquet")
+
 
 def _with_partition_columns(name: str, df: DataFrame) -> DataFrame:
     return df.withColumn("obs_year", F.year("obs_date")) if name == "weather_daily" else df

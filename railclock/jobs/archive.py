@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from railclock.datasets.tables import RECIPES, Tables
+from railclock.datasets.tables import RECIPES, Source, Tables
 from railclock.jobs.journal import MergeJournal
 from railclock.parallel import side_by_side
 from railclock.sources import layouts
@@ -46,14 +46,14 @@ def build_clean_folder(raw: Tables, clean: Tables, names: Sequence[str] = tuple(
     side_by_side(clean.spark, *(partial(clean.write, name, df) for name, df in tables.items()))
 
 
-def ensure_stored(tables: Tables, *names: str) -> str:
+def ensure_stored(tables: Tables, *names: str) -> Source:
     """A folder in which the named clean tables are stored.
 
     That is the tables' own folder if it has them all, and otherwise a new one in scratch space.
     They are built side by side, so that the small ones do not leave the cluster idle.
     """
-    if all(tables.find(name) == tables.path(name) for name in names):
-        return tables.folder
+    if all(map(tables.holds, names)):
+        return tables.source
     clean = Tables(tables.spark, scratch_folder(tables.spark, "clean"))
 
     def store(name: str) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.operators.profiling import column_profile, distinct_counts, value_counts
 from railclock.operators.quantiles import numeric_summary
 from railclock.operators.ranking import preview
@@ -10,103 +10,103 @@ from railclock.reports import audits
 from railclock.schemas import UNIT
 
 
-def stop_event_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_event_file_preview(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The first five rows of every yearly file."""
     first_rows = preview(Tables(spark, data_dir).read("stop_events"), "source_order", within=UNIT)
     shown = ["trip_id", "service_date", "point_name", "event_type", "scheduled_at", "observed_at"]
     return first_rows.select(*UNIT, "row_no", "source_order", *shown)
 
 
-def stop_event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_event_column_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Type, nulls and exact number of distinct values of every stop-event column."""
     return column_profile(Tables(spark, data_dir).read("stop_events"))
 
 
-def distinct_trips_and_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_trips_and_trains(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The exact numbers of trip ids and train numbers, reading only those two columns."""
     return distinct_counts(Tables(spark, data_dir).read("stop_events"), ["trip_id", "train_number"])
 
 
-def stop_event_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_event_value_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How often each timing point, point type, operator, activity and traction mode occurs."""
     columns = ["point_name", "point_type", "operator_name", "activity", "traction"]
     events = Tables(spark, data_dir).read("stop_events")
     return value_counts(events, columns, keep_null=["point_name"])
 
 
-def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the distances in each yearly file."""
     summary = numeric_summary(Tables(spark, data_dir).read("stop_events"), "distance_m", UNIT)
     in_metres = ("mean", "stddev", "min", "q1", "median", "q3", "max")
     return summary.withColumnsRenamed({name: f"{name}_m" for name in in_metres})
 
 
-def missing_times_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_times_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The rows of each yearly file that lack times or other required values."""
     return audits.missing_times(Tables(spark, data_dir).read("stop_events"))
 
 
-def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_loss(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The rows and trips that each cleaning stage costs in each yearly file."""
     return audits.cleaning_loss(Tables(spark, data_dir).read("stop_events"))
 
 
-def duplicate_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_endpoints(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every departure or arrival recorded more than once for the same trip and engine."""
     return audits.duplicate_endpoints(Tables(spark, data_dir).read("stop_events"))
 
 
-def endpoints_first_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoints_first_recorded(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Departures and arrivals with each set of copies reduced to its first row."""
     return audits.endpoints_first_recorded(Tables(spark, data_dir).read("stop_events"))
 
 
-def endpoints_most_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoints_most_complete(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Departures and arrivals with each set of copies reduced to its best-filled row."""
     return audits.endpoints_most_complete(Tables(spark, data_dir).read("stop_events"))
 
 
-def ambiguous_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_endpoints(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The rows that could be either end of their trip, which the load discards."""
     return audits.ambiguous_endpoints(Tables(spark, data_dir).read("stop_events"))
 
 
-def endpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many trips of each yearly file have a departure, an arrival or both."""
     return audits.endpoint_coverage(Tables(spark, data_dir).read("stop_events"))
 
 
-def trips_split_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_split_across_files(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The trips that the load loses because their two ends lie in different yearly files."""
     return audits.trips_split_across_files(Tables(spark, data_dir).read("stop_events"))
 
 
-def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversed_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every column of the clean trips that arrive before they leave, to trace the faulty clock."""
     return audits.reversed_trips(Tables(spark, data_dir).read("trips"))
 
 
-def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Clean trips that arrive before they leave or share their id within their file."""
     return audits.suspect_trips(Tables(spark, data_dir).reusable("trips", audits.SUSPECT_COLUMNS))
 
 
-def trip_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_table_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The clean trips in one row: repeated keys, missing times, shared ids and reversed trips."""
     return audits.trip_table_health(Tables(spark, data_dir).read("trips"))
 
 
-def multi_code_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_code_stations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The stations that list several codes or segments."""
     return audits.multi_code_stations(Tables(spark, data_dir).read("stations_raw"))
 
 
-def station_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_code_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Station codes that are unknown, repeated or without region, with the trips they affect."""
     tables = Tables(spark, data_dir)
     return audits.station_code_audit(tables.read("trips"), tables.read("stations"))
 
 
-def regularity_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def regularity_column_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Type, nulls and distinct values of every column of the operator's monthly figures."""
     return column_profile(Tables(spark, data_dir).read("regularity"))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.datasets.tables import Source
 from railclock.plans import (
     audits,
     estimates,
@@ -21,7 +22,7 @@ from railclock.plans import (
     weather,
 )
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[[SparkSession, Source], DataFrame]
 
 _TOPICS = (
     ingestion,

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.jobs.summaries import distinct_totals, refresh_summaries
 from railclock.operators import sketches
 from railclock.schemas import UNIT
 from railclock.sources.scratch import scratch_folder
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Median and tail of arrival delay per service and year, to within 0.02% of the trips."""
     trips = Tables(spark, data_dir).read("trips")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,14 +18,14 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Distinct trips and train numbers per yearly file and, from stored sketches, per service."""
     folder = scratch_folder(spark, "summaries")
     refresh_summaries(Tables(spark, data_dir).read("stop_events"), folder)
     return distinct_totals(spark, folder)
 
 
-def approx_busiest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_points(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The timing points that carry at least 0.5% of all stop events, to within 0.1%."""
     events = Tables(spark, data_dir).read("stop_events")
     return sketches.frequent_values(events, "point_name", share=0.005, error=0.001)

@@ -2,75 +2,75 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.reports import geography, network
 
 LARGE_CITIES = ("Lyon", "Nantes", "Marseille", "Lille")
 
 
-def delays_by_dest_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_dest_region(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Destination regions ranked by their fifteen-minute late rate over all years."""
     return geography.delays_by_dest_region(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_origin_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_origin_region(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Origin regions ranked by their fifteen-minute late rate over all years."""
     return geography.delays_by_origin_region(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_segment(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays of trains that start at national, regional and local stations."""
     return geography.delays_by_segment(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_region_month(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each destination region's five-minute late rate through the months of the year."""
     return geography.delays_by_region_month(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_department(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean and median arrival delay of every destination department."""
     return geography.delays_by_department(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_corridor(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The high-speed corridors out of the capital, ranked by their fifteen-minute late rate."""
     tables = Tables(spark, data_dir)
     return geography.delays_by_corridor(tables.located_trips(), tables.read("label_maps"))
 
 
-def delays_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_distance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays over ten equal-width bins of trip distance."""
     return geography.delays_by_distance(Tables(spark, data_dir).read("trips"))
 
 
-def route_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delays_by_hour(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays by departure hour from the capital to four large cities."""
     trips = Tables(spark, data_dir).read("trips")
     return geography.route_delays_by_hour(trips, geography.CAPITAL, LARGE_CITIES)
 
 
-def best_departure_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_departure_slots(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each well-served route, the safest and the riskiest hour to leave."""
     return geography.best_departure_slots(Tables(spark, data_dir).read("trips"))
 
 
-def stop_delays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_delays_by_region(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Regional punctuality over all calls, which does justice to regions that trains only cross."""
     tables = Tables(spark, data_dir)
     return network.stop_delays_by_region(tables.read("stop_delays"), tables.read("stations"))
 
 
-def section_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_delay_gain(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The time that trains lose or make up between each pair of neighbouring timing points."""
     return network.section_delay_gain(Tables(spark, data_dir).read("stop_delays"))
 
 
-def station_dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_dwell_overruns(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The time that trains lose or make up while they stand at each station."""
     return network.station_dwell_overruns(Tables(spark, data_dir).read("stop_delays"))
 
 
-def delay_onset_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_onset_points(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The timing points at which trains first fall five minutes behind, and how many recover."""
     return network.delay_onset_points(Tables(spark, data_dir).read("stop_delays"))

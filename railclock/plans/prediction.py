@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.errors import NoTrainingRows
 from railclock.jobs.training import report_quality, store_features
 from railclock.model.features import (
@@ -34,12 +34,12 @@ log = logging.getLogger(__name__)
 _LABELLED = {"dep_order": "bigint", LABEL: "boolean"}
 
 
-def late_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_model_features(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Store and return what is known of each trip before departure, with its label and split."""
     return store_features(Tables(spark, data_dir), scratch_folder(spark, "features"))
 
 
-def late_model_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_model_target_encoding(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Store stations, activities and regions as their late rate in the training years."""
     tables = Tables(spark, data_dir)
     trips = split_trips(tables.read("trips"), tables.read("stations"))
@@ -49,7 +49,7 @@ def late_model_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.where("level IS NOT NULL").drop("fallback")
 
 
-def late_model_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_model_tree(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Train and save the tree, and give each test trip its chance of arriving late."""
     columns = {**_LABELLED, "late_probability": "double"}
     rows = late_model_features(spark, data_dir)
@@ -60,7 +60,7 @@ def late_model_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def late_model_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_model_weather_gain(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Score the test trips with two trees, one of them blind to the weather."""
     columns = {**_LABELLED, "has_weather": "boolean", "p_plain": "double", "p_weather": "double"}
     rows = late_model_features(spark, data_dir)
@@ -77,14 +77,14 @@ def late_model_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def late_model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_model_rules(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The trained tree as readable rules, checked on the test trips, and each feature's weight."""
     rows = late_model_features(spark, data_dir)
     model = _train(rows)
     return explain_model(model, rows) if model else literal_table(spark, [], EXPLANATION)
 
 
-def stream_late_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_model_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Score the test trips as a stream, beside the same saved model's scores in one batch."""
     columns = {**_LABELLED, "late_probability": "double", "batch_probability": "double"}
     rows = late_model_features(spark, data_dir)

@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.jobs import publish
 from railclock.jobs.archive import ensure_stored
 from railclock.sources.scratch import scratch_folder
 
 
-def annual_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_delay_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each year's delays by region, station segment, activity, operator, month and weekday."""
     clean_dir = ensure_stored(Tables(spark, data_dir), "trips", "stations")
     return publish.publish_annual_report(spark, clean_dir, scratch_folder(spark, "report"))
 
 
-def multi_year_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_year_delay_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each service's late rates over all years by region, weekday and hour, ready for charts."""
     clean_dir = ensure_stored(Tables(spark, data_dir), "trips", "stations")
     return publish.publish_multi_year_report(spark, clean_dir, scratch_folder(spark, "report"))
 
 
-def weather_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_impact_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays by class of snow, rain, visibility, gusts, and highest and lowest temperature."""
     clean_dir = ensure_stored(Tables(spark, data_dir), "trips", "stations", "weather_daily")
     return publish.publish_weather_report(spark, clean_dir, scratch_folder(spark, "report"))
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The counts and sums that an interactive dashboard can filter and add up freely."""
     return publish.refresh_dashboard_extract(spark, data_dir, scratch_folder(spark, "dashboard"))
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_rollup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The dashboard's totals and subtotals, with the exact medians that sums cannot give."""
     return publish.publish_dashboard_rollup(spark, data_dir, scratch_folder(spark, "dashboard"))

@@ -2,46 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.reports import rankings
 
 
-def extreme_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The five latest arrivals and the five earliest departures."""
     return rankings.extreme_trips(Tables(spark, data_dir).read("trips"))
 
 
-def worst_busy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_busy_stations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Of the fifty busiest destinations, the ten where trains most often arrive late."""
     return rankings.worst_busy_stations(Tables(spark, data_dir).read("trips"))
 
 
-def busy_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def busy_station_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Are the fifty busiest destinations getting more or less punctual from year to year?"""
     trips = Tables(spark, data_dir).reusable("trips", ["dest_name", "file_year", "arr_delay"])
     return rankings.busy_station_history(trips)
 
 
-def train_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_directory(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every train number with its route, its operator, and how often and how long it has run."""
     return rankings.train_directory(Tables(spark, data_dir).read("trips"))
 
 
-def worst_train_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_train_numbers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten timetabled trains that are most often fifteen minutes late."""
     return rankings.worst_train_numbers(Tables(spark, data_dir).read("trips"))
 
 
-def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_routes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten well-served routes most often an hour late, overall and from the capital."""
     return rankings.worst_routes(Tables(spark, data_dir).read("trips"))
 
 
-def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_routes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten most travelled routes with their delays, overall and from the capital."""
     return rankings.busiest_routes(Tables(spark, data_dir).read("trips"))
 
 
-def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_stations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten most frequent origins, destinations, and destinations from the capital."""
     return rankings.busiest_stations(Tables(spark, data_dir).read("trips"))

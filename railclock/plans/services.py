@@ -2,36 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.jobs.archive import export_table
 from railclock.reports import services
 from railclock.sources.readers import read_regularity
 from railclock.sources.scratch import scratch_folder
 
 
-def delays_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_activity(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Kinds of service ranked by their five-minute late rate over all years."""
     return services.delays_by_activity(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_operator(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Companies ranked by their five-minute late rate over all years."""
     return services.delays_by_operator(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_service_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_service_category(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Open-access against contracted services, by the register that was valid in each year."""
     tables = Tables(spark, data_dir)
     return services.delays_by_service_category(tables.read("trips"), tables.read("activity_ref"))
 
 
-def official_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_punctuality(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The flat five-minute late rate against the operator's lenient rule and published figures."""
     tables = Tables(spark, data_dir)
     return services.official_punctuality(tables.read("trips"), tables.read("regularity"))
 
 
-def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_shares(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each month's lateness split into six causes, from the operator's figures as a CSV file."""
     path = export_table(Tables(spark, data_dir), "regularity", scratch_folder(spark, "regularity"))
     regularity = read_regularity(spark, path, exact=True)

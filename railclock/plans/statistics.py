@@ -3,47 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.enrich import attach_dest_region, attach_weather
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.reports import advice, correlations, distributions
 
 
-def delay_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_class_mix(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Trips per delay class against trip length, arrival hour and month."""
     return distributions.delay_class_mix(Tables(spark, data_dir).read("trips"))
 
 
-def delay_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_densities(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Smooth curves of arrival delay per trip length, and of departure against arrival delay."""
     return distributions.delay_densities(Tables(spark, data_dir).read("trips"))
 
 
-def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_propagation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Arrival against departure delay, with the trains that recover, keep or lose time."""
     return distributions.delay_propagation(Tables(spark, data_dir).read("trips"))
 
 
-def train_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_frequency_histogram(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many train numbers run how often."""
     return distributions.train_frequency_histogram(Tables(spark, data_dir).read("trips"))
 
 
-def trip_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_ordinal_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every trip with its text columns, the trip id included, as positions in sorted order."""
     needed = ["dep_order", "scheduled_duration", *correlations.CODED_TEXT]
     return correlations.trip_ordinal_codes(Tables(spark, data_dir).reusable("trips", needed))
 
 
-def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlation_matrix(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The correlation of every column of the enriched trips with every other."""
     return correlations.feature_correlations(Tables(spark, data_dir).enriched_trips())
 
 
-def late_arrival_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_correlates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Trip columns ranked by their correlation with a fifteen-minute delay."""
     return correlations.late_arrival_correlates(Tables(spark, data_dir).enriched_trips())
 
 
-def travel_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_advice(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Does it pay to travel in the morning, at weekends, over short distances, in mild weather?"""
     tables = Tables(spark, data_dir)
     trips = attach_dest_region(tables.read("trips"), tables.read("stations"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.schemas import REQUIRED_COLUMNS, TRIP_KEY, UNIT
 from railclock.streaming import stations, trips, weather
 from railclock.streaming.feed import Feed
@@ -17,34 +17,34 @@ from railclock.streaming.replay import replay
 _ROWS_PER_STRETCH = 64
 
 
-def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The clean trips, paired from departures and arrivals that come in different batches."""
     folder = _replay_events(spark, data_dir, trips.start_trips)
     figures = ["dep_observed", "arr_observed", "distance_m", "dep_delay", "arr_delay"]
     return trips.trip_table(spark, folder).read().select("dep_order", *TRIP_KEY, *figures)
 
 
-def stream_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The trips that still lack their departure or their arrival once all files have come."""
     folder = _replay_events(spark, data_dir, trips.start_open_trips)
     shown = ["trip_id", "service_date", "train_number", "missing_role", "observed_at", "n_rows"]
     return trips.open_trip_table(spark, folder).read().select("source_order", *UNIT, *shown)
 
 
-def stream_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_punctuality(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Punctuality per service and day, kept current as stop events arrive."""
     folder = _replay_events(spark, data_dir, trips.start_daily_punctuality)
     return trips.daily_punctuality_table(spark, folder).read()
 
 
-def stream_station_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_delay_windows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Arrival delays at every station, intermediate stops included, hour by hour."""
     columns = [*stations.ARRIVAL_KEY, "event_type"]
     folder = _replay_events(spark, data_dir, stations.start_station_windows, columns)
     return stations.station_window_table(spark, folder).read()
 
 
-def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_daily(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The regional daily weather, kept current as late observations and new sites arrive."""
     tables = Tables(spark, data_dir)
     places, label_maps = tables.read("places"), tables.read("label_maps")
@@ -55,7 +55,7 @@ def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     start: Callable[[Feed], StreamingQuery],
     columns: Sequence[str] = (*UNIT, *REQUIRED_COLUMNS),
 ) -> str:

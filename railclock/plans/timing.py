@@ -5,70 +5,70 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.calendars import SCHOOL_WEEKS_2024
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.reports import timing
 from railclock.reports.geography import CAPITAL
 
 log = logging.getLogger(__name__)
 
 
-def delays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_weekday(spark: SparkSession, data_dir: Source) -> DataFrame:
     """On which day of the week are trains most often late?"""
     return timing.delays_by_weekday(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_month(spark: SparkSession, data_dir: Source) -> DataFrame:
     """In which month of the year are trains most often late, all years taken together?"""
     return timing.delays_by_month(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_hour(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays by hour of departure, marking the hours that have enough trips to be trusted."""
     return timing.delays_by_hour(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_weekday_hour(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Late rates for every weekday and departure hour, blank where trains are few."""
     return timing.delays_by_weekday_hour(Tables(spark, data_dir).read("trips"))
 
 
-def delays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_week(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays week by week through each year, with notes on strikes and other events."""
     tables = Tables(spark, data_dir)
     return timing.delays_by_week(tables.read("trips"), tables.read("period_notes"))
 
 
-def holiday_week_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_week_delays(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Weekly delays from the capital in 2024, beside public and school holidays."""
     tables = Tables(spark, data_dir)
     trips, holidays = tables.read("trips"), tables.read("holidays")
     return timing.holiday_week_delays(trips, holidays, 2024, SCHOOL_WEEKS_2024, CAPITAL)
 
 
-def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Late rates month by month over all years, with notes on the events behind the peaks."""
     tables = Tables(spark, data_dir)
     return timing.monthly_history(tables.read("trips"), tables.read("period_notes"))
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The monthly late rates of 2019 to 2024 side by side."""
     series = {5: range(2019, 2025), 15: range(2022, 2025)}
     return timing.year_over_year(Tables(spark, data_dir).read("trips"), series)
 
 
-def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_effect(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays on public holidays and bridge days against ordinary weekends and workdays."""
     tables = Tables(spark, data_dir)
     return timing.holiday_effect(tables.read("trips"), tables.read("holidays"))
 
 
-def disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_days(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every day's late rate against the four weeks before, marking sudden peaks."""
     return timing.disruption_days(Tables(spark, data_dir).read("trips"))
 
 
-def delay_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_factor_effects(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The late rate of each weekday, month, hour and activity with the other three held equal."""
     fit = timing.delay_factor_effects(Tables(spark, data_dir).read("trips"))
     level = logging.INFO if fit.converged else logging.WARNING

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets import enrich, local_weather, stops, trips, weather
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.jobs.archive import ensure_stored, export_table
 from railclock.schemas import UNIT, WEATHER_MEASURES
 from railclock.sources.readers import read_holidays
 from railclock.sources.scratch import scratch_folder
 
 
-def trips_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_build(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One row per complete trip, from its first recorded departure and arrival."""
     return trips.build_trips(Tables(spark, data_dir).read("stop_events"))
 
 
-def trips_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_estimates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Trips including those that only the source's estimated times can complete."""
     return trips.trips_with_estimates(Tables(spark, data_dir).read("stop_events"))
 
 
-def trips_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_enrich(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The stored trips of all years with both stations, a holiday flag and a delay class."""
     source = Tables(spark, data_dir)
     clean = Tables(spark, ensure_stored(source, "trips", "stations"))
@@ -31,14 +31,14 @@ def trips_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select(*own, *enrich.STATION_COLUMNS, "is_holiday", "delay_class")
 
 
-def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_weather(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The trips of 2022 to 2024 with the day's weather in their destination region."""
     own = ["dep_order", "file_year", "service_date", "dest_region", "arr_delay"]
     studied = Tables(spark, data_dir).weather_trips()
     return studied.select(*own, "has_weather", *WEATHER_MEASURES, *enrich.WEATHER_EVENTS)
 
 
-def trips_with_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_local_weather(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every trip with the day's weather at the reporting site nearest its destination."""
     tables = Tables(spark, data_dir)
     return local_weather.trips_with_local_weather(
@@ -46,14 +46,14 @@ def trips_with_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_site_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_site_regions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every lowland weather site with the region of its nearest gazetteer place."""
     tables = Tables(spark, data_dir)
     obs = weather.usable_observations(tables.read("weather_obs"))
     return weather.site_regions(obs, tables.read("places"), tables.read("label_maps"))
 
 
-def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_delays(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Store the delays at every timing point of every trip, and return them."""
     clean = Tables(spark, scratch_folder(spark, "stops"))
     stored = clean.write("stop_delays", Tables(spark, data_dir).read("stop_delays"))
@@ -61,7 +61,7 @@ def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*own, "is_call", "in_delay", "out_delay", "prev_point_code", "delay_gain")
 
 
-def stops_with_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stops_with_hourly_weather(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every stop with the weather of that hour at that station, estimated from daily readings."""
     tables = Tables(spark, data_dir)
     calls = tables.read("stop_delays").where("is_call")
@@ -70,7 +70,7 @@ def stops_with_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def point_regions_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_regions_fill(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A region for every timing point, taken from the nearest listed station along the tracks."""
     tables = Tables(spark, data_dir)
     return stops.point_regions(tables.read("stop_delays"), tables.read("stations"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.enrich import attach_dest_region, weather_study_trips
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Source, Tables
 from railclock.jobs.publish import publish_balanced_sample
 from railclock.operators.quantiles import numeric_summary
 from railclock.reports import climate, correlations, weather_impact
@@ -11,23 +11,23 @@ from railclock.schemas import WEATHER_MEASURES
 from railclock.sources.scratch import scratch_folder
 
 
-def weather_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_monthly_by_region(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each region's mean weather per month, which shows heat waves, storms and snowy spells."""
     return climate.regional_monthly_weather(Tables(spark, data_dir).read("weather_daily"))
 
 
-def weather_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_national_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """National monthly weather as the mean over regions, with a 95% band."""
     return climate.national_weather_trend(weather_monthly_by_region(spark, data_dir))
 
 
-def weather_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_histograms(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Fifty-bin histograms of site elevations and of the converted daily weather."""
     tables = Tables(spark, data_dir)
     return climate.weather_histograms(tables.read("weather_daily"), tables.read("weather_obs"))
 
 
-def weather_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_region_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Which regions have weather, for how many days and trips; exposes mismatched spellings."""
     tables = Tables(spark, data_dir)
     daily = tables.reusable("weather_daily")
@@ -35,40 +35,74 @@ def weather_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.weather_region_coverage(trips, daily, tables.read("departments"))
 
 
-def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Extremes and exact quartiles of the weather that trips met, as a guide to its classes."""
     trips = Tables(spark, data_dir).weather_trips()
     readings = trips.unpivot([], list(WEATHER_MEASURES), "measure", "reading")
     return numeric_summary(readings, "reading", ["measure"])
 
 
-def delays_by_weather_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_snow_depth(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by the depth of snow at the destination; no reading counts as no snow."""
+    trips = Tables(spark, data_dir).weather_trips()
+    return weather_impact.delays_by_measure(trips, "snow_cm")
+
+
+def delays_by_rainfall(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by the day's rain at the destination; no reading counts as a dry day."""
+    trips = Tables(spark, data_dir).weather_trips()
+    return weather_impact.delays_by_measure(trips, "rain_mm")
+
+
+def delays_by_visibility(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by visibility at the destination; no reading falls in the lowest class."""
+    trips = Tables(spark, data_dir).weather_trips()
+    return weather_impact.delays_by_measure(trips, "visibility_km")
+
+
+def delays_by_gust(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by the day's strongest gust in the destination region."""
+    trips = Tables(spark, data_dir).weather_trips()
+    return weather_impact.delays_by_measure(trips, "gust_kmh")
+
+
+def delays_by_max_temp(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by the day's highest temperature at the destination, from 0 degrees up."""
+    return weather_impact.delays_by_measure(Tables(spark, data_dir).weather_trips(), "max_c")
+
+
+def delays_by_min_temp(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Delays by the day's lowest temperature at the destination, from -15 degrees up."""
+    return weather_impact.delays_by_measure(Tables(spark, data_dir).weather_trips(), "min_c")
+
+
+def delays_by_weather_event(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Delays on days with and without thunder, snow, rain and frost at the destination."""
     return weather_impact.delays_by_weather_event(Tables(spark, data_dir).weather_trips())
 
 
-def extreme_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_weather_risk(spark: SparkSession, data_dir: Source) -> DataFrame:
     """By how much heat, cold, heavy rain and gales raise each region's risk of a late arrival."""
     return weather_impact.extreme_weather_risk(Tables(spark, data_dir).weather_trips())
 
 
-def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_spells(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each region's heat waves, cold snaps, wet spells and storms, with their late rates."""
     tables = Tables(spark, data_dir)
     trips = attach_dest_region(tables.read("trips"), tables.read("stations"))
     return weather_impact.weather_spells(trips, tables.read("weather_daily"))
 
 
-def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_correlations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Correlations among delay and weather columns, the weather ones ranked against lateness."""
     return correlations.weather_correlations(Tables(spark, data_dir).weather_trips())
 
 
-def binned_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def binned_weather_correlations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Correlations of delays with weather classes rather than raw weather values."""
     return correlations.binned_weather_correlations(Tables(spark, data_dir).weather_trips())
 
 
-def weather_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_balanced_sample(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Store equally many trips from every gust class, and compare them with all trips."""
     return publish_balanced_sample(spark, data_dir, scratch_folder(spark, "sample"))

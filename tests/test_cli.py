@@ -53,6 +53,9 @@ def test_from_delivered_files_to_a_published_report(spark, run, tmp_path, capsys
 
     assert run("run delays_by_weekday --data {root}/clean") == 0
     assert "Vendredi" in capsys.readouterr().out
+    for others in ("--services ter", "--years 2022 2023"):
+        assert run("run delays_by_weekday --data {root}/clean " + others) == 0
+        assert "Vendredi" not in capsys.readouterr().out
     assert run("run section_delay_gain --data {root}/clean --output {root}/out") == 0
     assert values(spark.read.parquet(f"{tmp_path}/out/section_delay_gain.parquet"), "n_runs") == [2]
 
