@@ -9,13 +9,14 @@ from railclock.functions.columns import ColumnOrName
 from railclock.sources.scratch import materialize
 from railclock.sources.sizes import input_fits
 
-# Up to this many input rows, sorting a group in one task is cheaper than slicing it.
+# Up to this much input, sorting a group in one task is cheaper than slicing it.
 ONE_TASK_ROWS = 10_000_000
+ONE_TASK_BYTES = 256 * 2**20
 
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether a table comes from so few rows that one task may sort any group of it."""
-    return input_fits(df, ONE_TASK_ROWS)
+    return input_fits(df, ONE_TASK_ROWS, ONE_TASK_BYTES)
 
 
 def rank_groups(

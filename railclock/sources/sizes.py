@@ -1,7 +1,5 @@
 """Bounds on a table's size, from the sizes and footers of its files. No row is read."""
 
-import math
-from collections.abc import Callable
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -9,23 +7,25 @@ from pyspark.sql import DataFrame
 
 from railclock.sources.files import Files
 
-# Files are measured one by one, so a table of more than this many counts as large.
+# Footers are read one by one, so a table of more files than this counts as large.
 _MOST_MEASURED_FILES = 200
 
 
-def input_fits(table: DataFrame, most_rows: float, most_bytes: float = math.inf) -> bool:
-    """Whether the files that a table is computed from are known to stay within both limits.
+def input_fits(table: DataFrame, most_rows: float, most_bytes: float) -> bool:
+    """Whether all that a table is computed from is known to stay within both limits.
 
-    A table that does not come from files has no known size.
+    Rows are counted in files only. A table that comes from no file at all has no known size.
     """
-    # DataFrame.inputFiles would fetch every name, with one call each, before they can be counted.
-    uris = table._jdf.inputFiles()
-    if not 0 < len(uris) <= _MOST_MEASURED_FILES:
+    if _input_bytes(table) > most_bytes:
         return False
-    paths = [unquote(uri) for uri in uris]
+    paths = [unquote(uri) for uri in table.inputFiles()]
+    if not 0 < len(paths) <= _MOST_MEASURED_FILES:
+        return False
+    rows = (Files(table.sparkSession, path).most_rows(path) for path in paths)
+    return all(total <= most_rows for total in accumulate(rows))
 
-    def stays_within(measure: Callable[[Files, str], float], limit: float) -> bool:
-        amounts = (measure(Files(table.sparkSession, path), path) for path in paths)
-        return limit == math.inf or all(total <= limit for total in accumulate(amounts))
 
-    return stays_within(Files.size, most_bytes) and stays_within(Files.most_rows, most_rows)
+def _input_bytes(table: DataFrame) -> int:
+    """The size of all sources, cached or generated ones too. Spark rates unknown ones as huge."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))

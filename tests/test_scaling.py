@@ -90,6 +90,7 @@ def test_only_tables_of_a_known_small_size_count_as_small(spark, tmp_path):
     assert joins.is_small(stored.groupBy("id").count())
     assert not joins.is_small(stored, growth=10**6)
     assert not joins.is_small(spark.range(10**12))
+    assert not joins.is_small(spark.range(10**12).join(stored, "id", "left"))
 
 
 def test_a_tiny_file_of_very_many_copies_does_not_count_as_small(spark, tmp_path):
