@@ -6,6 +6,7 @@ These list, measure and peek at files and keep small markers. Table data never p
 import math
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -61,8 +62,7 @@ class Files:
         if not self.exists(path):
             raise FileNotFoundError(f"File not found: {path}")
         file = self._path(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._configuration).getCodec(file)
+        codec = self._codecs.getCodec(file)
         stream = self._system.open(file)
         stream = codec.createInputStream(stream) if codec else stream
         text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
@@ -96,3 +96,8 @@ class Files:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
         return path
+
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._configuration)
