@@ -47,7 +47,7 @@ _LINE_CHARACTERS = 4_000
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 32) -> DataFrame:
-    """For every row: ``doc_id``, ``n_lines``, ``n_removed``, ``removed`` and the remaining ``text``.
+    """For every row: ``doc_id``, ``n_lines``, ``n_removed``, ``removed`` and the ``text`` left.
 
     A line goes if an earlier line of the input, in the order of ``doc_id`` and line number, is at
     most ``max_edits`` characters away. Lines end at a line feed, are numbered from 0 and compared
@@ -75,8 +75,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 3
     """
     cleaned = _mark_lines(docs, max_edits, min_length).withColumn("text", _kept_text())
     kept = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"(?U)\S"))
-    paths = ("text" if name.lower() == "text" else f"others.{quoted(name)}" for name in docs.columns)
-    return kept.select(*paths)
+    return kept.select(*(n if n.lower() == "text" else f"others.{quoted(n)}" for n in docs.columns))
 
 
 def _lines() -> Column:
@@ -109,7 +108,8 @@ def _mark_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     firsts = materialize(distinct, "first-lines")
 
     candidates = _candidates(rows, lines.count(), max_edits, min_length)
-    repeats = _exact_repeats(lines, firsts).union(_near_repeats(rows, firsts, candidates, max_edits))
+    near = _near_repeats(rows, firsts, candidates, max_edits)
+    repeats = _exact_repeats(lines, firsts).union(near)
     cuts = repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     nothing = F.array().cast("array<int>")
     return rows.join(cuts, _ROW, "left").withColumn("removed", F.coalesce("removed", nothing))

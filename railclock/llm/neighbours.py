@@ -107,7 +107,8 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 def _build(rows: pa.Table, shape: GraphShape) -> Columns:
     rows = rows.sort_by("vec_id")
-    vectors, firsts, kinds = np.unique(_matrix(rows), axis=0, return_index=True, return_inverse=True)
+    matrix = _matrix(rows)
+    vectors, firsts, kinds = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
     nodes = np.argsort(shuffled)[kinds.ravel()]
     ids = rows["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]

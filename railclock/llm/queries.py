@@ -1,6 +1,7 @@
 """Each operator with its production settings, as a function of a session and a folder of tables."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def definition(name: str) -> str:
+    """What a query must return, stated in plain DuckDB SQL with no thought for scale."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def multilingual_tokenizer(folder: str | None = None) -> Tokenizer:
     """The 50k vocabulary for many languages, from ``folder`` or else from ``$TOKENIZER_DIR``."""
     return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))

@@ -16,8 +16,8 @@ def levenshtein(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):
         here = [row]
-        for column, facing in enumerate(other):
-            here.append(min(here[-1] + 1, above[column + 1] + 1, above[column] + (letter != facing)))
+        for at, facing in enumerate(other):
+            here.append(min(here[-1] + 1, above[at + 1] + 1, above[at] + (letter != facing)))
         above = here
     return above[-1]
 
