@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from railclock.functions.columns import quoted
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.quantiles import counted_quantile, with_running_counts
-from railclock.operators.ranking import rank_all
+from railclock.operators.ranking import rank_groups
 from railclock.schemas import LATE_THRESHOLDS
+from railclock.sources.literals import literal_table
 
 RATE_COLUMNS = tuple(f"late_rate_{minutes}" for minutes in LATE_THRESHOLDS)
 PROFILE_COLUMNS = ("n_trips", "mean_delay", "median_delay", *RATE_COLUMNS)
@@ -30,8 +31,22 @@ def delay_profile(
 
 
 def ranked_profile(trips: DataFrame, key: str, rank_by: int) -> DataFrame:
-    """A ``delay_profile`` numbered from the highest rate of delays of ``rank_by`` minutes."""
-    return rank_all(delay_profile(trips, [key]), [F.desc(f"late_rate_{rank_by}"), key])
+    """A ``delay_profile`` numbered from the highest rate of delays of ``rank_by`` minutes.
+
+    ``key`` should come from a register, like regions or operators, and not grow with the trips.
+    """
+    return rank_groups(delay_profile(trips, [key]), [F.desc(f"late_rate_{rank_by}"), key])
+
+
+def with_medians(top_list: DataFrame, trips: DataFrame, key: str) -> DataFrame:
+    """Add the exact ``median_delay`` to a short top list, from the trips of its groups alone.
+
+    The list is fetched at once, so that its keys can filter the second scan of ``trips``.
+    """
+    winners = top_list.collect()
+    own = trips.where(F.col(key).isin(sorted({row[key] for row in winners})))
+    medians = delay_profile(own, [key], thresholds=[]).select(key, "median_delay")
+    return literal_table(trips.sparkSession, winners, dict(top_list.dtypes)).join(medians, key)
 
 
 def delay_counts(

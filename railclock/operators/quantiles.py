@@ -6,23 +6,24 @@ values are first counted, in parallel, and quantiles are read off the running to
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.columns import quoted
-from railclock.operators.ranking import fits_one_task, sorted_slices
+from railclock.operators.ranking import sorted_slices
+from railclock.operators.running import with_running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare a table of distinct values and their counts ``n`` for ``counted_quantile``.
+    """Prepare a table of distinct delays and their counts ``n`` for ``counted_quantile``.
 
-    A group is sorted in one task only if the whole input is known to fit there. Otherwise the
-    counts are sorted across the cluster and stored, which starts Spark jobs at once.
+    A group is counted up in fixed buckets, which are narrow near zero, where delays crowd, and
+    widen so fast that even absurd values add few. The plan is lazy and the same at every size.
     """
-    count_up = _count_up_whole if fits_one_task(counts) else _count_up_in_slices
-    return count_up(counts, keys, value)
+    bucket = F.expr(f"floor(signum({quoted(value)}) * 16 * sqrt(sqrt(abs({quoted(value)}))))")
+    return with_running_totals(counts, keys, bucket, [value], ["n"])
 
 
 def counted_quantile(value: str, fraction: float) -> Column:
@@ -40,7 +41,9 @@ def numeric_summary(
     """Per key: n_values, mean, sample stddev, min, exact ``quantiles`` and max, from one scan."""
     values = df.groupBy(*keys, F.col(column).cast("double").alias("value"))
     counts = values.agg(F.count(column).alias("n")).withColumn("amount", F.expr("n * value"))
-    running = _count_up_in_slices(counts, keys, "value", totals=["amount"])
+    # These values may have any scale, so their buckets come from a sort across the cluster.
+    slices = sorted_slices(counts, [*keys, "value"])
+    running = with_running_totals(slices, keys, F.col("slice_no"), ["value"], ["n", "amount"])
 
     squares = "if(min(value) = max(value), 0, sum(n * pow(value - mean, 2)))"
     groups = running.withColumn("mean", F.try_divide("amount_total", "n_total")).groupBy(*keys)
@@ -52,44 +55,3 @@ def numeric_summary(
         *(counted_quantile("value", at).alias(name) for name, at in quantiles.items()),
         F.max("value").alias("max"),
     )
-
-
-def _count_up_whole(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the group's rows up to and including each value, ``n_through``, and its ``n_total``."""
-    group = Window.partitionBy(*keys).orderBy(value)
-    start = Window.unboundedPreceding
-    total = F.sum("n")
-    return counts.withColumns(
-        {
-            "n_through": total.over(group.rowsBetween(start, Window.currentRow)),
-            "n_total": total.over(group.rowsBetween(start, Window.unboundedFollowing)),
-        }
-    )
-
-
-def _count_up_in_slices(
-    counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str] = ()
-) -> DataFrame:
-    """``_count_up_whole`` for groups of any size, with a group's sum of each of ``totals`` too.
-
-    A large group spans many sorted slices. Each slice keeps its own running count, which is then
-    raised by the rows of the slices before it.
-    """
-    slices = sorted_slices(counts, [*keys, value])
-    # Unlike plain columns, structs are equal in a join even where a key is null.
-    part = F.struct(*keys, "slice_no").alias("part")
-    sums = (F.sum(name).alias(name) for name in ("n", *totals))
-    sizes = slices.groupBy(*keys, "slice_no").agg(*sums)
-    offsets = _count_up_whole(sizes, keys, "slice_no").select(
-        part,
-        "n_total",
-        F.expr("n_through - n AS n_before"),
-        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in totals),
-    )
-    return (
-        _count_up_whole(slices.select(*counts.columns, part), ["part"], value)
-        .drop("n_total")
-        .join(offsets, "part")
-        .withColumn("n_through", F.expr("n_before + n_through"))
-        .drop("part", "n_before")
-    )

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.tables import Source, Tables
 from railclock.reports import rankings
+from railclock.reports.geography import CAPITAL
 
 
-def extreme_trips(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The five latest arrivals and the five earliest departures."""
-    return rankings.extreme_trips(Tables(spark, data_dir).read("trips"))
+def extreme_trips(spark: SparkSession, data_dir: Source, n: int = 5) -> DataFrame:
+    """The latest arrivals and the earliest departures."""
+    return rankings.extreme_trips(Tables(spark, data_dir).read("trips"), n)
 
 
-def worst_busy_stations(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Of the fifty busiest destinations, the ten where trains most often arrive late."""
-    return rankings.worst_busy_stations(Tables(spark, data_dir).read("trips"))
+def worst_busy_stations(
+    spark: SparkSession, data_dir: Source, busiest: int = 50, n: int = 10
+) -> DataFrame:
+    """Of the busiest destinations, those where trains most often arrive late."""
+    return rankings.worst_busy_stations(Tables(spark, data_dir).read("trips"), busiest, n)
 
 
 def busy_station_history(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -27,21 +30,31 @@ def train_directory(spark: SparkSession, data_dir: Source) -> DataFrame:
     return rankings.train_directory(Tables(spark, data_dir).read("trips"))
 
 
-def worst_train_numbers(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The ten timetabled trains that are most often fifteen minutes late."""
-    return rankings.worst_train_numbers(Tables(spark, data_dir).read("trips"))
+def worst_train_numbers(
+    spark: SparkSession, data_dir: Source, min_trips: int = 10, n: int = 10
+) -> DataFrame:
+    """The timetabled trains that are most often fifteen minutes late."""
+    return rankings.worst_train_numbers(Tables(spark, data_dir).read("trips"), min_trips, n)
 
 
-def worst_routes(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The ten well-served routes most often an hour late, overall and from the capital."""
-    return rankings.worst_routes(Tables(spark, data_dir).read("trips"))
+def worst_routes(
+    spark: SparkSession, data_dir: Source, city: str = CAPITAL, min_trips: int = 100, n: int = 10
+) -> DataFrame:
+    """The well-served routes most often an hour late, overall and from one city."""
+    trips = Tables(spark, data_dir).read("trips")
+    return rankings.worst_routes(trips, rankings.route_scopes(city), min_trips, n)
 
 
-def busiest_routes(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The ten most travelled routes with their delays, overall and from the capital."""
-    return rankings.busiest_routes(Tables(spark, data_dir).read("trips"))
+def busiest_routes(
+    spark: SparkSession, data_dir: Source, city: str = CAPITAL, n: int = 10
+) -> DataFrame:
+    """The most travelled routes with their delays, overall and from one city."""
+    trips = Tables(spark, data_dir).read("trips")
+    return rankings.busiest_routes(trips, rankings.route_scopes(city), n)
 
 
-def busiest_stations(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The ten most frequent origins, destinations, and destinations from the capital."""
-    return rankings.busiest_stations(Tables(spark, data_dir).read("trips"))
+def busiest_stations(
+    spark: SparkSession, data_dir: Source, city: str = CAPITAL, n: int = 10
+) -> DataFrame:
+    """The most frequent origins, destinations, and destinations from one city."""
+    return rankings.busiest_stations(Tables(spark, data_dir).read("trips"), city, n)

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from railclock.functions.labels import route_label
 from railclock.operators.dedup import first_labels
 from railclock.operators.filters import min_support
-from railclock.operators.profiles import (
-    PROFILE_COLUMNS,
-    delay_counts,
-    delay_profile,
-    late_rates,
-    profile_of_counts,
-)
+from railclock.operators.profiles import PROFILE_COLUMNS, late_rates, with_medians
 from railclock.operators.ranking import keep_busiest, top_rows, top_values
 from railclock.reports.geography import CAPITAL
 
-# Names of the route lists, and how the origin of the routes in each begins.
-ROUTE_SCOPES = {"all": "", "from_paris": CAPITAL}
-
 _FIRST_TRIP_ORDER = ("file_year", "trip_id", "service_date", "dep_order")
+_MEAN = "avg(arr_delay) AS mean_delay"
+
+
+def route_scopes(city: str) -> dict[str, str]:
+    """Names of the route lists, and how the origin of the routes in each begins."""
+    return {"all": "", f"from_{city.lower()}": city}
+
+
+ROUTE_SCOPES = route_scopes(CAPITAL)
 
 
 def extreme_trips(trips: DataFrame, n: int = 5) -> DataFrame:
@@ -36,10 +36,12 @@ def extreme_trips(trips: DataFrame, n: int = 5) -> DataFrame:
 
 def worst_busy_stations(trips: DataFrame, busiest: int = 50, n: int = 10) -> DataFrame:
     """Among the busiest destinations, those with the highest five-minute late rate."""
-    stations = delay_profile(trips, ["dest_name"], thresholds=[5, 10, 15])
+    stations = late_rates(trips, ["dest_name"], [5, 10, 15], [F.expr(_MEAN)])
     busy = stations.orderBy(F.desc("n_trips"), "dest_name").limit(busiest)
     worst = top_rows(busy, [F.desc("late_rate_5"), "dest_name"], n)
-    return worst.select("dest_name", "sort_order", *stations.columns[1:])
+    listed = with_medians(worst, trips, "dest_name")
+    figures = (name for name in PROFILE_COLUMNS if name in listed.columns)
+    return listed.select("dest_name", "sort_order", *figures)
 
 
 def busy_station_history(trips: DataFrame, busiest: int = 50) -> DataFrame:
@@ -62,32 +64,26 @@ def train_directory(trips: DataFrame) -> DataFrame:
 def worst_train_numbers(trips: DataFrame, min_trips: int = 10, n: int = 10) -> DataFrame:
     """The trains most often fifteen minutes late, shown with the route of their first trip."""
     first = F.min(F.struct(*_FIRST_TRIP_ORDER, "origin_name", "dest_name"))
-    counts = delay_counts(trips, ["train_number"], extra=[first.alias("first")])
-    trains = profile_of_counts(counts, ["train_number"], extra=[F.min("first").alias("first")])
+    route = (first[name].alias(name) for name in ("origin_name", "dest_name"))
+    trains = late_rates(trips, ["train_number"], extra=[F.expr(_MEAN), *route])
     worst = top_rows(min_support(trains, min_trips), [F.desc("late_rate_15"), "train_number"], n)
-    return worst.select(
-        "train_number", "sort_order", "first.origin_name", "first.dest_name", *PROFILE_COLUMNS
+    return with_medians(worst, trips, "train_number").select(
+        "train_number", "sort_order", "origin_name", "dest_name", *PROFILE_COLUMNS
     )
 
 
-def route_profiles(trips: DataFrame) -> DataFrame:
-    """The delay profile of every route; the two directions are different routes."""
-    labelled = trips.withColumn("route", route_label("origin_name", "dest_name"))
-    return delay_profile(labelled, ["route"])
-
-
 def worst_routes(
     trips: DataFrame, scopes: Mapping[str, str] = ROUTE_SCOPES, min_trips: int = 100, n: int = 10
 ) -> DataFrame:
     """Per scope, the well-served routes that are most often an hour late."""
-    return _top_routes(min_support(route_profiles(trips), min_trips), "late_rate_60", scopes, n)
+    return _top_routes(trips, "late_rate_60", scopes, n, min_trips)
 
 
 def busiest_routes(
     trips: DataFrame, scopes: Mapping[str, str] = ROUTE_SCOPES, n: int = 10
 ) -> DataFrame:
     """Per scope, the routes with the most trips."""
-    return _top_routes(route_profiles(trips), "n_trips", scopes, n)
+    return _top_routes(trips, "n_trips", scopes, n, min_trips=0)
 
 
 def busiest_stations(trips: DataFrame, city: str = CAPITAL, n: int = 10) -> DataFrame:
@@ -103,8 +99,14 @@ def busiest_stations(trips: DataFrame, city: str = CAPITAL, n: int = 10) -> Data
     return top.selectExpr("list_name", "station_name", "sort_order", "n_rows AS n_trips")
 
 
-def _top_routes(routes: DataFrame, measure: str, scopes: Mapping[str, str], n: int) -> DataFrame:
+def _top_routes(
+    trips: DataFrame, measure: str, scopes: Mapping[str, str], n: int, min_trips: int
+) -> DataFrame:
+    """The two directions between two stations are different routes."""
+    labelled = trips.withColumn("route", route_label("origin_name", "dest_name"))
+    routes = min_support(late_rates(labelled, ["route"], extra=[F.expr(_MEAN)]), min_trips)
     matches = (F.when(F.col("route").startswith(start), name) for name, start in scopes.items())
     scoped = routes.withColumn("scope", F.explode(F.array_compact(F.array(*matches))))
     top = top_rows(scoped, [F.desc(measure), "route"], n, within=["scope"])
-    return top.select("scope", "route", "sort_order", *PROFILE_COLUMNS)
+    listed = with_medians(top, labelled, "route")
+    return listed.select("scope", "route", "sort_order", *PROFILE_COLUMNS)
