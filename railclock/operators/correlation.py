@@ -17,6 +17,7 @@ _MOMENTS_SCHEMA = (
     "squares_a double, squares_b double, products double, "
     "min_a double, min_b double, max_a double, max_b double"
 )
+_WITHIN_ONE = "if(abs(r) > 1, signum(r), r)"
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_a",
         "column_b",
         "coalesce(n_pairs, 0) AS n_pairs",
-        "if(abs(r) > 1 OR column_a = column_b, signum(r), r) AS r",
+        f"if(column_a = column_b, signum(r), {_WITHIN_ONE}) AS r",
     )
 
 
@@ -75,9 +76,15 @@ def rank_correlates(
     ``known_late`` marks the ``post_hoc`` columns, which cannot serve to predict the target.
     """
     features = [name for name in df.columns if name != target and name not in exclude]
-    matrix = correlation_matrix(df, [*features, target])
-    links = matrix.select(partner_of(target).alias("feature"), "r").where(
-        F.col("feature") != target
+    cells = ", ".join(f"{at}, double({quoted(name)})" for at, name in enumerate(features))
+    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    stacked = f"stack({len(features)}, {cells}) AS (at, x)"
+    links = (
+        df.selectExpr(f"double({quoted(target)}) AS y", stacked)
+        .selectExpr("at", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
+        .groupBy("at")
+        .agg(F.expr(f"if(max(x) > min(x) AND max(y) > min(y), {r}, NULL) AS r"))
+        .select(F.lit(features)[F.col("at")].alias("feature"), F.expr(f"{_WITHIN_ONE} AS r"))
     )
     ranked = rank_groups(links, strongest_first("feature"))
     return ranked.withColumn("known_late", F.col("feature").isin(*post_hoc))
