@@ -84,8 +84,9 @@ def pivot_trips(
     return groups.agg(*map(F.expr, firsts), *extra)
 
 
-def complete_trips(paired: DataFrame, wide: bool = False) -> DataFrame:
+def pair_endpoints(endpoints: DataFrame, wide: bool = False) -> DataFrame:
     """The rows of ``pivot_trips`` that have both ends. The distance is the arrival's reading."""
+    paired = pivot_trips(endpoints, WIDE_END_FIELDS if wide else END_FIELDS)
     distance = F.col("arr_distance") if wide else whole_metres("arr_distance")
     trips = paired.where(HAS_BOTH_ENDS).withColumn("distance_m", distance)
     return trips.select(*(schemas.WIDE_BASE_TRIPS if wide else schemas.BASE_TRIPS))
@@ -97,8 +98,7 @@ def build_trips(events: DataFrame, wide: bool = False) -> DataFrame:
     The ``wide`` variant also requires and keeps the type of point at each end, and keeps the
     fraction of the distance. Loops, and trips that arrive before they leave, stay in.
     """
-    endpoints = tag_endpoints(events, required_columns(wide))
-    return complete_trips(pivot_trips(endpoints, WIDE_END_FIELDS if wide else END_FIELDS), wide)
+    return pair_endpoints(tag_endpoints(events, required_columns(wide)), wide)
 
 
 def add_trip_features(trips: DataFrame) -> DataFrame:

@@ -24,9 +24,16 @@ REPORT_LOOKUPS = (
 )
 
 
-def archive_stop_events(archive: Tables, input_dir: str, units: Sequence[Unit]) -> None:
+def archive_stop_events(
+    archive: Tables,
+    input_dir: str,
+    units: Sequence[Unit],
+    exact: bool = False,
+    line_breaks: bool = False,
+) -> None:
     """Store yearly CSV files uncleaned and with all their columns, for audits and stop delays."""
-    events = read_stop_events(archive.spark, input_dir, units, list(layouts.STOP_EVENTS.headers))
+    columns = list(layouts.STOP_EVENTS.headers)
+    events = read_stop_events(archive.spark, input_dir, units, columns, exact, line_breaks)
     archive.replace("stop_events", events, units)
 
 

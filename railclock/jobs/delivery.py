@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.datasets.trips import clean_trips
-from railclock.jobs.journal import MergeJournal
+from railclock.jobs.journal import REPLACED, MergeJournal
+from railclock.operators.joins import broadcast_if_small
 from railclock.schemas import TRIP_KEY
 from railclock.sources.files import join_path
 from railclock.sources.lines import LINE_COLUMNS, OK, file_headers, parse_lines, read_delivery
@@ -56,9 +57,10 @@ def merge_delivery(
 def merge_trips(clean: Tables, delivered: DataFrame) -> DataFrame:
     """Upsert whole trips by their key, and return each key's ``outcome``: replaced or added.
 
-    Only the services and years that receive trips are rewritten. Their new content goes to a
-    journal first and is copied into the table from there, so no stored trip is lost if the job
-    stops while partitions are being swapped: the next job finishes the copy before it begins.
+    Only the services and years that receive trips are read, once, and a small delivery is joined
+    to them without a shuffle. Their new content goes to a journal first and is copied into the
+    table from there, so no stored trip is lost if the job stops while partitions are being swapped:
+    the next job finishes the copy before it begins.
     """
     journal = MergeJournal(clean)
     journal.publish_pending()
@@ -66,10 +68,10 @@ def merge_trips(clean: Tables, delivered: DataFrame) -> DataFrame:
     delivered = materialize(delivered, "delivered")
     stored = only_units(clean.read_stored("trips"), units_in(delivered))
     key = list(TRIP_KEY)
-    replaced = stored.join(delivered, key, "left_semi").selectExpr(*key, "'replaced' AS outcome")
-    incoming = delivered.join(replaced, key, "left").fillna("added", subset=["outcome"])
-    kept = stored.join(delivered, key, "left_anti").withColumn("outcome", F.lit("kept"))
+    keys = broadcast_if_small(delivered.selectExpr(*key, f"'{REPLACED}' AS fate"))
+    marked = stored.join(keys, key, "left").fillna("kept", subset=["fate"])
 
-    merged = journal.record(kept.unionByName(incoming))
+    merged = journal.record(marked.unionByName(delivered.withColumn("fate", F.lit("added"))))
     journal.publish_pending()
-    return merged.where("outcome != 'kept'").select(*key, "outcome")
+    outcome = F.expr(f"if(bool_or(fate = '{REPLACED}'), 'replaced', 'added') AS outcome")
+    return merged.where("fate != 'kept'").groupBy(*key).agg(outcome)

@@ -1,65 +1,19 @@
 """A load of many yearly files that can stop at any moment and carry on later."""
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from railclock.datasets.tables import Tables
-from railclock.jobs.trip_load import UnitLoad, load_trips
+from railclock.jobs.ledger import LoadLedger
+from railclock.jobs.trip_load import UnitLoad, load_on_record
 from railclock.operators.profiles import late_counts, late_rates
 from railclock.schemas import UNIT
-from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.units import Unit
 
 
-class FinishedUnit(NamedTuple):
-    """How many stop events a loaded unit had, and which run loaded it."""
-
-    n_events: int
-    last_run: int
-
-
-class LoadLedger:
-    """The lasting record of loaded units, kept as numbered notes that are only ever added.
-
-    A unit is noted as begun before its trips are touched and as finished after they are written,
-    so one that was cut short counts as unfinished even if an earlier run had completed it.
-    """
-
-    def __init__(self, clean: Tables):
-        self._folder = join_path(clean.folder, "trips_ledger")
-        self._files = Files(clean.spark, self._folder)
-
-    def begin_run(self) -> int:
-        """Give out the next run number, counting from 1."""
-        run = 1 + max((note["run"] for note in self._notes()), default=0)
-        self.append(run, {})
-        return run
-
-    def append(self, run: int, events_by_unit: Mapping[Unit, int | None]) -> None:
-        """Note units as finished with so many events or, for None, as begun."""
-        name = f"{len(self._files.names(self._folder)):08d}.json"
-        note = {"run": run, "units": [[*unit, n] for unit, n in events_by_unit.items()]}
-        self._files.publish_line(join_path(self._folder, name), json.dumps(note))
-
-    def finished(self) -> dict[Unit, FinishedUnit]:
-        """The units whose latest note says that they are finished."""
-        latest = {
-            Unit(service, year): FinishedUnit(n_events, note["run"])
-            for note in self._notes()
-            for service, year, n_events in note["units"]
-        }
-        return {unit: state for unit, state in latest.items() if state.n_events is not None}
-
-    def _notes(self) -> list[dict]:
-        paths = (join_path(self._folder, name) for name in self._files.names(self._folder))
-        return [json.loads(self._files.first_line(path)) for path in paths]
-
-
 def resume_load(
     read_events: Callable[[Sequence[Unit]], DataFrame],
     clean: Tables,
@@ -79,10 +33,7 @@ def resume_load(
 
     run, loads = ledger.begin_run(), []
     for batch, events in inputs.items():
-        ledger.append(run, dict.fromkeys(batch))
-        finished = load_trips(events, clean, batch)
-        ledger.append(run, {load.unit: load.rows_read for load in finished})
-        loads += finished
+        loads += load_on_record(events, clean, batch, run)
     return loads
 
 

@@ -4,8 +4,10 @@ Spark's CSV reader pads, cuts or skips bad lines without saying which. Here ever
 status, so that the bad ones can be set aside and sent back to the publisher.
 """
 
+import logging
 import re
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,9 @@ from railclock.sources import layouts
 from railclock.sources.csv_files import NULL_TOKENS
 from railclock.sources.files import Files, join_path
 from railclock.sources.scratch import materialize
-from railclock.sources.yearly_files import POSITION_BITS, position_in_file
+from railclock.sources.yearly_files import POSITION_SLACK, position_in_file
+
+log = logging.getLogger(__name__)
 
 OK = "ok"
 BAD_HEADER = "bad_header"
@@ -35,18 +39,26 @@ _FORMATS = {"date": rf"\A{_DATE}\z", "timestamp_ntz": rf"\A{_DATE}[ T]\d\d:\d\d:
 
 _TYPED_COLUMNS = tuple(name for name in REQUIRED_COLUMNS if STOP_EVENTS[name] != "string")
 
-_DELIVERED_FILE = r"^([A-Za-z0-9]+)_annuel_([0-9]{4})[A-Za-z0-9_-]*\.csv$"
+_DELIVERED_FILE = r"^([A-Za-z0-9]+)_annuel_([0-9]{4})[A-Za-z0-9_.-]*\.csv(\.gz)?$"
+
+# Yearly files of 1984 to 2047 number their rows from twice this on; deliveries start below it.
+_DELIVERY_STARTS = 2**61
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``<service>_annuel_<year>*.csv`` in a folder, ordered by file name."""
-    names = [name for name in Files(spark, folder).names(folder) if re.match(_DELIVERED_FILE, name)]
-    if not names:
-        raise FileNotFoundError(f"No stop-event file in {folder}")
-    file_name = F.col("_metadata.file_name")
-    file_number = recode(file_name, {name: number for number, name in enumerate(names)})
-    line_order = F.shiftleft(file_number.cast("bigint"), POSITION_BITS) + position_in_file()
-    return spark.read.text([join_path(folder, name) for name in names]).select(
+    """The lines of every ``<service>_annuel_<year>*.csv[.gz]`` in a folder, ordered by file name.
+
+    Any other file is refused, so that none is overlooked. Where the numbering of the lines starts
+    follows from a hash of the content: a delivery always gets the same range, and others their own.
+    """
+    files = Files(spark, folder)
+    paths = {name: join_path(folder, name) for name in _delivered_names(files, folder)}
+    text, file_name = spark.read.text(list(paths.values())), F.col("_metadata.file_name")
+    (content,) = text.agg(F.sum(F.xxhash64(file_name, "value").cast("decimal(20, 0)"))).first()
+    spans = (files.size(path) + POSITION_SLACK for path in paths.values())
+    starts = accumulate(spans, initial=int(content or 0) % _DELIVERY_STARTS)
+    line_order = recode(file_name, dict(zip(paths, starts))) + position_in_file()
+    return text.select(
         line_order.alias("line_order"),
         file_name.alias("file_name"),
         F.regexp_extract(file_name, _DELIVERED_FILE, 1).alias("service"),
@@ -118,6 +130,20 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     )
 
 
+def _delivered_names(files: Files, folder: str) -> list[str]:
+    names = []
+    for name in files.names(folder):
+        if files.is_folder(join_path(folder, name)):
+            log.warning("%s is a folder and no part of the delivery in %s", name, folder)
+        elif re.match(_DELIVERED_FILE, name):
+            names.append(name)
+        else:
+            raise ValueError(f"{name} in {folder} is not named <service>_annuel_<year>*.csv[.gz]")
+    if not names:
+        raise FileNotFoundError(f"No stop-event file in {folder}")
+    return names
+
+
 def _split_record(line: Column) -> Column:
     """The still quoted fields of a record.
 
