@@ -90,6 +90,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller itself has written in this run."""
+        self._system.delete(self._path(path), True)
+
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Create a uniquely named folder that is removed when the application exits."""
         path = join_path(parent, f"{label}-{uuid.uuid4().hex}")

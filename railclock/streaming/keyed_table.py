@@ -1,8 +1,9 @@
-"""A Parquet table that a stream can upsert into at a cost set by the batch, not by the table."""
+"""A Parquet table that a stream can upsert into at a cost set by the change, not by the table."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from railclock.sources.files import Files, join_path
 from railclock.sources.literals import literal_table
 from railclock.sources.parquet import is_complete, write_table
 
-_PART = re.compile(r"(changes|snapshot)-(\d+)")
+_PART = re.compile(r"(changes|compacted)-(\d+)")
 
 
 @dataclass(frozen=True)
@@ -20,57 +21,87 @@ class KeyedTable:
     """Each batch writes its changed rows to a folder of its own; a key's newest row is current.
 
     A batch that Spark replays overwrites its own folder, so it counts once, and a half-written
-    folder is ignored. Every ``snapshot_every`` batches the current rows are written out whole,
-    which bounds the work of readers. Rows that fail ``keep`` count as deleted. Keys are not null.
-    Files are sorted by ``cluster_by``, so that a reader who filters on it can skip most of them.
+    folder is ignored. Keys are not null, and one of them, ``dated_by``, gives each row its day.
+    Every ``compact_every`` batches, the days that have changed are written anew, which bounds the
+    work of readers; all other days stay where they are. Rows that fail ``keep`` count as deleted.
     """
 
     spark: SparkSession
     folder: str
     schema: Schema
     key: Sequence[str]
+    dated_by: str
     keep: str = "true"
-    snapshot_every: int = 50
-    cluster_by: str | None = None
+    compact_every: int = 50
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch that has one row per changed key, and return those rows as stored."""
-        if self.cluster_by:
-            changes = changes.sortWithinPartitions(self.cluster_by)
         stored = self._write("changes", changes, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._write_snapshot(stored, batch_id)
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a batch."""
-        snapshot, changes = self._live_parts(before)
-        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(stored, batch_id)
+            self._retire_own_parts()
+        return self._scan([stored]).drop("batch_id")
+
+    def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ``before`` a batch, of some or all days."""
+        compacted, changes = self._live_parts(before)
         changed = self._scan(changes)
-        rows = changed.withColumn("age", newest).where("age = 1").drop("age")
-        if snapshot:
-            rows = rows.unionByName(self._scan(snapshot).join(changed, list(self.key), "left_anti"))
-        return rows.where(self.keep).select(*self.schema)
+        if days is not None:
+            changed = changed.where(F.col(self.dated_by).cast("date").isin(list(days)))
+            compacted = {day: compacted[day] for day in days if day in compacted}
+        return self._merged(compacted.values(), changed).where(self.keep)
+
+    def days_in(self, rows: DataFrame) -> list[date]:
+        """The days that some rows fall on; the calendar bounds their number."""
+        return [day for (day,) in rows.selectExpr(f"date({self.dated_by})").distinct().collect()]
 
     def superseded(self) -> list[str]:
-        """Folders that neither readers nor a replayed batch need, for a retention policy."""
-        parts = self._parts(before=None)
-        snapshot, _ = self._live_parts(before=max((batch for batch, _, _ in parts), default=0))
-        covered = max((batch for batch, _, path in parts if path in snapshot), default=-1)
-        return [path for batch, _, path in parts if batch <= covered and path not in snapshot]
-
-    def _write_snapshot(self, latest: DataFrame, batch_id: int) -> None:
-        older = self.read(before=batch_id).join(latest, list(self.key), "left_anti")
-        rows = older.unionByName(latest).where(self.keep)
-        if self.cluster_by:
-            rows = rows.orderBy(self.cluster_by, *self.key)
-        self._write("snapshot", rows, batch_id)
-
-    def _write(self, kind: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        versioned = rows.selectExpr(*self.schema, f"{batch_id}L AS batch_id")
+        """Folders that neither readers nor a replayed batch need.
+
+        A running stream removes those that it wrote itself, one compaction after it replaced them.
+        What earlier runs left is for the owner's retention policy.
+        """
+        files, parts = Files(self.spark, self.folder), self._parts(before=None)
+        latest = max((batch for batch, _, _ in parts), default=0)
+        compacted, changes = self._live_parts(before=latest)
+        needed, unused = {*compacted.values(), *changes}, []
+        for batch, kind, path in parts:
+            days = files.names(path) if kind == "compacted" else ()
+            inside = [join_path(path, name) for name in days]
+            if batch < latest and path not in needed:
+                stale = [each for each in inside if each not in needed]
+                unused += [path] if stale == inside else stale
+        return unused
+
+    def _merged(self, compacted: Collection[str], changed: DataFrame) -> DataFrame:
+        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+        rows = changed.withColumn("age", newest).where("age = 1").drop("age")
+        if compacted:
+            older = self._scan(list(compacted)).where(self.keep)
+            rows = rows.unionByName(older.join(changed, list(self.key), "left_anti"))
+        return rows.select(*self.schema)
+
+    def _compact(self, latest: str, batch_id: int) -> None:
+        """Newly deleted rows are written too, so that a day left empty still gets its folder."""
+        compacted, changes = self._live_parts(before=batch_id)
+        changed = self._scan([*changes, latest])
+        touched = [compacted[day] for day in self.days_in(changed) if day in compacted]
+        self._write("compacted", self._merged(touched, changed), batch_id, ["day"])
+
+    def _retire_own_parts(self) -> None:
+        files = Files(self.spark, self.folder)
+        for path in self.superseded():
+            if self._written & {path, path.rpartition("/")[0]}:
+                files.remove(path)
+                self._written.discard(path)
+
+    def _write(self, kind: str, rows: DataFrame, batch_id: int, by: Sequence[str] = ()) -> str:
+        day = (f"date({self.dated_by}) AS {name}" for name in by)
         path = join_path(self.folder, f"{kind}-{batch_id:010d}")
-        write_table(versioned, path)
-        return self._scan([path]).drop("batch_id")
+        write_table(rows.selectExpr(*self.schema, f"{batch_id}L AS batch_id", *day), path, by)
+        self._written.add(path)
+        return path
 
     def _parts(self, before: int | None) -> list[tuple[int, str, str]]:
         names = Files(self.spark, self.folder).names(self.folder)
@@ -78,19 +109,21 @@ class KeyedTable:
         parts = ((int(part[2]), part[1], join_path(self.folder, part[0])) for part in found)
         return sorted(part for part in parts if before is None or part[0] < before)
 
-    def _live_parts(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest complete snapshot, if any, and the complete changes since."""
-        files, changes = Files(self.spark, self.folder), []
-        for _, kind, path in reversed(self._parts(before)):
-            if not is_complete(files, path):
-                continue
-            if kind == "snapshot":
-                return [path], changes
-            changes.append(path)
-        return [], changes
+    def _live_parts(self, before: int | None) -> tuple[dict[date, str], list[str]]:
+        """Each day's newest complete folder, and the complete changes since the last compaction."""
+        files, days, changes = Files(self.spark, self.folder), {}, []
+        for _, kind, path in self._parts(before):
+            if kind == "changes":
+                changes.append(path)
+            elif is_complete(files, path):
+                changes = []
+                for name in files.names(path):
+                    days[date.fromisoformat(name.removeprefix("day="))] = join_path(path, name)
+        return days, [path for path in changes if is_complete(files, path)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = {**self.schema, "batch_id": "bigint"}
         if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+        reader = self.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*paths)

@@ -1,11 +1,10 @@
 """A stream of arrival delays per station and hour."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.functions.times import delay_minutes, hour_start
-from railclock.operators.dedup import distinct_stream
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.profiles import late_counts
 from railclock.schemas import STOP_EVENTS
@@ -30,21 +29,40 @@ _WINDOW = ("point_code", "window_start")
 
 def station_window_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The hourly windows that ``start_station_windows`` keeps."""
-    return KeyedTable(spark, join_path(folder, "station_windows"), STATION_WINDOWS, _WINDOW)
+    path = join_path(folder, "station_windows")
+    return KeyedTable(spark, path, STATION_WINDOWS, _WINDOW, "window_start")
 
 
 def start_station_windows(feed: Feed) -> StreamingQuery:
-    """Count each arrival once, in the hour in which it was observed, however late its record."""
-    records = feed.read(STOP_EVENTS).where("event_type = 'A'").select(*ARRIVAL_KEY)
+    """Count each arrival once, in the hour in which it was observed, however late its record.
+
+    The distinct arrivals are stored by day, and the windows that a batch touches are summed up
+    again from them. The stream itself therefore has no state that would grow.
+    """
+    columns = {name: STOP_EVENTS[name] for name in ARRIVAL_KEY}
+    folder = join_path(feed.folder, "arrivals")
+    arrivals = KeyedTable(feed.spark, folder, columns, ARRIVAL_KEY, "observed_at")
+    windows = station_window_table(feed.spark, feed.folder)
     timing = {
         "window_start": hour_start("observed_at"),
         "arr_delay": delay_minutes("scheduled_at", "observed_at"),
     }
-    arrivals = distinct_stream(drop_incomplete(records)).withColumns(timing)
-    windows = arrivals.groupBy(*_WINDOW).agg(
-        F.expr("count(*) AS n_arrivals"),
-        F.expr("avg(arr_delay) AS mean_delay"),
-        F.expr("max(arr_delay) AS max_delay"),
-        *late_counts([5]),
-    )
-    return feed.start_updates(windows, station_window_table(feed.spark, feed.folder).upsert)
+
+    def update(records: DataFrame, batch_id: int) -> None:
+        new = arrivals.upsert(records.distinct(), batch_id)
+        figures = (
+            arrivals.read(days=arrivals.days_in(new))
+            .withColumns(timing)
+            .groupBy(*_WINDOW)
+            .agg(
+                F.expr("count(*) AS n_arrivals"),
+                F.expr("avg(arr_delay) AS mean_delay"),
+                F.expr("max(arr_delay) AS max_delay"),
+                *late_counts([5]),
+            )
+        )
+        touched = new.withColumns(timing).select(*_WINDOW).distinct()
+        windows.upsert(figures.join(touched, list(_WINDOW), "left_semi"), batch_id)
+
+    records = feed.read(STOP_EVENTS).where("event_type = 'A'").select(*ARRIVAL_KEY)
+    return feed.start_updates(drop_incomplete(records), update)

@@ -19,6 +19,7 @@ from railclock.datasets.trips import (
 from railclock.operators.profiles import late_counts
 from railclock.schemas import LATE_THRESHOLDS, STOP_EVENTS, TRIP_KEY, TRIPS
 from railclock.sources.files import join_path
+from railclock.sources.scratch import cached
 from railclock.streaming.feed import Feed
 from railclock.streaming.keyed_table import KeyedTable
 
@@ -43,24 +44,22 @@ DAILY_PUNCTUALITY = {
 
 _DAY = ("service", "service_date")
 
-# Up to this many changed dates are listed in a filter that lets Parquet skip all other rows.
-_MOST_LISTED_DATES = 400
-
 
 def trip_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The clean trips that ``start_trips`` keeps."""
-    return KeyedTable(spark, join_path(folder, "trips"), TRIPS, GROUPING_KEY)
+    return KeyedTable(spark, join_path(folder, "trips"), TRIPS, GROUPING_KEY, "service_date")
 
 
 def open_trip_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The half trips that ``start_open_trips`` keeps."""
-    path = join_path(folder, "open_trips")
-    return KeyedTable(spark, path, OPEN_TRIPS, GROUPING_KEY, keep="missing_role IS NOT NULL")
+    path, is_open = join_path(folder, "open_trips"), "missing_role IS NOT NULL"
+    return KeyedTable(spark, path, OPEN_TRIPS, GROUPING_KEY, "service_date", keep=is_open)
 
 
 def daily_punctuality_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The figures per service and day that ``start_daily_punctuality`` keeps."""
-    return KeyedTable(spark, join_path(folder, "daily_punctuality"), DAILY_PUNCTUALITY, _DAY)
+    path = join_path(folder, "daily_punctuality")
+    return KeyedTable(spark, path, DAILY_PUNCTUALITY, _DAY, "service_date")
 
 
 def start_trips(feed: Feed) -> StreamingQuery:
@@ -80,7 +79,17 @@ def start_open_trips(feed: Feed) -> StreamingQuery:
         f"""CASE WHEN dep_order IS NULL THEN '{DEPARTURE}'
             WHEN arr_order IS NULL THEN '{ARRIVAL}' END AS missing_role""",
     )
-    return feed.start_updates(halves, open_trip_table(feed.spark, feed.folder).upsert)
+    listed = open_trip_table(feed.spark, feed.folder)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        """Most trips arrive whole. Never having been listed, they need no striking off."""
+        with cached(batch):
+            were_open = listed.read(before=batch_id, days=listed.days_in(batch))
+            marks = were_open.selectExpr(*GROUPING_KEY, "true AS was_open")
+            changes = batch.join(marks, list(GROUPING_KEY), "left")
+            listed.upsert(changes.where(f"was_open OR {listed.keep}"), batch_id)
+
+    return feed.start_updates(halves, update)
 
 
 def start_daily_punctuality(feed: Feed) -> StreamingQuery:
@@ -91,13 +100,13 @@ def start_daily_punctuality(feed: Feed) -> StreamingQuery:
     """
     columns = {**_KEY_COLUMNS, "arr_delay": "double"}
     folder = join_path(feed.folder, "delays")
-    delays = KeyedTable(feed.spark, folder, columns, GROUPING_KEY, cluster_by="service_date")
+    delays = KeyedTable(feed.spark, folder, columns, GROUPING_KEY, "service_date")
     days = daily_punctuality_table(feed.spark, feed.folder)
 
     def update(trips: DataFrame, batch_id: int) -> None:
         changed = delays.upsert(trips, batch_id)
         figures = (
-            _on_days_of(delays.read(), changed)
+            delays.read(days=delays.days_in(changed))
             .groupBy(*_DAY)
             .agg(
                 F.expr("count(*) AS n_trips"),
@@ -109,11 +118,3 @@ def start_daily_punctuality(feed: Feed) -> StreamingQuery:
         days.upsert(figures, batch_id)
 
     return feed.start_updates(clean_trips(feed.read(STOP_EVENTS)).select(*columns), update)
-
-
-def _on_days_of(trips: DataFrame, changed: DataFrame) -> DataFrame:
-    dates = changed.select("service_date").distinct()
-    listed = dates.take(_MOST_LISTED_DATES + 1)
-    if len(listed) > _MOST_LISTED_DATES:
-        return trips.join(dates, "service_date", "left_semi")
-    return trips.where(F.col("service_date").isin([row.service_date for row in listed]))

@@ -1,39 +1,13 @@
 """Streams, batch by batch: late and correcting rows, restarts, and replayed batches."""
 
 from datetime import date
-from itertools import count
-
-import pyarrow.parquet as pq
-import pytest
 
 from railclock import schemas
 from railclock.streaming import stations, trips, weather
-from railclock.streaming.feed import Feed
 from railclock.streaming.keyed_table import KeyedTable
 from railclock.streaming.replay import replay
-from tests.rows import arrival, arrow_table, departure, journey, only, stop_events, table, values
-
-
-class Rehearsal:
-    """Delivers one file at a time, starting the stream afresh for each."""
-
-    def __init__(self, spark, root, start, schema=schemas.STOP_EVENTS):
-        self._inbox, self._root, self._numbers = root / "inbox", root, count()
-        self._inbox.mkdir()
-        self._start, self._schema = start, schema
-        self.feed = Feed(spark, str(self._inbox), str(root), state_partitions=2)
-
-    def deliver(self, *rows):
-        path = self._inbox / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(self._schema, rows), path)
-        self._start(self.feed).awaitTermination()
-
-    def lose_last_commit(self):
-        """As if the job had died after writing a batch but before recording that it had."""
-        commits = self._root / "progress" / "commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
-            path.unlink()
+from tests.rehearsal import Rehearsal
+from tests.rows import arrival, departure, journey, only, stop_events, table, values
 
 
 def test_a_trip_is_paired_across_restarts_and_corrected_by_an_earlier_row(spark, tmp_path):
@@ -54,7 +28,13 @@ def test_an_open_trip_leaves_the_list_when_its_other_end_comes(spark, tmp_path):
     stored = trips.open_trip_table(spark, str(tmp_path))
     stream.deliver(departure(source_order=4), departure(source_order=3))
     assert values(stored.read(), "source_order", "missing_role", "n_rows") == [(3, "arrival", 2)]
-    stream.deliver(arrival(source_order=8))
+    whole = [{**row, "source_order": 20 + at} for at, row in enumerate(journey(2))]
+    stream.deliver(arrival(source_order=8), *whole)
+    assert stored.read().isEmpty()
+    written = spark.read.parquet(f"{stored.folder}/changes-0000000001")
+    assert values(written, "trip_id", "missing_role") == [("00000001", None)]
+    stream.lose_last_commit()
+    stream.deliver()
     assert stored.read().isEmpty()
 
 
@@ -71,6 +51,7 @@ def test_a_correction_takes_back_a_days_greatest_delay(spark, tmp_path):
 def test_an_arrival_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     stream = Rehearsal(spark, tmp_path, stations.start_station_windows)
     stream.deliver(arrival(300), departure())
+    stream.lose_last_commit()
     stream.deliver(arrival(300, engine="Y"), arrival(60))
     window = only(stations.station_window_table(spark, str(tmp_path)).read())
     assert (window["n_arrivals"], window["mean_delay"], window["n_late_5"]) == (2, 3, 1)
@@ -107,19 +88,51 @@ def test_a_replay_runs_several_batches_with_a_restart_and_restores_settings(spar
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("order", [None, "x"])
-def test_snapshots_and_half_written_folders_do_not_change_a_keyed_table(spark, tmp_path, order):
-    schema = {"key": "int", "x": "int"}
-    stored = KeyedTable(
-        spark, str(tmp_path), schema, ["key"], keep="x >= 0", snapshot_every=2, cluster_by=order
-    )
-    batches = [[(1, 1), (2, 1), (3, 1)], [(1, 2), (2, -1)], [(3, -1), (4, 3)], [(2, 4)]]
+def daily_table(spark, folder):
+    schema = {"on_day": "date", "x": "int"}
+    return KeyedTable(spark, str(folder), schema, ["on_day"], "on_day", "x >= 0", compact_every=2)
+
+
+def upsert(stored, batch_id, values_by_day):
+    rows = [(date(2024, 1, day), x) for day, x in values_by_day.items()]
+    stored.upsert(table(stored.spark, stored.schema, rows), batch_id)
+
+
+def content(rows):
+    return {day.day: x for day, x in values(rows)}
+
+
+def parts(folder):
+    """The folders that hold data, without the zeros and the year in their names."""
+    paths = {str(file.parent.relative_to(folder)) for file in folder.rglob("*.parquet")}
+    return sorted(path.replace("000000000", "").replace("day=2024-01-0", "") for path in paths)
+
+
+def test_compaction_replays_and_half_written_folders_do_not_change_a_keyed_table(spark, tmp_path):
+    stored = daily_table(spark, tmp_path)
+    batches = [{1: 1, 2: 1, 3: 1}, {1: 2, 2: -1}, {3: -1, 4: 3}, {2: 4}]
     for batch_id, rows in [*enumerate(batches), (3, batches[3])]:
-        stored.upsert(table(spark, schema, rows), batch_id)
-    assert values(stored.read(before=3)) == [(1, 2), (4, 3)]
-    assert stored.superseded() == [str(tmp_path / f"changes-{n:010d}") for n in (0, 1)]
+        upsert(stored, batch_id, rows)
+    assert content(stored.read(before=3)) == {1: 2, 4: 3}
 
     (tmp_path / "changes-0000000004").mkdir()
-    assert values(stored.read()) == [(1, 2), (2, 4), (4, 3)]
-    needed = {path.name for path in tmp_path.iterdir() if str(path) not in stored.superseded()}
-    assert needed == {"snapshot-0000000003", "changes-0000000004"}
+    (tmp_path / "compacted-0000000004" / "day=2024-01-01").mkdir(parents=True)
+    assert content(stored.read()) == {1: 2, 2: 4, 4: 3}
+    assert content(stored.read(days=[date(2024, 1, 2), date(2024, 1, 9)])) == {2: 4}
+
+
+def test_compaction_leaves_untouched_days_alone_and_retires_its_own_old_parts(spark, tmp_path):
+    stored = daily_table(spark, tmp_path)
+    for batch_id, rows in enumerate([{1: 0, 2: 0}, {2: 1}, {2: 2}, {2: 3}, {2: 4}, {3: 5}]):
+        upsert(stored, batch_id, rows)
+    assert content(stored.read()) == {1: 0, 2: 4, 3: 5}
+    left = ["changes-4", "changes-5", "compacted-1/1", "compacted-3/2"]
+    assert parts(tmp_path) == [*left, "compacted-5/2", "compacted-5/3"]
+
+    restarted = daily_table(spark, tmp_path)
+    upsert(restarted, 6, {3: 6})
+    upsert(restarted, 7, {1: 7})
+    assert content(restarted.read()) == {1: 7, 2: 4, 3: 6}
+    assert set(left) < set(parts(tmp_path))
+    unused = ["compacted-0000000003", "changes-0000000004", "changes-0000000005"]
+    assert restarted.superseded() == [str(tmp_path / name) for name in unused]
