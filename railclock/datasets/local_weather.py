@@ -2,25 +2,22 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.datasets.stations import station_positions
+from railclock.datasets.trips import GROUPING_KEY
 from railclock.datasets.weather import to_metric, usable_observations, weather_totals
-from railclock.functions.times import hour_of_day, hour_start
+from railclock.functions.measures import KMH_PER_KNOT, MM_PER_INCH, celsius
+from railclock.functions.times import hour_start
 from railclock.operators.joins import broadcast_if_small, join_to_groups
-from railclock.operators.nearest import nearest_site
+from railclock.operators.nearest import SiteIndex
 from railclock.parallel import side_by_side
 from railclock.sources.scratch import materialize
 
-# A site farther than this many degrees from a station says too little about its weather.
-MAX_DISTANCE = 0.5
-
-# The usual hours of a day's lowest and highest temperature.
-COLDEST_HOUR = 6
-WARMEST_HOUR = 15
+# A trip's daily weather is local only if it was measured within this many degrees of the station.
+LOCAL_DEGREES = 0.5
 
 
 def site_days(obs: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -30,26 +27,40 @@ def site_days(obs: DataFrame, measures: Sequence[str]) -> DataFrame:
     return readings.selectExpr("obs_date", "lat AS site_lat", "lon AS site_lon", *measures)
 
 
+def site_hours(hourly: DataFrame) -> DataFrame:
+    """Per lowland position and wall-clock ``hour``: mean temperature and rain, and peak gust."""
+    timed = usable_observations(hourly).where("read_at IS NOT NULL")
+    spot = [F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")]
+    return timed.groupBy(hour_start("read_at").alias("hour"), *spot).agg(
+        celsius(F.avg("temp_f")).alias("temperature_c"),
+        (F.avg("rain_in") * MM_PER_INCH).alias("rain_mm"),
+        (F.max("gust_kn") * KMH_PER_KNOT).alias("gust_kmh"),
+    )
+
+
 def attach_nearest_reading(
     rows: DataFrame,
     stations: DataFrame,
     readings: DataFrame,
     station: str,
     period: str,
-    within: float = MAX_DISTANCE,
+    within: float = math.inf,
 ) -> DataFrame:
-    """Add the reading of the site nearest each row's station among those with its ``period``.
+    """Add the nearest reading of each row's ``period``, and its ``site_distance`` in degrees.
 
     ``readings`` has one row per ``period``, ``site_lat`` and ``site_lon``. The search runs once
     per station and period, not per row. Rows without a placed station or a site keep nulls.
     """
-    stores = (partial(materialize, table, "nearest") for table in (rows, readings))
-    rows, readings = side_by_side(rows.sparkSession, *stores)
+    rows, index = side_by_side(
+        rows.sparkSession,
+        lambda: materialize(rows, "visits"),
+        lambda: SiteIndex.of(materialize(readings, "readings"), [period]),
+    )
     positions = station_positions(stations).withColumnRenamed("station_code", station)
     visits = rows.groupBy(station, period).agg(F.count("*").alias("n_visits"))
-    targets = visits.join(broadcast_if_small(positions), station, "left")
-    nearest = nearest_site(targets, readings, by=[period], within=within)
-    found = materialize(nearest.drop("lat", "lon"), "nearest")
+    nearest = index.nearest(visits.join(broadcast_if_small(positions), station, "left"), within)
+    distance = F.expr("hypot(lat - site_lat, lon - site_lon)")
+    found = materialize(nearest.withColumn("site_distance", distance).drop("lat", "lon"), "nearest")
     joined = join_to_groups(rows, found, [station, period], "n_visits", F.struct(*rows.columns))
     return joined.drop("n_visits")
 
@@ -63,45 +74,30 @@ def trips_with_local_weather(trips: DataFrame, stations: DataFrame, obs: DataFra
         readings.withColumnRenamed("obs_date", "service_date"),
         station="dest_code",
         period="service_date",
-    )
+        within=LOCAL_DEGREES,
+    ).drop("site_distance")
 
 
-def stops_with_hourly_readings(
-    stops: DataFrame, stations: DataFrame, hourly: DataFrame
+def stops_with_hourly_weather(
+    events: DataFrame, stations: DataFrame, hourly: DataFrame
 ) -> DataFrame:
-    """Each stop with the nearest of the readings per ``weather_hour``, site_lat and site_lon."""
-    timed = _stop_hours(stops)
-    return attach_nearest_reading(timed, stations, hourly, "point_code", "weather_hour")
-
-
-def stops_with_hourly_estimates(stops: DataFrame, stations: DataFrame, obs: DataFrame) -> DataFrame:
-    """Each stop with its hour's weather, estimated from the nearest site's summary of that day.
+    """Every stop with the readings of its hour at the nearest reporting site, however far that is.
 
-    For use where no hourly readings exist. Temperature follows a cosine between the day's
-    extremes, rain is spread evenly over the day, and the gust stays the day's peak.
+    A stop is the arrival and departure records of one trip and rank, whatever else they lack. Its
+    hour comes from the earliest observed time, else the estimated, else the scheduled one.
     """
-    stops = _stop_hours(stops).withColumn("obs_date", F.col("weather_hour").cast("date"))
-    readings = site_days(obs, ["min_c", "max_c", "rain_mm", "gust_kmh", "snow_cm"])
-    matched = attach_nearest_reading(stops, stations, readings, "point_code", "obs_date")
-
-    warming_hours = WARMEST_HOUR - COLDEST_HOUR
-    since_coldest = F.pmod(hour_of_day("weather_hour") - COLDEST_HOUR, 24)
-    phase = F.least(since_coldest / warming_hours, (24 - since_coldest) / (24 - warming_hours))
-    warmth = (1 - F.cos(phase * math.pi)) / 2
-    estimates = {
-        "temperature_c": F.col("min_c") + warmth * (F.col("max_c") - F.col("min_c")),
-        "rain_mm": F.col("rain_mm") / 24,
-    }
-    return matched.withColumns(estimates).drop("obs_date", "min_c", "max_c")
-
-
-def _stop_hours(stops: DataFrame) -> DataFrame:
-    return stops.select(
-        "stop_order",
-        "trip_id",
-        "service_date",
-        "point_code",
-        "is_call",
-        F.coalesce("in_delay", "out_delay").alias("delay"),
-        hour_start("observed_at").alias("weather_hour"),
+    times = (F.min(name) for name in ("observed_at", "estimated_at", "scheduled_at"))
+    stops = (
+        events.where("event_type IN ('A', 'D')")
+        .groupBy(*GROUPING_KEY, "point_rank")
+        .agg(
+            F.expr("min(source_order) AS stop_order"),
+            F.expr("min_by(point_code, source_order) AS point_code"),
+            hour_start(F.coalesce(*times)).alias("stop_hour"),
+        )
+        .select("stop_order", "trip_id", "point_rank", "point_code", "stop_hour")
     )
+    readings = site_hours(hourly).withColumnRenamed("hour", "stop_hour")
+    matched = attach_nearest_reading(stops, stations, readings, "point_code", "stop_hour")
+    site = ["site_lat", "site_lon", "site_distance"]
+    return matched.select(*stops.columns, *site, "temperature_c", "rain_mm", "gust_kmh")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.stations import station_regions
 from railclock.datasets.trips import GROUPING_KEY
-from railclock.functions.times import interval_minutes
+from railclock.functions.times import hour_of_day, interval_minutes
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.graph import spread_labels
 from railclock.schemas import STOP_DELAYS, TRIP_KEY
@@ -19,8 +19,9 @@ def stop_delays(events: DataFrame) -> DataFrame:
     """One row per trip and timing point, with its delays and the delay gained on the way there.
 
     ``in_delay`` and ``out_delay`` come from the first arrival and departure record; a pass counts
-    as both. ``is_call`` marks points where the train stops. The previous point is the one whose
-    rank is exactly one less, so a gap in the records leaves nulls. Trips need not be complete.
+    as both. ``dep_hour`` is the hour in which the train was seen to leave, and ``is_call`` marks
+    points where it stops. The previous point is the one whose rank is exactly one less, so a gap in
+    the records leaves nulls. Trips need not be complete.
     """
     needed = [*TRIP_KEY, "point_rank", "point_code", "scheduled_at", "observed_at"]
     order, kind = F.col("source_order"), F.col("event_type")
@@ -32,7 +33,7 @@ def stop_delays(events: DataFrame) -> DataFrame:
         .agg(
             F.min(order).alias("stop_order"),
             F.min_by("point_code", order).alias("point_code"),
-            F.min_by("observed_at", order).alias("observed_at"),
+            F.min_by(hour_of_day("observed_at"), F.when(kind != "A", order)).alias("dep_hour"),
             F.bool_or(kind.isin("A", "D")).alias("is_call"),
             F.min_by(late_by, F.when(kind != "D", order)).alias("late_in"),
             F.min_by(late_by, F.when(kind != "A", order)).alias("late_out"),

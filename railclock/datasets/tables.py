@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock import schemas
-from railclock.datasets.enrich import attach_stations, enrich_trips, weather_study_trips
+from railclock.datasets.enrich import (
+    WEATHER_YEARS,
+    attach_stations,
+    enrich_trips,
+    weather_study_trips,
+)
 from railclock.datasets.stations import build_stations
 from railclock.datasets.stops import stop_delays
 from railclock.datasets.trips import clean_trips
@@ -93,6 +98,14 @@ class Tables:
         holder = self._holder(name)
         return _table_path(holder.folder, name) if holder else None
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a stored table, or of just the files that a selection reads of it."""
+        holder, path = self._holder(name), self.find(name)
+        if holder.services is None and holder.years is None:
+            return Files(self.spark, path).size(path)
+        files = self.read(name).select("_metadata.file_path", "_metadata.file_size").distinct()
+        return files.agg(F.sum("file_size")).first()[0] or 0
+
     def read(self, name: str) -> DataFrame:
         """A table as it is stored or else, if it is a clean one, as the raw tables give it."""
         if holder := self._holder(name):
@@ -141,10 +154,16 @@ class Tables:
         """Trips with their stations, holiday flag and delay class."""
         return enrich_trips(self.read("trips"), self.read("stations"), self.read("holidays"))
 
-    def weather_trips(self) -> DataFrame:
-        """The trips of the weather study, with their destination region's weather."""
-        stations, weather = self.read("stations"), self.read("weather_daily")
-        return weather_study_trips(self.read("trips"), stations, weather)
+    def weather_trips(self, daily: DataFrame | None = None) -> DataFrame:
+        """The trips of the weather study, with their destination region's weather.
+
+        The study covers ``WEATHER_YEARS`` unless a selection names years of its own. The daily
+        weather is stored first, so that its own size decides whether it is broadcast.
+        """
+        daily = self.reusable("weather_daily") if daily is None else daily
+        selected = self._searched[0].years
+        years = (min(selected), max(selected)) if selected else WEATHER_YEARS
+        return weather_study_trips(self.read("trips"), self.read("stations"), daily, years)
 
     def _holder(self, name: str) -> Selection | None:
         for each in self._searched:

@@ -9,7 +9,7 @@ from railclock.datasets.label_maps import apply_label_map
 from railclock.functions.measures import metric_measures, weather_flags
 from railclock.operators.filters import drop_incomplete, null_sentinels
 from railclock.operators.joins import broadcast_if_small
-from railclock.operators.nearest import nearest_site
+from railclock.operators.nearest import SiteIndex
 from railclock.schemas import WEATHER_DAILY, WEATHER_FLAGS
 from railclock.sources.scratch import materialize
 
@@ -46,16 +46,20 @@ def distinct_sites(obs: DataFrame) -> DataFrame:
     return obs.groupBy("lat", "lon").agg(F.expr("count(*) AS n_obs"))
 
 
-def nearest_place(sites: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``place_id`` and ``area`` of the nearest place, however far; the lowest id wins ties."""
+def index_places(places: DataFrame) -> SiteIndex:
+    """The gazetteer made ready for searches; of places on one spot the lowest id counts."""
     spots = places.groupBy("lat", "lon").agg(
         F.expr("min(place_id) AS place_id"), F.expr("min_by(area, place_id) AS area")
     )
-    spots = spots.selectExpr("place_id", "area", "lat AS site_lat", "lon AS site_lon")
-    return nearest_site(sites, spots).drop("site_lat", "site_lon")
+    return SiteIndex.of(spots.selectExpr("place_id", "area", "lat AS site_lat", "lon AS site_lon"))
+
+
+def nearest_place(sites: DataFrame, places: SiteIndex) -> DataFrame:
+    """Add ``place_id`` and ``area`` of the nearest place, however far; the lowest id wins ties."""
+    return places.nearest(sites).drop("site_lat", "site_lon")
 
 
-def site_regions(obs: DataFrame, places: DataFrame, label_maps: DataFrame) -> DataFrame:
+def site_regions(obs: DataFrame, places: SiteIndex, label_maps: DataFrame) -> DataFrame:
     """The region of every position in ``usable_observations``; null for those abroad."""
     located = nearest_place(distinct_sites(obs), places)
     named = apply_label_map(located, label_maps, "area", "area", "region_name")
@@ -103,5 +107,5 @@ def build_weather(obs: DataFrame, places: DataFrame, label_maps: DataFrame) -> D
     scan straight into the aggregation.
     """
     usable = usable_observations(obs)
-    sites = materialize(site_regions(usable, places, label_maps), "sites")
+    sites = materialize(site_regions(usable, index_places(places), label_maps), "sites")
     return regional_daily_weather(usable, sites)

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def store_features(tables: Tables, output_dir: str) -> DataFrame:
     """Write the feature table, divided by split, and return it as stored."""
-    lookups = map(tables.read, ("stations", "weather_daily", "holidays"))
+    lookups = tables.read("stations"), tables.reusable("weather_daily"), tables.read("holidays")
     features = feature_table(tables.read("trips"), *lookups)
     path = join_path(output_dir, "features.parquet")
     return write_table(features, path, ["split"], rebalance=False)

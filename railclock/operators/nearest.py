@@ -1,82 +1,106 @@
 """An exact nearest-neighbour join on latitude and longitude, built from equi-joins on grids.
 
-One fixed grid would pair every target in a crowded cell with every site in it. So the join uses
-grids of several widths, in two steps:
-
-1. Each target looks at one site in its own cell of every grid. The closest of these few bounds
-   the distance to its true nearest site.
-2. The target searches the cells within that bound, on the finest grid where they number nine at
-   most. Where sites crowd, the bound is short and the cells are small.
+The sites are summed up in nested cells, each with the tight box around its sites. A target descends
+from the coarse cells to the fine ones. Every side of a box touches a site, so each box promises a
+site within some distance, and a box that lies wholly beyond the best promise is never opened. That
+leaves a few cells per grid, whether the target lies among the sites or far from all of them.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.filters import drop_incomplete
 from railclock.operators.joins import broadcast_if_small
-
-# Cell widths in degrees. The last grid is a single cell, so every target gets a bound.
-_WIDTHS = (*(4.0**power for power in range(-4, 4)), float("inf"))
-
-# Widens the searched square a little, so that floating-point error cannot cut off a tie.
-_SLACK = "1e-9d"
-
-_SQUARED_DISTANCE = "(lat - site_lat) * (lat - site_lat) + (lon - site_lon) * (lon - site_lon)"
+from railclock.sources.scratch import materialize
+
+# Cell widths in degrees, from the whole world down.
+_WIDTHS = (math.inf, 8, 1, 1 / 8, 1 / 64)
+
+
+def _squared(north: str, east: str) -> str:
+    return f"({north}) * ({north}) + ({east}) * ({east})"
+
+
+_TO_SITE = _squared("lat - site_lat", "lon - site_lon")
+_TO_BOX = _squared(
+    "greatest(box.south - lat, lat - box.north, 0)", "greatest(box.west - lon, lon - box.east, 0)"
+)
+_LAT_GAPS = "(abs(lat - box.south), abs(lat - box.north))"
+_LON_GAPS = "(abs(lon - box.west), abs(lon - box.east))"
+_PROMISES = ", ".join(
+    _squared(one + _LAT_GAPS, other + _LON_GAPS)
+    for one, other in (("least", "greatest"), ("greatest", "least"))
+)
+
+
+@dataclass(frozen=True)
+class SiteIndex:
+    """Sites, placed by ``site_lat`` and ``site_lon``, and the stored boxes inside each cell."""
+
+    sites: DataFrame
+    cells: DataFrame
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, sites: DataFrame, by: Sequence[str] = ()) -> Self:
+        """Index sites that come one to a spot; only rows that agree on ``by`` will be compared."""
+        sites = drop_incomplete(sites, ["site_lat", "site_lon", *by])
+        nested = ", ".join(_cell(width) for pair in pairwise(_WIDTHS) for width in pair)
+        box = """struct(inner_cell, min(site_lat) AS south, max(site_lat) AS north,
+            min(site_lon) AS west, max(site_lon) AS east) AS box"""
+        cells = (
+            sites.selectExpr("*", f"stack({len(_WIDTHS) - 1}, {nested}) AS (cell, inner_cell)")
+            .groupBy(*by, "cell", "inner_cell")
+            .agg(F.expr(box))
+            .groupBy(*by, "cell")
+            .agg(F.expr("collect_list(box) AS boxes"))
+        )
+        return cls(broadcast_if_small(sites), broadcast_if_small(materialize(cells, "cells")), by)
+
+    def candidates(self, targets: DataFrame, within: float = math.inf) -> DataFrame:
+        """Each target with the sites of every fine cell that may hold its nearest one."""
+        place = [*self.by, "cell"]
+        world = "if(lat + lon IS NULL, NULL, 0L) AS cell"
+        reached = targets.selectExpr("*", world, f"double('{within**2}') AS bound")
+        tightened = f"aggregate(boxes, bound, (best, box) -> least(best, {_PROMISES}))"
+        opened = f"explode_outer(filter(boxes, box -> {_TO_BOX} <= bound).inner_cell) AS cell"
+        for _ in _WIDTHS[1:]:
+            inside = reached.join(self.cells, place, "left").withColumn("bound", F.expr(tightened))
+            reached = inside.select(*targets.columns, "bound", F.expr(opened))
+        sites = self.sites.withColumn("cell", F.expr(_cell(_WIDTHS[-1])))
+        return reached.join(sites, place, "left")
+
+    def nearest(self, targets: DataFrame, within: float = math.inf) -> DataFrame:
+        """Give each distinct target, placed by ``lat`` and ``lon``, its nearest site's columns.
+
+        Distance is the straight line in degrees. Ties go to the site that sorts first, column by
+        column. A target with no site, or none ``within`` the limit, keeps its row with nulls.
+        """
+        payload = [name for name in self.sites.columns if name not in self.by]
+        site = f"struct({_TO_SITE} AS squared_distance, {', '.join(payload)})"
+        return (
+            self.candidates(targets, within)
+            .groupBy(*targets.columns)
+            .agg(F.expr(f"min(if({_TO_SITE} <= bound, {site}, NULL)) AS nearest"))
+            .select(*targets.columns, *(f"nearest.{name}" for name in payload))
+        )
 
 
 def nearest_site(
     targets: DataFrame, sites: DataFrame, by: Sequence[str] = (), within: float | None = None
 ) -> DataFrame:
-    """Give each distinct row of ``targets`` the columns of its nearest row of ``sites``.
-
-    Targets are placed by ``lat`` and ``lon``, and sites by ``site_lat`` and ``site_lon``; distance
-    is the straight line in degrees. Only rows that agree on the ``by`` columns are compared. Ties
-    go to the site that sorts first, column by column. A target with no site, or none ``within``
-    the limit, keeps its row with nulls. Sites should come one to a spot.
-    """
-    widths = _WIDTHS if within is None else (within / 16, within / 4, within)
-    grids = "array({})".format(", ".join(f"double('{width}')" for width in widths))
-    limit = "double('inf')" if within is None else f"{float(within) ** 2}d"
-    cell = [*by, "width", "row", "col"]
-    payload = [name for name in sites.columns if name not in by]
-
-    placed = _on_grids(drop_incomplete(sites, ["site_lat", "site_lon", *by]), grids, "site_")
-    placed = broadcast_if_small(placed, growth=len(widths))
-    samples = placed.groupBy(*cell).agg(
-        F.expr("min(site_lat) AS site_lat"), F.expr("min_by(site_lon, site_lat) AS site_lon")
-    )
-    bounded = (
-        _on_grids(targets, grids)
-        .join(samples, cell, "left")
-        .groupBy(*targets.columns)
-        .agg(F.expr(f"least(min({_SQUARED_DISTANCE}), {limit}) AS bound"))
-    )
-
-    fitting = f"array_min(filter({grids}, width -> width * width >= bound))"
-    searched = (
-        bounded.selectExpr("*", f"{fitting} AS width", f"sqrt(bound) + {_SLACK} AS reach")
-        .selectExpr("*", f"explode_outer({_cells_in_reach('lat')}) AS row")
-        .selectExpr("*", f"explode_outer({_cells_in_reach('lon')}) AS col")
-    )
-    same_cell = [f"target.{name} = site.{name}" for name in cell]
-    match = F.expr(" AND ".join([*same_cell, f"{_SQUARED_DISTANCE} <= bound"]))
-    candidate = f"struct({_SQUARED_DISTANCE} AS squared_distance, {', '.join(payload)})"
-    return (
-        searched.alias("target")
-        .join(placed.alias("site"), match, "left")
-        .groupBy(*(f"target.{name}" for name in targets.columns))
-        .agg(F.expr(f"min(if(site_lat IS NULL, NULL, {candidate})) AS nearest"))
-        .select(*targets.columns, *(f"nearest.{name}" for name in payload))
-    )
-
-
-def _on_grids(points: DataFrame, grids: str, prefix: str = "") -> DataFrame:
-    return points.selectExpr("*", f"explode({grids}) AS width").selectExpr(
-        "*", f"floor({prefix}lat / width) AS row", f"floor({prefix}lon / width) AS col"
-    )
-
-
-def _cells_in_reach(axis: str) -> str:
-    return f"sequence(floor(({axis} - reach) / width), floor(({axis} + reach) / width))"
+    """``SiteIndex.nearest`` for sites that are searched only once."""
+    return SiteIndex.of(sites, by).nearest(targets, math.inf if within is None else within)
+
+
+def _cell(width: float) -> str:
+    """The number of a site's cell. Cells that shared one would merely be opened together."""
+    if width == math.inf:
+        return "0L"
+    return f"xxhash64({width}d, floor(site_lat / {width}d), floor(site_lon / {width}d))"

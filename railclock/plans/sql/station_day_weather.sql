@@ -1,11 +1,5 @@
--- uses: stations, lowland_observations
-WITH positions AS (
-    SELECT station_code, lat, lon
-    FROM stations
-    WHERE lat IS NOT NULL AND lon IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY lat, lon) = 1
-),
-readings AS (
+-- uses: station_positions, lowland_observations
+WITH readings AS (
     SELECT
         obs_date,
         lat AS site_lat,
@@ -24,7 +18,7 @@ neighbours AS (
         site_lat,
         site_lon,
         (lat - site_lat) * (lat - site_lat) + (lon - site_lon) * (lon - site_lon) AS squared
-    FROM positions
+    FROM station_positions
     JOIN (SELECT DISTINCT site_lat, site_lon FROM readings)
         ON site_lat BETWEEN lat - 1 AND lat + 1
 )

@@ -17,7 +17,7 @@ points AS (
         point_rank,
         min(source_order) AS stop_order,
         arg_min(point_code, source_order) AS point_code,
-        arg_min(observed_at, source_order) AS observed_at,
+        arg_min(hour(observed_at), source_order) FILTER (event_type IN ('D', 'P', 'I')) AS dep_hour,
         bool_or(event_type IN ('A', 'D')) AS is_call,
         arg_min(late, source_order) FILTER (event_type IN ('A', 'P', 'I')) AS late_in,
         arg_min(late, source_order) FILTER (event_type IN ('D', 'P', 'I')) AS late_out

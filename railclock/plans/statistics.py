@@ -47,4 +47,4 @@ def travel_advice(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Does it pay to travel in the morning, at weekends, over short distances, in mild weather?"""
     tables = Tables(spark, data_dir)
     trips = attach_dest_region(tables.read("trips"), tables.read("stations"))
-    return advice.travel_advice(attach_weather(trips, tables.read("weather_daily")))
+    return advice.travel_advice(attach_weather(trips, tables.reusable("weather_daily")))

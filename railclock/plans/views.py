@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets import enrich, local_weather, stops, trips, weather
+from railclock.datasets import enrich, gaps, local_weather, stops, trips, weather
 from railclock.datasets.tables import Source, Tables
 from railclock.jobs.archive import ensure_stored, export_table
 from railclock.schemas import UNIT, WEATHER_MEASURES
@@ -50,7 +50,8 @@ def weather_site_regions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every lowland weather site with the region of its nearest gazetteer place."""
     tables = Tables(spark, data_dir)
     obs = weather.usable_observations(tables.read("weather_obs"))
-    return weather.site_regions(obs, tables.read("places"), tables.read("label_maps"))
+    places = weather.index_places(tables.read("places"))
+    return weather.site_regions(obs, places, tables.read("label_maps"))
 
 
 def stop_delays(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -62,14 +63,18 @@ def stop_delays(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def stops_with_hourly_weather(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Every stop with the weather of that hour at that station, estimated from daily readings."""
+    """Every stop with the weather of that hour at the nearest reporting site, and its distance."""
     tables = Tables(spark, data_dir)
-    calls = tables.read("stop_delays").where("is_call")
-    return local_weather.stops_with_hourly_estimates(
-        calls, tables.read("stations"), tables.read("weather_obs")
+    return local_weather.stops_with_hourly_weather(
+        tables.read("stop_events"), tables.read("stations"), tables.read("weather_hourly")
     )
 
 
+def stop_times_fill(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The delays of unobserved stop events, interpolated beside the publisher's own estimates."""
+    return gaps.fill_missing_times(Tables(spark, data_dir).read("stop_events"))
+
+
 def point_regions_fill(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A region for every timing point, taken from the nearest listed station along the tracks."""
     tables = Tables(spark, data_dir)

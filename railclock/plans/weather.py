@@ -1,8 +1,12 @@
-"""What was the weather, and what did it do to the trains?"""
+"""What was the weather, and what did it do to the trains?
+
+Plans that match trips to their regional weather study 2022 to 2024, after the atypical traffic of
+the pandemic, unless a selection names other years.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.datasets.enrich import attach_dest_region, weather_study_trips
+from railclock.datasets.enrich import attach_dest_region
 from railclock.datasets.tables import Source, Tables
 from railclock.jobs.publish import publish_balanced_sample
 from railclock.operators.quantiles import numeric_summary
@@ -31,7 +35,7 @@ def weather_region_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Which regions have weather, for how many days and trips; exposes mismatched spellings."""
     tables = Tables(spark, data_dir)
     daily = tables.reusable("weather_daily")
-    trips = weather_study_trips(tables.read("trips"), tables.read("stations"), daily)
+    trips = tables.weather_trips(daily)
     return climate.weather_region_coverage(trips, daily, tables.read("departments"))
 
 

@@ -120,6 +120,13 @@ WEATHER_OBS = {
     "flags": "string",
 }
 
+WEATHER_HOURLY = {
+    "reading_order": "bigint",
+    "site_id": "string",
+    "read_at": "timestamp_ntz",
+    **dict.fromkeys(("lat", "lon", "elevation_m", "temp_f", "rain_in", "gust_kn"), "double"),
+}
+
 REGULARITY = {
     "month_start": "date",
     "service_scope": "string",
@@ -239,7 +246,7 @@ STOP_DELAYS = {
     **{name: STOP_EVENTS[name] for name in TRIP_KEY},
     "point_rank": "int",
     "point_code": "string",
-    "observed_at": "timestamp_ntz",
+    "dep_hour": "int",
     "is_call": "boolean",
     "in_delay": "double",
     "out_delay": "double",
@@ -251,6 +258,7 @@ TABLES: Mapping[str, Schema] = {
     "stop_events": STOP_EVENTS,
     "stop_event_lines": STOP_EVENT_LINES,
     "weather_obs": WEATHER_OBS,
+    "weather_hourly": WEATHER_HOURLY,
     "regularity": REGULARITY,
     "stations_raw": STATIONS_RAW,
     "extra_stations": EXTRA_STATIONS,

@@ -24,13 +24,14 @@ def start_weather(feed: Feed, places: DataFrame, label_maps: DataFrame) -> Strea
     that batch, so processing it twice changes nothing.
     """
     table = _weather_table(feed.spark, feed.folder)
+    gazetteer = weather.index_places(places)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        obs = weather.usable_observations(batch)
-        placed = weather.attach_site_region(obs, weather.site_regions(obs, places, label_maps))
+        obs = weather.usable_observations(batch).where("obs_date IS NOT NULL")
+        placed = weather.attach_site_region(obs, weather.site_regions(obs, gazetteer, label_maps))
         new = weather.weather_totals(placed, table.key).withColumn("n_new", F.col("n_obs"))
-        earlier = table.read(before=batch_id).withColumn("n_new", F.lit(0)).select(*new.columns)
-        merged = weather.merge_totals(new.union(earlier), table.key)
+        earlier = table.read(before=batch_id, days=table.days_in(obs)).withColumn("n_new", F.lit(0))
+        merged = weather.merge_totals(new.union(earlier.select(*new.columns)), table.key)
         table.upsert(weather.to_metric(merged.where("n_new > 0")), batch_id)
 
     return feed.start_updates(feed.read(WEATHER_OBS), update)
@@ -38,4 +39,5 @@ def start_weather(feed: Feed, places: DataFrame, label_maps: DataFrame) -> Strea
 
 def _weather_table(spark: SparkSession, folder: str) -> KeyedTable:
     columns = {**WEATHER_DAILY, **weather.TOTALS}
-    return KeyedTable(spark, join_path(folder, "weather_daily"), columns, weather.REGION_DAY)
+    path = join_path(folder, "weather_daily")
+    return KeyedTable(spark, path, columns, weather.REGION_DAY, "obs_date")

@@ -65,6 +65,7 @@ def write_odd_world(folder, seed: int = 1) -> None:
             for note in ("Grève", "Grève", "Été", "", None)
         ],
         "activity_ref": _spoil(rng, _register(rng), rate=0.1),
+        "weather_hourly": _spoil(rng, _hourly_readings(rng), keep=["site_id"]),
     }
     for name, rows in tables.items():
         write_parquet(folder, name, rows)
@@ -177,6 +178,26 @@ def _observations(rng):
     ]
 
 
+def _hourly_readings(rng):
+    spots = [(45.0, 2.0), (45.0, 2.5), (47.0, 2.25), (47.0, 2.25), (-30.0, 170.0), (99.99, 2.0)]
+    return [
+        {
+            "site_id": str(site),
+            "read_at": datetime(day.year, day.month, day.day, hour, rng.choice((0, 0, 59))),
+            "lat": lat,
+            "lon": lon,
+            "elevation_m": rng.choice((35.0, 35.0, 499.9, 500.0, 99.99)),
+            "temp_f": rng.choice((20.0, 41.0, 95.0, 9999.9)),
+            "rain_in": rng.choice((0.0, 0.25, 99.99)),
+            "gust_kn": rng.choice((5.0, 30.0, 999.9)),
+        }
+        for site, (lat, lon) in enumerate(spots)
+        for day in DAYS
+        for hour in range(24)
+        if rng.random() < 0.5
+    ]
+
+
 def _stations(rng):
     positions = {4: "inconnue", 5: "46.5", 6: " 46.25 ,2.5, 9", 7: "NaN, 2"}
     return [

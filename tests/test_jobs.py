@@ -1,5 +1,6 @@
 """Jobs that write: reruns, partial reloads, and recovery from a stop halfway."""
 
+import gzip
 import logging
 from datetime import date
 from functools import partial
@@ -8,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from railclock.datasets.tables import Tables
+from railclock.datasets.tables import Selection, Tables
 from railclock.errors import AuditError
-from railclock.jobs import delivery, journal, publish, resume, summaries
+from railclock.jobs import delivery, dimensions, journal, publish, resume, summaries, trip_load
 from railclock.jobs.normalize import gives_back, normalize_stop_events, restore_stop_events
 from railclock.jobs.trip_load import audit_trips, ingest_years, load_trips
 from railclock.schemas import REQUIRED_COLUMNS
+from railclock.sources import layouts
 from railclock.units import Unit, only_units
 from tests.rows import departure, journey, stop_events, trips_of, values, write_event_csv
 
@@ -80,7 +82,7 @@ def test_a_resumed_load_redoes_only_what_was_cut_short(spark, clean, monkeypatch
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(resume, "load_trips", write_half_and_stop)
+        patch.setattr(trip_load, "load_trips", write_half_and_stop)
         load(UNITS[1:2], reload=True)
 
     assert [done.unit for done in load(UNITS)] == UNITS[1:]
@@ -93,6 +95,88 @@ def test_a_resumed_load_redoes_only_what_was_cut_short(spark, clean, monkeypatch
     ]
 
 
+def test_a_plain_reload_that_is_cut_short_leaves_its_unit_unfinished(spark, clean, tmp_path):
+    path = tmp_path / UNITS[2].file_name
+    write_event_csv(path, journey(1))
+    run = partial(ingest_years, spark, str(tmp_path), clean.folder, ["slo"], [2024])
+    run()
+    assert values(resume.load_status(clean), "n_events", "n_trips") == [(2, 1)]
+    path.write_text(path.read_text()[:-100])
+    with pytest.raises(ValueError, match="broken record"):
+        run()
+    assert resume.load_status(clean).isEmpty()
+    assert clean.read("trips").count() == 1
+
+
+def test_line_breaks_in_values_are_refused_unless_asked_for(spark, clean, tmp_path):
+    rows = [*journey(1, origin_name="Paris\nEssai"), *journey(2), *journey(3, engine="NA")]
+    write_event_csv(tmp_path / UNITS[2].file_name, rows)
+    run = partial(ingest_years, spark, str(tmp_path), clean.folder, ["slo"], [2024])
+    with pytest.raises(ValueError, match="slo_annuel_2024.csv has a broken record.*line_breaks"):
+        run()
+    assert [(load.rows_read, load.trips_kept) for load in run(line_breaks=True)] == [(6, 2)]
+    assert [(load.rows_read, load.trips_kept) for load in run(exact=True)] == [(6, 3)]
+
+
+def test_an_impossible_date_is_refused_by_name(spark, clean, tmp_path):
+    write_event_csv(tmp_path / UNITS[2].file_name, journey(1, service_date="2023-02-30"))
+    with pytest.raises(ValueError, match="Cannot read 2023-02-30 as service_date"):
+        ingest_years(spark, str(tmp_path), clean.folder, ["slo"], [2024])
+
+
+def test_a_weather_load_leaves_other_years_alone_and_reports_its_regions(
+    spark, odd_dir, tmp_path, caplog
+):
+    caplog.set_level(logging.INFO, "railclock")
+    clean = Tables(spark, tmp_path / "clean", odd_dir)
+
+    def load(*readings):
+        lines = [f"1,Site,{year}-06-01,47,2,10,,{degrees},,,,," for year, degrees in readings]
+        header = ",".join(layouts.WEATHER_OBS.headers.values())
+        (tmp_path / "weather.csv").write_text("\n".join([header, *lines]))
+        return dimensions.ingest_weather(clean, str(tmp_path / "weather.csv"))
+
+    load((2023, 32), (2024, 32))
+    assert values(load((2024, 50)), "obs_date", "max_c") == [
+        (date(2023, 6, 1), 0),
+        (date(2024, 6, 1), 10),
+    ]
+    assert "Nord has weather on 2 days from 2023-06-01 to 2024-06-01" in caplog.text
+
+
+def test_a_selection_is_measured_by_its_own_files(spark, clean):
+    clean.write("trips", trips_of(spark, [in_year(year) for year in YEARS]))
+    own = sum(file.stat().st_size for file in data_files(clean.path("trips"), 2023))
+    assert Tables(spark, Selection(clean.folder, years=[2023])).stored_bytes("trips") == own
+
+
+def test_each_delivery_numbers_its_trips_in_a_lasting_range_of_its_own(spark, clean, tmp_path):
+    def merge(number):
+        folder = tmp_path / f"delivery {number}"
+        folder.mkdir(exist_ok=True)
+        write_event_csv(folder / "slo_annuel_2024.csv", journey(number))
+        delivery.merge_delivery(spark, str(folder), clean.folder, str(tmp_path / "screened"))
+        return values(clean.read("trips"), "dep_order")
+
+    merge(1)
+    orders = merge(2)
+    assert len(set(orders)) == 2
+    assert merge(1) == orders
+
+
+def test_every_delivered_file_is_merged_or_the_delivery_refused(spark, clean, tmp_path):
+    folder = tmp_path / "later"
+    folder.mkdir()
+    plain = folder / "slo_annuel_2024.v2.csv"
+    write_event_csv(plain, journey(1))
+    (folder / "ter_annuel_2024.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    merge = partial(delivery.merge_delivery, spark, str(folder), clean.folder, str(tmp_path))
+    assert values(merge(), "service", "outcome") == [("slo", "added"), ("ter", "added")]
+    (folder / "corrections.csv").write_bytes(plain.read_bytes())
+    with pytest.raises(ValueError, match="corrections.csv"):
+        merge()
+
+
 @pytest.fixture
 def corrections(spark, clean):
     clean.write("trips", trips_of(spark, [in_year(2022), in_year(2024, 1), in_year(2024, 2)]))

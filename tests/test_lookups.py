@@ -8,7 +8,6 @@ import pytest
 from railclock import schemas
 from railclock.datasets import calendars, enrich, local_weather
 from railclock.datasets.stations import build_stations, find_stations
-from railclock.datasets.stops import stop_delays
 from railclock.datasets.weather import build_weather
 from railclock.functions.bins import WEATHER_BINS
 from railclock.reports import weather_impact
@@ -139,23 +138,32 @@ def test_local_weather_comes_from_the_nearest_site_that_reported_that_day(spark,
     ]
 
 
-@pytest.fixture
-def stops(spark):
-    times = [datetime(2024, 3, 15, hour, 40) for hour in (6, 15)]
-    rows = [event("A", "000001", time, point_rank=rank) for rank, time in enumerate(times)]
-    return stop_delays(stop_events(spark, rows))
-
-
-def test_stops_take_the_reading_of_their_own_hour(spark, stops, stations):
-    columns = "weather_hour timestamp_ntz, site_lat double, site_lon double, temperature_c double"
-    readings = [(6, 45.2, 1.0), (6, 45.1, 2.0), (7, 45.0, 3.0), (15, 45.2, 4.0)]
-    hourly = [(datetime(2024, 3, 15, hour), lat, 2.0, value) for hour, lat, value in readings]
-    found = local_weather.stops_with_hourly_readings(stops, stations, table(spark, columns, hourly))
-    assert values(found, "stop_order", "temperature_c") == [(0, 2), (1, 4)]
-
+def test_every_stop_takes_its_own_hour_from_the_nearest_site_however_far(spark, stations):
+    def time(hour, minute=40):
+        return datetime(2024, 3, 15, hour, minute)
 
-def test_hourly_estimates_reach_the_days_extremes(spark, stops, stations):
-    obs = observations(spark, {"min_f": 32.0, "max_f": 50.0, "rain_in": 24.0})
-    found = local_weather.stops_with_hourly_estimates(stops, stations, obs)
-    assert values(found, "stop_order", "temperature_c") == [(0, 0), (1, 10)]
-    assert values(found, "rain_mm") == pytest.approx([25.4, 25.4])
+    unseen = {"observed_at": None}
+    rows = [
+        event("D", "000001", time(7), point_rank=1),
+        event("A", "000001", time(6), point_rank=1),
+        event("A", "000001", time(1), point_rank=2, estimated_at=time(7), **unseen),
+        event("A", "000001", time(8), trip_id=None, estimated_at=None, **unseen),
+        event("A", "000001", time(9), point_rank=4),
+        event("A", "unlisted", time(6), point_rank=5),
+        event("P", "000001", time(6), point_rank=6),
+    ]
+    readings = [(6, 45.5, 2, 14), (6, 45.25, 2, 32), (6, 45.25, 2, 50), (7, 45, 2, 9999.9)]
+    hourly = [
+        {"read_at": time(hour, 59), "lat": lat, "lon": lon, "elevation_m": 0, "temp_f": degrees}
+        for hour, lat, lon, degrees in [*readings, (8, 15, 42, 95)]
+    ]
+    found = local_weather.stops_with_hourly_weather(
+        stop_events(spark, rows), stations, table(spark, schemas.WEATHER_HOURLY, hourly)
+    )
+    assert values(found, "stop_order", "stop_hour", "site_distance", "temperature_c") == [
+        (0, time(6, 0), 0.25, 5),
+        (2, time(7, 0), 0, None),
+        (3, time(8, 0), 50, 35),
+        (4, time(9, 0), None, None),
+        (5, time(6, 0), None, None),
+    ]

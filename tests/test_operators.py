@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railclock.operators import dedup, filters, profiles, profiling, ranking
 from railclock.operators.encoding import ordinal_codes
 from railclock.operators.graph import spread_labels
-from railclock.operators.nearest import nearest_site
+from railclock.operators.nearest import SiteIndex, nearest_site
 from tests.rows import only, records, table, values
 
 
@@ -124,6 +124,14 @@ def test_nearest_site_equals_exhaustive_search(sliced_spark, by, within):
     assert values(found, "id", "site") == [*expected, (600, None)]
 
 
+@pytest.mark.parametrize("degrees_away", [2, 20, 100])
+def test_even_a_far_target_meets_only_a_few_sites(spark, degrees_away):
+    sites = spark.range(20_000).selectExpr("10 * rand(1) AS site_lat", "10 * rand(2) AS site_lon")
+    ring = (f"5 + {degrees_away} * sin(id) AS lat", f"5 + {degrees_away} * cos(id) AS lon")
+    met = SiteIndex.of(sites).candidates(spark.range(200).selectExpr("id", *ring))
+    assert max(values(met.groupBy("id").count(), "count")) < 100
+
+
 def test_labels_spread_to_any_depth(spark):
     chain = [(node, node + 1) for node in range(40)]
     links = table(spark, "source int, node int", [*chain, *((b, a) for a, b in chain), (50, 51)])

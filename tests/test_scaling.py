@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from railclock.datasets.tables import Tables
 from railclock.jobs.archive import build_clean_folder
-from railclock.operators import joins, ranking
+from railclock.jobs.trip_load import slim_events, trips_of_slim_events
+from railclock.operators import joins
 from railclock.operators.distributions import density, histogram
 from railclock.operators.encoding import ordinal_codes
 from railclock.operators.profiles import delay_counts, delay_profile, ranked_profile
 from railclock.operators.quantiles import with_running_counts
-from railclock.operators.ranking import sorted_slices
+from railclock.operators.ranking import number_rows, sorted_slices
 from railclock.plans import audits, geography, timing, views
 from railclock.plans.catalog import all_plans
 from railclock.reports.correlations import numeric_trips
 from railclock.sources.lines import parse_lines
 from railclock.sources.parquet import write_table
+from railclock.sources.scratch import cached
 from tests.comparison import assert_same_table, expected_table
 from tests.rows import records, values
 
@@ -165,21 +167,57 @@ def test_a_median_of_delays_that_all_differ_is_spread_over_tasks(sliced_spark):
         assert_same_table(found.select(*expected.columns).toArrow(), expected.toArrow())
 
 
-def test_a_ranking_of_very_many_groups_is_not_gathered(sliced_spark, explain, monkeypatch):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 100)
+def test_a_profile_starts_no_job_and_stores_nothing_whatever_its_size(spark):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+    trips = spark.range(10**12).selectExpr("id % 7 AS key", "sin(id) AS arr_delay")
+    assert ranked_profile(trips, "key", rank_by=5).inputFiles() == []
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+
+
+def test_a_ranking_of_very_many_groups_is_not_gathered(sliced_spark, explain):
     trips = sliced_spark.range(3000).selectExpr("id AS key", "id % 2 * 10d AS arr_delay")
-    ranked = ranked_profile(trips, "key", rank_by=5)
+    profile = delay_profile(trips, ["key"]).withColumn("report", F.lit(0))
+    ranked = number_rows(profile, [F.desc("late_rate_5"), "key"], "report", "sort_order", start=1)
     assert "SinglePartition" not in explain(ranked)
     late_first = [*range(1, 3000, 2), *range(0, 3000, 2)]
     assert values(ranked, "sort_order", "key") == list(enumerate(late_first, start=1))
 
 
+def test_a_top_list_takes_medians_of_its_winners_only(spark, clean_dir, explain):
+    plan = explain(all_plans()["worst_busy_stations"](spark, clean_dir), "formatted")
+    scans = re.findall(r"PushedFilters: (.*)", plan)
+    assert scans and all("In(dest_name" in pushed for pushed in scans)
+
+
+def test_correlates_of_one_target_stay_in_the_jvm(spark, clean_dir, explain):
+    assert "Arrow" not in explain(all_plans()["late_arrival_correlates"](spark, clean_dir))
+
+
+def test_a_load_sorts_only_the_endpoints(spark, sample_dir, explain):
+    with cached(slim_events(Tables(spark, sample_dir).read("stop_events"))) as slim:
+        plan = explain(trips_of_slim_events(slim))
+    assert shuffles(plan) == 1
+    assert plan.rindex("Sort") < plan.index("Filter isnotnull(endpoint")
+
+
+def test_daily_weather_is_broadcast_even_if_the_observations_are_large(
+    sliced_spark, sample_dir, clean_dir, tmp_path, explain, monkeypatch
+):
+    tables = Tables(sliced_spark, tmp_path, sample_dir)
+    obs = tables.read("weather_obs")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", obs.count())
+    tables.write("weather_obs", obs.union(obs))
+    tables.write("trips", Tables(sliced_spark, clean_dir).read("trips"))
+    assert not joins.is_small(tables.read("weather_obs"))
+    assert shuffles(explain(tables.weather_trips())) == 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["delays_by_operator", "dashboard_rollup", "stop_delays_by_region", "worst_train_numbers"],
 )
-def test_reports_are_the_same_when_sorted_in_slices(sliced_spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
+def test_reports_are_the_same_when_spread_over_many_tasks(sliced_spark, odd_dir, name):
     found = all_plans()[name](sliced_spark, odd_dir).toArrow()
     assert_same_table(found, expected_table(name, odd_dir))
 
