@@ -1,14 +1,15 @@
 """The delay tree in words that a traveller can read."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from railclock.functions.columns import recode
 from railclock.model.features import LABEL, TEST, TRAIN, WEATHER_FEATURES
 from railclock.model.tree import MISSING, LateModel
-from railclock.operators.ranking import rank_groups
+from railclock.operators.ranking import number_rows, rank_groups
 from railclock.sources.literals import literal_table
 
 EXPLANATION = {
@@ -20,6 +21,7 @@ EXPLANATION = {
     "n_train": "bigint",
     "n_test": "bigint",
     "test_rate": "double",
+    "rules": "string",
 }
 
 # Per feature, the values that a leaf takes in: above the first bound and up to the second.
@@ -51,18 +53,34 @@ _MEASURED = {
     "max_c": ("highest temperature", 1, " °C"),
 }
 
+# What to call a value of each feature that the tree knows only by its past late rate.
+_LEVELS = {
+    "dep_activity": "kind of train",
+    "origin_code": "origin",
+    "dest_code": "destination",
+    "dest_region": "region",
+}
+
 
-def explain_model(model: LateModel, rows: DataFrame) -> DataFrame:
-    """One row per rule, riskiest first, and one per feature, most important first.
+def explain_model(model: LateModel, rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The tree as rows of three kinds: ``rule``, ``feature`` and ``level``, the weightiest first.
 
     For a rule, ``weight`` is its share of the training trips and ``test_rate`` shows how it held
     up on the test trips. For a feature, ``weight`` is its share of what the tree explains.
+
+    Rules speak of past late rates. A level row lets a traveller look up theirs: it names a station,
+    region or kind of train, with its rate and the numbers of the ``rules`` that can apply to it.
     """
     spark = rows.sparkSession
+    found = leaves(model)
+    riskiest_first = sorted(range(len(found)), key=lambda leaf: -found[leaf][1])
     rules = literal_table(
         spark,
-        [(leaf, describe(bounds), rate) for leaf, (bounds, rate) in enumerate(leaves(model))],
-        {"leaf": "int", "description": "string", "late_probability": "double"},
+        [
+            (leaf, number, describe(found[leaf][0]), found[leaf][1])
+            for number, leaf in enumerate(riskiest_first, start=1)
+        ],
+        {"leaf": "int", "sort_order": "int", "description": "string", "late_probability": "double"},
     )
     evidence = (
         model.assign_leaves(rows)
@@ -83,9 +101,10 @@ def explain_model(model: LateModel, rows: DataFrame) -> DataFrame:
         [("feature", _title(name), value) for name, value in importances],
         {"kind": "string", "description": "string", "weight": "double"},
     )
-    order = [F.desc("late_probability"), F.desc("weight"), "description"]
-    both = rank_groups(rules.unionByName(weights, allowMissingColumns=True), order, ["kind"])
-    return both.select(*EXPLANATION)
+    weights = rank_groups(weights, [F.desc("weight"), "description"])
+    levels = _levels(model, [found[leaf][0] for leaf in riskiest_first], stations)
+    both = rules.unionByName(weights, allowMissingColumns=True)
+    return both.unionByName(levels, allowMissingColumns=True).select(*EXPLANATION)
 
 
 def leaves(model: LateModel) -> list[tuple[Bounds, float]]:
@@ -111,6 +130,40 @@ def describe(bounds: Bounds) -> str:
     return "; ".join(conditions) or "any trip"
 
 
+def _levels(model: LateModel, rules: Sequence[Bounds], stations: DataFrame) -> DataFrame:
+    """The values of the encoded features that some rule asks about, and one row for all others."""
+    asked = [name for name in _LEVELS if any(name in bounds for bounds in rules)]
+    spans = [
+        (name, number, *bounds.get(name, (-math.inf, math.inf)))
+        for name in asked
+        for number, bounds in enumerate(rules, start=1)
+    ]
+    spark, columns = stations.sparkSession, ["feature", "level", "encoded", "n_train"]
+    known = model.inputs.encoding.where("level IS NOT NULL").select(*columns)
+    others = [(name, None, model.inputs.training_rate, 0) for name in asked]
+    layout = {"feature": "string", "number": "int", "low": "double", "high": "double"}
+    names = stations.groupBy("station_code").agg(F.expr("min(station_name) AS name"))
+    value = F.expr("coalesce(concat(name, ' (', level, ')'), level, 'any other')")
+    levels = (
+        known.union(literal_table(spark, others, dict(known.dtypes)))
+        .join(literal_table(spark, spans, layout), "feature")
+        .where("encoded > low AND encoded <= high")
+        .groupBy(*columns)
+        .agg(F.expr("array_join(sort_array(collect_list(number)), ', ') AS rules"))
+        .join(names, F.expr("level = station_code AND endswith(feature, '_code')"), "left")
+        .select(
+            F.lit("level").alias("kind"),
+            F.concat_ws(": ", recode("feature", _LEVELS), value).alias("description"),
+            F.col("encoded").alias("late_probability"),
+            "n_train",
+            "rules",
+        )
+    )
+    order = [F.desc("late_probability"), "description"]
+    numbered = number_rows(levels, order, within="kind", name="sort_order", start=1)
+    return numbered.withColumn("sort_order", F.col("sort_order").cast("int"))
+
+
 def _title(name: str) -> str:
     return (_NAMED | _MEASURED)[name][0]
 

@@ -78,10 +78,11 @@ def late_model_weather_gain(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def late_model_rules(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The trained tree as readable rules, checked on the test trips, and each feature's weight."""
+    """The tree as readable rules, the stations that each applies to, and each feature's weight."""
     rows = late_model_features(spark, data_dir)
-    model = _train(rows)
-    return explain_model(model, rows) if model else literal_table(spark, [], EXPLANATION)
+    if not (model := _train(rows)):
+        return literal_table(spark, [], EXPLANATION)
+    return explain_model(model, rows, Tables(spark, data_dir).read("stations"))
 
 
 def stream_late_model_scores(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -12,9 +12,10 @@ WITH choices AS (
     UNION ALL
     SELECT service, late_5, 'mild_weather', NOT EXISTS (
         FROM hazard_days AS h WHERE h.region_name = t.region_name AND h.obs_date = t.service_date
-    )
+    ) AS is_mild
     FROM regional_trips AS t
     JOIN regional_weather AS w ON w.region_name = t.region_name AND w.obs_date = t.service_date
+    WHERE NOT is_mild OR list_count([max_c, rain_mm, gust_kmh]) = 3
 ),
 counts AS (
     SELECT

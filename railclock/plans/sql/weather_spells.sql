@@ -12,16 +12,15 @@ spells AS (
     ASOF JOIN spell_ends AS e
         ON d.region_name = e.region_name AND d.hazard = e.hazard AND d.obs_date <= e.obs_date
     GROUP BY ALL
-),
-usual AS (
-    SELECT *, avg(late_15::INT) OVER (PARTITION BY region_name) AS rate FROM regional_trips
 )
 SELECT
     spells.*,
     count(dep_order) AS n_trips,
     avg(late_15::INT) AS late_rate_15,
-    max(rate) AS usual_rate_15
+    max(usual.rate) AS usual_rate_15
 FROM spells
-LEFT JOIN usual
-    ON usual.region_name = spells.region_name AND service_date BETWEEN first_date AND last_date
+LEFT JOIN (SELECT region_name, avg(late_15::INT) AS rate FROM regional_trips GROUP BY ALL) AS usual
+    ON usual.region_name = spells.region_name
+LEFT JOIN regional_trips AS t
+    ON t.region_name = spells.region_name AND service_date BETWEEN first_date AND last_date
 GROUP BY ALL

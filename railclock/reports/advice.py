@@ -9,13 +9,13 @@ from railclock.reports.climate import BAND_95
 from railclock.reports.weather_impact import HAZARDS
 
 # Per piece of advice: true for a trip that follows it, false for one that ignores it, and null
-# for one that it says nothing about.
+# for one that it says nothing about. Weather is mild only if every hazard is known to be absent.
 ADVICE = {
     "morning_not_evening": """CASE WHEN hour(dep_scheduled) BETWEEN 6 AND 8 THEN true
         WHEN hour(dep_scheduled) BETWEEN 16 AND 19 THEN false END""",
     "weekend_not_friday": "CASE WHEN weekday >= 4 THEN weekday > 4 END",
     "under_500_km": "distance_m < 500000",
-    "mild_weather": f"CASE WHEN has_weather THEN ({' OR '.join(HAZARDS.values())}) IS NOT TRUE END",
+    "mild_weather": f"NOT ({' OR '.join(HAZARDS.values())})",
 }
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -19,7 +20,9 @@ from railclock.model.target_encoding import (
 )
 from railclock.model.tree import LateModel, train_model
 from railclock.plans import prediction
+from railclock.streaming.scores import ANNOUNCED_TRIPS, current_scores, start_scoring
 from tests.comparison import expected_table
+from tests.rehearsal import Rehearsal
 from tests.rows import records, table, values
 
 COLUMNS = {"dep_order": "bigint", "split": "string", **FEATURES, "late_15": "boolean"}
@@ -105,8 +108,27 @@ def test_a_training_row_is_never_encoded_with_its_own_label(spark):
     assert if_late[40] == 0.25
 
 
-def test_rules_cover_every_trip_and_name_the_planted_risks(spark, rows, model_dir):
-    explained = records(explain_model(LateModel.load(spark, model_dir), rows).orderBy("sort_order"))
+@pytest.fixture(scope="module")
+def explained(spark, rows, model_dir):
+    stations = table(spark, "station_code string, station_name string", [("bad", "Malgare")] * 2)
+    explanation = explain_model(LateModel.load(spark, model_dir), rows, stations)
+    return records(explanation.orderBy("sort_order"))
+
+
+def test_a_traveller_finds_their_rules_by_the_name_of_their_station(explained):
+    rules = (row for row in explained if row["kind"] == "rule")
+    risks = {row["sort_order"]: row["late_probability"] for row in rules}
+    by_level = {
+        row["description"]: [risks[int(number)] for number in row["rules"].split(", ")]
+        for row in explained
+        if row["kind"] == "level"
+    }
+    assert min(by_level["destination: Malgare (bad)"]) > 0.6
+    assert min(by_level["destination: a"]) < 0.1
+    assert "destination: any other" in by_level
+
+
+def test_rules_cover_every_trip_and_name_the_planted_risks(explained):
     rules = [row for row in explained if row["kind"] == "rule"]
     features = [row for row in explained if row["kind"] == "feature"]
     assert [sum(rule[name] for rule in rules) for name in ("n_train", "n_test")] == [3000, 1000]
@@ -156,3 +178,12 @@ def test_models_hold_up_on_the_held_out_year(spark, sample_dir, plan, estimates)
 def test_rules_can_be_drawn_from_awkward_data(spark, odd_dir):
     rules = prediction.late_model_rules(spark, odd_dir).where("kind = 'rule'").toPandas()
     assert (rules.n_train + rules.n_test).sum() == expected_table("trips", odd_dir).num_rows
+
+
+def test_a_replayed_batch_is_scored_once(spark, model_dir, tmp_path):
+    start = partial(start_scoring, model=LateModel.load(spark, model_dir))
+    stream = Rehearsal(spark, tmp_path, start, ANNOUNCED_TRIPS)
+    stream.deliver({"dep_order": 1})
+    stream.lose_last_commit()
+    stream.deliver({"dep_order": 2})
+    assert values(current_scores(spark, str(tmp_path)), "dep_order") == [1, 2]

@@ -124,6 +124,14 @@ def test_advice_helps_only_if_the_whole_interval_says_so(spark):
     assert (fast["ratio_low"], fast["ratio_high"]) == pytest.approx((0.13247, 0.47181), abs=1e-5)
 
 
+def test_weather_is_mild_only_if_every_hazard_is_known_to_be_absent(spark):
+    readings = [(20.0, 0.0, 10.0), (20.0, 0.0, None), (35.0, None, None), (None, None, None)]
+    days = table(spark, "max_c double, rain_mm double, gust_kmh double", readings)
+    trips = days.selectExpr("*", "'slo' AS service", "false AS late_5", "true AS has_weather")
+    found = advice.travel_advice(trips, {"mild": advice.ADVICE["mild_weather"]})
+    assert values(found, "n_following", "n_ignoring") == [(1, 1)]
+
+
 def test_a_mild_or_missing_day_ends_a_spell(spark):
     readings = {1: 36.0, 2: 35.0, 3: 34.9, 4: 40.0, 6: 40.0}
     days = [("Sud", date(2024, 7, day), heat) for day, heat in readings.items()]
@@ -133,8 +141,8 @@ def test_a_mild_or_missing_day_ends_a_spell(spark):
     spells = weather_impact.weather_spells(trips, daily, {"heat": "max_c >= 35"})
     assert values(spells, "first_date", "n_days", "n_trips", "late_rate_15", "usual_rate_15") == [
         (date(2024, 7, 1), 2, 2, 0.5, 0.25),
-        (date(2024, 7, 4), 1, 0, None, None),
-        (date(2024, 7, 6), 1, 0, None, None),
+        (date(2024, 7, 4), 1, 0, None, 0.25),
+        (date(2024, 7, 6), 1, 0, None, 0.25),
     ]
 
 

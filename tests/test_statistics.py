@@ -140,12 +140,19 @@ def test_effects_converge_when_factors_cannot_be_told_apart(spark):
 def test_a_balanced_sample_is_exact_repeatable_and_fair(sliced_spark):
     stratum = "CASE WHEN id < 500 THEN 'rare' WHEN id < 510 THEN NULL ELSE 'common' END AS kind"
     rows = sliced_spark.range(100_000).selectExpr("id", stratum)
-    drawn = values(balanced_sample(rows, "kind", ["id"], seed=1))
+    drawn = values(balanced_sample(rows, "kind", seed=1))
     assert Counter(kind for _, kind in drawn) == {"rare": 500, "common": 500}
     assert len(set(drawn)) == 1000
     assert np.mean([n for n, kind in drawn if kind == "common"]) == pytest.approx(50_000, abs=5000)
-    assert values(balanced_sample(rows.repartition(3), "kind", ["id"], seed=1)) == drawn
-    assert values(balanced_sample(rows, "kind", ["id"], seed=2)) != drawn
+    assert values(balanced_sample(rows.repartition(3), "kind", seed=1)) == drawn
+    assert values(balanced_sample(rows, "kind", seed=2)) != drawn
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    stratum = "if(id < 200, 'rare', 'common') AS kind"
+    rows = spark.range(4200).selectExpr("id DIV 4 AS trip", stratum)
+    drawn = values(balanced_sample(rows, "kind", seed=1).where("kind = 'common'"), "trip")
+    assert len(drawn) == 200 and len(set(drawn)) > 170
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
