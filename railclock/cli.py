@@ -21,9 +21,10 @@ from railclock.jobs import (
     trip_load,
 )
 from railclock.model.tree import LateModel
-from railclock.plans.catalog import all_plans
+from railclock.plans.catalog import all_plans, parse_options, plan_options
 from railclock.schemas import SERVICES, UNIT
 from railclock.session import build_session
+from railclock.sources.csv_files import explained_refusals
 from railclock.sources.layouts import PLAIN_TABLES
 from railclock.sources.parquet import write_table
 from railclock.sources.yearly_files import read_stop_events
@@ -57,13 +58,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, plan in all_plans().items():
-            print(f"{name:30} {plan.__doc__}")
+            options = ", ".join(plan_options(plan))
+            print(f"{name:30} {plan.__doc__}" + (f" Options: {options}." if options else ""))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.run(spark, args)
+        with explained_refusals():
+            args.run(spark, args)
     except (FileNotFoundError, ValueError, AuditError) as error:
         print(f"railclock: {error}", file=sys.stderr)
         return 1
@@ -72,7 +75,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan on a raw or clean folder, and show or store its result."""
-    result = all_plans()[args.plan](spark, Selection(args.data, args.services, args.years))
+    plan = all_plans()[args.plan]
+    options = parse_options(plan, dict(args.set))
+    result = plan(spark, Selection(args.data, args.services, args.years), **options)
     if args.output:
         write_table(result, Tables(spark, args.output).path(args.plan))
     else:
@@ -82,18 +87,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load yearly stop-event files into the clean trip table."""
+    units = units_for(args.services, args.years)
+    form = {"exact": args.exact, "line_breaks": args.line_breaks}
     if args.wide:
-        trip_load.ingest_years(spark, args.input, args.clean, args.services, args.years, wide=True)
+        trip_load.ingest_files(spark, args.input, args.clean, units, wide=True, **form)
     else:
-        read = partial(read_stop_events, spark, args.input)
-        units = units_for(args.services, args.years)
+        read = partial(read_stop_events, spark, args.input, **form)
         resume.resume_load(read, Tables(spark, args.clean), units, reload=not args.resume)
 
 
 def _archive_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store yearly stop-event files uncleaned, for audits and delays at intermediate stops."""
     units = units_for(args.services, args.years)
-    archive.archive_stop_events(Tables(spark, args.clean), args.input, units)
+    clean = Tables(spark, args.clean)
+    archive.archive_stop_events(clean, args.input, units, args.exact, args.line_breaks)
 
 
 def _ingest_stations(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,17 +189,15 @@ _FOLDERS = {
 }
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    return text.partition("=")[::2]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="railclock", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    parser.add_argument(
-        "--conf",
-        action="append",
-        default=[],
-        type=lambda setting: setting.partition("=")[::2],
-        metavar="KEY=VALUE",
-        help="a Spark setting; overrides railclock's defaults",
-    )
+    pairs = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting; overrides railclock's defaults", **pairs)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the plans and what they answer.")
 
@@ -207,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=list(all_plans()), metavar="PLAN", help="see 'list'")
     run.add_argument("--services", nargs="+", help="look only at these services")
     run.add_argument("--years", nargs="+", type=int, help="look only at these yearly files")
+    run.add_argument("--set", help="an option of the plan; separate lists by commas", **pairs)
     run.add_argument("--output", help="store the result here as PLAN.parquet")
     run.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
@@ -214,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (ingest, command("archive-events", _archive_events, "input", "clean")):
         loader.add_argument("--services", nargs="+", default=SERVICES, help="by default all")
         loader.add_argument("--years", nargs="+", type=int, required=True)
+        loader.add_argument("--exact", action="store_true", help="keep NA and empty text as text")
+        loader.add_argument("--line-breaks", action="store_true", help="values may span lines")
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--wide", action="store_true", help="run the audited variant")
     mode.add_argument("--resume", action="store_true", help="skip files on record as finished")

@@ -110,3 +110,13 @@ def station_code_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
 def regularity_column_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Type, nulls and distinct values of every column of the operator's monthly figures."""
     return column_profile(Tables(spark, data_dir).read("regularity"))
+
+
+def regularity_month_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Rows and routes of the operator's figures per month, which shows missing and thin months."""
+    return audits.month_coverage(Tables(spark, data_dir).read("regularity"))
+
+
+def station_list_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Missing and filled values per column of the station list, and its stations per segment."""
+    return audits.station_list_profile(Tables(spark, data_dir).read("stations_raw"))

@@ -1,11 +1,10 @@
 """Every plan by name, for the command line and for tests."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from railclock.datasets.tables import Source
 from railclock.plans import (
     audits,
     estimates,
@@ -21,8 +20,10 @@ from railclock.plans import (
     views,
     weather,
 )
+from railclock.units import Unit
 
-Plan = Callable[[SparkSession, Source], DataFrame]
+# A plan takes a session, a folder or selection of tables, and any options by name.
+Plan = Callable[..., DataFrame]
 
 _TOPICS = (
     ingestion,
@@ -51,3 +52,26 @@ def all_plans() -> dict[str, Plan]:
         and function.__module__ == topic.__name__
         and not name.startswith("_")
     }
+
+
+def plan_options(plan: Plan) -> dict[str, object]:
+    """The options of a plan, with their defaults."""
+    _, _, *options = inspect.signature(plan).parameters.values()
+    return {option.name: option.default for option in options}
+
+
+def parse_options(plan: Plan, texts: Mapping[str, str]) -> dict[str, object]:
+    """Options given as text, in the types of their defaults; lists are separated by commas."""
+    defaults = plan_options(plan)
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        known = ", ".join(defaults) or "none"
+        raise ValueError(f"{plan.__name__} has no option {', '.join(unknown)}; it has {known}")
+    return {name: _like(defaults[name], text) for name, text in texts.items()}
+
+
+def _like(default: object, text: str) -> object:
+    if isinstance(default, Unit):
+        return Unit.of_file(text)
+    if isinstance(default, str | int | float):
+        return type(default)(text)
+    return [_like(default[0], item) for item in text.split(",")]

@@ -1,21 +1,25 @@
 """Where are trains late?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.datasets.tables import Source, Tables
-from railclock.reports import geography, network
+from railclock.reports import geography, journeys, network
+from railclock.reports.geography import CAPITAL
+from railclock.sources.scratch import materialize
 
 LARGE_CITIES = ("Lyon", "Nantes", "Marseille", "Lille")
 
 
-def delays_by_dest_region(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Destination regions ranked by their fifteen-minute late rate over all years."""
-    return geography.delays_by_dest_region(Tables(spark, data_dir).located_trips())
+def delays_by_dest_region(spark: SparkSession, data_dir: Source, rank_by: int = 15) -> DataFrame:
+    """Destination regions ranked by one of their late rates over all years."""
+    return geography.delays_by_dest_region(Tables(spark, data_dir).located_trips(), rank_by)
 
 
-def delays_by_origin_region(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Origin regions ranked by their fifteen-minute late rate over all years."""
-    return geography.delays_by_origin_region(Tables(spark, data_dir).located_trips())
+def delays_by_origin_region(spark: SparkSession, data_dir: Source, rank_by: int = 15) -> DataFrame:
+    """Origin regions ranked by one of their late rates over all years."""
+    return geography.delays_by_origin_region(Tables(spark, data_dir).located_trips(), rank_by)
 
 
 def delays_by_segment(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -33,26 +37,63 @@ def delays_by_department(spark: SparkSession, data_dir: Source) -> DataFrame:
     return geography.delays_by_department(Tables(spark, data_dir).located_trips())
 
 
-def delays_by_corridor(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The high-speed corridors out of the capital, ranked by their fifteen-minute late rate."""
+def delays_by_corridor(spark: SparkSession, data_dir: Source, origin: str = CAPITAL) -> DataFrame:
+    """The high-speed corridors out of a city, ranked by their fifteen-minute late rate."""
+    tables = Tables(spark, data_dir)
+    return geography.delays_by_corridor(tables.located_trips(), tables.read("label_maps"), origin)
+
+
+def corridor_coverage(spark: SparkSession, data_dir: Source, origin: str = CAPITAL) -> DataFrame:
+    """High-speed trips from a city per activity, which shows what the corridors leave out."""
     tables = Tables(spark, data_dir)
-    return geography.delays_by_corridor(tables.located_trips(), tables.read("label_maps"))
+    return geography.corridor_coverage(tables.located_trips(), tables.read("label_maps"), origin)
 
 
-def delays_by_distance(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Delays over ten equal-width bins of trip distance."""
-    return geography.delays_by_distance(Tables(spark, data_dir).read("trips"))
+def delays_by_distance(
+    spark: SparkSession, data_dir: Source, n_bins: int = 10, min_trips: int = 5000
+) -> DataFrame:
+    """Delays over equal-width bins of trip distance."""
+    return geography.delays_by_distance(Tables(spark, data_dir).read("trips"), n_bins, min_trips)
 
 
-def route_delays_by_hour(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Delays by departure hour from the capital to four large cities."""
+def route_delays_by_hour(
+    spark: SparkSession,
+    data_dir: Source,
+    origin: str = CAPITAL,
+    destinations: Sequence[str] = LARGE_CITIES,
+    min_trips: int = 100,
+) -> DataFrame:
+    """Delays by departure hour of the trains that start in one city and end in some others."""
     trips = Tables(spark, data_dir).read("trips")
-    return geography.route_delays_by_hour(trips, geography.CAPITAL, LARGE_CITIES)
+    return geography.route_delays_by_hour(trips, origin, destinations, min_trips)
+
+
+def stop_to_stop_delays(
+    spark: SparkSession, data_dir: Source, min_journeys: int = 100
+) -> DataFrame:
+    """Delays by departure hour between all stations that a train links, on its way or not."""
+    tables = Tables(spark, data_dir)
+    names = materialize(journeys.point_names(tables.read("stop_events")), "names")
+    return journeys.stop_to_stop_delays(tables.reusable("stop_delays"), names, min_journeys)
+
+
+def journey_delays_by_hour(
+    spark: SparkSession,
+    data_dir: Source,
+    origin: str = CAPITAL,
+    destination: str = LARGE_CITIES[0],
+    min_journeys: int = 100,
+) -> DataFrame:
+    """Delays by departure hour on every train that calls in one city and later in another."""
+    tables = Tables(spark, data_dir)
+    names = materialize(journeys.point_names(tables.read("stop_events")), "names")
+    stops = tables.reusable("stop_delays")
+    return journeys.delays_between(stops, names, origin, destination, min_journeys)
 
 
-def best_departure_slots(spark: SparkSession, data_dir: Source) -> DataFrame:
+def best_departure_slots(spark: SparkSession, data_dir: Source, min_trips: int = 10) -> DataFrame:
     """For each well-served route, the safest and the riskiest hour to leave."""
-    return geography.best_departure_slots(Tables(spark, data_dir).read("trips"))
+    return geography.best_departure_slots(Tables(spark, data_dir).read("trips"), min_trips)
 
 
 def stop_delays_by_region(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 """When are trains late?"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,19 @@ def delays_by_week(spark: SparkSession, data_dir: Source) -> DataFrame:
     return timing.delays_by_week(tables.read("trips"), tables.read("period_notes"))
 
 
-def holiday_week_delays(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Weekly delays from the capital in 2024, beside public and school holidays."""
+def holiday_week_delays(
+    spark: SparkSession,
+    data_dir: Source,
+    origin: str = CAPITAL,
+    year: int = 2024,
+    school_weeks: Sequence[int] = SCHOOL_WEEKS_2024,
+) -> DataFrame:
+    """One year's weekly delays from a city, beside public and school holidays."""
+    if year != 2024 and school_weeks is SCHOOL_WEEKS_2024:
+        raise ValueError(f"Give the school_weeks of {year}; only those of 2024 are built in")
     tables = Tables(spark, data_dir)
     trips, holidays = tables.read("trips"), tables.read("holidays")
-    return timing.holiday_week_delays(trips, holidays, 2024, SCHOOL_WEEKS_2024, CAPITAL)
+    return timing.holiday_week_delays(trips, holidays, year, school_weeks, origin)
 
 
 def monthly_history(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -51,9 +60,14 @@ def monthly_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     return timing.monthly_history(tables.read("trips"), tables.read("period_notes"))
 
 
-def year_over_year(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The monthly late rates of 2019 to 2024 side by side."""
-    series = {5: range(2019, 2025), 15: range(2022, 2025)}
+def year_over_year(
+    spark: SparkSession,
+    data_dir: Source,
+    five_minute_years: Sequence[int] = range(2019, 2025),
+    fifteen_minute_years: Sequence[int] = range(2022, 2025),
+) -> DataFrame:
+    """The monthly late rates of several years side by side."""
+    series = {5: five_minute_years, 15: fifteen_minute_years}
     return timing.year_over_year(Tables(spark, data_dir).read("trips"), series)
 
 

@@ -213,3 +213,23 @@ def station_code_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
         .selectExpr("station_code", problem, "n_stations", "n_trips", "trip_name")
         .where("problem IS NOT NULL")
     )
+
+
+def station_list_profile(stations: DataFrame) -> DataFrame:
+    """The ``missing`` and ``filled`` values of each column, and the rows per list of segments."""
+    counts = stations.agg(F.count("*").alias("n"), *(F.count(n).alias(n) for n in stations.columns))
+    both = "stack(2, 'missing', item, n - filled, 'filled', item, filled)"
+    columns = counts.unpivot("n", None, "item", "filled").selectExpr(both)
+    segments = stations.where("segments IS NOT NULL").groupBy(F.lit("segments"), "segments").count()
+    return columns.union(segments).toDF("section", "item", "n_rows")
+
+
+def month_coverage(regularity: DataFrame) -> DataFrame:
+    """Rows and routes of the operator's figures for every month from their first to their last."""
+    dated = regularity.where("month_start IS NOT NULL")
+    counts = dated.groupBy(F.trunc("month_start", "month").alias("month_start")).agg(
+        F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT origin_name, dest_name) AS n_routes")
+    )
+    span = "sequence(trunc(min(month_start), 'month'), max(month_start), INTERVAL 1 MONTH) AS span"
+    months = dated.selectExpr(span).selectExpr("explode(span) AS month_start")
+    return months.join(counts, "month_start", "left").fillna(0)

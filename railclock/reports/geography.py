@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.datasets.label_maps import classify_corridor
+from railclock.datasets.label_maps import apply_label_map, classify_corridor
 from railclock.functions.bins import EqualWidthBins
 from railclock.functions.labels import kilometre_range
 from railclock.functions.times import hour_of_day
@@ -62,6 +62,15 @@ def delays_by_corridor(trips: DataFrame, label_maps: DataFrame, origin: str = CA
     return ranked_profile(classify_corridor(fast, label_maps), "corridor", rank_by=15)
 
 
+def corridor_coverage(trips: DataFrame, label_maps: DataFrame, origin: str = CAPITAL) -> DataFrame:
+    """High-speed trips from one city per activity; those without a corridor go unreported."""
+    fast = filter_prefix(trips, origin_name=origin, arr_activity=HIGH_SPEED)
+    counts = late_rates(fast, ["arr_activity"], thresholds=[])
+    named = apply_label_map(counts, label_maps, "corridor", "arr_activity", "corridor")
+    listed = named.select("arr_activity", "corridor", "n_trips")
+    return rank_groups(listed, [F.desc("n_trips"), "arr_activity"])
+
+
 def delays_by_distance(trips: DataFrame, n_bins: int = 10, min_trips: int = 5000) -> DataFrame:
     """The delay profile over equal-width bins of distance, empty bins included."""
     counts = materialize(delay_counts(trips, ["distance_m"]), "distances")

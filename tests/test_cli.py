@@ -56,6 +56,13 @@ def test_from_delivered_files_to_a_published_report(spark, run, tmp_path, capsys
     for others in ("--services ter", "--years 2022 2023"):
         assert run("run delays_by_weekday --data {root}/clean " + others) == 0
         assert "Vendredi" not in capsys.readouterr().out
+    by_hour = "run route_delays_by_hour --data {root}/clean --set min_trips=1 --set destinations="
+    assert run(by_hour + "Lyon-E,Metz --set origin=Paris-Es") == 0
+    assert "|Lyon-E " in capsys.readouterr().out
+    assert run(by_hour + "Lyon-E --set origin=Metz") == 0
+    assert "|Lyon-E " not in capsys.readouterr().out
+    assert run(by_hour + "Lyon --set via=Dijon") == 1
+    assert "it has origin, destinations, min_trips" in capsys.readouterr().err
     assert run("run section_delay_gain --data {root}/clean --output {root}/out") == 0
     assert values(spark.read.parquet(f"{tmp_path}/out/section_delay_gain.parquet"), "n_runs") == [2]
 
