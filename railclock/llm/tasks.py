@@ -22,14 +22,18 @@ _OUTPUT_ROWS = 10_000
 
 
 def map_chunks(
-    df: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
+    df: DataFrame,
+    step: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    sized_by: str = "text",
+    n_bytes: int = _CHUNK_BYTES,
 ) -> DataFrame:
-    """Apply ``step`` to runs of rows that hold about two megabytes in ``sized_by``, or one row."""
+    """Apply ``step`` to runs of rows that hold about ``n_bytes`` in ``sized_by``, or to one row."""
     layout = _arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in runs(np.cumsum(_sizes(batch[sized_by])) // _CHUNK_BYTES):
+            for start, stop in chunk_bounds(batch[sized_by], n_bytes):
                 yield pa.RecordBatch.from_pydict(step(batch[start:stop]), layout)
 
     return df.mapInArrow(run, schema)
@@ -81,6 +85,11 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
+def chunk_bounds(column: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Where to cut a column of texts or lists into chunks."""
+    return runs(np.cumsum(_sizes(column)) // n_bytes)
+
+
 def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """Where each run of equal keys starts and stops."""
     return pairwise([*np.flatnonzero(starts_run(keys)).tolist(), len(keys)])

@@ -8,25 +8,27 @@ stem, a stem like a shorter one, and the shortest like the corpus.
 """
 
 import math
-import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.llm.expressions import text_or_empty
 from railclock.llm.groups import store_compactly
-from railclock.llm.tasks import Columns, map_chunks, share
+from railclock.llm.shingles import Words
+from railclock.llm.tasks import Columns, chunk_bounds, map_chunks, share, starts_run
 from railclock.operators.joins import broadcast_if_small
 from railclock.sources.scratch import materialize
 
-_TOKEN = re.compile(r"\w{1,40}")
+_BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+_LONGEST_WORD = 40
 _STEM_LENGTHS = range(8, 2, -1)
 _START, _UNKNOWN = 0, 1
 
@@ -47,6 +49,14 @@ class Limits:
     pairs: int = 500_000
 
 
+class _Tokens(NamedTuple):
+    """The ``distinct`` words of some texts; per occurrence, which it is and which text has it."""
+
+    distinct: pa.Array
+    kinds: np.ndarray
+    owners: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """An id for each known word and telling stem, and each id's toxic share."""
@@ -54,13 +64,14 @@ class Vocabulary:
     ids: dict[str, int]
     shares: np.ndarray
 
-    def pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The id before each word of a text, and its own; unknown words go by their stem."""
-        tokens = _tokens(text)
-        ids = np.fromiter(map(self.ids.get, tokens, repeat(_UNKNOWN)), np.int64, len(tokens))
+    def pairs(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The id before each word, and its own; an unknown word goes by its stem."""
+        words = tokens.distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.ids.get, words, repeat(_UNKNOWN)), np.int64, len(words))
         for at in np.flatnonzero(ids == _UNKNOWN).tolist():
-            ids[at] = next(filter(None, map(self.ids.get, _stems(tokens[at]))), _UNKNOWN)
-        return np.concatenate(([_START], ids))[:-1], ids
+            ids[at] = next(filter(None, map(self.ids.get, _stems(words[at]))), _UNKNOWN)
+        own = ids[tokens.kinds]
+        return np.where(starts_run(tokens.owners), _START, np.roll(own, 1)), own
 
 
 @dataclass(frozen=True)
@@ -75,15 +86,17 @@ class ClassModels:
 
     def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each class's probability of each word, given the one before it."""
-        codes = before << 32 | words
-        at = self.pairs.searchsorted(codes)
-        seen = self.discounted[:, at] * (self.pairs[at] == codes)
-        return seen + self.backoff[:, before] * self.continuation[:, words]
+        listed = pc.index_in(before * len(self.vocabulary.shares) + words, pa.array(self.pairs))
+        seen = self.discounted.take(listed.fill_null(len(self.pairs)), axis=1)
+        return seen + self.backoff.take(before, axis=1) * self.continuation.take(words, axis=1)
 
-    def log_ratio(self, text: str) -> float | None:
-        """The toxic less the ordinary log-likelihood, per word; none without words."""
-        ordinary, toxic = self.probabilities(*self.vocabulary.pairs(text))
-        return float(np.log(toxic / ordinary).mean()) if len(toxic) else None
+    def log_ratios(self, texts: pa.Array) -> pa.Array:
+        """Each text's toxic less its ordinary log-likelihood, per word; null without words."""
+        tokens = _tokenize(texts)
+        ordinary, toxic = self.probabilities(*self.vocabulary.pairs(tokens))
+        sums = np.bincount(tokens.owners, np.log(toxic / ordinary), len(texts))
+        n_words = np.bincount(tokens.owners, minlength=len(texts))
+        return pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
 
 
 @dataclass(frozen=True)
@@ -125,8 +138,17 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text"
     return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
 
 
-def _tokens(text: str) -> list[str]:
-    return _TOKEN.findall(text.lower())
+def _tokenize(texts: pa.Array) -> _Tokens:
+    """Lower-case runs of letters and digits; each distinct piece between blanks is cleaned once."""
+    pieces = Words.of(texts)
+    coded = pieces.values.dictionary_encode()
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), _BETWEEN_WORDS, " ")
+    words = Words.of(cleaned)
+    kinds = words.values.dictionary_encode()
+    by_piece = pa.ListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], kinds.indices)
+    in_order = by_piece.take(coded.indices)
+    owners = np.repeat(np.arange(len(texts)), pieces.counts).repeat(in_order.value_lengths())
+    return _Tokens(kinds.dictionary, in_order.flatten().to_numpy().astype(np.int64), owners)
 
 
 def _stems(word: str) -> list[str]:
@@ -145,15 +167,30 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), "sample")
 
 
+def _tally(items: np.ndarray, owners: np.ndarray, chunk: pa.RecordBatch) -> pa.Table:
+    """Per ``item``: how often it occurs, in how many texts, and in how many toxic ones."""
+    holdings, counts = np.unique(items * len(chunk) + owners, return_counts=True)
+    items, owners = np.divmod(holdings, len(chunk))
+    is_toxic = chunk["toxic"].cast(pa.int64()).to_numpy()[owners]
+    firsts = np.flatnonzero(starts_run(items))
+    amounts = {"n": counts, "n_texts": np.ones_like(counts), "n_toxic": is_toxic}
+    sums = {name: np.add.reduceat(each, firsts) for name, each in amounts.items()}
+    return pa.table({"item": items[firsts], **sums})
+
+
 def _count_expressions(chunk: pa.RecordBatch) -> Columns:
-    texts, toxic = Counter(), Counter()
-    for text, is_toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
-        words = set(_tokens(text))
-        expressions = words.union(*map(_stems, words))
-        texts.update(expressions)
-        toxic.update(expressions if is_toxic else ())
-    n_toxic = [toxic.get(expression, 0) for expression in texts]
-    return {"expression": list(texts), "n_texts": list(texts.values()), "n_toxic": n_toxic}
+    words, kinds, owners = _tokenize(chunk["text"])
+    lengths = pc.utf8_length(words).to_numpy()
+    forms = [(words, lengths <= _LONGEST_WORD)]
+    for length in _STEM_LENGTHS:
+        forms.append((pc.utf8_replace_slice(words, length, 2**31, "-"), lengths >= length))
+    tallies = []
+    for expressions, applies in forms:
+        coded, used = expressions.dictionary_encode(), applies[kinds]
+        tally = _tally(coded.indices.to_numpy().astype(np.int64)[kinds[used]], owners[used], chunk)
+        tallies.append(tally.append_column("expression", coded.dictionary.take(tally["item"])))
+    counts = pa.concat_tables(tallies)
+    return {name: counts[name].combine_chunks() for name in counts.column_names}
 
 
 def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int) -> Vocabulary:
@@ -192,14 +229,11 @@ def _smoothed_shares(
 
 
 def _count_pairs(chunk: pa.RecordBatch, vocabulary: Broadcast) -> Columns:
-    by_text = (vocabulary.value.pairs(text) for text in chunk["text"].to_pylist())
-    counted = [np.unique(before << 32 | words, return_counts=True) for before, words in by_text]
-    codes, counts = map(np.concatenate, zip(*counted))
-    is_toxic = np.repeat(chunk["toxic"].to_pylist(), [len(some) for some, _ in counted])
-    pairs, kind = np.unique(codes, return_inverse=True)
-    weights = {"n": counts, "n_texts": None, "n_toxic": is_toxic}
-    sums = {name: np.bincount(kind, each).astype(np.int64) for name, each in weights.items()}
-    return {"pair": pairs, **sums}
+    tokens = _tokenize(chunk["text"])
+    before, words = vocabulary.value.pairs(tokens)
+    counts = _tally(before * len(vocabulary.value.shares) + words, tokens.owners, chunk)
+    pairs = counts.rename_columns({"item": "pair"})
+    return {name: pairs[name].combine_chunks() for name in pairs.column_names}
 
 
 def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int) -> ClassModels:
@@ -207,7 +241,7 @@ def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int) -> Clas
     counts = map_chunks(sample, count, "pair long, n long, n_texts long, n_toxic long")
     pairs = materialize(_summed(counts, "pair"), "pairs")
     n_words = len(vocabulary.shares)
-    ends = "stack(2, shiftright(pair, 32), n, 0, pair & 4294967295, 0L, 1) AS (word, n, n_before)"
+    ends = f"stack(2, pair DIV {n_words}, n, 0, pair % {n_words}, 0L, 1) AS (word, n, n_before)"
     totals = _summed(pairs.selectExpr(ends), "word").toArrow()
     n_following, n_contexts = (
         np.bincount(totals["word"].to_numpy(), totals[name].to_numpy(), n_words)
@@ -218,15 +252,15 @@ def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int) -> Clas
     continuation = _divided(continuation / continuation.sum(), vocabulary.shares)
 
     codes, n, n_texts, n_toxic = (x.to_numpy() for x in _most_widespread(pairs, "pair", size))
-    before, words = codes >> 32, codes & 0xFFFFFFFF
+    before, words = np.divmod(codes, n_words)
     shares, _ = _smoothed_shares(n_toxic, n_texts, vocabulary.shares[words])
     discounted = _divided(n - _DISCOUNT, shares)
     left_over = np.maximum(n_following - np.bincount(before, n - _DISCOUNT, n_words), _DISCOUNT)
     mass = np.array([np.bincount(before, row, n_words) for row in discounted], float)
     mass += left_over * continuation.sum(axis=1, keepdims=True)
-    # A last pair that no text has keeps every lookup within the arrays.
+    # One more column, of zeros, stands for all the pairs that are not listed.
     padded = np.c_[discounted / mass[:, before], [0, 0]]
-    return ClassModels(vocabulary, np.r_[codes, 2**62], padded, left_over / mass, continuation)
+    return ClassModels(vocabulary, codes, padded, left_over / mass, continuation)
 
 
 def _divided(counts: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
@@ -247,7 +281,8 @@ def _log_ratio(spark: SparkSession, classes: ClassModels, text: str) -> Column:
 
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.array((shared.value.log_ratio(one.as_py()) for one in texts), pa.float64())
+        chunks = (texts[start:stop] for start, stop in chunk_bounds(texts))
+        return pa.concat_arrays([shared.value.log_ratios(chunk) for chunk in chunks])
 
     return log_ratio(text_or_empty(text))
 
