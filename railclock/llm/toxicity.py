@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.llm.expressions import text_or_empty
+from railclock.llm.fingerprints import order_minhash
 from railclock.llm.groups import store_compactly
 from railclock.llm.shingles import Words
 from railclock.llm.tasks import Columns, chunk_bounds, map_chunks, share, starts_run
@@ -112,9 +113,10 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Beyond ``limits.documents``, labelled ids are sampled by hash. A text counts once however often
-    it occurs, and as toxic if any of its labels says so. Null ids, null labels and other columns
-    are ignored. Without toxic examples every text scores 0; with nothing else, 1.
+    Beyond ``limits.documents``, labelled ids are sampled by hash. An id is toxic if any of its
+    labels says so. Copies of a text, and most near copies, count once per label. Null ids, null
+    labels and other columns are ignored. Without toxic examples every text scores 0; with nothing
+    else, 1.
     """
     spark, sample = docs.sparkSession, _sample(docs, labels, limits.documents)
     n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
@@ -164,7 +166,9 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     chosen = store_compactly(marks.orderBy(F.xxhash64("doc_id")).limit(size), "labels")
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     labelled = texts.join(broadcast_if_small(chosen), "doc_id")
-    return materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), "sample")
+    # Copies of one toxic text would otherwise pass for evidence against every rare word in it.
+    copies = labelled.groupBy("toxic", order_minhash("text", k=3, slots=1)[0].alias("kin"))
+    return materialize(copies.agg(F.min("text").alias("text")).drop("kin"), "sample")
 
 
 def _tally(items: np.ndarray, owners: np.ndarray, chunk: pa.RecordBatch) -> pa.Table:
