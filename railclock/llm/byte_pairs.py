@@ -11,6 +11,7 @@ import math
 import os
 from array import array
 from collections.abc import Mapping, Sequence
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -28,24 +29,34 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ENCODED = "doc_id long, token_ids array<int>"
 
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+_BYTES_AT_ONCE = 8 * 2**20
+
 # A worker remembers the ids of this many pieces, of at most this many characters.
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 48
 
+# The first bytes of UTF-8 characters, but for those with which some white space begins.
+_NEVER_BLANK = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
 
 class Tokenizer:
-    """A byte-level vocabulary in which a token's id is also the rank of the merge that makes it."""
+    """A byte-level vocabulary in which a token's id is also the rank of the merge that makes it.
+
+    Like the usual ones, ``pattern`` must start afresh at a space that a visible character follows.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
-        self._lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._halves = {ranks[token]: self._last_merge(token) for token in ranks if len(token) > 1}
-        self._merged = {halves: rank for rank, halves in self._halves.items()}
-        self._longest = max(self._lengths.values())
+        tokens = self.token_bytes().fill_null(b"").to_pylist()
+        self._lengths = [len(token) for token in tokens]
+        self._halves = [self._last_merge(token) if len(token) > 1 else None for token in tokens]
+        self._merged = {halves: rank for rank, halves in enumerate(self._halves) if halves}
         self._remembered: dict[str, bytes] = {}
+        self._latest: tuple[bytes, list[int]] = b"", []
 
     @classmethod
     def from_file(cls, path: str | os.PathLike, pattern: str = SPLIT_PATTERN) -> Self:
@@ -61,13 +72,13 @@ class Tokenizer:
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each prefix of ``piece``, going on from the table of a prefix of it."""
-        table = list(known)
+        table, rank_of, stay_apart = list(known), self._ranks.get, self._stay_apart
         for end in range(len(table) + 1, len(piece) + 1):
-            for start in range(max(end - self._longest, 0), end):
-                token = self._ranks.get(piece[start:end])
-                if token is not None and (not start or self._stay_apart(table[start - 1], token)):
-                    table.append(token)
+            for start in range(end - 1, -1, -1):
+                token = rank_of(piece[start:end])
+                if token is not None and (not start or stay_apart(table[start - 1], token)):
                     break
+            table.append(token)
         return table
 
     def read_back(self, table: Sequence[int]) -> list[int]:
@@ -80,31 +91,48 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; the names of special tokens are ordinary text."""
-        recall = self._remembered.get
-        packed = [recall(piece) or self._learn(piece) for piece in self._pattern.findall(text)]
-        return np.frombuffer(b"".join(packed), np.intc)
+        return np.frombuffer(self._packed_ids(text), np.intc)
 
-    def reencode(self, old_ids: np.ndarray, old: bytes, new: bytes) -> np.ndarray:
-        """The ids of ``new``, which keep those of ``old`` up to the words around the change.
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of many texts.
 
-        This needs a pattern that ends a piece wherever a space follows an ASCII letter, as the
-        usual ones do.
+        Each distinct word is encoded once, and in sorted order, so that a word takes over the table
+        of the prefix that it shares with the one before.
         """
+        words, first_words = _cut_before_spaces(texts)
+        coded = words.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        distinct = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._packed_ids, distinct)), pa.large_binary())
+        offsets, ids = _offsets_and_bytes(packed.take(np.argsort(order)).take(coded.indices))
+        return pa.ListArray.from_arrays(offsets[first_words] // 4, ids.view(np.intc))
+
+    def reencode(self, old_ids: np.ndarray, old: bytes, new: bytes) -> np.ndarray:
+        """The ids of ``new``, which keep those of ``old`` up to the words around the change."""
         same_head = _common_prefix(old, new)
         same_tail = _common_prefix(old[same_head:][::-1], new[same_head:][::-1])
-        before = regex.search(rb"(?r)[A-Za-z] ", new, endpos=same_head)
-        after = regex.search(rb"[A-Za-z] ", new, pos=len(new) - same_tail)
-        start = before.start() + 1 if before else 0
-        stop = after.start() + 1 if after else len(new)
+        before = regex.search(rb"(?r) [!-~]", new, endpos=same_head)
+        after = regex.search(rb" [!-~]", new, pos=len(new) - same_tail)
+        start = before.start() if before else 0
+        stop = after.start() if after else len(new)
         ends = np.cumsum([self._lengths[token] for token in old_ids.tolist()])
         head, tail = np.searchsorted(ends, [start, stop + len(old) - len(new)], side="right")
         changed = self.encode(new[start:stop].decode())
         return np.concatenate([old_ids[:head], changed, old_ids[tail:]])
 
+    def _packed_ids(self, text: str) -> bytes:
+        recall, pieces = self._remembered.get, self._pattern.findall(text)
+        return b"".join([recall(piece) or self._learn(piece) for piece in pieces])
+
     def _learn(self, piece: str) -> bytes:
-        packed = array("i", self.read_back(self.last_tokens(piece.encode()))).tobytes()
+        raw, (earlier, table) = piece.encode(), self._latest
+        shared = min(len(earlier), _REMEMBERED_LENGTH)
+        while not raw.startswith(earlier[:shared]):
+            shared -= 1
+        table = self.last_tokens(raw, known=table[:shared])
+        packed, self._latest = array("i", self.read_back(table)).tobytes(), (raw, table)
         if len(self._remembered) >= _REMEMBERED_PIECES:
-            self._remembered.clear()
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_PIECES // 2))
         if len(piece) <= _REMEMBERED_LENGTH:
             self._remembered[piece] = packed
         return packed
@@ -116,9 +144,9 @@ class Tokenizer:
         """
         halves, next_merge = self._halves, math.inf
         while self._merged.get((left, right), math.inf) >= next_merge:
-            if left in halves and (left > right or right not in halves):
+            if halves[left] and (left > right or not halves[right]):
                 next_merge, left = left, halves[left][1]
-            elif right in halves:
+            elif halves[right]:
                 next_merge, right = right + 1, halves[right][0]
             else:
                 return True
@@ -146,10 +174,10 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(chunk: pa.RecordBatch) -> dict:
-        ids = [shared.value.encode(text) for text in chunk["text"].to_pylist()]
-        return {"doc_id": chunk["doc_id"], "token_ids": ids}
+        return {"doc_id": chunk["doc_id"], "token_ids": shared.value.encode_all(chunk["text"])}
 
-    return map_chunks(docs.select("doc_id", text_or_empty("text").alias("text")), encode, _ENCODED)
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    return map_chunks(texts, encode, _ENCODED, n_bytes=_BYTES_AT_ONCE)
 
 
 def reencode_texts(edited: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -189,6 +217,24 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_chunks(rows, decode, f"{_ENCODED}, decoded binary", sized_by="token_ids")
 
 
+def _offsets_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, end to end, and where each starts."""
+    _, offsets, data = pa.concat_arrays([strings.cast(pa.large_binary())]).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, each with its leading space, and where each text's words start."""
+    offsets, data = _offsets_and_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_BLANK[data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, cuts.searchsorted(offsets)
+
+
 def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))

@@ -5,6 +5,7 @@ import os
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -39,9 +40,17 @@ def expected_ids():
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=TEXTS)
-def test_ids_equal_those_of_tiktoken(tokenizer, expected_ids, text):
-    assert tokenizer.encode(text).tolist() == expected_ids(text)
+@given(texts=st.lists(TEXTS, max_size=4))
+def test_ids_equal_those_of_tiktoken(tokenizer, expected_ids, texts):
+    expected = [expected_ids(text) for text in texts]
+    assert [tokenizer.encode(text).tolist() for text in texts] == expected
+    assert tokenizer.encode_all(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected
+
+
+def test_every_kind_of_white_space_is_cut_as_tiktoken_cuts_it(tokenizer, expected_ids):
+    codes = [*range(0x100), 0x1680, 0x180E, *range(0x2000, 0x2060), 0x3000, 0xFEFF]
+    texts = [f"a  {chr(code)}{chr(code)} b{chr(code)}\n {chr(code)}" for code in codes]
+    assert tokenizer.encode_all(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
 def test_one_table_encodes_every_prefix_and_grows_by_appending(tokenizer, expected_ids):
