@@ -122,8 +122,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()
     n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     vocabulary = _learn_vocabulary(sample, (n_toxic + 1) / (n_texts + 2), limits.words)
     classes = _learn_classes(sample, vocabulary, limits.pairs)
-    if n_toxic in (0, n_texts):
-        return ToxicityModel(classes, 1.0, 0.0, math.inf if n_toxic else -math.inf)
     scored = sample.select("toxic", _log_ratio(spark, classes, "text").alias("ratio"))
     ratios = scored.toArrow().drop_null().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(classes, *_calibrate(*(column.to_numpy() for column in ratios.columns)))
@@ -293,6 +291,8 @@ def _log_ratio(spark: SparkSession, classes: ClassModels, text: str) -> Column:
 
 def _calibrate(toxic: np.ndarray, ratios: np.ndarray) -> tuple[float, float, float]:
     """Scale, slope and intercept of a ridge logistic fit; ``asinh`` tames the extreme ratios."""
+    if toxic.all() or not toxic.any():
+        return 1.0, 0.0, math.inf if toxic.any() else -math.inf
     scale = float(np.median(np.abs(ratios))) + 1e-4
     features = np.c_[np.arcsinh(ratios / scale), np.ones(len(ratios))]
     ridge, weights = np.diag([1.0, 1e-3]), np.zeros(2)

@@ -87,9 +87,9 @@ def test_odd_texts_and_the_end_of_a_very_long_one(spark, model, examples):
 
 
 @pytest.mark.parametrize(
-    ("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 0), (1, 1)], 1)]
+    ("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 0), (2, 1)], 0), ([(1, 0), (1, 1)], 1)]
 )
-def test_without_both_classes_all_texts_score_alike(spark, labels, score):
+def test_without_words_of_both_classes_all_texts_score_alike(spark, labels, score):
     docs = documents(spark, [(1, "some words"), (1, "some words"), (2, None), (None, "no id")])
     model = train_toxicity(docs, table(spark, LABELS, labels))
     assert scores(spark, model, ["some words", "others"]) == [score, score]
