@@ -1,11 +1,17 @@
 """Finding and confirming strings that are a few edits apart."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
+import numpy as np
+
 # Lengths are indexed in classes of this many characters per segment.
 _WIDTH_STEP = 4
 
+_GRAM = 3
+_CHARACTER_CLASSES = 32
+_CANDIDATES_AT_ONCE = 512
+
 
 def shortest_indexed(max_edits: int) -> int:
     """The length from which a string can be cut into segments."""
@@ -69,3 +75,46 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
         grows, shrinks = falls | ~(level | rises), level & rises
         rises, falls = (shrinks | ~(level >> 1 | grows)) & band, level >> 1 & grows
     return True
+
+
+class Crowd:
+    """Strings that already share a segment, indexed again by what tells them apart.
+
+    Any ``max_edits + 1`` separate pieces of a string will do as its segments. In a crowd of lines
+    from one template, the rarest three-character pieces are those of the fields that vary.
+    """
+
+    def __init__(self, strings: Sequence[str], max_edits: int):
+        self._strings, self._max_edits = strings, max_edits
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.int64)
+        self._starts = np.cumsum([0, *map(len, strings)])
+        owners = np.repeat(np.arange(len(strings)), np.diff(self._starts))
+        cells = owners * _CHARACTER_CLASSES + codes % _CHARACTER_CLASSES
+        counts = np.bincount(cells, minlength=len(strings) * _CHARACTER_CLASSES)
+        self._counts = counts.astype(np.int32).reshape(len(strings), -1)
+
+        grams = sum(np.roll(codes, -at) * 1021**at for at in range(_GRAM)) % 2**31
+        self._keys = grams << 32 | np.arange(len(codes)) - self._starts[owners]
+        order = np.argsort(self._keys)
+        self._sorted_keys, self._owners = self._keys[order], owners[order]
+
+    def has_near(self, at: int, among: np.ndarray) -> bool:
+        """Whether a string is within the limit of a different one that the mask lets through."""
+        own, limit = self._strings[at], self._max_edits
+        pieces = self._keys[self._starts[at] : self._starts[at + 1] - _GRAM + 1 : _GRAM]
+        firsts, lasts = self._sorted_keys.searchsorted([pieces - limit, pieces + limit + 1])
+        for piece in np.argsort(lasts - firsts)[: limit + 1]:
+            for first in range(firsts[piece], lasts[piece], _CANDIDATES_AT_ONCE):
+                holders = self._owners[first : min(first + _CANDIDATES_AT_ONCE, lasts[piece])]
+                alike = self._alike(at, holders[among[holders]])
+                others = (self._strings[other] for other in alike)
+                if any(other != own and within_edits(own, other, limit) for other in others):
+                    return True
+        return False
+
+    def _alike(self, at: int, others: np.ndarray) -> np.ndarray:
+        """An edit changes the counts of two characters at most."""
+        if not len(others):
+            return others
+        gaps = np.abs(self._counts[others] - self._counts[at]).sum(axis=1)
+        return others[gaps <= 2 * self._max_edits]

@@ -9,6 +9,7 @@ known, and the documents are shuffled once.
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from railclock.functions.columns import quoted
-from railclock.llm.edit_distance import segment_probes, shortest_indexed, within_edits
+from railclock.llm.edit_distance import Crowd, segment_probes, shortest_indexed
 from railclock.llm.expressions import LAST_ID, let
 from railclock.llm.groups import attach_groups, deal_tiles, shared_buckets, store_compactly
 from railclock.llm.tasks import (
@@ -41,9 +42,9 @@ _PLACES = "rank long, version long, line_no int"
 _OWN, _SHARED, _FLAG_BITS = 1, 2, 2
 _LINES_PER_SHARD = 100_000
 
-# One side of a tile holds about this many characters, with each line counted as this many more.
-_TILE_CHARACTERS = 2_000_000
-_LINE_CHARACTERS = 4_000
+# One side of a tile holds up to this many characters, with each line counted as this many more.
+_TILE_CHARACTERS = 1_500_000
+_LINE_CHARACTERS = 20
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 32) -> DataFrame:
@@ -142,11 +143,11 @@ def _near_repeats(
     weight = (F.col("length") + _LINE_CHARACTERS).alias("weight")
     placed = firsts.join(broadcast_if_small(candidates), "member")
     members = store_compactly(placed.select(*candidates.columns, weight, "first.*"), "members")
-    request = F.struct("line_no", "tile", "anchor", "probe")
+    request = F.struct("line_no", "tile")
     tiles = deal_tiles(members, _TILE_CHARACTERS)
     requests = tiles.groupBy(*_ROW).agg(F.collect_list(request).alias("requests"))
     # This join reads the same columns as the one that cuts the lines, so both share one shuffle.
-    layout = f"{_PLACES}, tile long, anchor boolean, probe boolean, line string"
+    layout = f"{_PLACES}, tile long, line string"
     fetched = map_chunks(rows.join(requests, _ROW), _fetch_lines, layout)
     return map_small_groups(fetched, "tile", partial(_compare_tile, max_edits=max_edits), _PLACES)
 
@@ -242,18 +243,10 @@ def _fetch_lines(chunk: pa.RecordBatch) -> Columns:
 
 
 def _compare_tile(rows: list[dict], max_edits: int) -> Iterator[dict]:
-    """The lines of a tile that are near an earlier one.
-
-    An edit changes the counts of two characters at most, which rules out most pairs at a glance.
-    """
-    rows.sort(key=lambda row: [row[name] for name in _PLACE])
-    lines = [row["line"] for row in rows]
-    codes = (np.frombuffer(line.encode("utf-32-le"), "<u4") for line in lines)
-    counts = np.array([np.bincount(some % 64, minlength=64) for some in codes], np.int32)
-    is_anchor, is_probe = (np.array([row[name] for row in rows]) for name in ("anchor", "probe"))
+    """The lines of a tile that are near an earlier one."""
+    rows.sort(key=itemgetter(*_PLACE))
+    crowd, earlier = Crowd([row["line"] for row in rows], max_edits), np.zeros(len(rows), bool)
     for at in range(1, len(rows)):
-        earlier = np.flatnonzero(is_anchor[:at] & is_probe[at] | is_probe[:at] & is_anchor[at])
-        close = earlier[np.abs(counts[earlier] - counts[at]).sum(axis=1) <= 2 * max_edits]
-        others = (lines[other] for other in close if lines[other] != lines[at])
-        if any(within_edits(lines[at], other, max_edits) for other in others):
+        earlier[at - 1] = True
+        if crowd.has_near(at, among=earlier):
             yield rows[at]

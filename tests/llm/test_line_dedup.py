@@ -1,13 +1,15 @@
 """The edit join over lines against a comparison of all pairs."""
 
 import random
+import string
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railclock.llm import line_dedup, queries
-from railclock.llm.edit_distance import segment_probes, shortest_indexed, within_edits
+from railclock.llm.edit_distance import Crowd, segment_probes, shortest_indexed, within_edits
 from railclock.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, plan_of, sentence, with_clashing_columns
@@ -35,6 +37,17 @@ def test_near_strings_always_share_a_segment(limit):
         assert within_edits(shorter, longer, limit)
 
 
+def test_lines_of_one_template_are_told_apart_without_comparing_them_all(monkeypatch):
+    rng, compared = random.Random(1), []
+    names = ("".join(rng.choices(string.ascii_lowercase, k=15)) for _ in range(5000))
+    lines = [f"This made-up comment was posted by {name} a while ago" for name in names]
+    crowd = Crowd([*lines, lines[7].replace("ago", "ago?!")], max_edits=3)
+    alike = crowd._alike
+    monkeypatch.setattr(crowd, "_alike", lambda at, some: compared.extend(some) or alike(at, some))
+    assert [at for at in range(5001) if crowd.has_near(at, np.arange(5001) < at)] == [5000]
+    assert len(compared) < 5 * len(lines)
+
+
 def crowded_corpus():
     """Variants of a few lines, of which one makes up a third, among lines of a common template."""
     rng = random.Random(7)
@@ -57,7 +70,7 @@ def test_lines_equal_those_from_all_pairs(spark):
 
 
 def test_crowds_cut_into_tiles_and_salted_joins_lose_nothing(large_spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_TILE_CHARACTERS", 30_000)
+    monkeypatch.setattr(line_dedup, "_TILE_CHARACTERS", 450)
     docs = crowded_corpus()
     found = remove_repeated_lines(documents(large_spark, docs).repartition(9))
     assert dict(values(found, "doc_id", "removed")) == brute_force.lines_removed(docs, 3, 32)
