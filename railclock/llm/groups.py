@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from railclock.operators.joins import is_small, join_to_groups
 from railclock.sources.scratch import materialize
 
+# Even a group that would fit one task is spread, in slices of this many members and up to so many.
+_SPREAD_MEMBERS = 100
+_SPREAD_SLICES = 8
+
 
 def store_compactly(df: DataFrame, label: str) -> DataFrame:
     """``materialize`` in few, evenly sized files, for a table far smaller than its input."""
@@ -45,12 +49,14 @@ def deal_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
 
     ``members`` has ``group``, ``member``, ``weight`` and the flag ``anchor``, and is read twice.
     A ``tile`` holds a slice of the group's anchors, marked ``anchor``, and a slice of all its
-    members, marked ``probe``; each slice weighs about ``tile_weight``. A light group is a single
-    tile, and a group without anchors has none.
+    members, marked ``probe``; no slice weighs much more than ``tile_weight``. A small group is a
+    single tile, and a group without anchors has none.
     """
 
     def n_slices(weight: Column) -> Column:
-        return F.least(F.ceil(F.sum(weight) / tile_weight), F.count(weight))
+        to_fit = F.least(F.ceil(F.sum(weight) / tile_weight), F.count(weight))
+        to_spread = F.least(F.ceil(F.count(weight) / _SPREAD_MEMBERS), F.lit(_SPREAD_SLICES))
+        return F.greatest(to_fit, to_spread)
 
     def cell(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))

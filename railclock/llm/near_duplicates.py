@@ -32,9 +32,9 @@ from railclock.sources.scratch import materialize
 
 _SIGNED = "doc_id long, member long, n_shingles long, digest binary, signature binary"
 
-# One side of a tile holds about this many shingles, with each document counted as this many more.
-_TILE_SHINGLES = 500_000
-_DOCUMENT_SHINGLES = 1_000
+# One side of a tile holds up to this many shingles, with each document counted as this many more.
+_TILE_SHINGLES = 1_000_000
+_DOCUMENT_SHINGLES = 100
 
 
 @dataclass(frozen=True)
@@ -212,20 +212,32 @@ def _link(members: DataFrame, payloads: DataFrame, similarity: Similarity) -> Da
 
 
 def _link_tile(rows: list[dict], similarity: Similarity, agreement: int) -> Iterator[dict]:
-    """A spanning forest of the links between a tile's anchors and probes."""
+    """A spanning forest of the links between a tile's anchors and probes.
+
+    Two sets cannot share more shingles than either shares with the tile at all. That rules out, at
+    a glance, the pages that only a common template has brought together.
+    """
     signed = np.array([np.frombuffer(row["signature"], np.uint8) for row in rows])
     sets = shingle_sets(pa.array([row["text"] for row in rows]), similarity.shingle_words)
-    least = Fraction(str(similarity.threshold))
+    sizes = np.array([len(some) for some in sets])
+    shareable = _shareable(sets, sizes) if len(rows) > 2 else sizes
+    top, bottom = Fraction(similarity.threshold).limit_denominator(10**6).as_integer_ratio()
     is_probe = np.array([row["probe"] for row in rows])
     trees = np.arange(len(rows))
     for one in (at for at, row in enumerate(rows) if row["anchor"]):
-        others = np.flatnonzero(is_probe & (trees != trees[one]))
+        needed = -(-top * (sizes + sizes[one]) // (top + bottom))
+        possible = np.minimum(shareable, shareable[one]) >= needed
+        others = np.flatnonzero(is_probe & possible & (trees != trees[one]))
         for other in others[(signed[others] == signed[one]).sum(axis=1) >= agreement]:
-            if trees[other] != trees[one] and _jaccard(sets[one], sets[other]) >= least:
+            if trees[other] != trees[one] and _shared(sets[one], sets[other]) >= needed[other]:
                 trees[trees == trees[other]] = trees[one]
                 yield {"a": rows[one]["doc_id"], "b": rows[other]["doc_id"]}
 
 
-def _jaccard(one: np.ndarray, other: np.ndarray) -> Fraction:
-    shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
-    return Fraction(shared, len(one) + len(other) - shared)
+def _shareable(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    kinds = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    return np.add.reduceat(np.bincount(kinds)[kinds] > 1, np.cumsum(sizes) - sizes)
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> int:
+    return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)

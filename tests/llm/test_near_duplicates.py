@@ -47,7 +47,7 @@ def test_components_equal_those_from_all_pairs(spark):
 
 
 def test_crowds_cut_into_tiles_and_salted_joins_lose_no_link(large_spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 8000)
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 1400)
     assert_exact(large_spark, 3, "0.85")
 
 
@@ -67,6 +67,19 @@ def test_the_threshold_is_exact_and_odd_rows_have_their_place(spark):
     assert values(kept, "doc_id") == [1, *range(3, 9), 9, 9, 11, None]
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_their_sets(monkeypatch):
+    rng, similarity = random.Random(6), Similarity()
+    template = made_up_words(rng, 160)
+    texts = [" ".join(template + made_up_words(rng, 21)) for _ in range(300)]
+    signed = signatures(shingle_sets(pa.array(texts), 5), similarity.n_hashes)
+    rows = [
+        {"doc_id": at, "text": text, "signature": signed[at].tobytes(), "anchor": 1, "probe": True}
+        for at, text in enumerate(texts)
+    ]
+    monkeypatch.setattr(near_duplicates, "_shared", None)
+    assert not list(near_duplicates._link_tile(rows, similarity, similarity.least_agreement()))
+
+
 def test_an_empty_table_and_impossible_settings(spark):
     assert find_near_duplicates(documents(spark, {})).isEmpty()
     with pytest.raises(ValueError, match="band_size"):
