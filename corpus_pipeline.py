@@ -4,6 +4,8 @@ Each stage takes a session, all the documents that the stage before it kept, and
 tables. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from railclock.llm.queries import (
     training_recipe,
 )
 from railclock.llm.toxicity import toxicity_score, train_toxicity
+from railclock.session import build_session
 from railclock.sources.scratch import materialize
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet table for the token ids")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
