@@ -73,7 +73,7 @@ def test_both_models_are_distributions_after_any_word(model):
 
 def test_the_limits_bound_the_model(spark, examples):
     small = trained(spark, examples, Limits(documents=500, words=600, pairs=200))
-    assert len(small.classes.vocabulary.ids) <= 600 and len(small.classes.pairs) == 201
+    assert len(small.classes.vocabulary.ids) <= 600 and len(small.classes.pairs) == 200
     assert held_out_accuracy(spark, small, examples) > 0.95
 
 
