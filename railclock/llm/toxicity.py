@@ -197,7 +197,7 @@ def _count_expressions(chunk: pa.RecordBatch) -> Columns:
 
 def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int) -> Vocabulary:
     counts = map_chunks(sample, _count_expressions, "expression string, n_texts long, n_toxic long")
-    known = _most_widespread(_summed(counts, "expression"), "expression", size)
+    known = _most_widespread(_summed(counts, "expression"), "expression", size, corpus_share)
     expressions = known["expression"].to_pylist()
     n_texts, n_toxic = known["n_texts"].to_numpy(), known["n_toxic"].to_numpy()
 
@@ -253,7 +253,8 @@ def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int) -> Clas
     continuation += _DISCOUNT * max(np.count_nonzero(n_contexts), 1) / n_words
     continuation = _divided(continuation / continuation.sum(), vocabulary.shares)
 
-    codes, n, n_texts, n_toxic = (x.to_numpy() for x in _most_widespread(pairs, "pair", size))
+    listed = _most_widespread(pairs, "pair", size, float(vocabulary.shares[_UNKNOWN]))
+    codes, n, n_texts, n_toxic = (column.to_numpy() for column in listed.columns)
     before, words = np.divmod(codes, n_words)
     shares, _ = _smoothed_shares(n_toxic, n_texts, vocabulary.shares[words])
     discounted = _divided(n - _DISCOUNT, shares)
@@ -273,8 +274,11 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts.drop(key).columns))
 
 
-def _most_widespread(counts: DataFrame, key: str, size: int) -> pa.Table:
-    ranked = counts.where("n_texts > 1").orderBy(F.desc("n_texts"), key)
+def _most_widespread(counts: DataFrame, key: str, size: int, corpus_share: float) -> pa.Table:
+    """A mostly toxic expression is ranked by its spread among the toxic texts, which are few."""
+    mostly_toxic = F.col("n_toxic") > F.col("n_texts") * (1 + corpus_share) / 2
+    spread = F.when(mostly_toxic, F.col("n_toxic") / corpus_share).otherwise(F.col("n_texts"))
+    ranked = counts.where("n_texts > 1").orderBy(spread.desc(), key)
     return ranked.limit(size).toArrow().sort_by(key)
 
 
