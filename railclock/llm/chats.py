@@ -7,11 +7,10 @@ conversation, and a conversation stays only if its own hash is no proper prefix
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.llm.expressions import LAST_ID, text_or_empty
-from railclock.operators.running import with_running_totals
 from railclock.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -47,18 +46,19 @@ def format_chats(
     messages with one turn number are ordered by role and text hash, and a null turn comes last.
     A null text is empty, and a null role is ``unknown``.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_ID))
-    turns = messages.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("part"),
-        turn.alias("turn"),
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest"),
-        text_or_empty("text").alias("text"),
-    )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text")))
-    parts = turns.groupBy(*_PART).agg(in_order.alias("turns"))
-    return parts.join(_maximal_parts(_prefix_hashes(turns)), _PART).select(
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
+    message = F.struct(turn.alias("turn"), role.alias("role"), text_or_empty("text").alias("text"))
+    part = F.call_function("div", turn, F.lit(turns_per_part)).alias("part")
+    by_part = messages.where(F.col("conv_id").isNotNull()).groupBy("conv_id", part)
+
+    digests = by_part.agg(F.sort_array(F.collect_set(_digest(message))).alias("digests"))
+    kept = _maximal_parts(materialize(digests, "digests"))
+    said = F.transform(F.collect_set(message), lambda one: _digest(one).withField("text", one.text))
+    parts = by_part.agg(F.sort_array(said).alias("turns"))
+    return parts.join(kept, _PART).select(
         *_PART,
         F.size("turns").alias("n_turns"),
         "n_copies",
@@ -67,37 +67,47 @@ def format_chats(
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn, a 128-bit hash of its conversation so far, and whether it ``is_last``.
-
-    The hash is a running sum of one term per turn, which depends on the turn's place and content.
-    Sums can be taken part by part, so no task needs a whole conversation.
-    """
+def _digest(message: Column) -> Column:
+    """A message with two hashes in place of its text. Messages are ordered as these sort."""
+    lanes = (F.xxhash64(F.lit(lane), message.role, message.text).alias(lane) for lane in _LANES)
+    return F.struct(message.turn.alias("turn"), message.role.alias("role"), *lanes)
 
-    def roll(rows: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
-        stored, order = materialize(rows, "turns"), ["turn", "role", "digest"]
-        return with_running_totals(stored, ["conv_id"], F.col("part"), order, amounts)
-
-    placed = roll(turns.drop("text").distinct().withColumn("n", F.lit(1)), ("n",))
-    terms = {
-        lane: F.xxhash64(F.lit(lane), "n_through", "role", "digest").cast("decimal(20, 0)")
-        for lane in _LANES
-    }
-    prefixes = roll(placed.withColumns(terms), _LANES).select(
-        *_PART,
-        F.struct(*(f"{lane}_through" for lane in _LANES)).alias("prefix"),
-        (F.col("n_through") == F.col("n_total")).alias("is_last"),
-    )
-    return materialize(prefixes, "prefixes")
 
-
-def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+def _maximal_parts(parts: DataFrame) -> DataFrame:
     """Both sides of the anti-join have one row per hash, however many logs open alike."""
+    prefixes = _prefix_hashes(parts)
     wholes = prefixes.where("is_last").groupBy("prefix")
     distinct = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_last").select("prefix").distinct()
     maximal = distinct.join(continued, "prefix", "left_anti").drop("prefix")
-    return prefixes.select(*_PART).distinct().join(maximal, "conv_id")
+    return parts.select(*_PART).join(maximal, "conv_id")
+
+
+def _prefix_hashes(parts: DataFrame) -> DataFrame:
+    """Per turn, a 128-bit hash of its conversation so far, and whether it ``is_last``.
+
+    The hash is a running exclusive or of one term per turn, which depends on the turn's place and
+    content. Each part rolls on from the parts before it, so no task needs a whole conversation.
+    """
+    conversation = Window.partitionBy("conv_id").orderBy("part")
+    earlier = conversation.rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(total: Column) -> Column:
+        return F.coalesce(total.over(earlier), F.lit(0))
+
+    sizes = parts.select(*_PART, F.size("digests").alias("n_turns"))
+    last_at = F.when(F.lead("part").over(conversation).isNull(), F.col("n_turns") - 1)
+    places = sizes.withColumns({"start": carried(F.sum("n_turns")), "last_at": last_at})
+    turns = parts.join(places, _PART).selectExpr("*", "posexplode(digests) AS (at, digest)")
+    lanes = (f"xxhash64(start + at, digest.{lane}) AS {lane}" for lane in _LANES)
+    terms = turns.selectExpr(*_PART, "at", "at <=> last_at AS is_last", *lanes)
+
+    totals = terms.groupBy(*_PART).agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
+    before = F.struct(*(carried(F.bit_xor(lane)).alias(lane) for lane in _LANES))
+    inside = Window.partitionBy(*_PART).orderBy("at")
+    prefix = (F.bit_xor(n).over(inside).bitwiseXOR(F.col("before")[n]).alias(n) for n in _LANES)
+    resumed = terms.join(totals.select(*_PART, before.alias("before")), _PART)
+    return resumed.select("conv_id", F.struct(*prefix).alias("prefix"), "is_last")
 
 
 def _heading(turn: Column, template: Template) -> Column:

@@ -6,6 +6,9 @@ from railclock.datasets.tables import Source, Tables
 from railclock.reports import rankings
 from railclock.reports.geography import CAPITAL
 
+# A top list passes over the trips twice: to rank the groups, and for the medians of the winners.
+_ROUTE_DELAYS = ("origin_name", "dest_name", "arr_delay")
+
 
 def extreme_trips(spark: SparkSession, data_dir: Source, n: int = 5) -> DataFrame:
     """The latest arrivals and the earliest departures."""
@@ -16,7 +19,8 @@ def worst_busy_stations(
     spark: SparkSession, data_dir: Source, busiest: int = 50, n: int = 10
 ) -> DataFrame:
     """Of the busiest destinations, those where trains most often arrive late."""
-    return rankings.worst_busy_stations(Tables(spark, data_dir).read("trips"), busiest, n)
+    trips = Tables(spark, data_dir).reusable("trips", ["dest_name", "arr_delay"])
+    return rankings.worst_busy_stations(trips, busiest, n)
 
 
 def busy_station_history(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -34,14 +38,16 @@ def worst_train_numbers(
     spark: SparkSession, data_dir: Source, min_trips: int = 10, n: int = 10
 ) -> DataFrame:
     """The timetabled trains that are most often fifteen minutes late."""
-    return rankings.worst_train_numbers(Tables(spark, data_dir).read("trips"), min_trips, n)
+    columns = ["train_number", *rankings.FIRST_TRIP_ORDER, *_ROUTE_DELAYS]
+    trips = Tables(spark, data_dir).reusable("trips", columns)
+    return rankings.worst_train_numbers(trips, min_trips, n)
 
 
 def worst_routes(
     spark: SparkSession, data_dir: Source, city: str = CAPITAL, min_trips: int = 100, n: int = 10
 ) -> DataFrame:
     """The well-served routes most often an hour late, overall and from one city."""
-    trips = Tables(spark, data_dir).read("trips")
+    trips = Tables(spark, data_dir).reusable("trips", _ROUTE_DELAYS)
     return rankings.worst_routes(trips, rankings.route_scopes(city), min_trips, n)
 
 
@@ -49,7 +55,7 @@ def busiest_routes(
     spark: SparkSession, data_dir: Source, city: str = CAPITAL, n: int = 10
 ) -> DataFrame:
     """The most travelled routes with their delays, overall and from one city."""
-    trips = Tables(spark, data_dir).read("trips")
+    trips = Tables(spark, data_dir).reusable("trips", _ROUTE_DELAYS)
     return rankings.busiest_routes(trips, rankings.route_scopes(city), n)
 
 

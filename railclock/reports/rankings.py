@@ -12,7 +12,7 @@ from railclock.operators.profiles import PROFILE_COLUMNS, late_rates, with_media
 from railclock.operators.ranking import keep_busiest, top_rows, top_values
 from railclock.reports.geography import CAPITAL
 
-_FIRST_TRIP_ORDER = ("file_year", "trip_id", "service_date", "dep_order")
+FIRST_TRIP_ORDER = ("file_year", "trip_id", "service_date", "dep_order")
 _MEAN = "avg(arr_delay) AS mean_delay"
 
 
@@ -58,12 +58,12 @@ def train_directory(trips: DataFrame) -> DataFrame:
         F.max("service_date").alias("last_date"),
     ]
     labels = ["origin_name", "dest_name", "operator_name"]
-    return first_labels(trips, ["train_number"], labels, _FIRST_TRIP_ORDER, usage)
+    return first_labels(trips, ["train_number"], labels, FIRST_TRIP_ORDER, usage)
 
 
 def worst_train_numbers(trips: DataFrame, min_trips: int = 10, n: int = 10) -> DataFrame:
     """The trains most often fifteen minutes late, shown with the route of their first trip."""
-    first = F.min(F.struct(*_FIRST_TRIP_ORDER, "origin_name", "dest_name"))
+    first = F.min(F.struct(*FIRST_TRIP_ORDER, "origin_name", "dest_name"))
     route = (first[name].alias(name) for name in ("origin_name", "dest_name"))
     trains = late_rates(trips, ["train_number"], extra=[F.expr(_MEAN), *route])
     worst = top_rows(min_support(trains, min_trips), [F.desc("late_rate_15"), "train_number"], n)

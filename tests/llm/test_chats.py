@@ -61,6 +61,23 @@ def test_an_endless_conversation_is_rendered_in_parts_and_swallows_its_snapshot(
     ]
 
 
+def test_a_snapshot_is_found_however_its_turns_fall_into_parts(large_spark):
+    rows = [(1, turn, "user", text) for turn, text in zip((-9, 4, 5), "aab")]
+    rows += [(2, turn, "user", text) for turn, text in zip((0, 1, 2, 30), "aabc")]
+    rows += [(3, turn, "user", text) for turn, text in enumerate("aba")]
+    rows += [(4, 0, "user", "b")]
+    found = format_chats(table(large_spark, COLUMNS, rows), BRIEF, turns_per_part=2)
+    assert set(values(found, "conv_id")) == {2, 3, 4}
+
+
+def test_messages_of_one_turn_are_compared_in_the_order_of_their_rendering(spark):
+    rows = [(0, 0, "user", text) for text in "abc"]
+    rows += [(name, 0, "user", text) for name, text in enumerate("abc", 1)]
+    texts = dict(values(format_chats(table(spark, COLUMNS, rows), BRIEF), "conv_id", "text"))
+    longest = texts.pop(0)
+    assert len(texts) == 2 and not any(map(longest.startswith, texts.values()))
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "same"), (1, 0, "user", "same"), (1, None, None, None)]
     rows += [(2, 70, "user", "same"), (None, 0, "user", "in no conversation")]
