@@ -79,8 +79,10 @@ def rank_correlates(
     cells = ", ".join(f"{at}, double({quoted(name)})" for at, name in enumerate(features))
     r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     stacked = f"stack({len(features)}, {cells}) AS (at, x)"
+    # A row of nulls changes no figure, and keeps every feature listed when the table is empty.
+    padded = df.unionByName(df.sparkSession.range(1).drop("id"), allowMissingColumns=True)
     links = (
-        df.selectExpr(f"double({quoted(target)}) AS y", stacked)
+        padded.selectExpr(f"double({quoted(target)}) AS y", stacked)
         .selectExpr("at", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
         .groupBy("at")
         .agg(F.expr(f"if(max(x) > min(x) AND max(y) > min(y), {r}, NULL) AS r"))

@@ -69,6 +69,12 @@ def test_correlates_are_ranked_by_signed_value(spark):
     ]
 
 
+def test_an_empty_table_still_lists_every_feature(spark):
+    df = table(spark, "target int, up int, down int", [(1, 1, 1)]).limit(0)
+    ranked = rank_correlates(df, "target")
+    assert values(ranked, "sort_order", "feature", "r") == [(1, "down", None), (2, "up", None)]
+
+
 def test_histogram_bins_include_their_lower_edge_and_the_last_both(spark):
     rows = [("wide", x) for x in (0, 10, 11, 100, None)] + [("flat", 3)]
     bins = distributions.histogram(table(spark, "key string, x double", rows), "x", "key", bins=10)
