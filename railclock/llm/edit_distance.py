@@ -18,22 +18,40 @@ def shortest_indexed(max_edits: int) -> int:
     return _WIDTH_STEP * (max_edits + 1)
 
 
-def segment_probes(length: int, max_edits: int) -> Iterator[tuple[int, int, int, bool]]:
+def edit_limit(length: int, max_edits: int, min_length: int | None = None) -> int:
+    """How many edits may part a string from one that is at least as long.
+
+    It is ``max_edits`` from ``min_length`` on, by default ``shortest_indexed(max_edits)``. Below
+    that it falls in even steps, since a few edits turn a very short string into any other.
+    """
+    n_segments = length * (max_edits + 1) // (min_length or shortest_indexed(max_edits))
+    return max(min(n_segments - 1, max_edits), 0)
+
+
+def segment_probes(
+    length: int, max_edits: int, min_length: int | None = None
+) -> Iterator[tuple[int, int, int, bool]]:
     """The substrings to look up for a string: segment number, start, stop, and if it is its own.
 
-    A string is cut into ``max_edits + 1`` segments, so any string that near holds one of them
+    A string is cut into ``edit_limit + 1`` segments, so any string that near holds one of them
     unchanged (Li and others, Pass-Join, 2011). There is even a segment ``i`` with at most ``i``
     edits before it and the rest after it, which leaves few places to look. The longer string looks
     for the segments of the shorter. Similar lengths share a segment width, and the last segment is
-    counted from the end, so most probes serve several lengths at once.
+    counted from the end, so most probes serve several lengths at once. Narrow segments often match
+    by chance, so those of short strings keep their full width.
     """
     probes = {}
-    for longer_by in range(min(max_edits, length - shortest_indexed(max_edits)) + 1):
+    for longer_by in range(min(max_edits, length - _WIDTH_STEP) + 1):
         indexed = length - longer_by
-        width = indexed // shortest_indexed(max_edits) * _WIDTH_STEP
-        for number in range(max_edits + 1):
-            home = number * width if number < max_edits else indexed - width
-            edits_after = max_edits - number
+        limit = edit_limit(indexed, max_edits, min_length)
+        if longer_by > limit:
+            break
+        width = indexed // (limit + 1)
+        if width > 2 * _WIDTH_STEP:
+            width -= width % _WIDTH_STEP
+        for number in range(limit + 1):
+            home = number * width if number < limit else indexed - width
+            edits_after = limit - number
             least, most = longer_by - edits_after, longer_by + edits_after
             for shift in range(max(-number, least), min(number, most) + 1):
                 start = home + shift
@@ -84,8 +102,9 @@ class Crowd:
     from one template, the rarest three-character pieces are those of the fields that vary.
     """
 
-    def __init__(self, strings: Sequence[str], max_edits: int):
-        self._strings, self._max_edits = strings, max_edits
+    def __init__(self, strings: Sequence[str], max_edits: int, min_length: int | None = None):
+        self._strings = strings
+        self._limits = [edit_limit(len(each), max_edits, min_length) for each in strings]
         codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.int64)
         self._starts = np.cumsum([0, *map(len, strings)])
         owners = np.repeat(np.arange(len(strings)), np.diff(self._starts))
@@ -100,21 +119,25 @@ class Crowd:
 
     def has_near(self, at: int, among: np.ndarray) -> bool:
         """Whether a string is within the limit of a different one that the mask lets through."""
-        own, limit = self._strings[at], self._max_edits
+        limit = self._limits[at]
         pieces = self._keys[self._starts[at] : self._starts[at + 1] - _GRAM + 1 : _GRAM]
         firsts, lasts = self._sorted_keys.searchsorted([pieces - limit, pieces + limit + 1])
         for piece in np.argsort(lasts - firsts)[: limit + 1]:
             for first in range(firsts[piece], lasts[piece], _CANDIDATES_AT_ONCE):
                 holders = self._owners[first : min(first + _CANDIDATES_AT_ONCE, lasts[piece])]
-                alike = self._alike(at, holders[among[holders]])
-                others = (self._strings[other] for other in alike)
-                if any(other != own and within_edits(own, other, limit) for other in others):
+                if any(self._near(at, other) for other in self._alike(at, holders[among[holders]])):
                     return True
         return False
 
+    def _near(self, at: int, other: int) -> bool:
+        """The shorter of two strings sets their limit."""
+        own, theirs = self._strings[at], self._strings[other]
+        limit = min(self._limits[at], self._limits[other])
+        return own != theirs and within_edits(own, theirs, limit)
+
     def _alike(self, at: int, others: np.ndarray) -> np.ndarray:
         """An edit changes the counts of two characters at most."""
         if not len(others):
             return others
         gaps = np.abs(self._counts[others] - self._counts[at]).sum(axis=1)
-        return others[gaps <= 2 * self._max_edits]
+        return others[gaps <= 2 * self._limits[at]]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from railclock.functions.columns import quoted
-from railclock.llm.edit_distance import Crowd, segment_probes, shortest_indexed
+from railclock.llm.edit_distance import Crowd, edit_limit, segment_probes, shortest_indexed
 from railclock.llm.expressions import LAST_ID, let
 from railclock.llm.groups import attach_groups, deal_tiles, shared_buckets, store_compactly
 from railclock.llm.tasks import (
@@ -47,13 +47,15 @@ _TILE_CHARACTERS = 1_500_000
 _LINE_CHARACTERS = 20
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 32) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 16) -> DataFrame:
     """For every row: ``doc_id``, ``n_lines``, ``n_removed``, ``removed`` and the ``text`` left.
 
     A line goes if an earlier line of the input, in the order of ``doc_id`` and line number, is at
     most ``max_edits`` characters away. Lines end at a line feed, are numbered from 0 and compared
-    without the white space around them. Lines shorter than ``min_length`` match only their exact
-    copies, and blank lines always stay.
+    without the white space around them. If the shorter of two lines is under ``min_length``, the
+    limit falls with its length: by default to 2 edits under 16 characters, 1 under 12 and none
+    under 8, where one edit makes another word. ``min_length`` must be at least
+    ``4 * (max_edits + 1)``. Blank lines always stay.
 
     A null text stays null and has no lines, and a null id comes after all others. Rows that share
     an id are ordered by a hash of their text; if they share the text too, they get the same result.
@@ -69,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 32) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 16) -> DataFrame:
     """The rows with all their columns, and the ``text`` that ``remove_repeated_lines`` leaves.
 
     A row that loses lines and has only white space left is dropped.
@@ -109,7 +111,7 @@ def _mark_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     firsts = materialize(distinct, "first-lines")
 
     candidates = _candidates(rows, lines.count(), max_edits, min_length)
-    near = _near_repeats(rows, firsts, candidates, max_edits)
+    near = _near_repeats(rows, firsts, candidates, max_edits, min_length)
     repeats = _exact_repeats(lines, firsts).union(near)
     cuts = repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     nothing = F.array().cast("array<int>")
@@ -138,7 +140,7 @@ def _candidates(rows: DataFrame, n_lines: int, max_edits: int, min_length: int)
 
 
 def _near_repeats(
-    rows: DataFrame, firsts: DataFrame, candidates: DataFrame, max_edits: int
+    rows: DataFrame, firsts: DataFrame, candidates: DataFrame, max_edits: int, min_length: int
 ) -> DataFrame:
     weight = (F.col("length") + _LINE_CHARACTERS).alias("weight")
     placed = firsts.join(broadcast_if_small(candidates), "member")
@@ -149,7 +151,8 @@ def _near_repeats(
     # This join reads the same columns as the one that cuts the lines, so both share one shuffle.
     layout = f"{_PLACES}, tile long, line string"
     fetched = map_chunks(rows.join(requests, _ROW), _fetch_lines, layout)
-    return map_small_groups(fetched, "tile", partial(_compare_tile, max_edits=max_edits), _PLACES)
+    compare = partial(_compare_tile, max_edits=max_edits, min_length=min_length)
+    return map_small_groups(fetched, "tile", compare, _PLACES)
 
 
 def _trimmed_lines(text: str | None) -> list[str]:
@@ -180,11 +183,12 @@ def _index_segments(
     Of the lines that share a segment within the chunk, only one goes to the segment's shard. The
     others are known to be candidates and take another route, so a common segment floods no task.
     """
-    found = (line for text in chunk["text"].to_pylist() for line in _trimmed_lines(text))
-    lines = sorted({line for line in found if len(line) >= min_length}, key=len)
+    found = {line for text in chunk["text"].to_pylist() for line in _trimmed_lines(text)}
+    loose = {length for length in set(map(len, found)) if edit_limit(length, max_edits, min_length)}
+    lines = sorted((line for line in found if len(line) in loose), key=len)
     hashes, own, counts = [], [], []
     for first, last in runs(np.array([len(line) for line in lines])):
-        probes = list(segment_probes(len(lines[first]), max_edits))
+        probes = list(segment_probes(len(lines[first]), max_edits, min_length))
         hashes += [
             xxh3_64_digest(line[start:stop], number)
             for line in lines[first:last]
@@ -242,10 +246,11 @@ def _fetch_lines(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _compare_tile(rows: list[dict], max_edits: int) -> Iterator[dict]:
+def _compare_tile(rows: list[dict], max_edits: int, min_length: int) -> Iterator[dict]:
     """The lines of a tile that are near an earlier one."""
     rows.sort(key=itemgetter(*_PLACE))
-    crowd, earlier = Crowd([row["line"] for row in rows], max_edits), np.zeros(len(rows), bool)
+    crowd = Crowd([row["line"] for row in rows], max_edits, min_length)
+    earlier = np.zeros(len(rows), bool)
     for at in range(1, len(rows)):
         earlier[at - 1] = True
         if crowd.has_near(at, among=earlier):

@@ -77,8 +77,9 @@ def lines_removed(docs: dict[int, str], max_edits: int, min_length: int) -> dict
 
     def near(line, other):
         shorter, longer = sorted((len(line), len(other)))
-        comparable = min_length <= shorter and longer - shorter <= max_edits
-        return comparable and levenshtein(line, other) <= max_edits
+        step = Fraction(min_length, max_edits + 1)
+        limit = sum(shorter >= step * (edits + 1) for edits in range(1, max_edits + 1))
+        return longer - shorter <= limit and levenshtein(line, other) <= limit
 
     for doc_id in sorted(docs):
         removed[doc_id] = []

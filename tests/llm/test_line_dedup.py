@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import product
 
 import numpy as np
 import pytest
@@ -73,7 +74,31 @@ def test_crowds_cut_into_tiles_and_salted_joins_lose_nothing(large_spark, monkey
     monkeypatch.setattr(line_dedup, "_TILE_CHARACTERS", 450)
     docs = crowded_corpus()
     found = remove_repeated_lines(documents(large_spark, docs).repartition(9))
-    assert dict(values(found, "doc_id", "removed")) == brute_force.lines_removed(docs, 3, 32)
+    assert dict(values(found, "doc_id", "removed")) == brute_force.lines_removed(docs, 3, 16)
+
+
+def test_the_edit_limit_grows_with_the_shorter_line(spark):
+    # Made up for the test: each text has a letter of its own, and a line with marks appended.
+    limits = {7: 0, 8: 1, 11: 1, 12: 2, 15: 2, 16: 3, 31: 3, 32: 3}
+    docs, expected = {}, {}
+    for (length, limit), beyond, order in product(limits.items(), (0, 1), (1, -1)):
+        line = chr(0x100 + len(docs)) * length
+        expected[len(docs)] = [] if beyond else [1]
+        docs[len(docs)] = "\n".join([line, line + "!" * (limit + beyond)][::order])
+    found = remove_repeated_lines(documents(spark, docs))
+    assert dict(values(found, "doc_id", "removed")) == expected
+    kept = dict(values(drop_repeated_lines(documents(spark, docs)), "doc_id", "text"))
+    assert kept == {n: text.split("\n")[0] if expected[n] else text for n, text in docs.items()}
+
+
+def test_short_lines_equal_those_from_all_pairs(spark):
+    # Made-up lines, deliberately corrupted by up to four edits.
+    rng = random.Random(3)
+    bases = [sentence(rng, 20)[:length] for length in range(3, 36)]
+    lines = ["".join(edited(rng, base, rng.randrange(5), "xé")) for base in bases * 8]
+    docs = dict(enumerate(lines))
+    found = remove_repeated_lines(documents(spark, docs).repartition(5))
+    assert dict(values(found, "doc_id", "removed")) == brute_force.lines_removed(docs, 3, 16)
 
 
 def test_odd_rows(spark):
