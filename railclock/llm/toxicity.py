@@ -40,14 +40,15 @@ _TELLING_ODDS = 1e-3
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on the labelled sample, and on the model that is collected and broadcast.
+    """A bound on the labelled sample, and optional ones on the model that is broadcast.
 
-    The most widespread words and pairs are kept; the counts of the others go to their backoff.
+    By default the model learns from all words and pairs that two sampled texts share. With a bound
+    the most widespread are kept, and the counts of the others go to their backoff.
     """
 
     documents: int = 30_000
-    words: int = 300_000
-    pairs: int = 500_000
+    words: int | None = None
+    pairs: int | None = None
 
 
 class _Tokens(NamedTuple):
@@ -87,8 +88,10 @@ class ClassModels:
 
     def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each class's probability of each word, given the one before it."""
-        listed = pc.index_in(before * len(self.vocabulary.shares) + words, pa.array(self.pairs))
-        seen = self.discounted.take(listed.fill_null(len(self.pairs)), axis=1)
+        codes = before * len(self.vocabulary.shares) + words
+        places = self.pairs.searchsorted(codes)
+        places[np.append(self.pairs, -1)[places] != codes] = len(self.pairs)
+        seen = self.discounted.take(places, axis=1)
         return seen + self.backoff.take(before, axis=1) * self.continuation.take(words, axis=1)
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
@@ -195,7 +198,7 @@ def _count_expressions(chunk: pa.RecordBatch) -> Columns:
     return {name: counts[name].combine_chunks() for name in counts.column_names}
 
 
-def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int) -> Vocabulary:
+def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int | None) -> Vocabulary:
     counts = map_chunks(sample, _count_expressions, "expression string, n_texts long, n_toxic long")
     known = _most_widespread(_summed(counts, "expression"), "expression", size, corpus_share)
     expressions = known["expression"].to_pylist()
@@ -238,7 +241,7 @@ def _count_pairs(chunk: pa.RecordBatch, vocabulary: Broadcast) -> Columns:
     return {name: pairs[name].combine_chunks() for name in pairs.column_names}
 
 
-def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int) -> ClassModels:
+def _learn_classes(sample: DataFrame, vocabulary: Vocabulary, size: int | None) -> ClassModels:
     count = partial(_count_pairs, vocabulary=share(sample.sparkSession, vocabulary))
     counts = map_chunks(sample, count, "pair long, n long, n_texts long, n_toxic long")
     pairs = materialize(_summed(counts, "pair"), "pairs")
@@ -274,12 +277,15 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts.drop(key).columns))
 
 
-def _most_widespread(counts: DataFrame, key: str, size: int, corpus_share: float) -> pa.Table:
+def _most_widespread(
+    counts: DataFrame, key: str, size: int | None, corpus_share: float
+) -> pa.Table:
     """A mostly toxic expression is ranked by its spread among the toxic texts, which are few."""
     mostly_toxic = F.col("n_toxic") > F.col("n_texts") * (1 + corpus_share) / 2
     spread = F.when(mostly_toxic, F.col("n_toxic") / corpus_share).otherwise(F.col("n_texts"))
-    ranked = counts.where("n_texts > 1").orderBy(spread.desc(), key)
-    return ranked.limit(size).toArrow().sort_by(key)
+    shared = counts.where("n_texts > 1")
+    kept = shared if size is None else shared.orderBy(spread.desc(), key).limit(size)
+    return kept.toArrow().sort_by(key)
 
 
 def _log_ratio(spark: SparkSession, classes: ClassModels, text: str) -> Column:

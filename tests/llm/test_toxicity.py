@@ -77,6 +77,15 @@ def test_the_limits_bound_the_model(spark, examples):
     assert held_out_accuracy(spark, small, examples) > 0.95
 
 
+def test_by_default_no_shared_word_or_pair_is_left_out(spark):
+    letters = [chr(0x4E00 + at) for at in range(550)]
+    words = [first + second for first in letters for second in letters]
+    text = " ".join(words + words[::-1])
+    docs = documents(spark, {1: text, 2: text})
+    classes = train_toxicity(docs, table(spark, LABELS, [(1, 0), (2, 1)])).classes
+    assert (len(classes.vocabulary.ids), len(classes.pairs)) == (len(words), 2 * len(words))
+
+
 def test_odd_texts_and_the_end_of_a_very_long_one(spark, model, examples):
     ordinary = f"{examples[5][0]} " * 500
     texts = [*ODD_TEXTS, ordinary, ordinary + "you turnip " * 3000]
