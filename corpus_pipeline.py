@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.llm.byte_pairs import encode_texts
+from railclock.llm.byte_pairs import decode_ids, encode_texts
 from railclock.llm.line_dedup import drop_repeated_lines
 from railclock.llm.mixing import mix_sources
 from railclock.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -46,9 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its ``token_ids`` and ``n_tokens``."""
-    encoded = encode_texts(docs, multilingual_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Give each row of the mix its ``token_ids``, ``n_tokens`` and a digest of the decoded ids."""
+    tokenizer = multilingual_tokenizer()
+    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

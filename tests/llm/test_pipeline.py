@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 
@@ -55,9 +56,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["tokenization"] == ids["mixing"]
     tokenizer = multilingual_tokenizer()
     for row in after["tokenization"]:
-        assert row["token_ids"] == tokenizer.encode(cleaned[row["doc_id"]]["text"]).tolist()
+        text = cleaned[row["doc_id"]]["text"]
+        assert row["token_ids"] == tokenizer.encode(text).tolist()
+        assert row["decoded_sha256"] == sha256(text.encode()).hexdigest()
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert tokens.isEmpty()
