@@ -132,6 +132,28 @@ def test_even_a_far_target_meets_only_a_few_sites(spark, degrees_away):
     assert max(values(met.groupBy("id").count(), "count")) < 100
 
 
+def test_small_groups_are_searched_without_grids_and_give_the_same_sites(
+    sliced_spark, monkeypatch, capsys
+):
+    sliced_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    rng = random.Random(6)
+    odd = [(200, None, 1.0, 1.0), (201, 7, 1.0, 1.0), (202, 1, 1.0, None)] * 2
+    points = scattered_points(rng, 200) + odd
+    targets = table(sliced_spark, "id int, day int, lat double, lon double", points)
+    site_columns = "site int, day int, site_lat double, site_lon double"
+    sites = table(sliced_spark, site_columns, scattered_points(rng, 300))
+
+    found = nearest_site(targets, sites, ["day"])
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+    monkeypatch.setattr("railclock.operators.nearest._MOST_SITES_PER_TASK", 50)
+    through_grids = nearest_site(targets, sites, ["day"])
+    through_grids.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert values(found) == values(through_grids)
+
+
 def test_labels_spread_to_any_depth(spark):
     chain = [(node, node + 1) for node in range(40)]
     links = table(spark, "source int, node int", [*chain, *((b, a) for a, b in chain), (50, 51)])
