@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from railclock.session import build_session
 from tests.odd_world import write_odd_world
@@ -38,6 +39,19 @@ def sliced_spark(spark):
     return session
 
 
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """How many files a task may keep open in each divided write; with 0 it sorts all its rows."""
+    divide, allowed = DataFrameWriter.partitionBy, []
+
+    def noted(writer, *columns):
+        allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return divide(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    return allowed
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
