@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.functions.columns import ColumnOrName
+from railclock.session import unsorted_writes
 from railclock.sources.files import Files, join_path
 from railclock.sources.scratch import scratch_folder
 from railclock.streaming.feed import Feed
@@ -31,7 +32,8 @@ def replay(
     root = scratch_folder(spark, "replay")
     waiting, inbox, folder = (join_path(root, name) for name in ("waiting", "inbox", "stream"))
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(deal_by), batches))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    with unsorted_writes(spark, batches):
+        dealt.write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, root)
     files.make_folder(inbox)

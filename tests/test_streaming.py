@@ -88,6 +88,14 @@ def test_a_replay_runs_several_batches_with_a_restart_and_restores_settings(spar
     assert spark.conf.getAll == settings
 
 
+def test_a_replay_deals_its_rows_without_sorting_them(spark, open_files):
+    events = stop_events(spark, [row for number in range(9) for row in journey(number, number)])
+    folder = replay(events, trips.start_daily_punctuality, deal_by="source_order", batches=3)
+    assert min(open_files) > 3
+    days = trips.daily_punctuality_table(spark, folder).read()
+    assert values(days, "n_trips", "mean_delay", "max_delay") == [(9, 4, 8)]
+
+
 def daily_table(spark, folder):
     schema = {"on_day": "date", "x": "int"}
     return KeyedTable(spark, str(folder), schema, ["on_day"], "on_day", "x >= 0", compact_every=2)
