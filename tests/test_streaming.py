@@ -96,6 +96,14 @@ def test_a_replay_deals_its_rows_without_sorting_them(spark, open_files):
     assert values(days, "n_trips", "mean_delay", "max_delay") == [(9, 4, 8)]
 
 
+def test_open_trips_are_replayed_without_a_sort(spark, open_files):
+    events = stop_events(spark, [departure(), *journey(2), departure()])
+    folder = replay(events, trips.start_open_trips, deal_by="source_order", batches=2)
+    assert min(open_files) > 2
+    listed = trips.open_trip_table(spark, folder).read()
+    assert values(listed, "source_order", "missing_role", "n_rows") == [(0, "arrival", 2)]
+
+
 def daily_table(spark, folder):
     schema = {"on_day": "date", "x": "int"}
     return KeyedTable(spark, str(folder), schema, ["on_day"], "on_day", "x >= 0", compact_every=2)
