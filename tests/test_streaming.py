@@ -7,7 +7,7 @@ from railclock.streaming import stations, trips, weather
 from railclock.streaming.keyed_table import KeyedTable
 from railclock.streaming.replay import replay
 from tests.rehearsal import Rehearsal
-from tests.rows import arrival, departure, journey, only, stop_events, table, values
+from tests.rows import arrival, departure, journey, only, stop_events, table, trips_of, values
 
 
 def test_a_trip_is_paired_across_restarts_and_corrected_by_an_earlier_row(spark, tmp_path):
@@ -104,6 +104,15 @@ def test_open_trips_are_replayed_without_a_sort(spark, open_files):
     assert values(listed, "source_order", "missing_role", "n_rows") == [(0, "arrival", 2)]
 
 
+def test_trips_replayed_without_a_sort_equal_those_of_a_load(spark, open_files):
+    journeys = [journey(number, number) for number in range(9)] * 2
+    events = stop_events(spark, [row for pair in journeys for row in pair])
+    folder = replay(events, trips.start_trips, deal_by="source_order", batches=4)
+    assert min(open_files) > 4
+    replayed = trips.trip_table(spark, folder).read()
+    assert values(replayed) == values(trips_of(spark, journeys), *replayed.columns)
+
+
 def daily_table(spark, folder):
     schema = {"on_day": "date", "x": "int"}
     return KeyedTable(spark, str(folder), schema, ["on_day"], "on_day", "x >= 0", compact_every=2)
