@@ -69,3 +69,16 @@ def test_a_city_pools_the_journeys_to_all_its_stations(loop):
         report = journeys.delays_between(*loop, "ME", "Paris", min_journeys=least)
         shown = values(report, "dep_hour", "n_journeys", "median_delay", "enough_journeys")
         assert shown == [(9, 2, 22.5, enough)]
+
+
+def test_points_are_merged_and_linked_across_blocks_in_one_shuffle(spark, capsys):
+    rows = [at(1022, "D", 0, 1), at(1023, "A", 10, 2), at(1023, "D", 12, 4), at(1023, "D", 12, 9)]
+    stops = stop_delays(stop_events(spark, [*rows, at(1024, "A", 20, 7), at(1026, "A", 30, 8)]))
+    stops.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert values(stops, "point_rank", "prev_point_code", "delay_gain") == [
+        (1022, None, None),
+        (1023, "1022", 1),
+        (1024, "1023", 3),
+        (1026, None, None),
+    ]
