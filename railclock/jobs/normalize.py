@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railclock.datasets.trips import GROUPING_KEY
 from railclock.errors import AuditError
 from railclock.operators.joins import join_to_groups
-from railclock.schemas import STOP_EVENTS, TRIP_KEY
+from railclock.schemas import STOP_EVENTS, TIME_COLUMNS, TRIP_KEY
 from railclock.sources.files import join_path
 from railclock.sources.parquet import write_table
 from railclock.sources.scratch import materialize
@@ -18,6 +18,23 @@ _POINT_COLUMNS = tuple(name for name in STOP_EVENTS if name not in TRIP_KEY)
 # Distinct values counted per run. More than one activity or engine shows a change on the way.
 _VARIETY = {"n_points": "point_code", "n_activities": "activity", "n_engines": "engine"}
 
+# What changes along a run, ending with the text whose length varies. With these columns last, the
+# rest of a shuffled row repeats the row before it byte for byte, and compresses away.
+_CHANGING = (
+    "line_code",
+    "point_type",
+    "event_type",
+    "point_code",
+    "km_post",
+    "point_rank",
+    "source_order",
+    "distance_m",
+    *TIME_COLUMNS,
+    "point_name",
+)
+
+_PRIME = 2**61 - 1
+
 
 def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the run and point tables, after checking that they lose nothing.
@@ -32,12 +49,13 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
     )
     heads = materialize(heads, "runs")
 
-    points = _join_runs(events, heads, GROUPING_KEY).select("run_order", *_POINT_COLUMNS)
-    points = write_table(points, join_path(output_dir, "points.parquet"))
+    arranged = events.select(*(name for name in STOP_EVENTS if name not in _CHANGING), *_CHANGING)
+    points = _join_runs(arranged, heads, GROUPING_KEY).select("run_order", *_POINT_COLUMNS)
+    points = write_table(points, join_path(output_dir, "points.parquet"), compression="zstd")
 
     figures = ["n_events", *_VARIETY, "first_scheduled", "last_scheduled"]
     runs = heads.join(_variety(points), "run_order").select("run_order", *TRIP_KEY, *figures)
-    runs = write_table(runs, join_path(output_dir, "runs.parquet"))
+    runs = write_table(runs, join_path(output_dir, "runs.parquet"), compression="zstd")
 
     if not gives_back(events, runs, points):
         raise AuditError(f"The tables in {output_dir} do not give back the stop events")
@@ -50,22 +68,22 @@ def restore_stop_events(runs: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def gives_back(events: DataFrame, runs: DataFrame, points: DataFrame) -> bool:
-    """Whether the joined tables equal the events, by row count and a sum of 64-bit row hashes.
+    """Whether the joined tables equal the events, by row count and a sum of row hashes.
 
-    Each table's share of a row is hashed before the join, so only a few numbers are shuffled.
+    A row's hash is its run's hash times its point's, modulo a prime. A run's points can therefore
+    be summed up before the join, which shuffles a few numbers per run instead of per event.
     """
-    run_digest = _digest(TRIP_KEY).alias("run_digest")
-    point_digest = _digest(_POINT_COLUMNS).alias("point_digest")
-    restored = _join_runs(
-        points.select("run_order", "source_order", point_digest),
-        runs.select("run_order", "n_events", run_digest),
-        ["run_order"],
-    )
-    signed = events.select(run_digest, point_digest, F.lit(1).alias("sign")).union(
-        restored.select("run_digest", "point_digest", F.lit(-1))
+    run_digest = _residue(_digest(TRIP_KEY)).alias("run_digest")
+    point_digest = _residue(_digest(_POINT_COLUMNS))
+    per_run = points.groupBy("run_order").agg(
+        _residue(F.sum(point_digest)).alias("point_digest"), F.count("*").alias("n")
     )
-    digest = F.xxhash64("run_digest", "point_digest").cast("decimal(20, 0)")
-    return not any(signed.agg(F.sum("sign"), F.sum(F.col("sign") * digest)).first())
+    restored = runs.select("run_order", run_digest).join(per_run, "run_order")
+    taken_away = restored.select("run_digest", "point_digest", F.expr("-n AS n"))
+    signed = taken_away.union(events.select(run_digest, point_digest, F.lit(1)))
+    digest = _residue(F.col("run_digest") * F.col("point_digest"))
+    balance = F.sum(F.when(F.col("n") > 0, digest).otherwise(-digest))
+    return not any(signed.agg(F.sum("n"), _residue(balance)).first())
 
 
 def _join_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,11 +91,13 @@ def _join_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _variety(points: DataFrame) -> DataFrame:
-    values = points.unpivot("run_order", list(_VARIETY.values()), "kind", "value").distinct()
-    filled = F.col("value").isNotNull()
-    return values.groupBy("run_order").agg(
-        *(F.count_if(filled & (F.col("kind") == of)).alias(name) for name, of in _VARIETY.items())
-    )
+    """The registers of points, activities and engines bound these sets, however long a run is."""
+    sizes = (F.size(F.collect_set(of)).cast("bigint").alias(name) for name, of in _VARIETY.items())
+    return points.groupBy("run_order").agg(*sizes)
+
+
+def _residue(number: Column) -> Column:
+    return F.pmod(number, _PRIME).cast("decimal(19, 0)")
 
 
 def _digest(columns: Sequence[str]) -> Column:

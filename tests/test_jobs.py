@@ -286,3 +286,19 @@ def test_the_row_check_notices_moved_values_and_lost_copies(spark, tmp_path):
     assert not gives_back(events, runs, moved)
     assert not gives_back(events, runs, misfiled)
     assert not gives_back(events.union(events).union(events), runs, points)
+
+
+def test_the_row_check_joins_one_row_per_run(spark, tmp_path, monkeypatch):
+    events = stop_events(spark, [*journey(1), *journey(2)] * 10)
+    runs, points = normalize_stop_events(events, str(tmp_path))
+    assert all(".zstd." in path for path in [*runs.inputFiles(), *points.inputFiles()])
+    assert not gives_back(events, runs.union(runs), points)
+    join, sizes = type(events).join, []
+
+    def counted_join(left, right, *condition):
+        sizes.append((left.count(), right.count()))
+        return join(left, right, *condition)
+
+    monkeypatch.setattr(type(events), "join", counted_join)
+    assert gives_back(events, runs, points)
+    assert sizes == [(2, 2)]
