@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code in Spark tasks, a bounded piece of data at a time."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched, groupby, pairwise
@@ -32,9 +33,13 @@ def map_chunks(
     layout = _arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What earlier tasks were sent may hang in reference cycles, which workers seldom clear.
+        gc.collect()
+        release_memory()
         for batch in batches:
             for start, stop in chunk_bounds(batch[sized_by], n_bytes):
                 yield pa.RecordBatch.from_pydict(step(batch[start:stop]), layout)
+            release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -85,6 +90,12 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed; a reused worker would else stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunk_bounds(column: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Where to cut a column of texts or lists into chunks."""
     return runs(np.cumsum(_sizes(column)) // n_bytes)

@@ -10,7 +10,6 @@ stem, a stem like a shorter one, and the shortest like the corpus.
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ from railclock.llm.expressions import text_or_empty
 from railclock.llm.fingerprints import order_minhash
 from railclock.llm.groups import store_compactly
 from railclock.llm.shingles import Words
-from railclock.llm.tasks import Columns, chunk_bounds, map_chunks, share, starts_run
+from railclock.llm.tasks import Columns, chunk_bounds, map_chunks, release_memory, share, starts_run
 from railclock.operators.joins import broadcast_if_small
 from railclock.sources.scratch import materialize
 
@@ -59,20 +58,43 @@ class _Tokens(NamedTuple):
     owners: np.ndarray
 
 
+@dataclass(frozen=True)
+class ExpressionIds:
+    """Words and stems, numbered by their place in one Arrow array, and the places of the stems.
+
+    Every worker holds a copy, and a Python dictionary would take ten times the space.
+    """
+
+    expressions: pa.Array
+    stem_places: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.expressions)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The id of each of some distinct words; an unknown word goes by its longest known stem."""
+        places = np.full(len(words), -1)
+        matches = pc.index_in(self.expressions, words)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        stems, lengths = self.expressions.take(self.stem_places), pc.utf8_length(words).to_numpy()
+        for length in _STEM_LENGTHS:
+            unknown = np.flatnonzero((places < 0) & (lengths >= length))
+            cut = pc.utf8_replace_slice(words.take(unknown), length, 2**31, "-")
+            found = pc.index_in(cut, stems).fill_null(-1).to_numpy()
+            places[unknown[found >= 0]] = self.stem_places[found[found >= 0]]
+        return places + _UNKNOWN + 1
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """An id for each known word and telling stem, and each id's toxic share."""
 
-    ids: dict[str, int]
+    ids: ExpressionIds
     shares: np.ndarray
 
     def pairs(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The id before each word, and its own; an unknown word goes by its stem."""
-        words = tokens.distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self.ids.get, words, repeat(_UNKNOWN)), np.int64, len(words))
-        for at in np.flatnonzero(ids == _UNKNOWN).tolist():
-            ids[at] = next(filter(None, map(self.ids.get, _stems(words[at]))), _UNKNOWN)
-        own = ids[tokens.kinds]
+        own = self.ids.find(tokens.distinct)[tokens.kinds]
         return np.where(starts_run(tokens.owners), _START, np.roll(own, 1)), own
 
 
@@ -213,7 +235,8 @@ def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int | None)
         shares[:-1], belief = _smoothed_shares(n_toxic, n_texts, shares[parents])
 
     kept = [at for at, each in enumerate(expressions) if belief[at] > 0.1 or each[-1] != "-"]
-    ids = {expressions[at]: number for number, at in enumerate(kept, _UNKNOWN + 1)}
+    listed = pa.array([expressions[at] for at in kept], pa.string())
+    ids = ExpressionIds(listed, np.flatnonzero(pc.ends_with(listed, "-")))
     return Vocabulary(ids, np.r_[corpus_share, corpus_share, shares[kept]])
 
 
@@ -294,7 +317,9 @@ def _log_ratio(spark: SparkSession, classes: ClassModels, text: str) -> Column:
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
         chunks = (texts[start:stop] for start, stop in chunk_bounds(texts))
-        return pa.concat_arrays([shared.value.log_ratios(chunk) for chunk in chunks])
+        ratios = pa.concat_arrays([shared.value.log_ratios(chunk) for chunk in chunks])
+        release_memory()
+        return ratios
 
     return log_ratio(text_or_empty(text))
 

@@ -61,6 +61,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert row["decoded_sha256"] == sha256(text.encode()).hexdigest()
 
 
+def test_a_task_never_encodes_and_decodes_at_once(spark, tmp_path, capsys):
+    folder, settings = write_corpus(tmp_path, [(1, "words", None, None, 5)], []), spark.conf.getAll
+    corpus_pipeline.tokenize(spark, read_corpus_table(spark, folder, "documents"), folder).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]

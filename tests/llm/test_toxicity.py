@@ -1,6 +1,8 @@
 """The class models and their held-out accuracy. The insults here are made up for the tests."""
 
+import pickle
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from railclock.llm import queries
-from railclock.llm.toxicity import Limits, toxicity_score, train_toxicity
+from railclock.llm.toxicity import ExpressionIds, Limits, toxicity_score, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, with_clashing_columns
 from tests.rows import records, table, values
 
@@ -86,6 +88,24 @@ def test_by_default_no_shared_word_or_pair_is_left_out(spark):
     assert (len(classes.vocabulary.ids), len(classes.pairs)) == (len(words), 2 * len(words))
 
 
+def test_a_worker_holds_the_vocabulary_in_little_more_than_its_text(spark):
+    words = [f"w{number:05d}" for number in range(20_000)]
+    docs = documents(spark, dict.fromkeys((1, 2), " ".join(words)))
+    ids = train_toxicity(docs, table(spark, LABELS, [(1, 0), (2, 1)])).classes.vocabulary.ids
+    sent = pickle.dumps(ids)
+    tracemalloc.start()
+    received = pickle.loads(sent)
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(received) == len(words) and most_bytes < 30 * len(words)
+
+
+def test_a_word_goes_by_its_own_id_or_else_by_its_longest_known_stem():
+    ids = ExpressionIds(pa.array(["zor-", "zorgé-", "zorgée"]), np.array([0, 1]))
+    words = pa.array(["zo", "zorgées", "zorgée", "zorg", "zor", "other"])
+    assert ids.find(words).tolist() == [1, 3, 4, 2, 2, 1]
+
+
 def test_odd_texts_and_the_end_of_a_very_long_one(spark, model, examples):
     ordinary = f"{examples[5][0]} " * 500
     texts = [*ODD_TEXTS, ordinary, ordinary + "you turnip " * 3000]
