@@ -13,7 +13,9 @@ from railclock.sources.files import Files, join_path
 from railclock.sources.scratch import scratch_folder
 from railclock.streaming.feed import Feed
 
-# Bytes of replayed Parquet whose state one task keeps.
+# The replayed rows, and their bytes of Parquet, whose state one task keeps. Bytes alone would not
+# bound a task's memory, because repetitive rows take many times more room there than in a file.
+_ROWS_PER_STATE_PARTITION = 2_000_000
 _BYTES_PER_STATE_PARTITION = 256 * 2**20
 
 
@@ -38,8 +40,12 @@ def replay(
     files = Files(spark, root)
     files.make_folder(inbox)
     deliveries = files.names(waiting)
-    cores = spark.sparkContext.defaultParallelism
-    state_partitions = max(cores, files.size(waiting) // _BYTES_PER_STATE_PARTITION)
+    n_rows = spark.read.schema(dealt.schema).parquet(waiting).count()
+    state_partitions = max(
+        spark.sparkContext.defaultParallelism,
+        math.ceil(n_rows / _ROWS_PER_STATE_PARTITION),
+        files.size(waiting) // _BYTES_PER_STATE_PARTITION,
+    )
     for arriving in filter(None, (deliveries[:-1], deliveries[-1:])):
         n_files = sum(len(files.names(join_path(waiting, name))) for name in arriving)
         for name in arriving:

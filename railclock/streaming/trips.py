@@ -86,7 +86,8 @@ def start_open_trips(feed: Feed) -> StreamingQuery:
         with cached(batch):
             were_open = listed.read(before=batch_id, days=listed.days_in(batch))
             marks = were_open.selectExpr(*GROUPING_KEY, "true AS was_open")
-            changes = batch.join(marks, list(GROUPING_KEY), "left")
+            # Going by its well-compressed files, Spark would hand even a long list to every task.
+            changes = batch.join(marks.hint("merge"), list(GROUPING_KEY), "left")
             listed.upsert(changes.where(f"was_open OR {listed.keep}"), batch_id)
 
     return feed.start_updates(halves, update)

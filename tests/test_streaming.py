@@ -113,6 +113,33 @@ def test_trips_replayed_without_a_sort_equal_those_of_a_load(spark, open_files):
     assert values(replayed) == values(trips_of(spark, journeys), *replayed.columns)
 
 
+def test_a_replay_spreads_its_state_by_rows_however_well_they_compress(spark):
+    copies, feeds = spark.range(9_000_000).selectExpr("id DIV 100000 AS stretch"), []
+
+    def start(feed):
+        feeds.append(feed)
+        return feed.start(feed.read({"stretch": "bigint"}).writeStream.format("noop"))
+
+    replay(copies, start, deal_by="stretch")
+    assert [feed.state_partitions for feed in feeds] == [5, 5]
+
+
+def test_the_list_of_open_trips_is_not_handed_to_every_task(spark, tmp_path, monkeypatch, capsys):
+    store = KeyedTable.upsert
+
+    def explained(stored, changes, batch_id):
+        changes.explain()
+        return store(stored, changes, batch_id)
+
+    stream = Rehearsal(spark, tmp_path, trips.start_open_trips)
+    stream.deliver(departure(source_order=1))
+    monkeypatch.setattr(KeyedTable, "upsert", explained)
+    stream.deliver(arrival(source_order=2))
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert trips.open_trip_table(spark, str(tmp_path)).read().isEmpty()
+
+
 def daily_table(spark, folder):
     schema = {"on_day": "date", "x": "int"}
     return KeyedTable(spark, str(folder), schema, ["on_day"], "on_day", "x >= 0", compact_every=2)
