@@ -75,8 +75,11 @@ class KeyedTable:
         return unused
 
     def _merged(self, compacted: Collection[str], changed: DataFrame) -> DataFrame:
-        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
-        rows = changed.withColumn("age", newest).where("age = 1").drop("age")
+        # A filter on a rank would make every scanning task sort its files before the shuffle. That
+        # gains little, since a batch holds each key once, and their rows can outgrow its memory.
+        later = F.lead("batch_id").over(Window.partitionBy(*self.key).orderBy("batch_id"))
+        rows = changed.withColumn("replaced_in", later).where("replaced_in IS NULL")
+        rows = rows.drop("replaced_in")
         if compacted:
             older = self._scan(list(compacted)).where(self.keep)
             rows = rows.unionByName(older.join(changed, list(self.key), "left_anti"))

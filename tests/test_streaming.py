@@ -173,6 +173,16 @@ def test_compaction_replays_and_half_written_folders_do_not_change_a_keyed_table
     assert content(stored.read(days=[date(2024, 1, 2), date(2024, 1, 9)])) == {2: 4}
 
 
+def test_a_keyed_table_is_sorted_only_after_its_rows_are_spread(spark, tmp_path, capsys):
+    stored = daily_table(spark, tmp_path)
+    upsert(stored, 0, {1: 1, 2: 1, 3: 1})
+    upsert(stored, 2, {1: 0, 2: -1})
+    stored.read().explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in before_shuffle
+    assert content(stored.read()) == {1: 0, 3: 1}
+
+
 def test_compaction_leaves_untouched_days_alone_and_retires_its_own_old_parts(spark, tmp_path):
     stored = daily_table(spark, tmp_path)
     for batch_id, rows in enumerate([{1: 0, 2: 0}, {2: 1}, {2: 2}, {2: 3}, {2: 4}, {3: 5}]):
