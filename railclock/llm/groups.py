@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from railclock.operators.joins import is_small, join_to_groups
 from railclock.sources.scratch import materialize
+from railclock.sources.sizes import input_bytes
+
+# A compact table is written by at most one task for this much of what it is computed from.
+_BYTES_PER_TASK = 2**20
+_MOST_TASKS = 2**31 - 1
+# So few files are not worth merging, however small they are.
+_FEW_FILES = 32
 
 # Even a group that would fit one task is spread, in slices of this many members and up to so many.
 _SPREAD_MEMBERS = 100
@@ -16,8 +23,20 @@ _SPREAD_SLICES = 8
 
 
 def store_compactly(df: DataFrame, label: str) -> DataFrame:
-    """``materialize`` in few, evenly sized files, for a table far smaller than its input."""
-    return materialize(df.hint("rebalance"), label)
+    """``materialize`` in few files, for a table that is no larger than its input.
+
+    Tasks and files follow the size of the data, even in a session that does not merge small shuffle
+    partitions. Spark keeps a record of every task, and a table of very many files is not broadcast.
+    """
+    stored = materialize(df.coalesce(_tasks_needed(df)), label)
+    n_files = _tasks_needed(stored)
+    if len(stored.inputFiles()) <= max(2 * n_files, _FEW_FILES):
+        return stored
+    return materialize(stored.coalesce(n_files), label)
+
+
+def _tasks_needed(df: DataFrame) -> int:
+    return min(input_bytes(df) // _BYTES_PER_TASK + 1, _MOST_TASKS)
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.llm.expressions import words
+from railclock.llm.groups import store_compactly
 from railclock.operators.joins import broadcast_if_small
 from railclock.operators.ranking import number_rows
 from railclock.operators.running import with_running_totals
@@ -129,7 +130,7 @@ def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
     cuts = ordered.groupBy("source", "source_size", "target", "epochs").agg(
         F.max(F.when(mostly_fits, F.col("key"))).alias("last_key")
     )
-    return materialize(cuts.hint("rebalance"), "mix")
+    return store_compactly(cuts, "mix")
 
 
 def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
@@ -137,7 +138,7 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
         F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
     )
     weighed = recipe.weighing(sizes).withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    sources = materialize(weighed.hint("rebalance"), "sources")
+    sources = store_compactly(weighed, "sources")
     cap = F.col("source_size") * float(recipe.max_epochs)
     target = F.least(cap, F.col("weight") * _words_per_weight(sources, cap, recipe.size_share))
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))

@@ -146,7 +146,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()
     spark, sample = docs.sparkSession, _sample(docs, labels, limits.documents)
     n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     vocabulary = _learn_vocabulary(sample, (n_toxic + 1) / (n_texts + 2), limits.words)
+    release_memory()
     classes = _learn_classes(sample, vocabulary, limits.pairs)
+    release_memory()
     scored = sample.select("toxic", _log_ratio(spark, classes, "text").alias("ratio"))
     ratios = scored.toArrow().drop_null().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(classes, *_calibrate(*(column.to_numpy() for column in ratios.columns)))
@@ -176,9 +178,14 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     return _Tokens(kinds.dictionary, in_order.flatten().to_numpy().astype(np.int64), owners)
 
 
-def _stems(word: str) -> list[str]:
-    """The beginnings of a word, longest first, marked so that they are never taken for words."""
-    return [word[:length] + "-" for length in _STEM_LENGTHS if length <= len(word)]
+def _backoff_places(expressions: pa.Array) -> np.ndarray:
+    """Where each word's longest stem is listed, and each stem's next shorter one; else -1.
+
+    A stem ends in a hyphen, so that it is never taken for a word.
+    """
+    shorter = pc.replace_substring_regex(expressions, ".-$", "")
+    stems = pc.utf8_replace_slice(shorter, max(_STEM_LENGTHS), 2**31, "-")
+    return pc.index_in(stems, expressions).fill_null(-1).to_numpy()
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -223,20 +230,18 @@ def _count_expressions(chunk: pa.RecordBatch) -> Columns:
 def _learn_vocabulary(sample: DataFrame, corpus_share: float, size: int | None) -> Vocabulary:
     counts = map_chunks(sample, _count_expressions, "expression string, n_texts long, n_toxic long")
     known = _most_widespread(_summed(counts, "expression"), "expression", size, corpus_share)
-    expressions = known["expression"].to_pylist()
+    expressions = known["expression"].combine_chunks().cast(pa.string())
     n_texts, n_toxic = known["n_texts"].to_numpy(), known["n_toxic"].to_numpy()
 
-    place = {expression: at for at, expression in enumerate(expressions)}
-    shorter = (_stems(each[:-2] if each.endswith("-") else each) for each in expressions)
-    parents = np.array([place.get(stems[0], -1) if stems else -1 for stems in shorter], int)
+    parents = _backoff_places(expressions)
     shares = np.full(len(expressions) + 1, corpus_share)
     # Each pass settles one more step of the chains from the shortest stems up to whole words.
     for _ in range(len(_STEM_LENGTHS) + 1):
         shares[:-1], belief = _smoothed_shares(n_toxic, n_texts, shares[parents])
 
-    kept = [at for at, each in enumerate(expressions) if belief[at] > 0.1 or each[-1] != "-"]
-    listed = pa.array([expressions[at] for at in kept], pa.string())
-    ids = ExpressionIds(listed, np.flatnonzero(pc.ends_with(listed, "-")))
+    is_stem = pc.ends_with(expressions, "-").to_numpy(zero_copy_only=False)
+    kept = np.flatnonzero((belief > 0.1) | ~is_stem)
+    ids = ExpressionIds(expressions.take(kept), np.flatnonzero(is_stem[kept]))
     return Vocabulary(ids, np.r_[corpus_share, corpus_share, shares[kept]])
 
 
@@ -308,7 +313,9 @@ def _most_widespread(
     spread = F.when(mostly_toxic, F.col("n_toxic") / corpus_share).otherwise(F.col("n_texts"))
     shared = counts.where("n_texts > 1")
     kept = shared if size is None else shared.orderBy(spread.desc(), key).limit(size)
-    return kept.toArrow().sort_by(key)
+    listed = kept.toArrow().sort_by(key)
+    release_memory()
+    return listed
 
 
 def _log_ratio(spark: SparkSession, classes: ClassModels, text: str) -> Column:

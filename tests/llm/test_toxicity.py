@@ -100,6 +100,17 @@ def test_a_worker_holds_the_vocabulary_in_little_more_than_its_text(spark):
     assert len(received) == len(words) and most_bytes < 30 * len(words)
 
 
+def test_training_makes_no_python_object_for_each_word_and_stem(spark):
+    words = [f"{number:05d}word" for number in range(40_000)]
+    docs = documents(spark, dict.fromkeys((1, 2), " ".join(words)))
+    labels = table(spark, LABELS, [(1, 0), (2, 1)])
+    tracemalloc.start()
+    ids = train_toxicity(docs, labels).classes.vocabulary.ids
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(ids) == len(words) and most_bytes < 800 * len(words)
+
+
 def test_a_word_goes_by_its_own_id_or_else_by_its_longest_known_stem():
     ids = ExpressionIds(pa.array(["zor-", "zorgé-", "zorgée"]), np.array([0, 1]))
     words = pa.array(["zo", "zorgées", "zorgée", "zorg", "zor", "other"])
