@@ -40,24 +40,30 @@ def normalize_stop_events(events: DataFrame, output_dir: str) -> tuple[DataFrame
     """Write and return the run and point tables, after checking that they lose nothing.
 
     A run is one value of the trip key, nulls included, identified by its lowest ``source_order``.
+    The passes that describe the runs, over the events and over the stored points, also take the
+    sums that the check compares.
     """
-    heads = events.groupBy(*GROUPING_KEY).agg(
+    heads = _sum_up(
+        events,
+        GROUPING_KEY,
         F.min("source_order").alias("run_order"),
-        F.count("*").alias("n_events"),
         F.min("scheduled_at").alias("first_scheduled"),
         F.max("scheduled_at").alias("last_scheduled"),
     )
     heads = materialize(heads, "runs")
 
     arranged = events.select(*(name for name in STOP_EVENTS if name not in _CHANGING), *_CHANGING)
-    points = _join_runs(arranged, heads, GROUPING_KEY).select("run_order", *_POINT_COLUMNS)
+    # An event that finds no run is kept, so that a run missing from the sums fails the check too.
+    points = _join_runs(arranged, heads, GROUPING_KEY, "left").select("run_order", *_POINT_COLUMNS)
     points = write_table(points, join_path(output_dir, "points.parquet"), compression="zstd")
+    point_sums = materialize(_variety(points), "points")
 
     figures = ["n_events", *_VARIETY, "first_scheduled", "last_scheduled"]
-    runs = heads.join(_variety(points), "run_order").select("run_order", *TRIP_KEY, *figures)
+    variety = point_sums.select("run_order", *_VARIETY)
+    runs = heads.join(variety, "run_order").select("run_order", *TRIP_KEY, *figures)
     runs = write_table(runs, join_path(output_dir, "runs.parquet"), compression="zstd")
 
-    if not gives_back(events, runs, points):
+    if not gives_back(heads, runs, point_sums):
         raise AuditError(f"The tables in {output_dir} do not give back the stop events")
     return runs, points
 
@@ -72,28 +78,41 @@ def gives_back(events: DataFrame, runs: DataFrame, points: DataFrame) -> bool:
 
     A row's hash is its run's hash times its point's, modulo a prime. A run's points can therefore
     be summed up before the join, which shuffles a few numbers per run instead of per event.
+    ``events`` and ``points`` may each come as such sums, with ``n_events`` and ``point_digest``.
     """
+    if "point_digest" not in events.columns:
+        events = _sum_up(events, GROUPING_KEY)
+    if "point_digest" not in points.columns:
+        points = _sum_up(points, ["run_order"])
     run_digest = _residue(_digest(TRIP_KEY)).alias("run_digest")
-    point_digest = _residue(_digest(_POINT_COLUMNS))
-    per_run = points.groupBy("run_order").agg(
-        _residue(F.sum(point_digest)).alias("point_digest"), F.count("*").alias("n")
-    )
-    restored = runs.select("run_order", run_digest).join(per_run, "run_order")
-    taken_away = restored.select("run_digest", "point_digest", F.expr("-n AS n"))
-    signed = taken_away.union(events.select(run_digest, point_digest, F.lit(1)))
-    digest = _residue(F.col("run_digest") * F.col("point_digest"))
+    restored = points.join(runs.select("run_order", run_digest), "run_order", "left")
+    taken_away = restored.select("run_digest", "point_digest", F.expr("-n_events AS n"))
+    signed = taken_away.union(events.select(run_digest, "point_digest", "n_events"))
+    digest = _residue(F.col("run_digest") * _residue(F.col("point_digest")))
     balance = F.sum(F.when(F.col("n") > 0, digest).otherwise(-digest))
     return not any(signed.agg(F.sum("n"), _residue(balance)).first())
 
 
-def _join_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_to_groups(rows, runs, keys, size="n_events", row_id="source_order")
+def _join_runs(
+    rows: DataFrame, runs: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return join_to_groups(rows, runs, keys, size="n_events", row_id="source_order", how=how)
+
+
+def _sum_up(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Per run: ``n_events``, the sum of its points' hashes as ``point_digest``, and ``figures``."""
+    # Hashing first keeps the rows narrow for an aggregation that has to sort them.
+    hashed = rows.withColumn("point_hash", _digest(_POINT_COLUMNS))
+    point_digest = _residue(F.sum(_residue(F.col("point_hash")))).cast("bigint")
+    return hashed.groupBy(*keys).agg(
+        F.count("*").alias("n_events"), point_digest.alias("point_digest"), *figures
+    )
 
 
 def _variety(points: DataFrame) -> DataFrame:
     """The registers of points, activities and engines bound these sets, however long a run is."""
     sizes = (F.size(F.collect_set(of)).cast("bigint").alias(name) for name, of in _VARIETY.items())
-    return points.groupBy("run_order").agg(*sizes)
+    return _sum_up(points, ["run_order"], *sizes)
 
 
 def _residue(number: Column) -> Column:
