stop_to_stop_delays: gather each group's delay counts once

Symptom: The report shuffled 4.3 times the bytes of its input.
Evidence: On 4.7 million events (0.15 GB), 197 of 645 MB went into five shuffles that cut 38,386 small groups into buckets for their medians and joined them up again.
Fix: Count journeys per delay as before, then total each group in one window, which holds one row per second of delay however busy the route is; names are added in tasks of their own. Other reports keep their buckets.
Effect: at 1 GB of input CPU 1378 -> 976 s, shuffle 5.76 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5758 -> 4341 s, shuffle 34.81 -> 31.07 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 12.03 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 940 -> 1222 s, shuffle 5.79 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,13 +21,15 @@ def delay_profile(
     keys: Sequence[str],
     thresholds: Sequence[int] = LATE_THRESHOLDS,
     keep_null_keys: bool = False,
+    split_groups: bool = True,
 ) -> DataFrame:
     """Per group: n_trips, the mean and exact median of arr_delay, and each ``late_rate_N``.
 
-    Trips with a null key are left out unless ``keep_null_keys`` is set.
+    Trips with a null key are left out unless ``keep_null_keys`` is set. A profile of very many
+    groups is cheaper without ``split_groups``; see ``with_running_counts``.
     """
     rows = trips if keep_null_keys else drop_incomplete(trips, keys)
-    return profile_of_counts(delay_counts(rows, keys), keys, thresholds)
+    return profile_of_counts(delay_counts(rows, keys), keys, thresholds, split_groups=split_groups)
 
 
 def ranked_profile(trips: DataFrame, key: str, rank_by: int) -> DataFrame:
@@ -66,11 +68,12 @@ def profile_of_counts(
     keys: Sequence[str],
     thresholds: Sequence[int] = LATE_THRESHOLDS,
     extra: Sequence[Column] = (),
+    split_groups: bool = True,
 ) -> DataFrame:
     """The figures of ``delay_profile``, and ``extra`` aggregates, from ``delay_counts``."""
     rates = (f"sum(if(delay >= {m}, n, 0)) / sum(n) AS late_rate_{m}" for m in thresholds)
     return (
-        with_running_counts(counts, keys, "delay")
+        with_running_counts(counts, keys, "delay", split_groups)
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(sum(n), 0) AS n_trips"),

@@ -16,14 +16,19 @@ from railclock.operators.running import with_running_totals
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_running_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, split_groups: bool = True
+) -> DataFrame:
     """Prepare a table of distinct delays and their counts ``n`` for ``counted_quantile``.
 
     A group is counted up in fixed buckets, which are narrow near zero, where delays crowd, and
     widen so fast that even absurd values add few. The plan is lazy and the same at every size.
+
+    Buckets keep a cluster busy on a few groups. Very many groups do that by themselves, and without
+    ``split_groups`` they take one shuffle, in which all distinct delays of a group meet.
     """
     bucket = F.expr(f"floor(signum({quoted(value)}) * 16 * sqrt(sqrt(abs({quoted(value)}))))")
-    return with_running_totals(counts, keys, bucket, [value], ["n"])
+    return with_running_totals(counts, keys, bucket if split_groups else None, [value], ["n"])
 
 
 def counted_quantile(value: str, fraction: float) -> Column:

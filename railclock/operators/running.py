@@ -14,7 +14,7 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 def with_running_totals(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     order: Sequence[ColumnOrName],
     amounts: Sequence[str],
 ) -> DataFrame:
@@ -23,7 +23,16 @@ def with_running_totals(
     ``bucket`` must never fall as ``order`` rises. Each bucket of a group is summed up by a task of
     its own and then raised by the sums of the buckets before it, so all that ever meets in one task
     is a single bucket, or one row per bucket. Null keys form a group. ``df`` is read twice.
+
+    Groups of a bounded size need no ``bucket``: one shuffle by ``keys`` then sums each up whole.
     """
+    if bucket is None:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        for suffix, frame in (("through", _SO_FAR), ("total", _WHOLE)):
+            rows = ordered.rowsBetween(*frame)
+            df = df.withColumns({f"{name}_{suffix}": F.sum(name).over(rows) for name in amounts})
+        return df
+
     # Unlike plain columns, structs are equal in a join even where a key is null.
     bucketed = df.withColumn("bucket_key", F.struct(*keys, bucket.alias("bucket_no")))
     group = Window.partitionBy(*(F.col("bucket_key")[key] for key in keys))

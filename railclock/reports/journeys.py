@@ -33,7 +33,10 @@ def journeys(boarding_stops: DataFrame, alighting_stops: DataFrame) -> DataFrame
 def stop_to_stop_delays(stops: DataFrame, names: DataFrame, min_journeys: int = 100) -> DataFrame:
     """The delay profile per pair of linked stations and hour of departure, with ``point_names``."""
     keys = ["from_code", "to_code", "dep_hour"]
-    report = profile = _profile(journeys(stops, stops), keys, min_journeys)
+    # There are very many such groups, and the busiest still has only one count per second of delay.
+    profile = _profile(journeys(stops, stops), keys, min_journeys, split_groups=False)
+    # The far fewer finished rows get tasks of their own, so no task holds both counts and names.
+    report = profile.hint("rebalance", *keys)
     names = broadcast_if_small(names)
     for end in ("from", "to"):
         report = report.join(names.toDF(f"{end}_code", f"{end}_name"), f"{end}_code", "left")
@@ -52,6 +55,9 @@ def delays_between(
     return _profile(journeys(stops_at(origin), stops_at(destination)), ["dep_hour"], min_journeys)
 
 
-def _profile(made: DataFrame, keys: Sequence[str], min_journeys: int) -> DataFrame:
-    profile = delay_profile(made, keys).withColumnRenamed("n_trips", "n_journeys")
+def _profile(
+    made: DataFrame, keys: Sequence[str], min_journeys: int, split_groups: bool = True
+) -> DataFrame:
+    profile = delay_profile(made, keys, split_groups=split_groups)
+    profile = profile.withColumnRenamed("n_trips", "n_journeys")
     return profile.withColumn("enough_journeys", F.col("n_journeys") > min_journeys)

@@ -1,5 +1,6 @@
 """Journeys between stops and estimates for missing times, on rows worked out by hand."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -64,6 +65,37 @@ def test_every_later_call_at_another_station_makes_a_journey(loop):
     ]
 
 
+def test_journeys_are_counted_before_their_groups_are_gathered_once(loop, capsys):
+    journeys.stop_to_stop_delays(*loop).explain()
+    shuffled = re.findall(r"Exchange .*dep_hour.*\n(.*)", capsys.readouterr().out)
+    assert len(shuffled) == 3
+    finished, gathered, counted = shuffled
+    assert "functions=[partial_count(1)]" in counted
+    assert "functions=[count(1)]" in gathered
+    assert "median_delay" in finished
+
+
+def test_journeys_skip_null_keys_and_copies_and_keep_exact_medians(sliced_spark):
+    def trip(trip_id, late, to="b"):
+        shared = {"trip_id": trip_id, "point_name": None}
+        return [at(1, "D", 0, 0, "a", **shared), at(2, "A", 60, late, point_code=to, **shared)]
+
+    delays = [-30, 0, 0, 0.125, 5, 6000]
+    rows = [row for number, late in enumerate(delays) for row in trip(str(number), late)] * 2
+    rows += [*trip(None, 7), *trip("unseen", None), *trip("uncoded", 7, None), *trip("", 9, "")]
+    events = stop_events(sliced_spark, rows)
+    report = journeys.stop_to_stop_delays(stop_delays(events), journeys.point_names(events))
+    assert values(report, "to_code", "to_name", "n_journeys", "median_delay", "late_rate_5") == [
+        ("", None, 1, 9, 1),
+        ("b", None, 6, 0.0625, 2 / 6),
+    ]
+
+
+def test_no_stops_make_no_journeys(loop):
+    stops, names = loop
+    assert journeys.stop_to_stop_delays(stops.where("point_rank < 0"), names).isEmpty()
+
+
 def test_a_city_pools_the_journeys_to_all_its_stations(loop):
     for least, enough in ((1, True), (2, False)):
         report = journeys.delays_between(*loop, "ME", "Paris", min_journeys=least)
